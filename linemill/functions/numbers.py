@@ -4,8 +4,6 @@ A plain cast also accepts outer spaces, ``NaN`` and suffixes such as ``1d``. The
 null for anything but a well-formed number in range, whether or not ANSI mode is on.
 """
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,16 +40,3 @@ def digits_to_int(text: Column) -> Column:
 def divide_toward_zero(dividend: Column, divisor: Column) -> Column:
     """Exact integer division that drops the fraction, so that -7 by 2 is -3."""
     return F.call_function("div", dividend, divisor)
-
-
-def band_of(value: Column, upper_bounds: Sequence[int]) -> Column:
-    """The number, from 0, of the first band whose inclusive upper bound admits ``value``."""
-    return sum(((value > bound).cast("int") for bound in upper_bounds), F.lit(0))
-
-
-def bucket_of(value: Column, buckets: Mapping[str, int], default: int) -> Column:
-    """The bucket listed for exactly this value, or ``default``."""
-    bucket = F.lit(default)
-    for category, number in buckets.items():
-        bucket = F.when(value == category, number).otherwise(bucket)
-    return bucket

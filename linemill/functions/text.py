@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 # Only space, tab, LF, CR and form feed end a token; vertical tab and wide spaces stay inside it.
 TOKEN_PATTERN = r"[^ \t\n\r\f]+"
 
-# The first alternative matches the empty field in front of leading white space.
-_FIELD_PATTERN = r"^(?=\s++\S)|\S+"
+_FIELD = r"\S+"
+# Also matches the empty field in front of leading white space, but takes half as long again.
+_INDENTED_FIELD = r"^(?=\s++\S)|\S+"
 
 
 def tokens(text: Column | str) -> Column:
@@ -28,13 +29,15 @@ def whitespace_fields(text: Column | str) -> Column:
     Leading white space gives an empty first field, trailing white space gives none, and a blank
     line has no fields.
     """
-    return F.regexp_extract_all(text, F.lit(_FIELD_PATTERN), 0)
+    return F.when(F.ascii(text) > ord(" "), F.regexp_extract_all(text, F.lit(_FIELD), 0)).otherwise(
+        F.regexp_extract_all(text, F.lit(_INDENTED_FIELD), 0)
+    )
 
 
 def separated_fields(text: Column | str, separator: str) -> Column:
     """Split at a literal separator of any length, dropping empty fields at the end."""
     literal = re.escape(separator)
-    return F.split(F.regexp_replace(text, rf"(?:{literal})++\z", ""), literal)
+    return F.split(F.regexp_replace(text, rf"(?<!{literal})(?:{literal})++\z", ""), literal)
 
 
 def before_first(text: Column | str, separator: str) -> Column:

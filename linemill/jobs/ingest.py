@@ -1,17 +1,15 @@
-"""Jobs that load many files into tables."""
+"""Jobs that list many files, or load them into tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linemill.jobs.registry import job, run_on_tables
+from linemill.plans.files.inventory import list_files
 from linemill.sources.lines import read_lines
 from linemill.sources.stored_table import StoredTable
 from linemill.sources.tables import write_table
-from linemill.sources.whole_files import read_files_by_name
+from linemill.sources.whole_files import describe_files, read_files_by_name
 
-_FILE_SCHEMA = (
-    "file_name string, folder string, byte_length bigint, content_sha256 string, content binary"
-)
+_FILE_SCHEMA = "file_name string, folder string, part int, content binary"
 
 
 @job
@@ -23,14 +21,8 @@ def bulk_text_ingest(
     The table is created if it is missing. A loaded file replaces the stored file of the same
     name, and all other stored files stay.
     """
-    files = read_files_by_name(spark, source, name_pattern).withColumns(
-        {
-            "byte_length": F.octet_length("content").cast("bigint"),
-            "content_sha256": F.sha2("content", 256),
-        }
-    )
     table = StoredTable.bucketed(spark, output, _FILE_SCHEMA, "file_name")
-    table.upsert(files, ["file_name"])
+    table.upsert(read_files_by_name(spark, source, name_pattern), ["file_name"])
     return table.read()
 
 
@@ -47,6 +39,12 @@ def load_lines(
     return write_table(lines, output if feed is None else f"{output}/feed={feed}")
 
 
+@job
+def file_listing(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Write a table of the text files at a path, with their lines and sizes."""
+    return write_table(list_files(read_lines(spark, source)), output)
+
+
 def bulk_text_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run :func:`bulk_text_ingest` on the texts of a data folder, and list the stored files."""
-    return run_on_tables(spark, "bulk_text_ingest", data_dir, "text_lines").drop("content")
+    return describe_files(run_on_tables(spark, "bulk_text_ingest", data_dir, "text_lines"))

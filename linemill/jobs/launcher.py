@@ -83,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(
             name,
             help=job.summary,
-            description=inspect.getdoc(job.function),
+            description=job.description,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         for path in [*job.inputs, "output"]:

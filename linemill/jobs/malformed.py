@@ -1,12 +1,14 @@
 """What a job does with lines that do not fit its layout."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from linemill.jobs.registry import JobError
-from linemill.sources.layouts import Layout, accepted, malformed
+from linemill.runtime.scratch import Snapshot
+from linemill.sources.layouts import BLANK, Layout, is_malformed
 
 # Readers of a job's output skip folders whose name starts with an underscore.
 MALFORMED_FOLDER = "_malformed"
@@ -18,18 +20,35 @@ class MalformedLineError(JobError):
 
 @contextmanager
 def checked_records(
-    lines: DataFrame, layout: Layout, output: str, strict: bool
+    lines: DataFrame,
+    layout: Layout,
+    output: str,
+    strict: bool,
+    columns: Sequence[Column | str],
+    totals: Sequence[Column] = (),
 ) -> Iterator[DataFrame]:
-    """Yield the well-formed records to a block that writes ``output``.
+    """Yield ``columns`` of the well-formed records to a block that writes ``output``.
 
-    A strict job fails at the first malformed line, before its earlier output is touched.
-    Otherwise those lines are written afterwards to ``output/_malformed``, as JSON with their
-    file and status. Blank lines are skipped either way.
+    With ``totals``, the records are grouped by ``columns`` and the block gets those aggregates.
+
+    The input is read only once: malformed lines go through the same pass, as groups of their
+    own, and are told apart in its stored result. A strict job then fails before its earlier
+    output is touched. Any other writes them to ``output/_malformed`` afterwards, as JSON with
+    their file, status and number of copies. Blank lines are skipped either way.
     """
-    parsed = layout.parse(lines)
-    refused = malformed(parsed).select("folder", "file_name", "status", "line")
-    if strict and (bad := refused.first()):
+    refusal = F.when(is_malformed(), F.struct("folder", "file_name", "status", "line"))
+    parsed = layout.parse(lines).where(F.col("status") != BLANK).withColumn("_refusal", refusal)
+    if totals:
+        rows = parsed.groupBy(*columns, "_refusal").agg(*totals, F.count("*").alias("_copies"))
+    else:
+        rows = parsed.select(*columns, "_refusal", F.lit(1).alias("_copies"))
+
+    checked = Snapshot(rows, refusals=F.count("_refusal"))
+    is_refused = F.col("_refusal").isNotNull()
+    refused = checked.rows.where(is_refused).selectExpr("_refusal.*", "_copies AS copies")
+    if strict and checked.metrics["refusals"]:
+        bad = refused.first()
         raise MalformedLineError(f"{bad.folder}/{bad.file_name}: {bad.status} line {bad.line!r}")
-    yield accepted(parsed)
-    if not strict:
+    yield checked.rows.where(~is_refused).drop("_refusal", "_copies")
+    if checked.metrics["refusals"]:
         refused.write.json(f"{output}/{MALFORMED_FOLDER}")

@@ -1,25 +1,26 @@
 """File jobs on the numeric feeds: means, maxima, top lines and sorts."""
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.jobs.malformed import checked_records
 from linemill.jobs.registry import job, run_on_tables
-from linemill.operators.aggregates import reproducible_mean
-from linemill.operators.ranking import top_distinct_scores
+from linemill.operators.aggregates import ReproducibleMean
+from linemill.operators.ranking import top_rows
 from linemill.plans.numbers.audit import audit_lines
-from linemill.plans.numbers.feeds import FEEDS
+from linemill.plans.numbers.feeds import HITS, PAIRS, PAYROLL, RATINGS, SERIALS
 from linemill.sources.delimited import read_delimited, write_delimited
-from linemill.sources.lines import read_lines, read_table, read_text_files
+from linemill.sources.lines import read_lines, read_table
+from linemill.sources.tables import write_table
 
 
 @job
 def key_mean(spark: SparkSession, ratings: str, output: str, *, strict: bool = False) -> DataFrame:
     """Write the mean of each key's values, the same to the last digit however they are filed."""
-    with _feed(spark, ratings, "ratings", output, strict) as records:
-        means = reproducible_mean(records, ["rating_key"], "rating", "mean_value")
+    lines, mean = read_lines(spark, ratings, feed="ratings"), ReproducibleMean("rating")
+    groups = ["rating_key", mean.bin]
+    with checked_records(lines, RATINGS, output, strict, groups, mean.totals) as bins:
+        means = mean.of_bins(bins, ["rating_key"], "mean_value")
         write_delimited(means, output)
     return read_delimited(spark, output, means.schema)
 
@@ -29,9 +30,9 @@ def dept_max(
     spark: SparkSession, payroll: str, output: str, *, floor: int = 0, strict: bool = False
 ) -> DataFrame:
     """Write each department's largest amount, but never less than the floor."""
-    with _feed(spark, payroll, "payroll", output, strict) as records:
-        largest = F.greatest(F.max("amount"), F.lit(floor))
-        maxima = records.groupBy("dept").agg(largest.alias("max_amount"))
+    lines = read_lines(spark, payroll, feed="payroll")
+    largest = F.greatest(F.max("amount"), F.lit(floor)).alias("max_amount")
+    with checked_records(lines, PAYROLL, output, strict, ["dept"], [largest]) as maxima:
         write_delimited(maxima, output)
     return read_delimited(spark, output, maxima.schema)
 
@@ -41,10 +42,12 @@ def top_clicks(
     spark: SparkSession, hits: str, output: str, *, count: int = 3, strict: bool = False
 ) -> DataFrame:
     """Write the last line of each of the highest distinct click counts, in ascending order."""
-    with _feed(spark, hits, "hits", output, strict) as records:
-        best = top_distinct_scores(records, "click_count", "line_id", count)
+    lines = read_lines(spark, hits, feed="hits")
+    last_line = F.max_by("line", "line_id").alias("line")
+    with checked_records(lines, HITS, output, strict, ["click_count"], [last_line]) as counts:
+        best = top_rows(counts, [F.desc("click_count")], count).drop("place")
         write_delimited(best, output, order_by=["click_count"], fields=["line"])
-    return FEEDS["hits"].records(read_text_files(spark, output)).select("click_count", "line")
+    return best
 
 
 @job
@@ -52,8 +55,9 @@ def global_sort(
     spark: SparkSession, serials: str, output: str, *, strict: bool = False
 ) -> DataFrame:
     """Sort lines of one integer into one total order, writing the number and its original text."""
-    with _feed(spark, serials, "serials", output, strict) as records:
-        write_delimited(records.select("num", "line"), output, order_by=["num", "line"])
+    lines, order = read_lines(spark, serials, feed="serials"), ["num", "line"]
+    with checked_records(lines, SERIALS, output, strict, order) as records:
+        write_delimited(records, output, order_by=order)
     schema = "sort_position bigint, num int, line string"
     return read_delimited(spark, output, schema, position="sort_position")
 
@@ -63,9 +67,9 @@ def secondary_sort(
     spark: SparkSession, pairs: str, output: str, *, buckets: int = 2, strict: bool = False
 ) -> DataFrame:
     """Sort integer pairs into one folder per remainder of the first number: even and odd."""
-    with _feed(spark, pairs, "pairs", output, strict) as records:
-        order = ["first_num", "second_num"]
-        routed = records.select(F.pmod("first_num", F.lit(buckets)).alias("bucket"), *order)
+    lines, order = read_lines(spark, pairs, feed="pairs"), ["first_num", "second_num"]
+    with checked_records(lines, PAIRS, output, strict, order) as records:
+        routed = records.withColumn("bucket", F.pmod("first_num", F.lit(buckets)))
         write_delimited(routed, output, route_by="bucket", order_by=order)
     schema = "bucket int, sort_position bigint, first_num int, second_num int"
     return read_delimited(spark, output, schema, route_by="bucket", position="sort_position")
@@ -78,12 +82,6 @@ def feed_audit(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     return write_table(report, f"{output}/report")
 
 
-def _feed(
-    spark: SparkSession, path: str, feed: str, output: str, strict: bool
-) -> AbstractContextManager[DataFrame]:
-    return checked_records(read_lines(spark, path, feed=feed), FEEDS[feed], output, strict)
-
-
 def key_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run :func:`key_mean` on the ratings feed of a data folder."""
     return run_on_tables(spark, "key_mean", data_dir, "number_lines")

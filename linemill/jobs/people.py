@@ -3,20 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.numbers import bucket_of
+from linemill.functions.choices import pick
 from linemill.jobs.malformed import checked_records
 from linemill.jobs.registry import job, run_on_tables
-from linemill.operators.ranking import best_rows
-from linemill.plans.people.exams import RESULT, export_results, top_scorers
+from linemill.operators.aggregates import best_of
+from linemill.plans.people.exams import RESULT, age_band, export_results
 from linemill.plans.people.mail import (
     count_routable_addresses,
     estimate_addresses,
     with_route_provider,
     write_address_sketches,
 )
-from linemill.plans.people.salaries import ADVERT, salary_envelopes
+from linemill.plans.people.salaries import ADVERT
 from linemill.plans.people.social import RAW_PROFILE, SEARCH, metric_rows
-from linemill.runtime.scratch import materialize
 from linemill.sources.delimited import read_delimited, write_delimited
 from linemill.sources.lines import read_lines
 from linemill.sources.tables import write_table
@@ -27,8 +26,10 @@ def salary_range(
     spark: SparkSession, adverts: str, output: str, *, strict: bool = False
 ) -> DataFrame:
     """Write the overall salary range that adverts offer at each experience level."""
-    with checked_records(read_lines(spark, adverts), ADVERT, output, strict) as records:
-        ranges = materialize(salary_envelopes(records))
+    lines = read_lines(spark, adverts)
+    bounds = [F.min("low").alias("low"), F.max("high").alias("high")]
+    with checked_records(lines, ADVERT, output, strict, ["experience"], bounds) as levels:
+        ranges = levels.withColumn("label", F.format_string("%d-%dk", "low", "high"))
         write_delimited(ranges, output, fields=["experience", "label"])
     return ranges
 
@@ -66,9 +67,14 @@ def profile_metric_routing(spark: SparkSession, profiles: str, output: str) -> D
 def top_scorer_by_age_band(
     spark: SparkSession, results: str, output: str, *, strict: bool = False
 ) -> DataFrame:
-    """Write the best exam result of each gender into one folder per age band."""
-    with checked_records(read_lines(spark, results), RESULT, output, strict) as records:
-        best = materialize(top_scorers(records))
+    """Write the best exam result of each gender into one folder per age band.
+
+    Ties go to the first name, then to the youngest.
+    """
+    lines, group = read_lines(spark, results), [age_band(), "gender"]
+    winner = best_of("score", "name", "age").alias("winner")
+    with checked_records(lines, RESULT, output, strict, group, [winner]) as winners:
+        best = winners.select("age_band", "gender", "winner.*")
         labels = {name: F.concat(F.lit(f"{name}-"), name) for name in ("age", "gender", "score")}
         write_delimited(
             best.withColumns(labels),
@@ -85,10 +91,11 @@ def top_search_index(
     spark: SparkSession, searches: str, output: str, *, strict: bool = False
 ) -> DataFrame:
     """Write each gender's most searched person, with female in bucket 0 and all others in 1."""
-    with checked_records(read_lines(spark, searches), SEARCH, output, strict) as records:
-        people = records.select("name", "gender", "search_index")
-        best = best_rows(people, [F.desc("search_index"), "name"], per=["gender"])
-        routed = best.withColumn("bucket", bucket_of(F.col("gender"), {"female": 0}, default=1))
+    lines = read_lines(spark, searches)
+    winner = best_of("search_index", "name").alias("winner")
+    bucket = pick(F.col("gender"), {"female": 0}, default=1).alias("bucket")
+    with checked_records(lines, SEARCH, output, strict, ["gender"], [winner]) as winners:
+        routed = winners.select("winner.name", "gender", "winner.search_index", bucket)
         write_delimited(routed, output, route_by="bucket", order_by=["gender"])
     written = read_delimited(spark, output, routed.schema, route_by="bucket")
     return written.select("gender", "name", "search_index", "bucket")

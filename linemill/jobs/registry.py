@@ -22,12 +22,13 @@ class Job:
     """A function ``(spark, *input paths, output, **options)`` that returns the rows it wrote."""
 
     name: str
+    description: str
     function: JobFunction
 
     @property
     def summary(self) -> str:
-        """The first line of the job's documentation."""
-        return inspect.getdoc(self.function).splitlines()[0]
+        """The first line of the description."""
+        return self.description.splitlines()[0]
 
     @property
     def inputs(self) -> list[str]:
@@ -47,11 +48,17 @@ class Job:
 JOBS: dict[str, Job] = {}
 
 
+def register(named_after: Callable, function: JobFunction) -> None:
+    """Register ``function`` as a job, under the name and documentation of ``named_after``."""
+    name = named_after.__name__
+    if name in JOBS:
+        raise ValueError(f"there already is a job called {name}")
+    JOBS[name] = Job(name, inspect.getdoc(named_after) or name, function)
+
+
 def job(function: JobFunction) -> JobFunction:
-    """Register a function as the job of the same name."""
-    if function.__name__ in JOBS:
-        raise ValueError(f"there already is a job called {function.__name__}")
-    JOBS[function.__name__] = Job(function.__name__, function)
+    """Decorator that registers a function as the job of the same name."""
+    register(function, function)
     return function
 
 

@@ -1,15 +1,16 @@
 """Jobs that compute a report from a data folder and store it as a Parquet table."""
 
-import inspect
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linemill.jobs.registry import job
+from linemill.jobs.registry import register
 from linemill.plans.citations import counts, network, suggestions
+from linemill.plans.files import inventory
 from linemill.plans.numbers import statistics
 from linemill.plans.people import exams, mail, salaries, social
-from linemill.plans.stations import reconcile
+from linemill.plans.stations import quality, reconcile
 from linemill.plans.text import anagrams, classifier, themes, words
 from linemill.plans.weather import climate, forecast, series, summaries
 from linemill.sources.tables import write_table
@@ -17,18 +18,21 @@ from linemill.sources.tables import write_table
 Report = Callable[[SparkSession, str], DataFrame]
 
 REPORTS: tuple[Report, ...] = (
+    inventory.source_file_inventory,
     words.term_frequency_by_file,
     words.file_keywords,
     words.word_cooccurrence,
     words.approx_frequent_words,
     anagrams.unlisted_word_anagrams,
     classifier.file_topic_classifier,
+    classifier.misfiled_text_files,
     themes.corpus_topic_model,
     summaries.warmest_stations_by_region,
     summaries.approx_temperature_percentiles,
     summaries.yearly_record_temperatures,
     summaries.monthly_temperature_anomalies,
     summaries.region_year_temperature_totals,
+    summaries.weather_measure_completeness,
     series.frost_spells,
     series.rolling_day_temperature,
     series.hourly_series_repair,
@@ -38,6 +42,9 @@ REPORTS: tuple[Report, ...] = (
     reconcile.tagged_source_union,
     reconcile.registered_readings_filter,
     reconcile.station_feed_coverage,
+    quality.station_register_changes,
+    quality.reading_arrival_delays,
+    quality.conflicting_readings,
     counts.most_cited_patents,
     counts.citation_count_histogram,
     counts.cocited_patent_pairs,
@@ -49,6 +56,7 @@ REPORTS: tuple[Report, ...] = (
     network.citation_descendants,
     network.citation_chain_depth,
     suggestions.citation_suggestions,
+    suggestions.citation_suggestion_recall,
     statistics.top_clicks_per_file,
     statistics.dept_amount_extremes,
     statistics.item_click_ranking,
@@ -63,13 +71,9 @@ REPORTS: tuple[Report, ...] = (
 )
 
 
-def _register(report: Report) -> None:
-    def store(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-        return write_table(report(spark, data_dir), output)
-
-    store.__name__, store.__doc__ = report.__name__, inspect.getdoc(report)
-    job(store)
+def _store(report: Report, spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    return write_table(report(spark, data_dir), output)
 
 
 for _report in REPORTS:
-    _register(_report)
+    register(_report, partial(_store, _report))

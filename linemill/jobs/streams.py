@@ -3,12 +3,12 @@
 Without ``--every`` a job takes in what has arrived since its last run, and stops.
 """
 
-import inspect
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linemill.jobs.registry import job
+from linemill.jobs.registry import job, register
 from linemill.plans.stations.feeds import current_register
 from linemill.sources.lines import read_lines, stream_lines
 from linemill.streaming import accounts, readings, totals
@@ -30,19 +30,16 @@ def keep_enriched_readings(
     return readings.keep_enriched_readings(lines, register, output, every)
 
 
-def _register(keep: Callable[[DataFrame, str, str | None], DataFrame]) -> None:
-    def follow(
-        spark: SparkSession,
-        inbox: str,
-        output: str,
-        *,
-        every: str | None = None,
-        files_per_batch: int | None = None,
-    ) -> DataFrame:
-        return keep(stream_lines(spark, inbox, files_per_batch), output, every)
-
-    follow.__name__, follow.__doc__ = keep.__name__, inspect.getdoc(keep)
-    job(follow)
+def _follow(
+    keep: Callable[[DataFrame, str, str | None], DataFrame],
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    *,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    return keep(stream_lines(spark, inbox, files_per_batch), output, every)
 
 
 for _keep in (
@@ -55,4 +52,4 @@ for _keep in (
     readings.keep_reading_windows,
     readings.keep_station_sessions,
 ):
-    _register(_keep)
+    register(_keep, partial(_follow, _keep))

@@ -13,6 +13,7 @@ from linemill.plans.text.anagrams import group_anagrams
 from linemill.plans.text.index import WordIndex, posting_lists
 from linemill.plans.text.phrases import find_phrase, write_position_index
 from linemill.plans.text.words import count_words
+from linemill.runtime.scratch import materialize
 from linemill.sources.delimited import read_delimited, write_delimited
 from linemill.sources.lines import read_lines
 from linemill.sources.records import read_key_values
@@ -30,7 +31,7 @@ def word_count(spark: SparkSession, texts: str, output: str) -> DataFrame:
 @job
 def inverted_index(spark: SparkSession, texts: str, output: str) -> DataFrame:
     """Write each lower-cased word with the files that hold it, as ``name:count`` entries."""
-    lists = posting_lists(read_lines(spark, texts))
+    lists = materialize(posting_lists(read_lines(spark, texts)))
     write_delimited(lists, output, fields=["word", "postings"])
     return lists
 
@@ -38,7 +39,7 @@ def inverted_index(spark: SparkSession, texts: str, output: str) -> DataFrame:
 @job
 def anagram_groups(spark: SparkSession, word_lists: str, output: str) -> DataFrame:
     """Write the sorted characters of each group of anagrams, and its comma-joined words."""
-    groups = group_anagrams(read_lines(spark, word_lists))
+    groups = materialize(group_anagrams(read_lines(spark, word_lists)))
     write_delimited(groups, output, fields=["signature", "words"])
     return groups
 
@@ -49,7 +50,7 @@ def cited_by_lists(
 ) -> DataFrame:
     """Invert ``citing,cited`` lines: write each cited text with all that cite it."""
     lists = joined_lists(read_key_values(spark, citations, separator), ["value"], "key", ",")
-    named = lists.selectExpr(
+    named = materialize(lists).selectExpr(
         "value AS cited", "member_count AS citation_count", "members AS citing_list"
     )
     write_delimited(named, output, fields=["cited", "citing_list"])
@@ -57,7 +58,12 @@ def cited_by_lists(
 
 
 def run_rules(
-    spark: SparkSession, texts: str, output: str, emit: Rule, reduce: Rule, merge: Rule | None = None
+    spark: SparkSession,
+    texts: str,
+    output: str,
+    emit: Rule,
+    reduce: Rule,
+    merge: Rule | None = None,
 ) -> DataFrame:
     """Run a caller's rules over lines, as in :func:`map_reduce`, and replace ``output``."""
     rows = map_reduce(read_lines(spark, texts), "line", emit=emit, reduce=reduce, merge=merge)
@@ -70,7 +76,9 @@ def word_length_profile(spark: SparkSession, texts: str, output: str) -> DataFra
     """Write for each word length the number of such words, and the first and last of them."""
 
     def profile(count: Column, first: Column, last: Column) -> Column:
-        return F.struct(count.alias("occurrences"), first.alias("first_word"), last.alias("last_word"))
+        return F.struct(
+            count.alias("occurrences"), first.alias("first_word"), last.alias("last_word")
+        )
 
     def emit(line: Column) -> Column:
         return F.transform(

@@ -1,14 +1,19 @@
 """File jobs on fixed-width weather observations."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.jobs.malformed import checked_records
 from linemill.jobs.registry import job, run_on_tables
-from linemill.plans.weather.observations import OBSERVATION, STATION_TEMPERATURE, hourly_temperatures
-from linemill.plans.weather.summaries import station_means
+from linemill.operators.aggregates import truncated_mean
+from linemill.plans.weather.observations import (
+    OBSERVATION,
+    STATION_TEMPERATURE,
+    hourly_temperatures,
+)
 from linemill.plans.weather.tables import TemperatureTable, load_observations, write_daily_summary
 from linemill.sources.delimited import read_delimited, write_delimited
+from linemill.sources.layouts import Layout
 from linemill.sources.lines import read_lines
 
 
@@ -17,9 +22,7 @@ def station_mean_temperature(
     spark: SparkSession, weather: str, output: str, *, strict: bool = False
 ) -> DataFrame:
     """Write each station's mean temperature, truncated toward zero."""
-    lines = read_lines(spark, weather)
-    with checked_records(lines, STATION_TEMPERATURE, output, strict) as records:
-        return _write_means(records, output)
+    return _write_means(spark, weather, STATION_TEMPERATURE, F.col("station"), output, strict)
 
 
 @job
@@ -32,15 +35,17 @@ def overall_mean_temperature(
     strict: bool = False,
 ) -> DataFrame:
     """Write one mean temperature over all files under a label; nothing if none was measured."""
-    lines = read_lines(spark, weather)
-    with checked_records(lines, OBSERVATION.only("temperature"), output, strict) as records:
-        return _write_means(records.withColumn("station", F.lit(label)), output)
+    layout = OBSERVATION.only("temperature")
+    return _write_means(spark, weather, layout, F.lit(label).alias("station"), output, strict)
 
 
-def _write_means(records: DataFrame, output: str) -> DataFrame:
-    means = station_means(records).select("station", "mean_temp")
-    write_delimited(means, output)
-    return read_delimited(records.sparkSession, output, means.schema, free_text="station")
+def _write_means(
+    spark: SparkSession, weather: str, layout: Layout, station: Column, output: str, strict: bool
+) -> DataFrame:
+    lines, mean = read_lines(spark, weather), truncated_mean("temperature").alias("mean_temp")
+    with checked_records(lines, layout, output, strict, [station], [mean]) as means:
+        write_delimited(means.dropna(), output)
+    return read_delimited(spark, output, means.schema, free_text="station")
 
 
 @job

@@ -20,35 +20,44 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     )
 
 
+def best_of(score: str, *tie_breaks: str) -> Column:
+    """Aggregate: a struct of the highest integer ``score`` and its lowest ``tie_breaks``."""
+    # The complement reverses the order and, unlike negation, cannot overflow.
+    ranked = F.struct(F.bitwise_not(score).alias("_rank"), *tie_breaks, score)
+    return F.min(ranked).dropFields("_rank")
+
+
 def truncated_mean(value: str) -> Column:
     """Aggregate: the exact sum of an integer column by its count, truncated toward zero."""
     return divide_toward_zero(F.sum(value), F.count(value))
 
 
-def reproducible_mean(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
+class ReproducibleMean:
     """The mean of a column of finite doubles, the same to the last bit in any row order.
 
     ``avg`` adds doubles as they arrive, so its last digits depend on the partitioning, and it
-    overflows on huge values. Here values of similar magnitude share a bin in which they are all
-    whole multiples of one power of two. Those multiples are summed exactly, and the few bins of
-    a key are then added from the largest to the smallest.
+    overflows on huge values. Here values of similar magnitude share a ``bin`` in which they are
+    all whole multiples of one power of two, and ``totals`` sums those multiples exactly::
+
+        mean.of_bins(df.groupBy("key", mean.bin).agg(*mean.totals), ["key"], "mean")
     """
-    exponent = F.floor(F.log2(F.abs(value)) / _EXPONENTS_PER_BIN) * _EXPONENTS_PER_BIN
-    unit = F.pow(F.lit(2.0), F.greatest(exponent - _MANTISSA_BITS, F.lit(_SMALLEST_EXPONENT)))
-    multiple = (F.col(value) / F.col("unit")).cast("bigint").cast("decimal(28, 0)")
-    bins = (
-        df.where(F.col(value).isNotNull())
-        .select(*keys, value, unit.alias("unit"))
-        .groupBy(*keys, "unit")
-        .agg(F.sum(multiple).alias("units"), F.count("*").alias("rows"))
-    )
-    per_key = bins.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("unit", "units")), asc=False).alias("bins"),
-        F.sum("rows").alias("rows"),
-    )
-    mean = F.aggregate(
-        "bins",
-        F.lit(0.0),
-        lambda total, part: total + part.units.cast("double") / F.col("rows") * part.unit,
-    )
-    return per_key.select(*keys, mean.alias(alias))
+
+    def __init__(self, value: str):
+        exponent = F.floor(F.log2(F.abs(value)) / _EXPONENTS_PER_BIN) * _EXPONENTS_PER_BIN
+        unit = F.pow(F.lit(2.0), F.greatest(exponent - _MANTISSA_BITS, F.lit(_SMALLEST_EXPONENT)))
+        multiple = (F.col(value) / unit).cast("bigint").cast("decimal(28, 0)")
+        self.bin = unit.alias("unit")
+        self.totals = [F.sum(multiple).alias("units"), F.count(value).alias("values")]
+
+    @staticmethod
+    def of_bins(bins: DataFrame, keys: Sequence[str], alias: str) -> DataFrame:
+        """Add up each key's bins, of which there are at most 263, from the largest down."""
+        per_key = bins.groupBy(*keys).agg(
+            F.sort_array(F.collect_list(F.struct("unit", "units")), asc=False).alias("bins"),
+            F.sum("values").alias("values"),
+        )
+
+        def add(total: Column, part: Column) -> Column:
+            return total + part.units.cast("double") / F.col("values") * part.unit
+
+        return per_key.select(*keys, F.aggregate("bins", F.lit(0.0), add).alias(alias))

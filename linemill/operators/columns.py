@@ -14,7 +14,7 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     a line would be parsed once for every condition. It leaves the output of a generator alone.
     """
     fields = [column.alias(name) for name, column in columns.items()]
-    return df.select("*", F.inline(F.array(F.struct(*fields))))
+    return df.select("*", F.inline(F.array(F.struct(*fields)))) if fields else df
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,76 +1,81 @@
 """Sending values along the same edges many times without shuffling the edges again."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.operators.columns import union_all
+from linemill.operators.joins import fits_in_broadcast
 from linemill.operators.skew import HotKeys
-from linemill.runtime.scratch import Snapshot
 
 # Hops that run as one Spark plan before their result is stored and the lineage is cut.
-HOPS_PER_SNAPSHOT = 4
+HOPS_PER_SNAPSHOT = 5
 
 
 class Adjacency:
-    """Edges cached by source, with the edges of a hub shared among several tasks.
+    """Edges that are ready to be joined on their source, again and again.
 
-    Use it in a ``with`` block, and store results before leaving it. A cached partition that is
-    lost with its executor is rebuilt from the edges.
+    Edges that are measured to be small are broadcast. Any others are cached by source, with the
+    edges of a hub shared among several tasks; a part that is lost with its executor is rebuilt.
+    Use this in a ``with`` block, and store results before leaving it.
     """
 
-    def __init__(self, edges: DataFrame):
-        self._hubs = HotKeys(edges, ["src"])
-        self._keys = ["src", *self._hubs.shard_columns]
-        sharded = self._hubs.spread(edges)
-        self._edges = sharded.repartition(*self._keys).sortWithinPartitions(*self._keys)
+    def __init__(self, edges: DataFrame, known_bytes: int | None = None):
+        self._hubs = self._cache = None
+        self._leaves_vertex = "vertex = src"
+        if fits_in_broadcast(edges, known_bytes):
+            self._edges = F.broadcast(edges)
+            return
+
+        by_vertex, keys = edges.withColumnRenamed("src", "vertex"), ["src"]
+        self._hubs = HotKeys(by_vertex, ["vertex"], "_shard")
+        if self._hubs:
+            sharded = self._hubs.spread(by_vertex)
+            edges = sharded.withColumnsRenamed({"vertex": "src", "_shard": "_edge_shard"})
+            keys.append("_edge_shard")
+            self._leaves_vertex += " AND _shard = _edge_shard"
+        self._cache = edges.repartition(*keys).sortWithinPartitions(*keys)
+        self._edges = self._cache.hint("merge")
 
     def __enter__(self) -> "Adjacency":
-        self._edges.persist()
+        if self._cache is not None:
+            self._cache.persist()
         return self
 
     def __exit__(self, *exception) -> None:
-        self._edges.unpersist()
+        if self._cache is not None:
+            self._cache.unpersist()
 
     def send(self, values: DataFrame) -> DataFrame:
         """Copy each row of ``values`` along the edges that leave its ``vertex``.
 
         In the result ``vertex`` is the receiver, and the edge's own columns are added.
         """
-        senders = self._hubs.replicate(values.withColumnRenamed("vertex", "src"))
-        sent = self._edges.join(senders, self._keys)
-        return sent.drop(*self._keys).withColumnRenamed("dst", "vertex")
-
-
-def hops(first: DataFrame, hop: Callable[[DataFrame], DataFrame], count: int) -> list[DataFrame]:
-    """The results of applying ``hop`` to ``first`` once, twice and so on up to ``count`` times."""
-    results = [first]
-    for _ in range(count):
-        results.append(hop(results[-1]))
-    return results[1:]
-
-
-def spread_from(
-    edges: DataFrame, starts: DataFrame, keys: Sequence[str], keep: Sequence[Column]
-) -> DataFrame:
-    """Carry ``starts`` along the edges, counting hops in ``distance``, until nothing changes.
-
-    ``keep`` aggregates all that reached the same ``keys``, and must keep the smallest or the
-    largest ``distance``. Only rows that have kept the newest distance travel on.
-    """
-
-    def hop(rows: DataFrame) -> DataFrame:
-        sent = adjacency.send(rows).withColumn("distance", F.col("distance") + 1)
-        return sent.groupBy(*keys).agg(*keep)
-
-    with Adjacency(edges) as adjacency:
-        farthest = F.max("distance")
-        state, reach = Snapshot(starts.withColumn("distance", F.lit(0)), farthest=farthest), 0
-        while state.metrics["farthest"] == reach:
-            frontier = state.rows.where(F.col("distance") == reach)
-            reached = union_all([state.rows, *hops(frontier, hop, HOPS_PER_SNAPSHOT)])
-            earlier, state = state, Snapshot(reached.groupBy(*keys).agg(*keep), farthest=farthest)
-            earlier.discard()
-            reach += HOPS_PER_SNAPSHOT
-    return state.rows
+        senders = self._hubs.replicate(values) if self._hubs else values
+        sent = senders.join(self._edges, F.expr(self._leaves_vertex))
+        return sent.drop("vertex", "src", "_shard", "_edge_shard").withColumnRenamed(
+            "dst", "vertex"
+        )
+
+    def advance(
+        self, rows: DataFrame, keys: Sequence[str], keep: Sequence[Column], hops: int
+    ) -> DataFrame:
+        """Make several hops in one plan, keeping what was reached on the way.
+
+        In a hop, each row that ``is_new`` is copied along the edges that leave its ``vertex``.
+        The copies are new, one ``distance`` further and have the edge's columns; the original is
+        new no longer. ``keep`` then aggregates the rows that have the same ``keys``.
+        """
+        stay_and_travel = F.expr("explode(if(is_new, array(false, true), array(false)))")
+        travels = F.expr(f"{self._leaves_vertex} AND is_new")
+        arrival = {
+            "vertex": F.expr("if(is_new, dst, vertex)"),
+            "distance": F.expr("distance + int(is_new)"),
+        }
+        for _ in range(hops):
+            senders = rows.withColumn("is_new", stay_and_travel)
+            if self._hubs:
+                senders = self._hubs.replicate(senders).where("is_new OR _shard = 0")
+            arrived = senders.join(self._edges, travels, "left").withColumns(arrival)
+            rows = arrived.where("vertex IS NOT NULL").groupBy(*keys).agg(*keep)
+        return rows

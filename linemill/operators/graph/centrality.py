@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.operators.columns import union_all
-from linemill.operators.graph.adjacency import HOPS_PER_SNAPSHOT, Adjacency, hops
+from linemill.operators.graph.adjacency import HOPS_PER_SNAPSHOT, Adjacency
 from linemill.operators.graph.degrees import degrees, reversed_edges
 from linemill.operators.joins import balanced_join
 from linemill.runtime.scratch import Snapshot
@@ -23,24 +23,23 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     shares = vertices.rows.where(F.col("out_degree") > 0).select(
         F.col("vertex").alias("src"), (damping / F.col("out_degree")).alias("share")
     )
-    weighted = balanced_join(edges, shares, ["src"], "left", max_right_rows=vertices.count)
+    weighted = Snapshot(balanced_join(edges, shares, ["src"], "left", right_bytes=vertices.bytes))
 
-    def hop(wave: DataFrame) -> DataFrame:
-        arrived = adjacency.send(wave).groupBy("vertex")
-        return arrived.agg(F.expr("max(wave) + 1 AS wave"), F.expr("sum(mass * share) AS mass"))
-
-    waves = [vertices.rows.select("vertex", F.lit(0).alias("wave"), F.lit(1.0).alias("mass"))]
+    keys = ["vertex", "distance", "is_new"]
+    mass = F.expr("sum(mass * coalesce(share, 1)) AS mass")
+    waves = [vertices.rows.selectExpr("vertex", "0 AS distance", "true AS is_new", "1D AS mass")]
     totals = [float(vertices.count)]
-    with Adjacency(weighted) as adjacency:
+    with Adjacency(weighted.rows, weighted.bytes) as adjacency:
         while len(totals) <= iterations and totals[-1] > 0:
-            numbers = range(len(totals), min(len(totals) + HOPS_PER_SNAPSHOT, iterations + 1))
-            latest = waves[-1].where(F.col("wave") == numbers[0] - 1)
-            sums = {f"wave_{n}": F.expr(f"sum(if(wave = {n}, mass, 0))") for n in numbers}
-            stored = Snapshot(union_all(hops(latest, hop, len(numbers))), **sums)
+            distances = range(len(totals), min(len(totals) + HOPS_PER_SNAPSHOT, iterations + 1))
+            reached = adjacency.advance(waves[-1].where("is_new"), keys, [mass], len(distances))
+            sums = {f"wave_{n}": F.expr(f"sum(if(distance = {n}, mass, 0))") for n in distances}
+            stored = Snapshot(reached.where(F.col("distance") >= distances[0]), **sums)
             waves.append(stored.rows)
             totals += [stored.metrics[name] or 0.0 for name in sums]
+    weighted.discard()
 
-    weight = F.get(F.lit(_wave_weights(totals, iterations)), F.col("wave"))
+    weight = F.get(F.lit(_wave_weights(totals, iterations)), F.col("distance"))
     return union_all(waves).groupBy("vertex").agg(F.sum(F.col("mass") * weight).alias("score"))
 
 

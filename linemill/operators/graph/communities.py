@@ -81,10 +81,10 @@ def communities(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.01) -> Da
 
 def _move_vertices(level: _Level, sweeps: int, moving_share: float, seed: int) -> Snapshot:
     """Start from one community per vertex and return ``(vertex, degree, label)`` after moving."""
-    size = level.degrees.count
+    size = level.degrees.bytes
     receivers = level.degrees.rows.withColumnRenamed("vertex", "dst")
     crossing = level.links.rows.where("src <> dst")
-    links = balanced_join(crossing, receivers, ["dst"], "left", max_right_rows=size)
+    links = balanced_join(crossing, receivers, ["dst"], "left", right_bytes=size)
 
     members = level.degrees.rows.selectExpr("*", "vertex AS label", "degree AS label_degree")
     labels = None
@@ -100,7 +100,7 @@ def _move_vertices(level: _Level, sweeps: int, moving_share: float, seed: int) -
                 earlier.discard()
             if sweep + 1 < sweeps:
                 totals = labels.rows.groupBy("label").agg(F.sum("degree").alias("label_degree"))
-                members = balanced_join(labels.rows, totals, ["label"], "left", max_right_rows=size)
+                members = balanced_join(labels.rows, totals, ["label"], "left", right_bytes=size)
     return labels
 
 

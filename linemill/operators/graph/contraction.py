@@ -1,6 +1,7 @@
 """Shrinking a graph by merging vertices, and tracing the merges back."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +13,7 @@ from linemill.runtime.scratch import Snapshot
 def relabel(df: DataFrame, labels: Snapshot, *columns: str) -> DataFrame:
     """Replace the vertices in ``columns`` by their ``label``; one without a label stays."""
     for column in columns:
-        lookup = labels.rows.select(F.col("vertex").alias(column), F.col("label").alias("_label"))
-        df = (
-            balanced_join(df, lookup, [column], "left", max_right_rows=labels.count)
-            .withColumn(column, F.coalesce("_label", column))
-            .select(*df.columns)
-        )
+        df = _relabel(df, column, labels.rows, labels.bytes)
     return df
 
 
@@ -27,11 +23,18 @@ def final_groups(levels: Sequence[Snapshot]) -> DataFrame:
     Returns ``vertex``, ``group``, which is the smallest vertex of its group, and ``group_size``.
     The levels are composed from the last and smallest, so the largest is joined only once.
     """
-    labels = levels[-1]
-    for level in reversed(levels[:-1]):
-        labels = Snapshot(relabel(level.rows.select("vertex", "label"), labels, "label"))
+    composed = levels[-1].rows
+    for coarse, fine in pairwise(reversed(levels)):
+        composed = _relabel(fine.rows, "label", composed, coarse.bytes)
+    labels = Snapshot(composed.select("vertex", "label"))
     groups = labels.rows.groupBy("label").agg(
         F.min("vertex").alias("group"), F.count("*").alias("group_size")
     )
-    members = balanced_join(labels.rows, groups, ["label"], "left", max_right_rows=labels.count)
+    members = balanced_join(labels.rows, Snapshot(groups), ["label"], "left")
     return members.select("vertex", "group", "group_size")
+
+
+def _relabel(df: DataFrame, column: str, labels: DataFrame, label_bytes: int) -> DataFrame:
+    lookup = labels.selectExpr(f"vertex AS {column}", "label AS _label")
+    joined = balanced_join(df, lookup, [column], "left", right_bytes=label_bytes)
+    return joined.withColumn(column, F.coalesce("_label", column)).select(*df.columns)

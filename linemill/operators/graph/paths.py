@@ -1,24 +1,53 @@
-"""Shortest and longest paths."""
+"""Shortest and longest paths, of any length."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.operators.graph.adjacency import spread_from
+from linemill.operators.graph.adjacency import HOPS_PER_SNAPSHOT, Adjacency
+from linemill.runtime.scratch import Snapshot
 
 
 def shortest_distances(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """``(root, vertex, distance)`` for each ``root`` and all that it reaches, itself included."""
-    starts = roots.select("root", F.col("root").alias("vertex"))
-    return spread_from(edges, starts, ["root", "vertex"], [F.min("distance").alias("distance")])
+    starts = roots.selectExpr("root", "root AS vertex")
+    first_arrival = [F.min("distance").alias("distance"), F.bool_and("is_new").alias("is_new")]
+    return _spread(edges, starts, ["root", "vertex"], first_arrival)
 
 
 def longest_distances(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """``(vertex, distance, origin)`` for each ``vertex`` of a graph without cycles.
+    """``(vertex, distance, origin)`` for each ``vertex``, listed once or more, of an acyclic graph.
 
     ``distance`` is the length of the longest path that ends at the vertex. ``origin`` is the
     smallest vertex without incoming edges from which it can be reached.
     """
-    entered = edges.select(F.col("dst").alias("vertex")).distinct()
-    origins = vertices.select("vertex").join(entered, "vertex", "left_anti")
-    keep = [F.max("distance").alias("distance"), F.min("origin").alias("origin")]
-    return spread_from(edges, origins.withColumn("origin", F.col("vertex")), ["vertex"], keep)
+    origins = (
+        vertices.selectExpr("vertex", "false AS is_entered")
+        .unionByName(edges.selectExpr("dst AS vertex", "true AS is_entered"))
+        .groupBy("vertex")
+        .agg(F.bool_or("is_entered").alias("is_entered"))
+        .where("NOT is_entered")
+        .selectExpr("vertex", "vertex AS origin")
+    )
+    last_arrival = [
+        F.max("distance").alias("distance"),
+        F.min("origin").alias("origin"),
+        F.bool_or("is_new").alias("is_new"),
+    ]
+    return _spread(edges, origins, ["vertex"], last_arrival).select("vertex", "distance", "origin")
+
+
+def _spread(
+    edges: DataFrame, starts: DataFrame, keys: Sequence[str], keep: Sequence[Column]
+) -> DataFrame:
+    """Advance from ``starts`` until no row is new. Settled rows stay out of the hops."""
+    new_rows = F.count_if("is_new")
+    state = Snapshot(starts.selectExpr("*", "0 AS distance", "true AS is_new"), new=new_rows)
+    with Adjacency(edges) as adjacency:
+        while state.metrics["new"]:
+            reached = adjacency.advance(state.rows.where("is_new"), keys, keep, HOPS_PER_SNAPSHOT)
+            merged = state.rows.where("NOT is_new").unionByName(reached).groupBy(*keys).agg(*keep)
+            earlier, state = state, Snapshot(merged, new=new_rows)
+            earlier.discard()
+    return state.rows.drop("is_new")

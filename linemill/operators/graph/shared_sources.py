@@ -21,17 +21,18 @@ def pairs_with_shared_sources(edges: DataFrame, tile_size: int = TILE_SIZE) -> D
     proposes nothing, except among targets that it has in common with an even busier one.
     """
     out_degrees = Snapshot(edges.groupBy("src").agg(F.count("*").alias("out_degree")))
-    ranked = balanced_join(edges, out_degrees.rows, ["src"], "left", max_right_rows=out_degrees.count)
+    ranked = balanced_join(edges, out_degrees, ["src"], "left")
     targets = Snapshot(
-        ranked.groupBy("dst").agg(
-            F.count("*").alias("degree"), F.max(F.struct("out_degree", "src")).alias("busiest")
-        ).selectExpr("dst", "degree", "busiest.out_degree AS top_size", "busiest.src AS top")
+        ranked.groupBy("dst")
+        .agg(F.count("*").alias("degree"), F.max(F.struct("out_degree", "src")).alias("busiest"))
+        .where("degree >= 2")
+        .selectExpr("dst", "degree", "busiest.out_degree AS top_size", "busiest.src AS top")
     )
 
     def with_target(df: DataFrame, column: str) -> DataFrame:
         names = [column, *(f"{column}_{name}" for name in targets.rows.columns[1:])]
         described = targets.rows.toDF(*names)
-        return balanced_join(df, described, [column], "left", max_right_rows=targets.count)
+        return balanced_join(df, described, [column], "left", right_bytes=targets.bytes)
 
     prefixes = with_target(edges, "dst").where("src <> dst_top").select("src", "dst")
     proposed = _proposals(materialize(prefixes), tile_size).groupBy("a", "b").count()
@@ -40,7 +41,7 @@ def pairs_with_shared_sources(edges: DataFrame, tile_size: int = TILE_SIZE) -> D
     # Of the two sources set aside, only the less busy one can point at both targets.
     a_is_less_busy = "array(a_top_size, a_top) < array(b_top_size, b_top)"
     probes = pairs.selectExpr(
-        "a", "b", "count", "a_degree", "b_degree",
+        "* EXCEPT (a_top_size, a_top, b_top_size, b_top)",
         f"if({a_is_less_busy}, a_top, b_top) AS src",
         f"if({a_is_less_busy}, b, a) AS dst",
     )

@@ -4,57 +4,50 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from linemill.operators.aggregates import latest_per_key
 from linemill.operators.skew import HotKeys
 from linemill.runtime import settings
+from linemill.runtime.scratch import Snapshot
+from linemill.runtime.sizes import total_bytes
 
-_ROW_OVERHEAD_BYTES = 32
-_FIELD_BYTES = 8
-_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _STREAM_SHARDS = 16
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-def fits_in_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+def fits_in_broadcast(df: DataFrame, known_bytes: int | None = None) -> bool:
     """Whether the uncompressed size of ``df`` is within the session's broadcast limit.
 
-    This runs one aggregation over ``df``, unless all its columns have a fixed width and the
-    caller knows an upper bound ``max_rows`` on its rows.
+    This runs one aggregation over ``df``, unless the caller has measured an upper bound.
     """
-    row_bytes = _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(df.columns)
-    text_bytes = [
-        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-        for field in df.schema
-        if isinstance(field.dataType, _VARIABLE_WIDTH)
-    ]
-    if max_rows is not None and not text_bytes:
-        size = max_rows * row_bytes
-    else:
-        size = df.agg(F.sum(sum(text_bytes, F.lit(row_bytes).cast("bigint")))).first()[0] or 0
+    size = df.agg(total_bytes(df)).first()[0] if known_bytes is None else known_bytes
     return size <= settings.broadcast_bytes(df.sparkSession)
 
 
 def balanced_join(
     left: DataFrame,
-    right: DataFrame,
+    right: DataFrame | Snapshot,
     on: Sequence[str],
     how: str = "inner",
     *,
-    max_right_rows: int | None = None,
+    right_bytes: int | None = None,
 ) -> DataFrame:
     """Join on equally named columns without sending a hot key to a single task.
 
     A ``right`` side that :func:`fits_in_broadcast` is broadcast, and ``left`` is not shuffled at
     all. Otherwise both sides are shuffled with hot keys cut into shards. In an inner join a key
     that is hot on both sides becomes a grid, one task for each pair of shards.
+
+    A snapshot has been measured already. For a frame that is no larger than some snapshot, pass
+    the size of that as ``right_bytes``.
     """
+    if isinstance(right, Snapshot):
+        right, right_bytes = right.rows, right.bytes
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
-    if any(left.schema[key].dataType != right.schema[key].dataType for key in on):
+    if any(dict(left.dtypes)[key] != dict(right.dtypes)[key] for key in on):
         raise ValueError(f"the join columns {list(on)} must have the same type on both sides")
-    if fits_in_broadcast(right, max_right_rows):
+    if fits_in_broadcast(right, right_bytes):
         return left.join(F.broadcast(right), list(on), how)
     if left.isStreaming:
         return _join_in_even_shards(left, right, on, how)
@@ -84,7 +77,9 @@ def prefiltered_join(
     left: DataFrame, right: DataFrame, keys: DataFrame, on: Sequence[str]
 ) -> DataFrame:
     """Inner-join only the rows whose key is in ``keys``; the others never reach the join."""
-    return balanced_join(semi_filter(left, keys, on), semi_filter(right, keys, on), on)
+    key_set = Snapshot(keys.select(*on).distinct())
+    left, right = (balanced_join(side, key_set, on, "left_semi") for side in (left, right))
+    return balanced_join(left, right, on)
 
 
 def _join_in_even_shards(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.runtime import settings
-from linemill.runtime.scratch import materialize
+from linemill.runtime.scratch import Snapshot
 
 # Part files are numbered with five digits; beyond that their names no longer sort in order.
 _MOST_RANGES = 100_000
@@ -53,11 +53,12 @@ def prefix_scan(
     The rows are stored in ranges, so that all readers see the same cut. Each range is scanned by
     its own task, starting from what the earlier ranges carry into it.
     """
-    ranges = materialize(
-        partition_by_range(df, [*per, *order_by]).withColumns(
-            {"_range": F.spark_partition_id(), "_all": F.lit(True)}
-        )
-    ).withColumn("_group", F.struct("_all", *per))
+    cut = partition_by_range(df, [*per, *order_by])
+    stored = Snapshot(
+        cut.withColumns({"_range": F.spark_partition_id(), "_all": F.lit(True)}),
+        ranges=F.expr("coalesce(max(_range), 0) + 1"),
+    )
+    ranges = stored.rows.withColumn("_group", F.struct("_all", *per))
 
     piece = Window.partitionBy("_range", *per).orderBy(*order_by)
     earlier = piece.rowsBetween(Window.unboundedPreceding, -1)
@@ -74,6 +75,7 @@ def prefix_scan(
     carries = F.broadcast(_carries_across_ranges(ranges, sums, maxima))
     return (
         ranges.join(carries, ["_range", "_group"], "left")
+        .repartitionById(stored.metrics["ranges"], "_range")
         .withColumns(scanned)
         .select(*df.columns, *scanned)
     )

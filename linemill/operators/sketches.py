@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.operators.joins import balanced_join
+from linemill.runtime.scratch import Snapshot
 
 _PARTITIONS_PER_LANE = 256
 _KEYS_PER_WORD = 2
@@ -54,10 +55,8 @@ def bloom_filter(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame
     word = F.pmod(F.xxhash64(*on), F.lit(word_count))
     mask = _bit_mask(F.xxhash64(F.lit("bits"), *on))
 
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    probed = balanced_join(
-        df.withColumn("_word", word), words, ["_word"], max_right_rows=word_count
-    )
+    words = Snapshot(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    probed = balanced_join(df.withColumn("_word", word), words, ["_word"])
     unset = mask.bitwiseAND(F.bitwise_not("_bits"))
     return probed.where(unset == 0).select(*df.columns)
 

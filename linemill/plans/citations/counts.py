@@ -39,7 +39,7 @@ def citation_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cocited_patent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of patents that at least two others both cite, and how their citers overlap."""
+    """Find the pairs of patents that two or more others both cite, and their citers' overlap."""
     return pairs_with_shared_sources(stored_edges(spark, data_dir)).selectExpr(
         "a AS patent_a",
         "b AS patent_b",

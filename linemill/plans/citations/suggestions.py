@@ -1,21 +1,25 @@
 """Suggesting earlier patents that a patent is likely to have left uncited.
 
-Association rules of the form "patents that cite A also cite B" propose the candidates, and a
-logistic regression learns from the existing citations how to weigh the rules' evidence.
+Rules of the form "whoever cites A may cite B" propose the candidates. They have two grounds: A
+and B are often cited together, or A itself cites B. A logistic regression learns from the
+existing citations how to weigh that evidence.
 """
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.operators.columns import union_all
+from linemill.operators.graph.degrees import degrees
 from linemill.operators.graph.shared_sources import pairs_with_shared_sources
 from linemill.operators.joins import balanced_join
+from linemill.operators.linear import fit_linear
 from linemill.operators.ranking import top_rows
+from linemill.plans.citations.counts import most_cited
 from linemill.plans.citations.edges import stored_edges
 from linemill.runtime.scratch import Snapshot
 
-_FEATURES = ["rule_count", "total_confidence", "best_confidence", "popularity"]
+_FEATURES = ["cocited_rules", "cocited_strength", "referred_rules", "referred_strength", "citers"]
 
 # Added to a rule's base, so that two out of two counts for less than twenty out of twenty.
 _PRIOR_CITERS = 5
@@ -26,19 +30,18 @@ def suggest_citations(
 ) -> DataFrame:
     """``(patent, place, suggested_patent, score)``: each patent's best uncited earlier patents.
 
-    A rule holds if at least two patents, and ``min_confidence`` of all that cite A, cite B too.
-    ``score`` is the model's probability of a citation. A patent that no rule applies to gets no
-    suggestions.
+    A rule holds if at least two patents, and ``min_confidence`` of all that cite A, cite B too;
+    or if B makes up that share of what A cites. ``score`` is the model's probability of a
+    citation. A patent that no rule applies to gets no suggestions.
     """
     candidates = Snapshot(_candidates(edges, min_confidence), cited=F.count_if("is_cited"))
-    log_odds = F.col("total_confidence")
+    features = [F.col(name) for name in _FEATURES]
+    log_odds = F.col("cocited_strength") + F.col("referred_strength")
     if 0 < candidates.metrics["cited"] < candidates.count:
-        examples = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(
-            candidates.rows.withColumn("label", F.col("is_cited").cast("double"))
-        )
-        model = LogisticRegression(maxIter=20, regParam=1e-4, tol=1e-4).fit(examples)
-        weights = zip(_FEATURES, model.coefficients.toArray().tolist(), strict=True)
-        log_odds = sum((weight * F.col(name) for name, weight in weights), F.lit(model.intercept))
+        label = F.col("is_cited").cast("double").alias("label")
+        examples = candidates.rows.groupBy(label, *features).agg(F.count("*").alias("weight"))
+        regression = LogisticRegression(maxIter=20, regParam=1e-4, tol=1e-4)
+        log_odds = fit_linear(regression, examples, features)
 
     uncited = candidates.rows.where(~F.col("is_cited")).select(
         F.col("src").alias("patent"),
@@ -49,13 +52,55 @@ def suggest_citations(
     return best.select("patent", "place", "suggested_patent", "score")
 
 
+def held_out_recall(edges: DataFrame, per_patent: int = 5, one_in: int = 10) -> DataFrame:
+    """Hide one citation in ten, suggest from the rest, and count the hidden ones that come back.
+
+    One row for each number of ``suggestions`` per patent: the ``hidden_count`` and the share of
+    those that are found, by the model and by always suggesting the most cited patents.
+    """
+    is_hidden = F.pmod(F.xxhash64("src", "dst"), F.lit(one_in)) == 0
+    known, hidden = edges.where(~is_hidden), edges.where(is_hidden)
+    suggested = suggest_citations(known, per_patent).selectExpr(
+        "patent AS src", "suggested_patent AS dst", "place"
+    )
+    popular = most_cited(known, per_patent).selectExpr("patent AS dst", "place AS popular_place")
+
+    def recall(place: str) -> Column:
+        return F.count_if(F.col(place) <= F.col("suggestions")) / F.count("*")
+
+    return (
+        hidden.join(suggested, ["src", "dst"], "left")
+        .join(F.broadcast(popular), "dst", "left")
+        .withColumn("suggestions", F.explode(F.sequence(F.lit(1), F.lit(per_patent))))
+        .groupBy("suggestions")
+        .agg(
+            F.count("*").alias("hidden_count"),
+            recall("place").alias("model_recall"),
+            recall("popular_place").alias("most_cited_recall"),
+        )
+    )
+
+
 def _rules(edges: DataFrame, min_confidence: float) -> DataFrame:
-    """Both directions of each co-cited pair, as far as they reach the confidence."""
-    directions = """inline(array(
-        struct(a AS dst, b AS implied, a_degree AS citers, b_degree AS implied_citers),
-        struct(b AS dst, a AS implied, b_degree AS citers, a_degree AS implied_citers)))"""
-    rules = pairs_with_shared_sources(edges).selectExpr(directions, "shared")
-    return rules.where(F.col("shared") >= min_confidence * F.col("citers"))
+    """Each patent ``dst`` with the patents that citing it implies, and how often those are cited.
+
+    A rule from co-citation has ``shared`` out of ``base`` citers. One from a reference has the
+    ``share`` that the implied patent is of all that ``dst`` cites.
+    """
+    both_ways = """inline(array(
+        struct(a AS dst, b AS implied, a_degree AS base, b_degree AS implied_citers),
+        struct(b AS dst, a AS implied, b_degree AS base, a_degree AS implied_citers)))"""
+    cocited = pairs_with_shared_sources(edges).selectExpr(both_ways, "shared")
+
+    patents = Snapshot(degrees(edges))
+    shares = patents.rows.selectExpr("vertex AS src", "try_divide(1, out_degree) AS share")
+    citers = patents.rows.selectExpr("vertex AS dst", "in_degree AS implied_citers")
+    referred = balanced_join(edges, shares, ["src"], "left", right_bytes=patents.bytes)
+    referred = balanced_join(referred, citers, ["dst"], "left", right_bytes=patents.bytes)
+    rules = union_all(
+        [cocited, referred.selectExpr("src AS dst", "dst AS implied", "share", "implied_citers")]
+    )
+    return rules.where(F.coalesce("share", F.col("shared") / F.col("base")) >= min_confidence)
 
 
 def _candidates(edges: DataFrame, min_confidence: float) -> DataFrame:
@@ -64,39 +109,41 @@ def _candidates(edges: DataFrame, min_confidence: float) -> DataFrame:
     Where ``src`` does cite it, the features are worked out as if that one citation were missing.
     So every citation serves as a training example without giving itself away.
     """
-    rules = Snapshot(_rules(edges, min_confidence))
-    applied = balanced_join(edges, rules.rows, ["dst"], max_right_rows=rules.count)
-    evidence = (
-        applied.where(F.col("implied") < F.col("src"))
-        .groupBy("src", F.col("implied").alias("dst"))
-        .agg(
-            _features(min_confidence, left_out=0).alias("if_uncited"),
-            _features(min_confidence, left_out=1).alias("if_cited"),
-        )
-    )
-    return (
-        evidence.join(edges.withColumn("is_cited", F.lit(True)), ["src", "dst"], "left")
-        .fillna(False, "is_cited")
-        .withColumn("features", F.expr("if(is_cited, if_cited, if_uncited)"))
-        .select("src", "dst", "is_cited", "features.*")
-        .dropna()
-    )
 
-
-def _features(min_confidence: float, left_out: int) -> Column:
-    """Aggregate: logarithmic features of the rules that hold without ``left_out`` citations."""
-    shared = F.col("shared") - left_out
-    holds = (shared >= 2) & (shared >= min_confidence * F.col("citers"))
-    confidence = F.when(holds, shared / (F.col("citers") + _PRIOR_CITERS))
-    values = [
-        F.count(confidence),
-        F.sum(confidence),
-        F.max(confidence),
-        F.max("implied_citers") - left_out,
+    def confidence(left_out: int) -> Column:
+        shared = F.col("shared") - left_out
+        holds = (shared >= 2) & (shared / F.col("base") >= min_confidence)
+        return F.when(holds, shared / (F.col("base") + _PRIOR_CITERS))
+
+    is_cited = F.count("is_citation") > 0
+    evidence = [
+        F.when(is_cited, F.count(confidence(1))).otherwise(F.count(confidence(0))),
+        10 * F.when(is_cited, F.sum(confidence(1))).otherwise(F.sum(confidence(0))),
+        F.count("share"),
+        10 * F.sum("share"),
+        F.max("implied_citers") - is_cited.cast("int"),
+    ]
+    # In steps of a tenth, so that the many candidates with the same features train as one row.
+    features = [
+        (F.rint(10 * F.log1p(F.coalesce(value, F.lit(0)))) / 10).alias(name)
+        for name, value in zip(_FEATURES, evidence, strict=True)
     ]
-    return F.struct(*(F.ln(v).alias(name) for name, v in zip(_FEATURES, values, strict=True)))
+    applied = balanced_join(edges, Snapshot(_rules(edges, min_confidence)), ["dst"])
+    citations = edges.selectExpr("src", "dst AS implied", "true AS is_citation")
+    return (
+        union_all([applied.drop("dst"), citations])
+        .where(F.col("implied") < F.col("src"))
+        .groupBy("src", F.col("implied").alias("dst"))
+        .agg(is_cited.alias("is_cited"), *features)
+        .where("cocited_rules + referred_rules > 0")
+    )
 
 
 def citation_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest for each patent the five earlier patents it is most likely to have left uncited."""
     return suggest_citations(stored_edges(spark, data_dir))
+
+
+def citation_suggestion_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how many deliberately hidden citations the suggestions bring back."""
+    return held_out_recall(stored_edges(spark, data_dir))

@@ -3,29 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.operators.columns import union_all
 from linemill.plans.numbers.feeds import FEEDS
-from linemill.runtime.scratch import scratch_path
-from linemill.sources.layouts import Field, SplitLayout, malformed
-from linemill.sources.lines import read_table
+from linemill.runtime.scratch import materialize, scratch_path
+from linemill.sources.layouts import Field, SplitLayout, is_malformed
+from linemill.sources.lines import FILE, read_table
 from linemill.sources.tables import write_table
 
-_ANY_TEXT = SplitLayout([Field("text", 1)], split=F.array)
+_ANY_TEXT = SplitLayout([Field("text", 1)])
 
 
 def audit_lines(lines: DataFrame, quarantine: str) -> DataFrame:
     """Count the lines of each ``status`` per file, and store the malformed ones in ``quarantine``.
 
-    A line of an unknown feed is ``ok`` unless it is blank.
+    A line of an unknown feed is ``ok`` unless it is blank. Both results come from one pass, in
+    which the sound lines of a file are counted together and each malformed line on its own.
     """
-    feed = F.col("feed")
-    parts = [layout.parse(lines.where(feed == name)) for name, layout in FEEDS.items()]
-    parts.append(_ANY_TEXT.parse(lines.where(~feed.isin(*FEEDS))))
-    checked = union_all(part.select(*lines.columns, "status") for part in parts)
-
-    write_table(malformed(checked), quarantine)
-    return checked.groupBy("feed", "folder", "file_name", "status").agg(
-        F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id")
+    group = ["feed", *FILE, "status"]
+    refusal = F.when(is_malformed(), F.struct("line_id", "line")).alias("refusal")
+    counts = materialize(
+        SplitLayout.check_mixed(lines, "feed", FEEDS, _ANY_TEXT)
+        .groupBy(*group, refusal)
+        .agg(F.count("*").alias("lines"), F.min("line_id").alias("first"))
+    )
+    write_table(counts.where(is_malformed()).select(*group, "refusal.*"), quarantine)
+    return counts.groupBy(*group).agg(
+        F.sum("lines").alias("line_count"), F.min("first").alias("first_line_id")
     )
 
 

@@ -8,15 +8,15 @@ from linemill.functions.text import tokens
 from linemill.sources.layouts import Field, SplitLayout
 from linemill.sources.lines import read_lines, table_path
 
-FEEDS = {
-    "ratings": SplitLayout([Field("rating_key", 1), Field("rating", 2, to_double)]),
-    "hits": SplitLayout([Field("item", 1), Field("click_count", 2, to_int)]),
-    "payroll": SplitLayout([Field("dept", 1), Field("amount", 2, to_long)]),
-    "pairs": SplitLayout(
-        [Field("first_num", 1, to_int), Field("second_num", 2, to_int, default="0")], split=tokens
-    ),
-    "serials": SplitLayout([Field("num", 1, to_int)], split=F.array),
-}
+RATINGS = SplitLayout([Field("rating_key", 1), Field("rating", 2, to_double)])
+HITS = SplitLayout([Field("item", 1), Field("click_count", 2, to_int)])
+PAYROLL = SplitLayout([Field("dept", 1), Field("amount", 2, to_long)])
+PAIRS = SplitLayout(
+    [Field("first_num", 1, to_int), Field("second_num", 2, to_int, default="0")], split=tokens
+)
+SERIALS = SplitLayout([Field("num", 1, to_int)], split=F.array)
+
+FEEDS = {"ratings": RATINGS, "hits": HITS, "payroll": PAYROLL, "pairs": PAIRS, "serials": SERIALS}
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.operators.aggregates import best_of
 from linemill.operators.ordering import prefix_scan, value_at, value_places
 from linemill.operators.ranking import top_distinct_scores
 from linemill.operators.sketches import split_points
 from linemill.plans.numbers.feeds import read_feed
+from linemill.sources.lines import FILE
 
 
 def amount_extremes(payroll: DataFrame) -> DataFrame:
     """Each department's count, true extremes, and the first line that holds its largest amount."""
-    # The complement reverses the order of line ids and, unlike negation, cannot overflow.
-    largest = F.max(F.struct("amount", F.bitwise_not("line_id").alias("earliness")))
+    largest = best_of("amount", "line_id")
     return payroll.groupBy("dept").agg(
         F.count("*").alias("amount_count"),
         F.min("amount").alias("min_amount"),
         largest["amount"].alias("max_amount"),
-        F.bitwise_not(largest["earliness"]).alias("max_line_id"),
+        largest["line_id"].alias("max_line_id"),
     )
 
 
@@ -51,9 +52,9 @@ def describe_sorted_groups(df: DataFrame, key: str, value: str) -> DataFrame:
 
 def top_clicks_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the last line of each of the three highest distinct click counts in every file."""
-    file = ["folder", "file_name"]
-    best = top_distinct_scores(read_feed(spark, data_dir, "hits"), "click_count", "line_id", 3, file)
-    return best.select(*file, "place", "click_count", "line")
+    hits = read_feed(spark, data_dir, "hits")
+    best = top_distinct_scores(hits, "click_count", "line_id", 3, per=FILE)
+    return best.select(*FILE, "place", "click_count", "line")
 
 
 def dept_amount_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.numbers import band_of, to_int
+from linemill.functions.choices import band_of
+from linemill.functions.numbers import to_int
 from linemill.functions.text import separated_fields
 from linemill.operators.joins import balanced_join
 from linemill.operators.ordering import value_places
-from linemill.operators.ranking import best_rows
-from linemill.runtime.scratch import materialize, scratch_path
+from linemill.runtime.scratch import Snapshot, scratch_path
 from linemill.sources.delimited import read_delimited, write_delimited
 from linemill.sources.layouts import BAD_NUMBER, Field, SplitLayout
 from linemill.sources.lines import read_table
@@ -37,15 +37,9 @@ RESULT = _result_layout(unreadable=BAD_NUMBER)
 LENIENT_RESULT = _result_layout(unreadable=None)
 
 
-def with_age_band(results: DataFrame) -> DataFrame:
-    """Add ``age_band``: 0 up to 20, 1 up to 50, and 2 above."""
-    return results.withColumn("age_band", band_of(F.col("age"), AGE_BANDS))
-
-
-def top_scorers(results: DataFrame) -> DataFrame:
-    """The best result per age band and gender; ties go to the first name, then the youngest."""
-    banded = with_age_band(results).select(*_GROUP, "name", "age", "score")
-    return best_rows(banded, [F.desc("score"), "name", "age"], per=_GROUP)
+def age_band() -> Column:
+    """The ``age_band`` of a result: 0 up to 20, 1 up to 50, and 2 above."""
+    return band_of(F.col("age"), AGE_BANDS).alias("age_band")
 
 
 def standings(results: DataFrame) -> DataFrame:
@@ -54,14 +48,14 @@ def standings(results: DataFrame) -> DataFrame:
     There are only a few, very large groups, so the ranks are worked out on the count of each
     score and then joined back; the results themselves are never sorted.
     """
-    banded = with_age_band(results).select("line_id", "name", *_GROUP, "score")
+    banded = results.select("line_id", "name", age_band(), "gender", "score")
     ranks = value_places(banded, "score", _GROUP).selectExpr(
         *_GROUP,
         "score",
         "copies_total - copies_before - copies + 1 AS place",
         "(copies_before + copies) / copies_total AS share_at_or_below",
     )
-    ranked = balanced_join(banded, materialize(ranks), [*_GROUP, "score"], "left")
+    ranked = balanced_join(banded, Snapshot(ranks), [*_GROUP, "score"], "left")
     return ranked.select(*banded.columns, "place", "share_at_or_below")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.mail import provider_after_at, provider_before_first_dot
+from linemill.operators.aggregates import best_of
 from linemill.operators.columns import evaluate_once
 from linemill.runtime.scratch import scratch_path
 from linemill.sources.lines import read_table
@@ -42,7 +43,7 @@ def summarise_providers(lines: DataFrame) -> DataFrame:
     return counts.groupBy("provider").agg(
         F.sum("count").alias("line_count"),
         F.count("*").alias("address_count"),
-        F.min(F.struct(-F.col("count"), "address"))["address"].alias("top_address"),
+        best_of("count", "address")["address"].alias("top_address"),
         F.max("count").alias("top_count"),
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linemill.functions.numbers import digits_to_int
 from linemill.operators.joins import balanced_join
 from linemill.operators.ordering import exact_quantile, value_places
-from linemill.runtime.scratch import Snapshot, materialize
+from linemill.runtime.scratch import Snapshot
 from linemill.sources.layouts import Field, SplitLayout
 from linemill.sources.lines import read_table
 
@@ -38,21 +38,12 @@ def adverts_with_pay(lines: DataFrame) -> DataFrame:
     return ADVERT.records(lines).withColumn("pay", pay)
 
 
-def salary_envelopes(adverts: DataFrame) -> DataFrame:
-    """Per experience level, the lowest lower and highest upper bound, and a label like 8-30k."""
-    return (
-        adverts.groupBy("experience")
-        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
-        .withColumn("label", F.format_string("%d-%dk", "low", "high"))
-    )
-
-
 def pay_quartiles(adverts: DataFrame) -> DataFrame:
     """The exact quartiles of ``pay`` per experience level."""
     per_level = value_places(adverts, "pay", ["experience"]).groupBy("experience")
     return per_level.agg(
         F.sum("copies").alias("advert_count"),
-        *(exact_quantile("pay", percent / 100).alias(f"pay_p{percent}") for percent in (25, 50, 75)),
+        *(exact_quantile("pay", p / 100).alias(f"pay_p{p}") for p in (25, 50, 75)),
     )
 
 
@@ -66,7 +57,7 @@ class PayModel:
     """
 
     log_base: float
-    log_factors: Sequence[tuple[Sequence[str], DataFrame]] = ()
+    log_factors: Sequence[tuple[Sequence[str], Snapshot]] = ()
 
     @classmethod
     def train(cls, adverts: DataFrame, prior_adverts: float = 3.0) -> "PayModel":
@@ -81,7 +72,7 @@ class PayModel:
         log_factor = (unexplained / (F.sum("adverts") + prior_adverts)).alias("log_factor")
         model = cls(cells.metrics["log_base"] or 0.0)
         for keys in _FACTORS:
-            table = materialize(model.predict(cells.rows).groupBy(*keys).agg(log_factor))
+            table = Snapshot(model.predict(cells.rows).groupBy(*keys).agg(log_factor))
             model = cls(model.log_base, [*model.log_factors, (keys, table)])
         return model
 

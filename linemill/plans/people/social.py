@@ -13,9 +13,8 @@ from linemill.sources.lines import read_table
 METRICS = {"follower": 3, "friend": 4, "statuses": 5}
 
 RAW_PROFILE = SplitLayout([Field("name", 1), *(Field(name, at) for name, at in METRICS.items())])
-PROFILE = SplitLayout(
-    [Field("name", 1), *(Field(name, at, to_count, unreadable=None) for name, at in METRICS.items())]
-)
+_COUNTS = [Field(name, at, to_count, unreadable=None) for name, at in METRICS.items()]
+PROFILE = SplitLayout([Field("name", 1), *_COUNTS])
 SEARCH = SplitLayout([Field("name", 1), Field("gender", 2), Field("search_index", 3, to_int)])
 
 
@@ -44,9 +43,9 @@ def interest_correlation(search_lines: DataFrame, profile_lines: DataFrame) -> D
     """Per gender, the correlation of each person's latest log search index and log followers."""
     searches = SEARCH.records(search_lines).where(F.col("search_index") >= 0)
     profiles = PROFILE.records(profile_lines).dropna(subset="follower")
-    people = latest_per_key(
-        searches.select("name", "line_id", "gender", "search_index"), ["name"], "line_id"
-    ).join(latest_per_key(profiles.select("name", "line_id", "follower"), ["name"], "line_id"), "name")
+
+    def latest(records: DataFrame, *columns: str) -> DataFrame:
+        return latest_per_key(records.select("name", "line_id", *columns), ["name"], "line_id")
 
     def varies(column: str) -> Column:
         return F.min(column) < F.max(column)
@@ -56,6 +55,7 @@ def interest_correlation(search_lines: DataFrame, profile_lines: DataFrame) -> D
     pearson = F.try_divide(
         F.covar_pop(interest, audience), F.stddev_pop(interest) * F.stddev_pop(audience)
     )
+    people = latest(searches, "gender", "search_index").join(latest(profiles, "follower"), "name")
     return people.groupBy("gender").agg(
         F.count("*").alias("person_count"),
         F.when(varies("search_index") & varies("follower"), pearson).alias("correlation"),

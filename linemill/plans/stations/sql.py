@@ -57,3 +57,31 @@ SELECT station, station_name,
             ELSE 'active' END AS status
 FROM ({REGISTER_SQL}) FULL JOIN readings USING (station) FULL JOIN weather USING (station)
 """
+
+REGISTER_CHANGES_SQL = f"""
+SELECT station, line_id, lag(station_name) OVER listings AS old_name, station_name AS new_name,
+       lag(region) OVER listings AS old_region, region AS new_region
+FROM ({STATION_VERSIONS_SQL})
+WINDOW listings AS (PARTITION BY station ORDER BY line_id)
+QUALIFY old_name <> new_name OR old_region <> new_region
+"""
+
+ARRIVAL_DELAYS_SQL = f"""
+SELECT station, count(*) AS reading_count, count(*) FILTER (delay < 0) AS early_count,
+       quantile_cont(delay, 0.5) AS delay_p50, quantile_cont(delay, 0.95) AS delay_p95,
+       quantile_cont(delay, 0.99) AS delay_p99, max(delay) AS longest_delay
+FROM (
+    SELECT station, floor(epoch(received_at - reading_time) / 60)::BIGINT AS delay
+    FROM ({MEASURED_READINGS_SQL})
+    WHERE received_at IS NOT NULL
+)
+GROUP BY station
+"""
+
+READING_CONFLICTS_SQL = f"""
+SELECT station, reading_time, count(*) AS reading_count, min(temperature) AS min_temp,
+       max(temperature) AS max_temp, arg_max(temperature, line_id) AS latest_temp
+FROM ({MEASURED_READINGS_SQL})
+GROUP BY station, reading_time
+HAVING count(DISTINCT temperature) > 1
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from linemill.functions.text import lower_tokens, sorted_characters
 from linemill.operators.joins import balanced_join
 from linemill.operators.lists import joined_lists
+from linemill.runtime.scratch import Snapshot, materialize
 from linemill.sources.lines import read_table
 
 _TRAILING_PUNCTUATION = ".,:?"
@@ -29,14 +30,16 @@ def suggest_listed_anagrams(text_lines: DataFrame, word_lines: DataFrame) -> Dat
         .where(F.col("word") != "")
     )
     listed = word_lines.dropna(subset="line").select(F.lower(F.trim("line")).alias("word"))
-    listed = listed.distinct()
+    listed = materialize(listed.distinct())
     signature = sorted_characters("word").alias("signature")
     anagrams = listed.groupBy(signature).agg(
         F.count("*").alias("anagram_count"), F.min("word").alias("suggestion")
     )
-    unlisted = used.join(listed, "word", "left_anti").select("*", signature)
+    # Spark would move an anti join below the counting, where a frequent word is a hot key.
+    marked = used.join(listed.withColumn("is_listed", F.lit(True)), "word", "left")
+    unlisted = marked.where(F.col("is_listed").isNull()).select("word", "occurrences", signature)
     return (
-        balanced_join(unlisted, anagrams, ["signature"], "left")
+        balanced_join(materialize(unlisted), Snapshot(anagrams), ["signature"], "left")
         .fillna(0, "anagram_count")
         .select("word", "occurrences", "anagram_count", "suggestion")
     )

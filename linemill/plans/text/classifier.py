@@ -5,17 +5,17 @@ The model is a pair of tables and is applied by joins, so the vocabulary may be
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.text import base_name
+from linemill.operators.columns import union_all
 from linemill.operators.joins import balanced_join
 from linemill.operators.ranking import best_rows
 from linemill.plans.text.words import term_frequencies
-from linemill.runtime.scratch import materialize
-from linemill.sources.lines import read_table
+from linemill.runtime.scratch import Snapshot, materialize
+from linemill.sources.lines import FILE, read_table
 
-FILE = ["folder", "file_name"]
 HOLD_OUT_EVERY = 5
 
 
@@ -23,77 +23,98 @@ HOLD_OUT_EVERY = 5
 class TopicClassifier:
     """A trained model.
 
-    ``topics`` has each topic's log prior and the log probability of a word it never used.
-    ``evidence`` has, for the words it did use, how much more likely they are than that.
+    ``topics`` has each topic's log ``prior`` and the log probability of a word that it never
+    used. ``evidence`` has, for each word that it did use, the ``lift`` above that probability.
+    Its rows without a topic list the vocabulary.
     """
 
-    topics: DataFrame
-    evidence: DataFrame
+    topics: Snapshot
+    evidence: Snapshot
 
     @classmethod
-    def train(
-        cls, frequencies: DataFrame, labelled: DataFrame, smoothing: float = 0.5
-    ) -> "TopicClassifier":
-        """Learn from the word counts of the files that ``labelled`` gives a ``topic``."""
-        counts = materialize(
-            balanced_join(frequencies, labelled.select(*FILE, "topic"), FILE)
-            .groupBy("topic", "word")
+    def train(cls, lines: DataFrame, files: DataFrame, smoothing: float = 0.5) -> "TopicClassifier":
+        """Learn from the lines of ``files``, each of which has a ``topic``."""
+        labelled = balanced_join(lines, files.select(*FILE, "topic"), FILE)
+        evidence = Snapshot(
+            term_frequencies(labelled, ["topic"])
+            .groupingSets([["word", "topic"], ["word"]], "word", "topic")
             .agg(F.sum("occurrences").alias("uses"))
+            .withColumn("lift", F.log1p(F.col("uses") / smoothing)),
+            vocabulary=F.count_if(F.col("topic").isNull()),
         )
-        vocabulary = max(counts.select("word").distinct().count(), 1)
-        sizes = (
-            labelled.selectExpr("topic", "1 AS files", "0L AS uses")
-            .unionByName(counts.selectExpr("topic", "0 AS files", "uses"))
+        vocabulary = max(evidence.metrics["vocabulary"], 1)
+        topics = (
+            files.selectExpr("topic", "1 AS files", "0L AS uses")
+            .unionByName(evidence.rows.dropna().selectExpr("topic", "0 AS files", "uses"))
             .groupBy("topic")
+            .agg(
+                F.ln(F.sum("files")).alias("prior"),
+                (-F.ln(F.sum("uses") / smoothing + vocabulary)).alias("unused_word"),
+            )
         )
-        topics = sizes.agg(
-            F.ln(F.sum("files")).alias("prior"),
-            (-F.ln(F.sum("uses") / smoothing + vocabulary)).alias("unused_word"),
-        )
-        lift = F.log1p(F.col("uses") / smoothing)
-        return cls(materialize(topics), counts.select("word", "topic", lift.alias("lift")))
+        return cls(Snapshot(topics, commonest=F.expr("min(struct(-prior, topic)).topic")), evidence)
 
-    def predict(self, frequencies: DataFrame, files: DataFrame) -> DataFrame:
-        """Add ``predicted_topic`` to ``files``.
+    def predict(self, lines: DataFrame, files: DataFrame) -> DataFrame:
+        """Add to ``files`` the ``predicted_topic`` that their lines speak for.
 
         The candidates are the topics that share a word with the file. A file that shares none
         gets the most common topic.
         """
-        words = balanced_join(frequencies, files.select(*FILE), FILE, "left_semi")
-        known = materialize(
-            balanced_join(words, self.evidence.select("word").distinct(), ["word"], "left_semi")
-        )
-        lengths = known.groupBy(*FILE).agg(F.sum("occurrences").alias("length"))
+        wanted = balanced_join(lines, files.select(*FILE), FILE, "left_semi")
+        frequencies = term_frequencies(wanted, FILE)
         lifts = (
-            balanced_join(known, self.evidence, ["word"])
+            balanced_join(frequencies, self.evidence, ["word"])
             .groupBy(*FILE, "topic")
-            .agg(F.sum(F.col("occurrences") * F.col("lift")).alias("lift"))
-            .join(lengths, FILE)
+            .agg(F.expr("sum(occurrences * lift) AS lift"), F.sum("occurrences").alias("words"))
+        )
+        known_words = F.max("words").over(Window.partitionBy(*FILE))
+        likelihood = F.col("prior") + F.col("lift") + known_words * F.col("unused_word")
+        scored = balanced_join(lifts, self.topics, ["topic"], "left").select(
+            *FILE, F.col("topic").alias("best"), likelihood.alias("likelihood")
         )
-        candidates = balanced_join(lifts, self.topics, ["topic"], "left")
-        likelihood = F.expr("prior + lift + length * unused_word")
-        best = best_rows(candidates, [likelihood.desc(), "topic"], per=FILE)
-        commonest = self.topics.orderBy(F.desc("prior"), "topic").select("topic").limit(1)
-        return files.join(best.select(*FILE, F.col("topic").alias("best")), FILE, "left").select(
-            *files.columns, F.coalesce("best", commonest.scalar()).alias("predicted_topic")
+        best = best_rows(scored, [F.desc_nulls_last("likelihood"), "best"], per=FILE)
+        predicted = F.coalesce("best", F.lit(self.topics.metrics["commonest"]))
+        return files.join(best, FILE, "left").select(
+            *files.columns, predicted.alias("predicted_topic")
         )
 
 
 def classify_held_out_files(lines: DataFrame) -> DataFrame:
-    """Train on most files and predict the others; a file's topic is the name of its folder.
+    """Train on most files and predict those whose first ``line_id`` is divisible by five."""
+    files = _filed_topics(lines)
+    held_out = F.col("first_line_id") % HOLD_OUT_EVERY == 0
+    model = TopicClassifier.train(lines, files.where(~held_out))
+    return model.predict(lines, files.where(held_out).drop("first_line_id"))
+
+
+def find_misfiled(lines: DataFrame) -> DataFrame:
+    """The files with text that read like another topic than that of their folder.
 
-    A file is held out if its first ``line_id`` is divisible by five.
+    The files are dealt into two halves and each half is judged by a model of the other, so that
+    no file can vouch for itself.
     """
-    files = materialize(
-        lines.groupBy(*FILE)
-        .agg((F.min("line_id") % HOLD_OUT_EVERY == 0).alias("held_out"))
-        .withColumn("topic", base_name("folder"))
+    lines = lines.where(F.col("line").rlike(r"\S"))
+    files = _filed_topics(lines).drop("first_line_id")
+    in_first = F.xxhash64(*FILE) < 0
+    first, second = files.where(in_first), files.where(~in_first)
+    judged = union_all(
+        TopicClassifier.train(lines, known).predict(lines, unknown)
+        for known, unknown in ((first, second), (second, first))
     )
-    frequencies = materialize(term_frequencies(lines, FILE))
-    model = TopicClassifier.train(frequencies, files.where(~F.col("held_out")))
-    return model.predict(frequencies, files.where("held_out").drop("held_out"))
+    return judged.where(F.col("predicted_topic") != F.col("topic"))
+
+
+def _filed_topics(lines: DataFrame) -> DataFrame:
+    """One row per file; its ``topic`` is the name of its folder."""
+    files = lines.groupBy(*FILE).agg(F.min("line_id").alias("first_line_id"))
+    return materialize(files.withColumn("topic", base_name("folder")))
 
 
 def file_topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which topic folder a text file belongs in, and test that on held-out files."""
     return classify_held_out_files(read_table(spark, data_dir, "text_lines"))
+
+
+def misfiled_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the text files that seem to lie in the wrong topic folder, and where they belong."""
+    return find_misfiled(read_table(spark, data_dir, "text_lines"))

@@ -4,19 +4,17 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.operators.joins import balanced_join
 from linemill.operators.ranking import top_rows
-from linemill.plans.text.words import term_frequencies
-from linemill.runtime import settings
-from linemill.runtime.scratch import Snapshot, materialize
+from linemill.runtime.scratch import Snapshot, materialize, scratch_path
 from linemill.runtime.session import local_frame
-from linemill.sources.lines import read_table
+from linemill.sources.lines import FILE, read_table
 
-FILE = ["folder", "file_name"]
+_WORD = r"[\p{L}\p{M}\p{N}]+"
 
 # A word in more than this share of the files is a function word and says nothing about a theme.
 _MAX_FILE_SHARE = 0.3
@@ -40,14 +38,16 @@ def discover_themes(
     iterations: int = 20,
     seed: int = 1,
 ) -> Themes:
-    """Fit a topic model to the word counts of whole files, ignoring case and outer punctuation.
+    """Fit a topic model to the word counts of whole files, ignoring case and punctuation.
 
     The model is a matrix of ``themes`` by ``vocabulary_size`` weights, over the words that occur
     in the most files without being function words. Every file gets a mix that sums to 1; one
     without any such word gets an even mix.
     """
-    bare = F.regexp_replace("line", r"(?<!\S)\p{P}++|(?<!\p{P})\p{P}++(?!\S)", "")
-    frequencies = materialize(term_frequencies(lines.withColumn("line", bare), FILE))
+    word = F.explode(F.regexp_extract_all(F.lower("line"), F.lit(_WORD), 0)).alias("word")
+    frequencies = materialize(
+        lines.select(*FILE, word).groupBy(*FILE, "word").agg(F.count("*").alias("occurrences"))
+    )
     files = Snapshot(lines.select(*FILE).distinct())
     vocabulary = Snapshot(_vocabulary(frequencies, files.count, vocabulary_size))
     if not vocabulary.count:
@@ -57,24 +57,25 @@ def discover_themes(
         no_mix = F.lit(None).cast("array<double>")
         return Themes(no_words, _shares(files.rows.withColumn("mix", no_mix), themes))
 
-    vectors = Snapshot(_count_vectors(frequencies, vocabulary))
+    vectors = _count_vectors(frequencies, vocabulary)
     model = LDA(
         k=themes,
         maxIter=iterations,
         seed=seed,
-        subsamplingRate=min(1.0, max(1 / iterations, _FILES_PER_UPDATE / vectors.count)),
+        subsamplingRate=min(1.0, max(1 / iterations, _FILES_PER_UPDATE / files.count)),
         learningOffset=1.0,
         optimizeDocConcentration=False,
-    ).fit(vectors.rows)
+    ).fit(vectors)
 
     words = (
         model.describeTopics(leading_words)
         .select("topic", "termWeights", F.posexplode("termIndices").alias("offset", "word_no"))
         .join(vocabulary.rows, "word_no")
-        .selectExpr("topic AS theme", "offset + 1 AS place", "word", "termWeights[offset] AS weight")
+        .selectExpr("topic", "offset + 1", "word", "termWeights[offset]")
+        .toDF("theme", "place", "word", "weight")
     )
     mix = vector_to_array(F.col("topicDistribution")).alias("mix")
-    mixes = files.rows.join(model.transform(vectors.rows).select(*FILE, mix), FILE, "left")
+    mixes = files.rows.join(model.transform(vectors).select(*FILE, mix), FILE, "left")
     return Themes(words, _shares(mixes, themes))
 
 
@@ -90,15 +91,23 @@ def _vocabulary(frequencies: DataFrame, file_count: int, size: int) -> DataFrame
 
 def _count_vectors(frequencies: DataFrame, vocabulary: Snapshot) -> DataFrame:
     """One sparse vector per file; it has at most one entry for each word of the vocabulary."""
-    size = vocabulary.count
-    to_vector = F.udf(lambda places, counts: SparseVector(size, places, counts), VectorUDT())
-    return (
-        balanced_join(frequencies, vocabulary.rows, ["word"])
-        .repartition(settings.shuffle_partitions(frequencies.sparkSession), *FILE)
+    # Stored in the layout of MLlib's vectors, the counts read back as such without any Python.
+    sparse_vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(vocabulary.count).alias("size"),
+        F.col("entries.word_no").alias("indices"),
+        F.col("entries.occurrences").cast("array<double>").alias("values"),
+    )
+    vectors = (
+        balanced_join(frequencies, vocabulary, ["word"])
         .groupBy(*FILE)
         .agg(F.sort_array(F.collect_list(F.struct("word_no", "occurrences"))).alias("entries"))
-        .select(*FILE, to_vector("entries.word_no", "entries.occurrences").alias("features"))
+        .select(*FILE, sparse_vector.alias("features"))
     )
+    path = scratch_path(frequencies.sparkSession, "vectors")
+    vectors.write.parquet(path)
+    schema = vectors.select(*FILE).schema.add("features", VectorUDT())
+    return frequencies.sparkSession.read.schema(schema).parquet(path)
 
 
 def _shares(mixes: DataFrame, themes: int) -> DataFrame:

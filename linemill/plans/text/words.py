@@ -9,7 +9,7 @@ from linemill.functions.text import lower_tokens, tokens
 from linemill.operators.joins import balanced_join
 from linemill.operators.ranking import top_rows
 from linemill.operators.sketches import frequent_values
-from linemill.runtime.scratch import materialize
+from linemill.runtime.scratch import Snapshot, materialize
 from linemill.sources.lines import read_table
 
 # Scores are compared at this many decimals, so that floating-point noise cannot break a tie.
@@ -39,7 +39,7 @@ def keywords(frequencies: DataFrame, per_file: int = 5) -> DataFrame:
     """Each file's words with the highest TF-IDF, from :func:`term_frequencies`."""
     frequencies = materialize(frequencies)
     file_count = frequencies.select(F.count_distinct("file_name")).scalar()
-    spread = frequencies.groupBy("word").agg(F.count("*").alias("files_with_word"))
+    spread = Snapshot(frequencies.groupBy("word").agg(F.count("*").alias("files_with_word")))
     scored = balanced_join(frequencies, spread, ["word"], "left").withColumn(
         "score", F.col("occurrences") * F.ln(file_count / F.col("files_with_word"))
     )

@@ -2,12 +2,12 @@
 
 import math
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from linemill.functions.times import from_hour_number
+from linemill.operators.linear import fit_linear
 from linemill.operators.series import over_series
 from linemill.plans.weather.observations import read_hourly_temperatures
 from linemill.plans.weather.series import numbered_hours
@@ -22,26 +22,24 @@ def forecast_held_out_years(hours: DataFrame, first_test_year: int = 2018) -> Da
     """Train on the years before ``first_test_year`` and forecast every later hour.
 
     A linear model predicts the change from the last plausible temperature, out of the time of
-    day and the station's latest changes. It is fitted in one pass over the training hours.
-    Without any, the forecast is that temperature itself.
+    day and the station's latest changes. Without training hours, the forecast is that
+    temperature itself.
     """
     is_training = F.year("obs_hour") < first_test_year
     examples = Snapshot(_examples(hours), training=F.count_if(is_training))
-    features = _features()
-    rows = examples.rows.withColumns(features)
-
-    change = F.lit(0.0)
+    features, change = _features(), F.lit(0.0)
     if examples.metrics["training"] > len(features):
+        # Hours in the same situation, of which there are at most 24 * 121 * 121, fit as one row.
         observed = _limited(F.col("temperature") - F.col("baseline"))
-        training = VectorAssembler(inputCols=list(features), outputCol="features").transform(
-            rows.where(is_training).withColumn("label", observed)
+        situations = (
+            examples.rows.where(is_training)
+            .groupBy("time_of_day", "last_change", "earlier_change")
+            .agg(F.avg(observed).alias("label"), F.count("*").alias("weight"))
         )
-        model = LinearRegression(solver="normal", regParam=1e-3).fit(training)
-        weights = zip(features, model.coefficients.toArray().tolist(), strict=True)
-        change = sum((weight * F.col(name) for name, weight in weights), F.lit(model.intercept))
+        change = fit_linear(LinearRegression(solver="normal", regParam=1e-3), situations, features)
 
     forecast = (F.col("baseline") + change).alias("forecast")
-    return rows.where(~is_training).select(
+    return examples.rows.where(~is_training).select(
         "station", "obs_hour", "temperature", "previous_temp", forecast
     )
 
@@ -67,24 +65,19 @@ def _examples(hours: DataFrame) -> DataFrame:
         "temperature",
         last.alias("previous_temp"),
         F.when(last_is_faulty, second).otherwise(last).alias("baseline"),
+        F.pmod("hour_no", F.lit(24)).alias("time_of_day"),
         _plausible(last - second).alias("last_change"),
         _plausible(second - third).alias("earlier_change"),
     )
 
 
-def _features() -> dict[str, Column]:
+def _features() -> list[Column]:
     """Daily waves, and the latest changes, which tell how strong the wave is at this station."""
-    angle = math.tau * F.hour("obs_hour") / 24
-    waves = {
-        f"{wave.__name__}_{cycles}": wave(cycles * angle)
-        for cycles in (1, 2)
-        for wave in (F.sin, F.cos)
-    }
-    features = dict(waves)
-    for change in ("last_change", "earlier_change"):
-        features[change] = F.col(change)
-        features |= {f"{change}_{name}": F.col(change) * waves[name] for name in ("sin_2", "cos_2")}
-    return features
+    angle = math.tau * F.col("time_of_day") / 24
+    daily, twice_daily = ([F.sin(cycles * angle), F.cos(cycles * angle)] for cycles in (1, 2))
+    changes = [F.col("last_change"), F.col("earlier_change")]
+    timed_changes = [change * wave for change in changes for wave in twice_daily]
+    return [*daily, *twice_daily, *changes, *timed_changes]
 
 
 def _plausible(change: Column) -> Column:

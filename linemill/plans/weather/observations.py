@@ -38,6 +38,7 @@ OBSERVATION = FixedWidthLayout(
         _measure("rain_6h", 56, 61),
     ]
 )
+MEASURES = [field.name for field in OBSERVATION.fields if field.missing == MISSING]
 STATION_TEMPERATURE = OBSERVATION.only("station", "temperature")
 HOURLY_TEMPERATURE = OBSERVATION.only("station", "obs_hour", "temperature")
 
@@ -47,6 +48,11 @@ def station_of_file() -> Column:
     return _whole_station_id(F.substring("file_name", 6, 5))
 
 
+def obs_year() -> Column:
+    """The calendar year of ``obs_hour``."""
+    return F.year("obs_hour").alias("obs_year")
+
+
 def station_temperatures(lines: DataFrame) -> DataFrame:
     """``(station, temperature)`` of every line that has both; the date is not read."""
     return STATION_TEMPERATURE.records(lines).select("station", "temperature").dropna()

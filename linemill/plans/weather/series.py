@@ -80,7 +80,8 @@ def repair_series(hours: DataFrame, spike: int = 100, longest_gap: int = 6) -> D
     )
     span, step = F.col("hours_to_next"), F.col("step")
     last_step = F.when(span <= longest_gap + 1, span - 1).otherwise(0)
-    between = divide_toward_zero(temperature * (span - step) + F.col("next_temperature") * step, span)
+    weighted = temperature * (span - step) + F.col("next_temperature") * step
+    between = divide_toward_zero(weighted, span)
     return remaining.withColumn("step", F.explode(F.sequence(F.lit(0), last_step))).select(
         "station",
         from_hour_number(hour + step).alias("obs_hour"),

@@ -35,8 +35,8 @@ WHERE obs_hour IS NOT NULL
 GROUP BY station, obs_hour
 """
 
-TYPED_OBSERVATIONS_SQL = f"""
-SELECT DISTINCT line_id, station, obs_hour,
+_READABLE_LINES = f"""
+SELECT line_id, station, obs_hour,
        nullif(m[1], -9999) AS temperature, nullif(m[2], -9999) AS dew_point,
        nullif(m[3], -9999) AS pressure, nullif(m[4], -9999) AS wind_direction,
        nullif(m[5], -9999) AS wind_speed, nullif(m[6], -9999) AS sky_cover,
@@ -48,6 +48,16 @@ FROM (
 WHERE length(line) >= 61 AND station IS NOT NULL AND obs_hour IS NOT NULL AND list_count(m) = 8
 """
 
+TYPED_OBSERVATIONS_SQL = f"SELECT DISTINCT * FROM ({_READABLE_LINES})"
+
+MEASURE_COMPLETENESS_SQL = f"""
+SELECT station, year(obs_hour)::INTEGER AS obs_year, measure, count(*) AS line_count,
+       count(amount) AS value_count, count(amount) / count(*) AS completeness
+FROM ({_READABLE_LINES})
+UNPIVOT INCLUDE NULLS (amount FOR measure IN (COLUMNS(* EXCLUDE (line_id, station, obs_hour))))
+GROUP BY station, obs_year, measure
+"""
+
 DAILY_SUMMARY_SQL = f"""
 SELECT station, obs_hour::DATE AS obs_date, count(*) AS hour_count, min(temperature) AS min_temp,
        max(temperature) AS max_temp, avg(temperature) AS mean_temp

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from linemill.operators.aggregates import truncated_mean
 from linemill.operators.ranking import top_rows
 from linemill.plans.stations.feeds import read_register
-from linemill.plans.weather.observations import read_hourly_temperatures, read_station_temperatures
+from linemill.plans.weather.observations import (
+    MEASURES,
+    OBSERVATION,
+    obs_year,
+    read_hourly_temperatures,
+    read_station_temperatures,
+)
+from linemill.sources.lines import read_table
 
 
 def station_means(temperatures: DataFrame) -> DataFrame:
@@ -44,7 +51,7 @@ def temperature_percentiles(
 def yearly_records(hours: DataFrame) -> DataFrame:
     """Each year's ``high`` and ``low``; ties go to the earliest hour, then the first station."""
     place = ["obs_hour", "station", "temperature"]
-    records = hours.groupBy(F.year("obs_hour").alias("obs_year")).agg(
+    records = hours.groupBy(obs_year()).agg(
         F.min(F.struct((-F.col("temperature")).alias("rank"), *place)).alias("high"),
         F.min(F.struct(F.col("temperature").alias("rank"), *place)).alias("low"),
     )
@@ -55,9 +62,9 @@ def yearly_records(hours: DataFrame) -> DataFrame:
 
 def monthly_anomalies(hours: DataFrame) -> DataFrame:
     """Each station's monthly mean against its mean for that calendar month over all years."""
-    months = hours.groupBy(
-        "station", F.year("obs_hour").alias("obs_year"), F.month("obs_hour").alias("obs_month")
-    ).agg(F.count("*").alias("hour_count"), F.sum("temperature").alias("temp_sum"))
+    months = hours.groupBy("station", obs_year(), F.month("obs_hour").alias("obs_month")).agg(
+        F.count("*").alias("hour_count"), F.sum("temperature").alias("temp_sum")
+    )
     all_years = Window.partitionBy("station", "obs_month")
     normal = F.sum("temp_sum").over(all_years) / F.sum("hour_count").over(all_years)
     return (
@@ -74,7 +81,7 @@ def region_year_totals(hours: DataFrame, register: DataFrame) -> DataFrame:
     Hours are summed per station and year first, so the join and the cube see few rows.
     """
     years = (
-        hours.groupBy("station", F.year("obs_hour").alias("obs_year"))
+        hours.groupBy("station", obs_year())
         .agg(F.count("*").alias("hours"), F.sum("temperature").alias("temp_sum"))
         .join(register, "station", "left")
         .fillna("unregistered", "region")
@@ -92,6 +99,16 @@ def region_year_totals(hours: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
+def measure_completeness(observations: DataFrame) -> DataFrame:
+    """Per station, year and measure, how many of the observations hold a value."""
+    counts = observations.groupBy("station", obs_year()).agg(
+        F.count("*").alias("line_count"), *(F.count(name).alias(name) for name in MEASURES)
+    )
+    rows = counts.unpivot(["station", "obs_year", "line_count"], MEASURES, "measure", "value_count")
+    share = (F.col("value_count") / F.col("line_count")).alias("completeness")
+    return rows.select("station", "obs_year", "measure", "line_count", "value_count", share)
+
+
 def warmest_stations_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each region's three warmest stations by long-term mean temperature."""
     temperatures = read_station_temperatures(spark, data_dir)
@@ -117,3 +134,8 @@ def region_year_temperature_totals(spark: SparkSession, data_dir: str) -> DataFr
     """Report temperatures by region and year, with subtotals for each and a grand total."""
     hours = read_hourly_temperatures(spark, data_dir)
     return region_year_totals(hours, read_register(spark, data_dir))
+
+
+def weather_measure_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how completely each station reported each of the eight measures, year by year."""
+    return measure_completeness(OBSERVATION.records(read_table(spark, data_dir, "weather_lines")))

@@ -7,11 +7,12 @@ from linemill.operators.aggregates import latest_per_key
 from linemill.plans.weather.observations import (
     HOURLY_TEMPERATURE,
     OBSERVATION,
+    obs_year,
     read_hourly_temperatures,
 )
-from linemill.runtime.scratch import scratch_path
-from linemill.sources.layouts import accepted, rejected
-from linemill.sources.lines import read_table
+from linemill.runtime.scratch import cached, scratch_path
+from linemill.sources.layouts import is_accepted
+from linemill.sources.lines import FILE, read_table
 from linemill.sources.stored_table import StoredTable
 from linemill.sources.tables import write_table
 
@@ -22,16 +23,18 @@ def load_observations(lines: DataFrame, output: str) -> DataFrame:
     """Replace ``output/observations`` and ``output/quarantine``, and return the observations.
 
     Every ``line_id`` lands once in one of the two: fully readable lines in a table partitioned
-    by year, and all others in the quarantine with their file and the ``reason``.
+    by year, and all others in the quarantine with their file and the ``reason``. The lines are
+    parsed and rid of copies once, for both.
     """
-    parsed = OBSERVATION.parse(lines)
-    columns = ["line_id", *(field.name for field in OBSERVATION.fields)]
-    typed = accepted(parsed).select(*columns).distinct().withColumn("obs_year", F.year("obs_hour"))
-    refused = rejected(parsed).select(*lines.columns, F.col("status").alias("reason")).distinct()
-    write_table(refused, f"{output}/quarantine")
-    return write_table(
-        typed, f"{output}/observations", partition_by="obs_year", sort_by=_HOUR
-    ).select(*columns)
+    refusal = F.struct(*FILE, "line", F.col("status").alias("reason"))
+    columns = ["line_id", *OBSERVATION.names]
+    parsed = OBSERVATION.parse(lines).withColumn("refusal", F.when(~is_accepted(), refusal))
+    with cached(parsed.select(*columns, "refusal").distinct()) as rows:
+        refused = rows.where(F.col("refusal").isNotNull()).select("line_id", "refusal.*")
+        write_table(refused.hint("rebalance"), f"{output}/quarantine")
+        typed = rows.where(F.col("refusal").isNull()).select(*columns, obs_year())
+        table = write_table(typed, f"{output}/observations", partition_by="obs_year", sort_by=_HOUR)
+    return table.select(*columns)
 
 
 def write_daily_summary(hours: DataFrame, output: str) -> DataFrame:

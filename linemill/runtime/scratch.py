@@ -6,11 +6,14 @@ gives the optimizer its true size. Everything lives under one folder that this p
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.runtime import filesystem
+from linemill.runtime.sizes import total_bytes
 
 _RUN_FOLDER = f"linemill-{uuid.uuid4().hex}"
 
@@ -25,21 +28,31 @@ def materialize(df: DataFrame) -> DataFrame:
     return _store(df, scratch_path(df.sparkSession, "table"))
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for the length of a block. Lost parts are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 class Snapshot:
-    """The stored state of one iteration, with totals taken while it was written.
+    """A stored frame, with totals that were taken while it was written.
 
-    ``rows`` reads the state, ``count`` is its number of rows, and ``metrics`` holds the value of
-    each aggregate that was passed by keyword.
+    ``rows`` reads the frame, ``count`` is its number of rows, ``bytes`` their size in memory,
+    and ``metrics`` holds the value of each aggregate that was passed by keyword.
     """
 
     def __init__(self, df: DataFrame, **metrics: Column):
         observation = Observation()
-        named = [metric.alias(name) for name, metric in metrics.items()]
-        observed = df.observe(observation, F.count("*").alias("count"), *named)
+        metrics |= {"count": F.count("*"), "bytes": total_bytes(df)}
+        observed = df.observe(observation, *(value.alias(name) for name, value in metrics.items()))
         self._path = scratch_path(df.sparkSession, "snapshot")
         self.rows = _store(observed, self._path)
         self.metrics = observation.get
         self.count: int = self.metrics["count"]
+        self.bytes: int = self.metrics["bytes"]
 
     def discard(self) -> None:
         """Free the storage once a later snapshot has replaced this one."""

@@ -11,21 +11,30 @@ from pyspark.sql.types import StructType
 def build_session(
     app_name: str = "linemill", conf: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return the active session, or start one. The master comes from ``spark-submit`` or ``conf``."""
-    return SparkSession.builder.appName(app_name).config(map=dict(conf or {})).getOrCreate()
+    """Return the active session, or start one that serves no web page.
 
+    The master and the cluster's settings come from ``spark-submit`` or from ``conf``.
+    """
+    settings = {
+        "spark.ui.enabled": "false",
+        # Recording a Python call site for every column expression slows down planning.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        **(conf or {}),
+    }
+    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
-def local_session(cores: int, memory: str = "8g") -> SparkSession:
-    """Start a session sized for one machine, without a web page or progress bars."""
+
+def local_session(
+    cores: int, memory: str = "8g", conf: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session sized for one machine."""
     return build_session(
         conf={
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
             "spark.sql.shuffle.partitions": str(cores),
-            "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            # Recording a Python call site for every column expression slows down planning.
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            **(conf or {}),
         }
     )
 

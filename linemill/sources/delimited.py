@@ -1,21 +1,25 @@
-"""Writing rows as tab-separated lines, optionally sorted or routed, and reading them back."""
+"""Writing rows as delimited lines, optionally sorted or routed, and reading them back."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from linemill.functions.text import after_first, base_name
 from linemill.operators.columns import evaluate_once
 from linemill.operators.ordering import total_sort
+from linemill.operators.skew import rebalance
 from linemill.sources.lines import decoded_path, number_lines, read_text_files
 
 NULL_MARKER = r"\N"
 
 # Escapes of the PostgreSQL text format, in the order they are applied. The backslash is written
-# in octal so that no escape holds a second one, which lets plain replacements undo them.
-_ESCAPES = (("\\", r"\134"), ("\t", r"\t"), ("\n", r"\n"), ("\r", r"\r"))
+# in octal so that no escape holds a second one, which lets plain replacements undo them. So is
+# the byte order mark, which readers drop from the start of a file.
+_ESCAPES = {"\\": r"\134", "\t": r"\t", "\n": r"\n", "\r": r"\r", "\ufeff": r"\357\273\277"}
+# No number, time or escape holds one of these.
+_ESCAPABLE_SEPARATORS = ("\t", ",", ";", "|")
 
 _EMPTY_ROUTE = "~"
 _LONGEST_ROUTE = 80
@@ -29,16 +33,17 @@ def write_delimited(
     few_routes: bool = False,
     order_by: Sequence[str] = (),
     fields: Sequence[str] | None = None,
+    separator: str = "\t",
     escape: bool = False,
 ) -> None:
-    r"""Write one tab-separated line per row, replacing whatever lies at ``path``.
+    r"""Write one line per row, replacing whatever lies at ``path``.
 
     :param route_by: a column that picks the row's folder, ``<column>=<value>``.
     :param few_routes: let every task write to every folder. That saves the shuffle which
         otherwise keeps many routes from ending up as a great many small files.
     :param order_by: columns that sort the lines of each folder across its files, read by name.
     :param fields: the columns to print; by default all but ``route_by``. Null prints as ``\N``.
-    :param escape: escape tabs, line breaks and backslashes, so that any text reads back.
+    :param escape: escape separators, line breaks and backslashes, so that any text reads back.
     """
     if fields is None:
         fields = [name for name in df.columns if name != route_by]
@@ -46,9 +51,9 @@ def write_delimited(
     for name in fields:
         text = F.col(name).cast("string")
         if escape and isinstance(df.schema[name].dataType, StringType):
-            text = _escaped(text)
+            text = _replace_all(text, _escapes(separator))
         texts.append(F.coalesce(text, F.lit(NULL_MARKER)))
-    columns, route = [F.concat_ws("\t", *texts).alias("_line")], []
+    columns, route = [F.concat_ws(separator, *texts).alias("_line")], []
     if route_by:
         df = df.withColumn("_route", route_label(F.col(route_by).cast("string")))
         columns.append(F.col("_route").alias(route_by))
@@ -57,7 +62,7 @@ def write_delimited(
     if order_by:
         df = total_sort(df, [*route, *order_by])
     elif route and not few_routes:
-        df = df.hint("rebalance", *route)
+        df = rebalance(df, "_route")
     writer = df.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
     (writer.partitionBy(route_by) if route_by else writer).text(path)
 
@@ -70,28 +75,32 @@ def read_delimited(
     route_by: str | None = None,
     position: str | None = None,
     free_text: str | None = None,
+    separator: str = "\t",
     escape: bool = False,
 ) -> DataFrame:
     """Read what :func:`write_delimited` wrote, with the columns and types of ``schema``.
 
     :param route_by: the column that comes from the folder name.
     :param position: the column that numbers the lines of each folder, from 1.
-    :param free_text: the one unescaped column that may hold tabs; by default the last.
+    :param free_text: the one unescaped column that may hold the separator; by default the last.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     printed = [name for name in schema.names if name not in (route_by, position)]
-    texts = _field_texts(printed, free_text or printed[-1])
+    texts = _field_texts(printed, free_text or printed[-1], separator)
     if escape:
-        texts = {name: F.when(t != NULL_MARKER, _unescaped(t)) for name, t in texts.items()}
+        undo = [(sequence, plain) for plain, sequence in reversed(_escapes(separator))]
+        texts = {name: F.when(t != NULL_MARKER, _replace_all(t, undo)) for name, t in texts.items()}
 
     lines = read_text_files(spark, path)
     if route_by:
-        texts[route_by] = route_value(decoded_path(after_first(base_name("folder"), "=")))
+        label = F.substring_index(F.substring_index("line_id.file", "=", -1), "/", 1)
+        lines = evaluate_once(lines, _label=decoded_path(label))
+        texts[route_by] = route_value(F.col("_label"))
     if position:
         lines = number_lines(lines, per_folder=True)
         texts[position] = F.col("line_id")
-    return evaluate_once(lines, _pieces=F.split("line", "\t")).select(
+    return evaluate_once(lines, _pieces=F.split("line", re.escape(separator))).select(
         *(texts[field.name].try_cast(field.dataType).alias(field.name) for field in schema)
     )
 
@@ -105,7 +114,8 @@ def route_label(value: Column) -> Column:
     """
     encoded = F.regexp_replace(F.url_encode(value), r"\A_", "%5F")
     return (
-        F.when(value == "", _EMPTY_ROUTE)
+        F.when(value.rlike(rf"\A\p{{Alnum}}{{1,{_LONGEST_ROUTE}}}\z"), value)
+        .when(value == "", _EMPTY_ROUTE)
         .when(F.length(encoded) > _LONGEST_ROUTE, F.concat(F.lit("~"), F.sha2(value, 256)))
         .otherwise(encoded)
     )
@@ -113,10 +123,11 @@ def route_label(value: Column) -> Column:
 
 def route_value(label: Column) -> Column:
     """The inverse of :func:`route_label`. The digest of a very long value stays a digest."""
-    return F.when(label == _EMPTY_ROUTE, "").otherwise(F.url_decode(label))
+    is_encoded = label.contains("%") | label.contains("+")
+    return F.when(label == _EMPTY_ROUTE, "").when(is_encoded, F.url_decode(label)).otherwise(label)
 
 
-def _field_texts(names: Sequence[str], free_text: str) -> dict[str, Column]:
+def _field_texts(names: Sequence[str], free_text: str, separator: str) -> dict[str, Column]:
     """Count fields in from both ends of the line, and give ``free_text`` the pieces between."""
     middle = names.index(free_text)
     surplus = F.size("_pieces") - len(names)
@@ -125,17 +136,19 @@ def _field_texts(names: Sequence[str], free_text: str) -> dict[str, Column]:
         for index, name in enumerate(names)
     }
     between = F.slice("_pieces", middle + 1, F.greatest(surplus + 1, F.lit(0)))
-    texts[free_text] = F.array_join(between, "\t")
+    texts[free_text] = F.array_join(between, separator)
     return texts
 
 
-def _escaped(text: Column) -> Column:
-    for character, sequence in _ESCAPES:
-        text = F.replace(text, F.lit(character), F.lit(sequence))
-    return text
+def _escapes(separator: str) -> list[tuple[str, str]]:
+    if separator not in _ESCAPABLE_SEPARATORS:
+        raise ValueError(f"escaping needs one of the separators {_ESCAPABLE_SEPARATORS}")
+    escapes = dict(_ESCAPES)
+    escapes.setdefault(separator, f"\\{ord(separator):03o}")
+    return list(escapes.items())
 
 
-def _unescaped(text: Column) -> Column:
-    for character, sequence in reversed(_ESCAPES):
-        text = F.replace(text, F.lit(sequence), F.lit(character))
+def _replace_all(text: Column, replacements: Sequence[tuple[str, str]]) -> Column:
+    for old, new in replacements:
+        text = F.replace(text, F.lit(old), F.lit(new))
     return text

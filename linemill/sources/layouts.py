@@ -4,12 +4,14 @@ Parsing never fails and never drops a line. It adds the fields and a ``status``,
 decides what becomes of each status.
 """
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linemill.functions.choices import pick
 from linemill.functions.text import is_blank, whitespace_fields
 from linemill.operators.columns import evaluate_once
 
@@ -47,40 +49,64 @@ class Field:
 
 
 @dataclass(frozen=True)
-class Layout:
+class Layout(ABC):
     """What split and fixed-width layouts have in common."""
 
     fields: Sequence[Field]
 
+    @property
+    def names(self) -> list[str]:
+        """The names of the fields, in order."""
+        return [field.name for field in self.fields]
+
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add the fields and a ``status`` to every line."""
-        cut, texts, shape_status = self._cut(lines)
-        converted = {f.name: f.convert(texts[f.name]) for f in self.fields if f.convert}
-        if converted:
-            cut = evaluate_once(cut, **converted)
-
-        values, problems = [], []
+        converted = self._converted()
+        values = []
         for field in self.fields:
-            value = F.col(field.name) if field.convert else texts[field.name]
-            if field.convert and field.unreadable:
-                problems.append(F.when(value.isNull(), field.unreadable))
+            value = F.col(field.name) if field.convert else self._text(field)
             if field.missing is not None:
                 value = F.when(value != field.missing, value)
             values.append(value.alias(field.name))
-        status = F.coalesce(shape_status, *problems, self._accepted_status())
-        return cut.select(*lines.columns, *values, status.alias("status"))
+        status = self._status({name: F.col(name) for name in converted})
+        return evaluate_once(self._prepare(lines), **converted).select(
+            *lines.columns, *values, status.alias("status")
+        )
 
     def records(self, lines: DataFrame) -> DataFrame:
         """The lines that fit the layout, with their fields."""
-        return accepted(self.parse(lines))
-
-    def _cut(self, lines: DataFrame) -> tuple[DataFrame, dict[str, Column], Column]:
-        """Return the lines, each field's text, and the status of a line of the wrong shape."""
-        raise NotImplementedError
+        return self.parse(lines).where(is_accepted()).drop("status")
+
+    def _converted(self) -> dict[str, Column]:
+        return {f.name: f.convert(self._text(f)) for f in self.fields if f.convert}
+
+    def _status(self, converted: Mapping[str, Column]) -> Column:
+        problems = self._shape_problems() + [
+            (converted[field.name].isNull(), field.unreadable)
+            for field in self.fields
+            if field.convert and field.unreadable
+        ]
+        # Only a line with a problem can be blank, so the others are spared that test.
+        blank = F.when(is_blank(F.col("line")), BLANK)
+        status = F.when(F.col("line").isNull(), BLANK)
+        for applies, problem in problems:
+            status = status.when(applies, blank.otherwise(problem))
+        return status.otherwise(self._accepted_status())
+
+    def _prepare(self, lines: DataFrame) -> DataFrame:
+        return lines
 
     def _accepted_status(self) -> Column:
         return F.lit(OK)
 
+    @abstractmethod
+    def _text(self, field: Field) -> Column:
+        """The text of a field in the prepared lines."""
+
+    @abstractmethod
+    def _shape_problems(self) -> list[tuple[Column, str]]:
+        """Each condition under which a line has the wrong shape, with the status it gets."""
+
 
 @dataclass(frozen=True)
 class SplitLayout(Layout):
@@ -89,26 +115,39 @@ class SplitLayout(Layout):
     split: Callable[[Column], Column] = whitespace_fields
     exact: bool = False
 
-    def _cut(self, lines: DataFrame) -> tuple[DataFrame, dict[str, Column], Column]:
-        texts = {}
-        for field in self.fields:
-            text = F.get("_pieces", field.at - 1)
-            has_default = field.default is not None
-            texts[field.name] = F.coalesce(text, F.lit(field.default)) if has_default else text
+    @staticmethod
+    def check_mixed(
+        lines: DataFrame, by: str, layouts: Mapping[str, "SplitLayout"], default: "SplitLayout"
+    ) -> DataFrame:
+        """Add each line's ``status`` under the layout that its column ``by`` names, in one pass."""
 
-        required = max(field.at for field in self.fields if field.default is None)
-        status = F.when(is_blank(F.col("line")), BLANK).when(F.size("_pieces") < required, SHORT)
-        if self.exact:
-            status = status.when(F.size("_pieces") > self._width, LONG)
-        return evaluate_once(lines, _pieces=self.split(F.col("line"))), texts, status
+        def per_layout(expression: Callable[[SplitLayout], Column]) -> Column:
+            options = {name: expression(layout) for name, layout in layouts.items()}
+            return pick(F.col(by), options, expression(default))
 
-    def _accepted_status(self) -> Column:
-        return F.when(F.size("_pieces") < self._width, DEFAULTED).otherwise(OK)
+        cut = evaluate_once(lines, _pieces=per_layout(lambda layout: layout.split(F.col("line"))))
+        status = per_layout(lambda layout: layout._status(layout._converted()))
+        return evaluate_once(cut, status=status).drop("_pieces")
 
     @property
     def _width(self) -> int:
         return max(field.at for field in self.fields)
 
+    def _prepare(self, lines: DataFrame) -> DataFrame:
+        return evaluate_once(lines, _pieces=self.split(F.col("line")))
+
+    def _text(self, field: Field) -> Column:
+        text = F.get("_pieces", field.at - 1)
+        return text if field.default is None else F.coalesce(text, F.lit(field.default))
+
+    def _shape_problems(self) -> list[tuple[Column, str]]:
+        required = max(field.at for field in self.fields if field.default is None)
+        too_long = [(F.size("_pieces") > self._width, LONG)] if self.exact else []
+        return [(F.size("_pieces") < required, SHORT), *too_long]
+
+    def _accepted_status(self) -> Column:
+        return F.when(F.size("_pieces") < self._width, DEFAULTED).otherwise(OK)
+
 
 @dataclass(frozen=True)
 class FixedWidthLayout(Layout):
@@ -121,26 +160,20 @@ class FixedWidthLayout(Layout):
         """The layout that reads, and therefore checks, just these fields."""
         return FixedWidthLayout([field for field in self.fields if field.name in names])
 
-    def _cut(self, lines: DataFrame) -> tuple[DataFrame, dict[str, Column], Column]:
-        texts = {}
-        for field in self.fields:
-            first, last = field.at
-            texts[field.name] = F.substring(field.source, first, last - first + 1)
-        width = max(field.at[1] for field in self.fields if field.source == "line")
-        status = F.when(is_blank(F.col("line")), BLANK).when(F.length("line") < width, SHORT)
-        return lines, texts, status
+    def _text(self, field: Field) -> Column:
+        first, last = field.at
+        return F.substring(field.source, first, last - first + 1)
 
-
-def accepted(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that fit their layout."""
-    return parsed.where(F.col("status").isin(OK, DEFAULTED)).drop("status")
+    def _shape_problems(self) -> list[tuple[Column, str]]:
+        width = max(field.at[1] for field in self.fields if field.source == "line")
+        return [(F.substring("line", width, 1) == "", SHORT)]
 
 
-def rejected(parsed: DataFrame) -> DataFrame:
-    """All other parsed lines, with their ``status``."""
-    return parsed.where(~F.col("status").isin(OK, DEFAULTED))
+def is_accepted() -> Column:
+    """Whether a parsed line fits its layout."""
+    return F.col("status").isin(OK, DEFAULTED)
 
 
-def malformed(parsed: DataFrame) -> DataFrame:
-    """The rejected lines that hold any text at all."""
-    return parsed.where(~F.col("status").isin(OK, DEFAULTED, BLANK))
+def is_malformed() -> Column:
+    """Whether a parsed line does not fit its layout although it holds some text."""
+    return ~F.col("status").isin(OK, DEFAULTED, BLANK)

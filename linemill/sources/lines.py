@@ -18,11 +18,26 @@ from linemill.functions.times import utc_clock_time
 from linemill.operators.joins import balanced_join
 from linemill.operators.ordering import prefix_scan
 from linemill.runtime import filesystem
-from linemill.runtime.scratch import materialize
+from linemill.runtime.scratch import Snapshot
 
 LINE_SCHEMA = "line_id bigint, folder string, file_name string, line string"
-
-# The tables of a data folder that have a column beyond the common four.
+FILE = ["folder", "file_name"]
+
+# The tables of a data folder, and the columns that some have beyond the common four.
+LINE_TABLES = (
+    "citation_lines",
+    "mail_lines",
+    "number_lines",
+    "profile_lines",
+    "reading_lines",
+    "salary_lines",
+    "score_lines",
+    "search_lines",
+    "station_lines",
+    "text_lines",
+    "weather_lines",
+    "word_lines",
+)
 _EXTRA_COLUMNS = {"number_lines": "feed string", "reading_lines": "received_at timestamp_ntz"}
 
 
@@ -76,13 +91,15 @@ def number_lines(lines: DataFrame, per_folder: bool = False) -> DataFrame:
     Only one row per file split is shuffled; the lines stay where they were read.
     """
     placed = lines.select("*", "line_id.*")
-    splits = placed.groupBy("folder", "file", "split").agg(
-        F.count("*").alias("lines"), F.min("row").alias("first_row")
+    splits = (
+        placed.groupBy("file", "split")
+        .agg(F.count("*").alias("lines"), F.min("row").alias("first_row"))
+        .withColumn("folder", F.regexp_replace("file", r"[^/]*\z", ""))
     )
     restart_at = ["folder"] if per_folder else []
     scanned = prefix_scan(splits, ["file", "split"], restart_at, sums=["lines"])
     shift = F.col("lines_before") - F.col("first_row") + 1
-    shifts = materialize(scanned.select("file", "split", shift.alias("shift")))
+    shifts = Snapshot(scanned.select("file", "split", shift.alias("shift")))
     return (
         balanced_join(placed, shifts, ["file", "split"], "left")
         .withColumn("line_id", F.col("row") + F.col("shift"))

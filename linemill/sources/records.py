@@ -12,7 +12,7 @@ from linemill.sources.lines import read_lines
 
 def read_records(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """The fields of the lines at ``path`` that fit ``layout``."""
-    return layout.records(read_lines(spark, path)).select(*(field.name for field in layout.fields))
+    return layout.records(read_lines(spark, path)).select(*layout.names)
 
 
 def read_tagged(spark: SparkSession, sources: Mapping[str, tuple[str, Layout]]) -> DataFrame:

@@ -13,7 +13,7 @@ change unfinished publishes it again. The table expects one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,7 +93,7 @@ class StoredTable:
         self._add(rows, merged, change_id or uuid.uuid4().hex, neighbours)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add ``rows``, one per key, in place of the stored rows with the same ``keys``."""
+        """Add ``rows`` in place of all stored rows with the same ``keys``."""
 
         def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
             return _without(stored, new.select(*keys)).unionByName(new)
@@ -114,8 +114,8 @@ class StoredTable:
         if not filesystem.exists(self._spark, self._rows):
             self._write(rows, self._rows, "append")
             return
-        change = Snapshot(rows)
-        seen = self._read_partitions(self._partitions_of(change.rows))
+        change = Snapshot(rows, partitions=self._partition_set)
+        seen = self._read_partitions(change.metrics["partitions"])
         self._write(change.rows.join(seen, self._columns, "left_anti"), self._rows, "append")
         change.discard()
 
@@ -134,11 +134,12 @@ class StoredTable:
         self, rows: DataFrame, rewrite: Rewrite, change_id: str, neighbours: Combine | None = None
     ) -> None:
         """Stage and publish what ``rewrite`` makes of the touched partitions and ``rows``."""
-        change = Snapshot(rows)
-        affected = change.rows.unionByName(neighbours(change.rows)) if neighbours else change.rows
-        touched = self._partitions_of(affected)
+        change = Snapshot(rows, partitions=self._partition_set)
+        touched = set(change.metrics["partitions"])
+        if neighbours:
+            touched.update(neighbours(change.rows).agg(self._partition_set).first()[0])
         self._write(rewrite(self._read_partitions(touched), change.rows), self._staged)
-        note = json.dumps({"change_id": change_id, "partitions": touched})
+        note = json.dumps({"change_id": change_id, "partitions": sorted(touched)})
         filesystem.write_note(self._spark, self._staged_note, note)
         self._finish_staged_change()
         change.discard()
@@ -158,12 +159,13 @@ class StoredTable:
             if not filesystem.exists(self._spark, f"{self._staged}/{folder}"):
                 write_table(local_frame(self._spark, [], self._schema), f"{self._rows}/{folder}")
 
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        """One short name per touched folder; Spark's own commit keeps the same list."""
-        return [value for (value,) in rows.select(self._partition_of).distinct().collect()]
+    @property
+    def _partition_set(self) -> Column:
+        """Aggregate: one short name per touched folder. Spark's own commit keeps the same list."""
+        return F.collect_set(self._partition_of)
 
-    def _read_partitions(self, partitions: Sequence[str]) -> DataFrame:
-        return self.read(F.col(self._partition).isin(partitions))
+    def _read_partitions(self, partitions: Iterable[str]) -> DataFrame:
+        return self.read(F.col(self._partition).isin(list(partitions)))
 
     def _scan(self, folder: str) -> DataFrame:
         return self._spark.read.schema(f"{self._schema}, {self._partition} string").parquet(folder)

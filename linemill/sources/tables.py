@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from linemill.operators.skew import rebalance
+
 
 def write_table(
     df: DataFrame,
@@ -20,7 +22,7 @@ def write_table(
     lets readers skip pages.
     """
     partition = [partition_by] if partition_by else []
-    arranged = df.hint("rebalance", *partition) if partition else df
+    arranged = rebalance(df, partition_by) if partition_by else df
     if sort_by:
         arranged = arranged.sortWithinPartitions(*partition, *sort_by)
     writer = arranged.write.mode(mode).option("partitionOverwriteMode", "static")

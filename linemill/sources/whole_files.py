@@ -1,36 +1,75 @@
-"""Reading whole files as single rows."""
+"""Reading whole files as rows of ``(folder, file_name, part, content)``.
 
+``part`` is null for a file that is one row. A larger one has several, in ascending ``part``.
+"""
+
+import hashlib
+from collections.abc import Iterator
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.text import matches_whole
 from linemill.operators.joins import balanced_join
 from linemill.operators.lists import joined_lists
-from linemill.sources.lines import file_columns, is_line_table, read_lines
+from linemill.runtime.scratch import Snapshot
+from linemill.sources.lines import FILE, file_columns, is_line_table, read_lines
 
-_FILE = ["folder", "file_name"]
+_LISTING = "file_name string, folder string, byte_length bigint, content_sha256 string"
 
 
 def read_files_by_name(spark: SparkSession, source: str, name_pattern: str) -> DataFrame:
-    """Read ``(folder, file_name, content)`` of the non-empty files whose whole name matches.
+    """Read the non-empty files whose whole name matches a regular expression.
 
     Of files that share a name, only the one whose folder sorts last is returned. That is settled
     on the names alone, so no content is shuffled to be thrown away. If ``source`` is a line
     table, each file is put together from its lines, every one ended by LF.
     """
     if is_line_table(source):
-        pieces = read_lines(spark, source).where(F.col("line").isNotNull())
-    else:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-        pieces = files.where(F.col("length") > 0).select(*file_columns(), "content")
-    pieces = pieces.where(matches_whole(F.col("file_name"), name_pattern))
-    last_of_name = pieces.groupBy("file_name").agg(F.max("folder").alias("folder"))
-    pieces = balanced_join(pieces, last_of_name, _FILE, "left_semi")
-    return _files_from_lines(pieces) if is_line_table(source) else pieces
-
-
-def _files_from_lines(lines: DataFrame) -> DataFrame:
-    files = joined_lists(lines, _FILE, "line", "\n", order_by="line_id")
-    too_large = F.raise_error(F.format_string("%s/%s is too large for one row", *_FILE))
-    text = F.when(F.col("part").isNull(), F.concat("members", F.lit("\n"))).otherwise(too_large)
-    return files.select(*_FILE, text.cast("binary").alias("content"))
+        lines = _last_of_each_name(read_lines(spark, source).dropna(subset="line"), name_pattern)
+        texts = joined_lists(lines, FILE, "line", "\n", order_by="line_id")
+        content = F.concat("members", F.lit("\n")).cast("binary")
+        return texts.select(*FILE, "part", content.alias("content"))
+
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
+    whole = F.lit(None).cast("int").alias("part")
+    files = found.where(F.col("length") > 0).select(*file_columns(), whole, "content")
+    return _last_of_each_name(files, name_pattern)
+
+
+def describe_files(files: DataFrame) -> DataFrame:
+    """``(file_name, folder, byte_length, content_sha256)``, one row per file."""
+    whole = files.where(F.col("part").isNull()).selectExpr(
+        "file_name",
+        "folder",
+        "bigint(octet_length(content)) AS byte_length",
+        "sha2(content, 256) AS content_sha256",
+    )
+    parts = files.where(F.col("part").isNotNull())
+    return whole if parts.isEmpty() else whole.unionByName(_describe_parts(parts))
+
+
+def _last_of_each_name(rows: DataFrame, name_pattern: str) -> DataFrame:
+    names = rows.select(*FILE).distinct().where(matches_whole(F.col("file_name"), name_pattern))
+    last = Snapshot(names.groupBy("file_name").agg(F.max("folder").alias("folder")))
+    return balanced_join(rows, last, FILE, "left_semi")
+
+
+def _describe_parts(parts: DataFrame) -> DataFrame:
+    """SHA-256 cannot be computed piecewise, so a file's parts stream past it, one at a time."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (name, folder), own in groupby(rows, lambda row: (row["file_name"], row["folder"])):
+            sha256, length = hashlib.sha256(), 0
+            for row in own:
+                sha256.update(row["content"])
+                length += len(row["content"])
+            yield pa.record_batch(
+                [[name], [folder], [length], [sha256.hexdigest()]],
+                names=["file_name", "folder", "byte_length", "content_sha256"],
+            )
+
+    return parts.repartition(*FILE).sortWithinPartitions(*FILE, "part").mapInArrow(digest, _LISTING)

@@ -12,7 +12,7 @@ from linemill.functions.times import from_hour_number, hour_number, minute_numbe
 from linemill.operators.joins import balanced_join
 from linemill.operators.series import merge_intervals
 from linemill.plans.stations.feeds import measured_readings, read_register
-from linemill.runtime.scratch import materialize, scratch_path
+from linemill.runtime.scratch import Snapshot, cached, scratch_path
 from linemill.sources.stored_table import StoredTable
 from linemill.sources.tables import write_table
 from linemill.streaming.runner import for_each_batch, run_stream, stream_table
@@ -37,7 +37,7 @@ def keep_enriched_readings(
     """
     readings = measured_readings(lines).select("line_id", "station", "reading_time", "temperature")
     route = F.when(F.col("station_name").isNull(), "unmatched").otherwise("matched")
-    enriched = balanced_join(readings, materialize(register), ["station"], "left").select(
+    enriched = balanced_join(readings, Snapshot(register), ["station"], "left").select(
         *readings.columns, "station_name", "region", route.alias("route")
     )
     rows = f"{output}/rows"
@@ -75,17 +75,18 @@ def keep_reading_windows(
     hour = hour_number(F.col("reading_time"))
     window_start = from_hour_number(hour - F.pmod(hour, F.lit(window_hours)))
     on_time_temperature = F.when(~F.col("is_late"), F.col("temperature"))
+    window_of_one = [
+        "station",
+        window_start.alias("window_start"),
+        (~F.col("is_late")).cast("int").alias("on_time_count"),
+        F.col("is_late").cast("int").alias("late_count"),
+        *(on_time_temperature.alias(name) for name in ("min_temp", "max_temp", "temp_sum")),
+    ]
 
     def handle(batch: DataFrame, name: str) -> None:
-        write_table(batch.where("is_late").drop("is_late"), f"{output}/late/batch={name}")
-        single_windows = batch.select(
-            "station",
-            window_start.alias("window_start"),
-            (~F.col("is_late")).cast("int").alias("on_time_count"),
-            F.col("is_late").cast("int").alias("late_count"),
-            *(on_time_temperature.alias(c) for c in ("min_temp", "max_temp", "temp_sum")),
-        )
-        table.merge(_add_windows(single_windows), _add_windows, name)
+        with cached(batch):
+            write_table(batch.where("is_late").drop("is_late"), f"{output}/late/batch={name}")
+            table.merge(_add_windows(batch.select(*window_of_one)), _add_windows, name)
 
     for_each_batch(readings, handle, output, every)
     mean = F.try_divide("temp_sum", "on_time_count")
@@ -107,7 +108,9 @@ def keep_station_sessions(
     def join_sessions(rows: DataFrame) -> DataFrame:
         totals = {"reading_count": F.sum, "max_temp": F.max}
         month = F.trunc(start.cast("date"), "month")
-        return merge_intervals(rows, ["station"], "session_start", "session_end", gap, totals, month)
+        return merge_intervals(
+            rows, ["station"], "session_start", "session_end", gap, totals, block=month
+        )
 
     def stored_in_reach(new: DataFrame) -> DataFrame:
         spans = new.groupBy("station").agg(
