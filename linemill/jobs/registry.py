@@ -74,6 +74,8 @@ def run_job(
     expected = JOBS[name].inputs
     if len(inputs) != len(expected):
         raise JobError(f"{name} takes the inputs {expected}, but got {len(inputs)}")
+    if unknown := options.keys() - {option.name for option in JOBS[name].options}:
+        raise JobError(f"{name} has no option {', '.join(sorted(unknown))}")
     for path in inputs:
         if filesystem.overlaps(spark, path, output):
             raise JobError(f"the output {output} overlaps the input {path}")

@@ -22,6 +22,7 @@ _ESCAPES = {"\\": r"\134", "\t": r"\t", "\n": r"\n", "\r": r"\r", "\ufeff": r"\3
 _ESCAPABLE_SEPARATORS = ("\t", ",", ";", "|")
 
 _EMPTY_ROUTE = "~"
+_NULL_ROUTE = "~null"
 _LONGEST_ROUTE = 80
 
 
@@ -94,8 +95,9 @@ def read_delimited(
 
     lines = read_text_files(spark, path)
     if route_by:
+        # Spark encodes a label once to name the folder, and again when it reports the path.
         label = F.substring_index(F.substring_index("line_id.file", "=", -1), "/", 1)
-        lines = evaluate_once(lines, _label=decoded_path(label))
+        lines = evaluate_once(lines, _label=decoded_path(decoded_path(label)))
         texts[route_by] = route_value(F.col("_label"))
     if position:
         lines = number_lines(lines, per_folder=True)
@@ -109,13 +111,14 @@ def route_label(value: Column) -> Column:
     """A folder name for any text.
 
     Spark would turn the empty text into null, and file systems limit the length and alphabet of
-    names. So the value is URL-encoded, the empty one becomes ``~``, and a very long one becomes
-    ``~`` and its SHA-256.
+    names. So the value is URL-encoded, the empty one becomes ``~``, null becomes ``~null``, and
+    a very long one becomes ``~`` and its SHA-256.
     """
     encoded = F.regexp_replace(F.url_encode(value), r"\A_", "%5F")
     return (
         F.when(value.rlike(rf"\A\p{{Alnum}}{{1,{_LONGEST_ROUTE}}}\z"), value)
         .when(value == "", _EMPTY_ROUTE)
+        .when(value.isNull(), _NULL_ROUTE)
         .when(F.length(encoded) > _LONGEST_ROUTE, F.concat(F.lit("~"), F.sha2(value, 256)))
         .otherwise(encoded)
     )
@@ -123,8 +126,11 @@ def route_label(value: Column) -> Column:
 
 def route_value(label: Column) -> Column:
     """The inverse of :func:`route_label`. The digest of a very long value stays a digest."""
-    is_encoded = label.contains("%") | label.contains("+")
-    return F.when(label == _EMPTY_ROUTE, "").when(is_encoded, F.url_decode(label)).otherwise(label)
+    return (
+        F.when(label.contains("%") | label.contains("+"), F.url_decode(label))
+        .when(label == _EMPTY_ROUTE, "")
+        .when(label != _NULL_ROUTE, label)
+    )
 
 
 def _field_texts(names: Sequence[str], free_text: str, separator: str) -> dict[str, Column]:

@@ -113,7 +113,8 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
     Text lines count as received when their file was last modified, in UTC, and have no
     ``line_id``. Use a glob such as ``inbox/*.parquet`` for arriving line tables.
     """
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    # By default Spark ignores a file that is stamped a week older than the newest it has seen.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="100000d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     is_table = is_line_table(path)

@@ -7,11 +7,13 @@ change unfinished publishes it again. The table expects one writer at a time.
 ======================  ==============================================
 ``<path>/rows``         the table, as plain Parquet that any tool reads
 ``<path>/staged``       the partitions written by the latest change
-``<path>/applied``      an empty file for each finished change
+``<path>/created``      the name of the first change, once it is done
+``<path>/applied``      an empty file for each later finished change
 ======================  ==============================================
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import quote
@@ -29,6 +31,9 @@ from linemill.sources.tables import write_table
 Combine = Callable[[DataFrame], DataFrame]
 Rewrite = Callable[[DataFrame, DataFrame], DataFrame]
 
+# The characters that Spark percent-encodes in the name of a partition folder.
+_ENCODED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
 
 class StoredTable:
     """Rows of ``schema`` in folders ``<partition>=<value>``, the value being ``partition_of``."""
@@ -44,6 +49,7 @@ class StoredTable:
         self._rows = f"{path}/rows"
         self._staged = f"{path}/staged"
         self._staged_note = f"{path}/staged/_change.json"
+        self._created = f"{path}/created"
         self._applied = f"{path}/applied"
 
     @classmethod
@@ -64,7 +70,7 @@ class StoredTable:
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The stored rows. ``where`` may use the partition column, as text, to skip folders."""
-        if not filesystem.exists(self._spark, self._rows):
+        if self._is_new():
             return local_frame(self._spark, [], self._schema)
         rows = self._scan(self._rows)
         return (rows if where is None else rows.where(where)).select(*self._columns)
@@ -103,7 +109,8 @@ class StoredTable:
     def delete(self, keys: DataFrame) -> None:
         """Delete the rows that match a row of ``keys``, whose columns must fix the partition."""
         self._finish_staged_change()
-        self._rewrite(keys.distinct(), _without, uuid.uuid4().hex)
+        if not self._is_new():
+            self._rewrite(keys.distinct(), _without, uuid.uuid4().hex)
 
     def append_unseen(self, rows: DataFrame) -> None:
         """Append the distinct null-free ``rows`` that the table lacks, rewriting nothing.
@@ -111,8 +118,9 @@ class StoredTable:
         Repeating this after a failure appends only what the first attempt left out.
         """
         rows = rows.select(*self._columns).distinct()
-        if not filesystem.exists(self._spark, self._rows):
-            self._write(rows, self._rows, "append")
+        self._finish_staged_change()
+        if self._is_new():
+            self._create(rows, uuid.uuid4().hex)
             return
         change = Snapshot(rows, partitions=self._partition_set)
         seen = self._read_partitions(change.metrics["partitions"])
@@ -123,13 +131,19 @@ class StoredTable:
         self, rows: DataFrame, rewrite: Rewrite, change_id: str, neighbours: Combine | None = None
     ) -> None:
         self._finish_staged_change()
-        if not filesystem.exists(self._spark, self._applied):
-            # The first change has no stored rows to lose, so it needs no staging.
-            self._write(rows, self._rows)
-            self._mark_applied(change_id)
+        if self._is_new():
+            self._create(rows, change_id)
         elif not self._is_applied(change_id):
             self._rewrite(rows.select(*self._columns), rewrite, change_id, neighbours)
 
+    def _is_new(self) -> bool:
+        return not filesystem.exists(self._spark, self._created)
+
+    def _create(self, rows: DataFrame, change_id: str) -> None:
+        """The first change has no stored rows to lose, so it needs no staging."""
+        self._write(rows, self._rows)
+        filesystem.write_note(self._spark, self._created, change_id)
+
     def _rewrite(
         self, rows: DataFrame, rewrite: Rewrite, change_id: str, neighbours: Combine | None = None
     ) -> None:
@@ -155,7 +169,8 @@ class StoredTable:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._rows)
         # A dynamic overwrite leaves a partition alone when it has no new rows for it.
         for value in partitions:
-            folder = f"{self._partition}={quote(value, safe='+')}"
+            encoded = _ENCODED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", value)
+            folder = f"{self._partition}={encoded}"
             if not filesystem.exists(self._spark, f"{self._staged}/{folder}"):
                 write_table(local_frame(self._spark, [], self._schema), f"{self._rows}/{folder}")
 
@@ -180,7 +195,8 @@ class StoredTable:
         return f"{self._applied}/{quote(change_id, safe='')}.done"
 
     def _is_applied(self, change_id: str) -> bool:
-        return filesystem.exists(self._spark, self._marker(change_id))
+        was_first = filesystem.read_note(self._spark, self._created) == change_id
+        return was_first or filesystem.exists(self._spark, self._marker(change_id))
 
     def _mark_applied(self, change_id: str) -> None:
         filesystem.write_note(self._spark, self._marker(change_id))

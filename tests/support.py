@@ -1,16 +1,21 @@
 """Building test input and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linemill.runtime import settings
 from linemill.runtime.session import local_frame
-from linemill.sources.lines import LINE_SCHEMA
+from linemill.sources.lines import LINE_SCHEMA, LINE_TABLES
 
 # Settings under which small inputs take the paths meant for very large ones.
 LARGE_DATA_SETTINGS = {
@@ -20,6 +25,10 @@ LARGE_DATA_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+Lines = Sequence[str | None]
+Files = Mapping[str, Lines]
+
+_LINES = pa.schema({"line_id": "int64", "folder": "utf8", "file_name": "utf8", "line": "utf8"})
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -39,12 +48,51 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
-def lines_frame(
-    spark: SparkSession, lines: Iterable[str | None], file_name: str = "lines.txt", folder: str = "in"
-) -> DataFrame:
-    """One file's lines as a line table, numbered from 1."""
-    numbered = [(number, folder, file_name, line) for number, line in enumerate(lines, start=1)]
-    return local_frame(spark, numbered, LINE_SCHEMA)
+def weather_line(hour: datetime, temperature: int | str) -> str:
+    """A complete fixed-width observation."""
+    other_measures = "    94 10137   220    26     1     0 -9999"
+    return f"{hour.year:04} {hour:%m %d %H} {temperature:>5}{other_measures}"
+
+
+def line_rows(files: Files | Lines, first_id: int = 1) -> list[tuple]:
+    """The rows of a line table, from ``{path: lines}`` or from the lines of a single file."""
+    files = files if isinstance(files, Mapping) else {"in/lines.txt": files}
+    placed = [(*path.rsplit("/", 1), line) for path, lines in files.items() for line in lines]
+    return [(line_id, *row) for line_id, row in enumerate(placed, start=first_id)]
+
+
+def lines_frame(spark: SparkSession, files: Files | Lines, first_id: int = 1) -> DataFrame:
+    """:func:`line_rows` as a frame."""
+    return local_frame(spark, line_rows(files, first_id), LINE_SCHEMA)
+
+
+def write_line_table(path: Path, rows: Sequence[tuple], **extra_columns: pa.Array) -> None:
+    """Write :func:`line_rows` as a Parquet file."""
+    records = [dict(zip(_LINES.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(records, _LINES)
+    for name, values in extra_columns.items():
+        table = table.append_column(name, values)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(table, path)
+
+
+def write_data_folder(folder: Path, tables: Mapping[str, Files], copies: bool = False) -> str:
+    """Write all line tables, leaving empty those that are not given, and return the folder.
+
+    A numeric feed is named after its folder. Readings are received at an unknown time and at a
+    fixed one in turn. With ``copies``, every seventh weather line and reading is stored twice.
+    """
+    for name in LINE_TABLES:
+        rows, extra = line_rows(tables.get(name, {})), {}
+        if copies and name in ("weather_lines", "reading_lines"):
+            rows += rows[::7]
+        if name == "number_lines":
+            extra["feed"] = pa.array([row[1].rpartition("/")[2] for row in rows], pa.string())
+        if name == "reading_lines":
+            arrivals = [datetime(2024, 1, 2, 0, 10) if row[0] % 2 else None for row in rows]
+            extra["received_at"] = pa.array(arrivals, pa.timestamp("us"))
+        write_line_table(folder / f"{name}.parquet", rows, **extra)
+    return str(folder)
 
 
 def write_files(folder: Path, files: Mapping[str, Sequence[str]]) -> str:
@@ -61,6 +109,18 @@ def written_lines(folder: Path | str) -> list[str]:
     return [line for part in parts for line in part.read_bytes().decode().split("\n")[:-1]]
 
 
+def applied(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable) -> list:
+    """What a column function makes of each text."""
+    frame = local_frame(spark, [(text,) for text in texts], "text string")
+    return [value for (value,) in frame.select(function(F.col("text"))).collect()]
+
+
+def largest_partition_share(df: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    partitions = Counter(number for (number,) in df.select(F.spark_partition_id()).collect())
+    return max(partitions.values()) / partitions.total()
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
     return _in_order(map(tuple, df.collect()))
