@@ -50,7 +50,7 @@ def _write_means(
 
 @job
 def weather_load(spark: SparkSession, weather: str, output: str) -> DataFrame:
-    """Load weather files into typed ``observations`` by year and a ``quarantine`` of bad lines."""
+    """Load weather files into a typed table by year, with a quarantine for bad lines."""
     return load_observations(read_lines(spark, weather, numbered=True), output)
 
 

@@ -60,22 +60,24 @@ class Adjacency:
     def advance(
         self, rows: DataFrame, keys: Sequence[str], keep: Sequence[Column], hops: int
     ) -> DataFrame:
-        """Make several hops in one plan, keeping what was reached on the way.
+        """All that ``rows`` reach in one to ``hops`` hops, as a single plan.
 
-        In a hop, each row that ``is_new`` is copied along the edges that leave its ``vertex``.
-        The copies are new, one ``distance`` further and have the edge's columns; the original is
-        new no longer. ``keep`` then aggregates the rows that have the same ``keys``.
+        A hop copies rows along the edges that leave their ``vertex``, adding the edge's columns
+        and 1 to their ``distance``. ``keep`` then aggregates the rows with the same ``keys``.
+        Only the copies of the latest hop are marked ``is_new`` and travel on; the others stay.
         """
         stay_and_travel = F.expr("explode(if(is_new, array(false, true), array(false)))")
         travels = F.expr(f"{self._leaves_vertex} AND is_new")
-        arrival = {
-            "vertex": F.expr("if(is_new, dst, vertex)"),
-            "distance": F.expr("distance + int(is_new)"),
-        }
-        for _ in range(hops):
+        destination, distance = F.expr("if(is_new, dst, vertex)"), F.expr("distance + int(is_new)")
+
+        def settle(arrived: DataFrame) -> DataFrame:
+            return arrived.withColumn("distance", distance).groupBy(*keys).agg(*keep)
+
+        rows = settle(self.send(rows).withColumn("is_new", F.lit(True)))
+        for _ in range(hops - 1):
             senders = rows.withColumn("is_new", stay_and_travel)
             if self._hubs:
                 senders = self._hubs.replicate(senders).where("is_new OR _shard = 0")
-            arrived = senders.join(self._edges, travels, "left").withColumns(arrival)
-            rows = arrived.where("vertex IS NOT NULL").groupBy(*keys).agg(*keep)
+            moved = senders.join(self._edges, travels, "left").withColumn("vertex", destination)
+            rows = settle(moved.where("vertex IS NOT NULL"))
         return rows

@@ -34,7 +34,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             distances = range(len(totals), min(len(totals) + HOPS_PER_SNAPSHOT, iterations + 1))
             reached = adjacency.advance(waves[-1].where("is_new"), keys, [mass], len(distances))
             sums = {f"wave_{n}": F.expr(f"sum(if(distance = {n}, mass, 0))") for n in distances}
-            stored = Snapshot(reached.where(F.col("distance") >= distances[0]), **sums)
+            stored = Snapshot(reached, **sums)
             waves.append(stored.rows)
             totals += [stored.metrics[name] or 0.0 for name in sums]
     weighted.discard()

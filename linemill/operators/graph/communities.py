@@ -52,7 +52,7 @@ class _Level:
         return _Level(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
-def communities(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.01) -> DataFrame:
+def communities(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.03) -> DataFrame:
     """``(vertex, community, link_count)``, ignoring direction.
 
     A community is named after its smallest vertex and never spans two components. Merging stops
@@ -88,7 +88,7 @@ def _move_vertices(level: _Level, sweeps: int, moving_share: float, seed: int) -
 
     members = level.degrees.rows.selectExpr("*", "vertex AS label", "degree AS label_degree")
     labels = None
-    with Adjacency(links) as adjacency:
+    with Adjacency(links, level.links.bytes + 8 * level.links.count) as adjacency:
         for sweep in range(sweeps):
             offers = adjacency.send(members.drop("degree")).where(
                 f"pmod(xxhash64({seed + sweep}, vertex), 1000) < {1000 * moving_share}"

@@ -47,7 +47,8 @@ def _spread(
     with Adjacency(edges) as adjacency:
         while state.metrics["new"]:
             reached = adjacency.advance(state.rows.where("is_new"), keys, keep, HOPS_PER_SNAPSHOT)
-            merged = state.rows.where("NOT is_new").unionByName(reached).groupBy(*keys).agg(*keep)
+            settled = state.rows.withColumn("is_new", F.lit(False))
+            merged = settled.unionByName(reached).groupBy(*keys).agg(*keep)
             earlier, state = state, Snapshot(merged, new=new_rows)
             earlier.discard()
     return state.rows.drop("is_new")

@@ -61,7 +61,7 @@ def bloom_filter(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame
     return probed.where(unset == 0).select(*df.columns)
 
 
-def split_points(df: DataFrame, column: str, ranges: int, accuracy: int = 1000) -> DataFrame:
+def split_points(df: DataFrame, column: str, ranges: int, accuracy: int = 250) -> DataFrame:
     """Values that cut ``column`` into ``ranges`` nearly equal runs; none for an empty frame.
 
     Returns ``split_no`` from 1, ``split_value`` and the exact ``value_count``. A value's rank is

@@ -14,14 +14,14 @@ _SAMPLED_ROWS_PER_HOT_KEY = 500
 _FEWEST_REBALANCE_PARTITIONS = 256
 
 
-def rebalance(df: DataFrame, key: str) -> DataFrame:
+def rebalance(df: DataFrame, *keys: str) -> DataFrame:
     """Bring each key's rows together for writing, but share a large key among several tasks.
 
     Spark merges small partitions and splits large ones. Hashing into many of them first keeps a
     handful of keys, such as years, from landing on the same few tasks.
     """
     partitions = max(settings.shuffle_partitions(df.sparkSession), _FEWEST_REBALANCE_PARTITIONS)
-    return df.hint("rebalance", partitions, key)
+    return df.hint("rebalance", partitions, *keys)
 
 
 class HotKeys:

@@ -18,6 +18,7 @@ from linemill.operators.ranking import top_rows
 from linemill.plans.citations.counts import most_cited
 from linemill.plans.citations.edges import stored_edges
 from linemill.runtime.scratch import Snapshot
+from linemill.runtime.settings import shuffle_partitions
 
 _FEATURES = ["cocited_rules", "cocited_strength", "referred_rules", "referred_strength", "citers"]
 
@@ -128,7 +129,9 @@ def _candidates(edges: DataFrame, min_confidence: float) -> DataFrame:
         (F.rint(10 * F.log1p(F.coalesce(value, F.lit(0)))) / 10).alias(name)
         for name, value in zip(_FEATURES, evidence, strict=True)
     ]
-    applied = balanced_join(edges, Snapshot(_rules(edges, min_confidence)), ["dst"])
+    # Rules multiply the rows. Ranges share that work out, and keep a patent's evidence together.
+    in_ranges = edges.repartitionByRange(shuffle_partitions(edges.sparkSession), "src", "dst")
+    applied = balanced_join(in_ranges, Snapshot(_rules(edges, min_confidence)), ["dst"])
     citations = edges.selectExpr("src", "dst AS implied", "true AS is_citation")
     return (
         union_all([applied.drop("dst"), citations])

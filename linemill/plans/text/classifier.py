@@ -61,7 +61,7 @@ class TopicClassifier:
         gets the most common topic.
         """
         wanted = balanced_join(lines, files.select(*FILE), FILE, "left_semi")
-        frequencies = term_frequencies(wanted, FILE)
+        frequencies = materialize(term_frequencies(wanted, FILE))
         lifts = (
             balanced_join(frequencies, self.evidence, ["word"])
             .groupBy(*FILE, "topic")

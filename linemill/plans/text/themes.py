@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linemill.operators.joins import balanced_join
 from linemill.operators.ranking import top_rows
+from linemill.runtime import settings
 from linemill.runtime.scratch import Snapshot, materialize, scratch_path
 from linemill.runtime.session import local_frame
 from linemill.sources.lines import FILE, read_table
@@ -18,7 +19,7 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 # A word in more than this share of the files is a function word and says nothing about a theme.
 _MAX_FILE_SHARE = 0.3
-_FILES_PER_UPDATE = 512
+_FILES_PER_UPDATE = 4096
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ def discover_themes(
     *,
     vocabulary_size: int = 20_000,
     leading_words: int = 10,
-    iterations: int = 20,
+    iterations: int = 10,
     seed: int = 1,
 ) -> Themes:
     """Fit a topic model to the word counts of whole files, ignoring case and punctuation.
@@ -64,6 +65,7 @@ def discover_themes(
         seed=seed,
         subsamplingRate=min(1.0, max(1 / iterations, _FILES_PER_UPDATE / files.count)),
         learningOffset=1.0,
+        topicConcentration=0.5,
         optimizeDocConcentration=False,
     ).fit(vectors)
 
@@ -100,6 +102,7 @@ def _count_vectors(frequencies: DataFrame, vocabulary: Snapshot) -> DataFrame:
     )
     vectors = (
         balanced_join(frequencies, vocabulary, ["word"])
+        .repartition(settings.shuffle_partitions(frequencies.sparkSession), *FILE)
         .groupBy(*FILE)
         .agg(F.sort_array(F.collect_list(F.struct("word_no", "occurrences"))).alias("entries"))
         .select(*FILE, sparse_vector.alias("features"))

@@ -36,7 +36,7 @@ def warmest_stations(temperatures: DataFrame, register: DataFrame, n: int = 3) -
 
 
 def temperature_percentiles(
-    temperatures: DataFrame, percents: Sequence[int] = (5, 50, 95), accuracy: int = 1000
+    temperatures: DataFrame, percents: Sequence[int] = (5, 50, 95), accuracy: int = 250
 ) -> DataFrame:
     """Each station's percentiles, off in rank by at most its count divided by ``accuracy``."""
     shares = [percent / 100 for percent in percents]

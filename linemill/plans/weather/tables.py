@@ -7,10 +7,9 @@ from linemill.operators.aggregates import latest_per_key
 from linemill.plans.weather.observations import (
     HOURLY_TEMPERATURE,
     OBSERVATION,
-    obs_year,
     read_hourly_temperatures,
 )
-from linemill.runtime.scratch import cached, scratch_path
+from linemill.runtime.scratch import scratch_path
 from linemill.sources.layouts import is_accepted
 from linemill.sources.lines import FILE, read_table
 from linemill.sources.stored_table import StoredTable
@@ -20,21 +19,26 @@ _HOUR = ["station", "obs_hour"]
 
 
 def load_observations(lines: DataFrame, output: str) -> DataFrame:
-    """Replace ``output/observations`` and ``output/quarantine``, and return the observations.
+    """Replace the typed table and the quarantine under ``output``, and return the table.
 
-    Every ``line_id`` lands once in one of the two: fully readable lines in a table partitioned
-    by year, and all others in the quarantine with their file and the ``reason``. The lines are
-    parsed and rid of copies once, for both.
+    Every ``line_id`` lands once in one of two folders. ``outcome=accepted`` holds the fully
+    readable lines, partitioned by year. ``outcome=quarantined`` holds all others, and fills in
+    their ``folder``, ``file_name``, ``line`` and ``reason``. Both come from a single write, so
+    the lines are parsed once and the two folders always belong to the same run.
     """
-    refusal = F.struct(*FILE, "line", F.col("status").alias("reason"))
     columns = ["line_id", *OBSERVATION.names]
-    parsed = OBSERVATION.parse(lines).withColumn("refusal", F.when(~is_accepted(), refusal))
-    with cached(parsed.select(*columns, "refusal").distinct()) as rows:
-        refused = rows.where(F.col("refusal").isNotNull()).select("line_id", "refusal.*")
-        write_table(refused.hint("rebalance"), f"{output}/quarantine")
-        typed = rows.where(F.col("refusal").isNull()).select(*columns, obs_year())
-        table = write_table(typed, f"{output}/observations", partition_by="obs_year", sort_by=_HOUR)
-    return table.select(*columns)
+    refusal = F.when(~is_accepted(), F.struct(*FILE, "line", F.col("status").alias("reason")))
+    rows = OBSERVATION.parse(lines).select(*columns, refusal.alias("refusal")).distinct()
+
+    is_sound = F.col("refusal").isNull()
+    filed = rows.select(
+        *columns,
+        "refusal.*",
+        F.when(is_sound, "accepted").otherwise("quarantined").alias("outcome"),
+        F.when(is_sound, F.year("obs_hour")).alias("obs_year"),
+    )
+    written = write_table(filed, output, partition_by=["outcome", "obs_year"], sort_by=_HOUR)
+    return written.where(F.col("outcome") == "accepted").select(*columns)
 
 
 def write_daily_summary(hours: DataFrame, output: str) -> DataFrame:

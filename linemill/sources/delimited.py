@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructType
 from linemill.operators.columns import evaluate_once
 from linemill.operators.ordering import total_sort
 from linemill.operators.skew import rebalance
-from linemill.sources.lines import decoded_path, number_lines, read_text_files
+from linemill.sources.lines import number_lines, read_text_files
 
 NULL_MARKER = r"\N"
 
@@ -23,7 +23,8 @@ _ESCAPABLE_SEPARATORS = ("\t", ",", ";", "|")
 
 _EMPTY_ROUTE = "~"
 _NULL_ROUTE = "~null"
-_LONGEST_ROUTE = 80
+_DIGEST = "~~"
+_LONGEST_ROUTE = 200
 
 
 def write_delimited(
@@ -95,9 +96,8 @@ def read_delimited(
 
     lines = read_text_files(spark, path)
     if route_by:
-        # Spark encodes a label once to name the folder, and again when it reports the path.
         label = F.substring_index(F.substring_index("line_id.file", "=", -1), "/", 1)
-        lines = evaluate_once(lines, _label=decoded_path(decoded_path(label)))
+        lines = evaluate_once(lines, _label=label)
         texts[route_by] = route_value(F.col("_label"))
     if position:
         lines = number_lines(lines, per_folder=True)
@@ -108,18 +108,18 @@ def read_delimited(
 
 
 def route_label(value: Column) -> Column:
-    """A folder name for any text.
+    """A folder name for any text, which needs no further quoting in paths, globs or URLs.
 
     Spark would turn the empty text into null, and file systems limit the length and alphabet of
-    names. So the value is URL-encoded, the empty one becomes ``~``, null becomes ``~null``, and
-    a very long one becomes ``~`` and its SHA-256.
+    names. So the value is URL-encoded, with ``~`` in place of ``%``. The empty text becomes
+    ``~``, null becomes ``~null``, and a very long text becomes ``~~`` and its SHA-256.
     """
-    encoded = F.regexp_replace(F.url_encode(value), r"\A_", "%5F")
+    encoded = _replace_all(F.url_encode(value), [("*", "%2A"), ("_", "%5F"), ("%", "~")])
     return (
-        F.when(value.rlike(rf"\A\p{{Alnum}}{{1,{_LONGEST_ROUTE}}}\z"), value)
+        F.when(value.rlike(rf"\A\p{{Alnum}}[\w-]{{0,{_LONGEST_ROUTE}}}\z"), value)
         .when(value == "", _EMPTY_ROUTE)
         .when(value.isNull(), _NULL_ROUTE)
-        .when(F.length(encoded) > _LONGEST_ROUTE, F.concat(F.lit("~"), F.sha2(value, 256)))
+        .when(F.length(encoded) > _LONGEST_ROUTE, F.concat(F.lit(_DIGEST), F.sha2(value, 256)))
         .otherwise(encoded)
     )
 
@@ -127,9 +127,9 @@ def route_label(value: Column) -> Column:
 def route_value(label: Column) -> Column:
     """The inverse of :func:`route_label`. The digest of a very long value stays a digest."""
     return (
-        F.when(label.contains("%") | label.contains("+"), F.url_decode(label))
-        .when(label == _EMPTY_ROUTE, "")
-        .when(label != _NULL_ROUTE, label)
+        F.when(label == _EMPTY_ROUTE, "")
+        .when(label.startswith(_DIGEST) | ~(label.contains("~") | label.contains("+")), label)
+        .when(label != _NULL_ROUTE, F.url_decode(_replace_all(label, [("~", "%")])))
     )
 
 

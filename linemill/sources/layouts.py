@@ -93,12 +93,13 @@ class Layout(ABC):
             status = status.when(applies, blank.otherwise(problem))
         return status.otherwise(self._accepted_status())
 
-    def _prepare(self, lines: DataFrame) -> DataFrame:
-        return lines
-
     def _accepted_status(self) -> Column:
         return F.lit(OK)
 
+    @abstractmethod
+    def _prepare(self, lines: DataFrame) -> DataFrame:
+        """Add the working columns that the fields are cut from."""
+
     @abstractmethod
     def _text(self, field: Field) -> Column:
         """The text of a field in the prepared lines."""
@@ -160,13 +161,21 @@ class FixedWidthLayout(Layout):
         """The layout that reads, and therefore checks, just these fields."""
         return FixedWidthLayout([field for field in self.fields if field.name in names])
 
+    def _prepare(self, lines: DataFrame) -> DataFrame:
+        texts = {f"_{f.name}": F.substring(f.source, f.at[0], self._width(f)) for f in self.fields}
+        return evaluate_once(lines, **texts)
+
     def _text(self, field: Field) -> Column:
-        first, last = field.at
-        return F.substring(field.source, first, last - first + 1)
+        return F.col(f"_{field.name}")
 
     def _shape_problems(self) -> list[tuple[Column, str]]:
-        width = max(field.at[1] for field in self.fields if field.source == "line")
-        return [(F.substring("line", width, 1) == "", SHORT)]
+        last = max((f for f in self.fields if f.source == "line"), key=lambda field: field.at[1])
+        return [(F.length(self._text(last)) < self._width(last), SHORT)]
+
+    @staticmethod
+    def _width(field: Field) -> int:
+        first, last = field.at
+        return last - first + 1
 
 
 def is_accepted() -> Column:

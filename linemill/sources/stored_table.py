@@ -188,7 +188,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, folder: str, mode: str = "overwrite") -> None:
         placed = rows.select(*self._columns, self._partition_of.alias(self._partition))
         write_table(
-            placed, folder, partition_by=self._partition, sort_by=self._columns[:1], mode=mode
+            placed, folder, partition_by=[self._partition], sort_by=self._columns[:1], mode=mode
         )
 
     def _marker(self, change_id: str) -> str:

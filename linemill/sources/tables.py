@@ -11,7 +11,7 @@ def write_table(
     df: DataFrame,
     path: str,
     *,
-    partition_by: str | None = None,
+    partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
     mode: str = "overwrite",
 ) -> DataFrame:
@@ -21,10 +21,9 @@ def write_table(
     is shared among as many writers as it needs. ``sort_by`` orders the rows of each file, which
     lets readers skip pages.
     """
-    partition = [partition_by] if partition_by else []
-    arranged = rebalance(df, partition_by) if partition_by else df
+    arranged = rebalance(df, *partition_by) if partition_by else df
     if sort_by:
-        arranged = arranged.sortWithinPartitions(*partition, *sort_by)
+        arranged = arranged.sortWithinPartitions(*partition_by, *sort_by)
     writer = arranged.write.mode(mode).option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition).parquet(path)
+    writer.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -52,7 +52,7 @@ def describe_files(files: DataFrame) -> DataFrame:
 
 
 def _last_of_each_name(rows: DataFrame, name_pattern: str) -> DataFrame:
-    names = rows.select(*FILE).distinct().where(matches_whole(F.col("file_name"), name_pattern))
+    names = rows.where(matches_whole(F.col("file_name"), name_pattern))
     last = Snapshot(names.groupBy("file_name").agg(F.max("folder").alias("folder")))
     return balanced_join(rows, last, FILE, "left_semi")
 

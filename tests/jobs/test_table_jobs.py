@@ -90,16 +90,14 @@ def test_every_weather_line_is_loaded_or_quarantined(spark, run, tmp_path):
         (1, "00007", 1),
         (3, "00007", None),
     ]
-    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    quarantine = spark.read.parquet(f"{tmp_path}/out/outcome=quarantined")
     assert rows_of(quarantine.select("line_id", "file_name", "line", "reason")) == [
         (2, "hrly_00007.txt", "", "blank"),
         (4, "hrly_00007.txt", lines[3], "bad_number"),
     ]
 
     run("weather_load", {"hrly_00007.txt": lines[:1]})
-    years = [folder.name for folder in (tmp_path / "out/observations").glob("obs_year=*")]
-    assert years == ["obs_year=1999"]
-    assert spark.read.parquet(f"{tmp_path}/out/quarantine").isEmpty()
+    assert list(tmp_path.glob("out/*/*")) == [tmp_path / "out/outcome=accepted/obs_year=1999"]
 
 
 def test_the_last_line_of_an_hour_counts_in_the_daily_summary(run):

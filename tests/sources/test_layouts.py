@@ -4,7 +4,7 @@ from datetime import datetime
 
 from linemill.functions.numbers import to_int
 from linemill.plans.weather.observations import HOURLY_TEMPERATURE
-from linemill.sources.layouts import Field, SplitLayout
+from linemill.sources.layouts import Field, FixedWidthLayout, SplitLayout
 from linemill.sources.lines import read_table
 from tests.support import lines_frame, plan_of, weather_line
 
@@ -41,6 +41,13 @@ def test_a_fixed_width_line_names_its_first_problem(spark):
     assert statuses == ["short", "bad_time", "bad_number", "bad_file_name", "blank"]
 
 
+def test_fixed_widths_count_characters_not_bytes(spark):
+    layout = FixedWidthLayout([Field("text", (3, 4))])
+    lines = lines_frame(spark, ["abcd", "abcdé", "abcé", "😀écd", "abé"])
+    rows = parsed(layout, lines, "text", "status")
+    assert rows == [("cd", "ok"), ("cd", "ok"), ("cé", "ok"), ("cd", "ok"), ("é", "short")]
+
+
 def test_each_number_is_read_once_and_only_from_the_line_column(spark, sample_dir):
     plan = plan_of(PAIR.records(read_table(spark, sample_dir, "number_lines")).select("a", "b"))
     assert plan.count("[0-9]++") == 2
