@@ -10,7 +10,7 @@ from linemill.operators.ranking import top_rows
 from linemill.plans.numbers.audit import audit_lines
 from linemill.plans.numbers.feeds import HITS, PAIRS, PAYROLL, RATINGS, SERIALS
 from linemill.sources.delimited import read_delimited, write_delimited
-from linemill.sources.lines import read_lines, read_table
+from linemill.sources.lines import number_lines, read_lines, read_table
 from linemill.sources.tables import write_table
 
 
@@ -58,8 +58,7 @@ def global_sort(
     lines, order = read_lines(spark, serials, feed="serials"), ["num", "line"]
     with checked_records(lines, SERIALS, output, strict, order) as records:
         write_delimited(records, output, order_by=order)
-    schema = "sort_position bigint, num int, line string"
-    return read_delimited(spark, output, schema, position="sort_position")
+    return read_delimited(spark, output, records.schema, with_line_id=True)
 
 
 @job
@@ -71,8 +70,7 @@ def secondary_sort(
     with checked_records(lines, PAIRS, output, strict, order) as records:
         routed = records.withColumn("bucket", F.pmod("first_num", F.lit(buckets)))
         write_delimited(routed, output, route_by="bucket", order_by=order)
-    schema = "bucket int, sort_position bigint, first_num int, second_num int"
-    return read_delimited(spark, output, schema, route_by="bucket", position="sort_position")
+    return read_delimited(spark, output, routed.schema, route_by="bucket", with_line_id=True)
 
 
 @job
@@ -98,10 +96,14 @@ def top_clicks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def global_sort_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`global_sort` on the serials feed of a data folder."""
-    return run_on_tables(spark, "global_sort", data_dir, "number_lines")
+    """Run :func:`global_sort` on the serials of a data folder, and number the written lines."""
+    written = number_lines(run_on_tables(spark, "global_sort", data_dir, "number_lines"))
+    return written.selectExpr("line_id AS sort_position", "num", "line")
 
 
 def secondary_sort_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`secondary_sort` on the pairs feed of a data folder."""
-    return run_on_tables(spark, "secondary_sort", data_dir, "number_lines")
+    """Run :func:`secondary_sort` on the pairs of a data folder, and number each bucket's lines."""
+    written = run_on_tables(spark, "secondary_sort", data_dir, "number_lines")
+    return number_lines(written, per=["bucket"]).selectExpr(
+        "bucket", "line_id AS sort_position", "first_num", "second_num"
+    )

@@ -1,13 +1,13 @@
 """File jobs that join station and reading lines of three fields each, all as unchecked text.
 
-None of them assumes a small register. Its size is measured, and decides between a broadcast and
-a shuffle in which hot stations are split.
+None of them assumes a small register. Its size and its most lines for one station are measured,
+and decide between a broadcast and a shuffle in which hot stations are split.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linemill.jobs.registry import job, run_on_tables
-from linemill.operators.joins import balanced_join, lookup_join, prefiltered_join
+from linemill.operators.joins import lookup_join, many_to_many_join, prefiltered_join
 from linemill.plans.stations.feeds import RAW_READING, STATION, station_versions
 from linemill.plans.stations.reconcile import write_probably_registered
 from linemill.sources.delimited import read_delimited, write_delimited
@@ -33,7 +33,7 @@ def station_many_to_many_join(
     spark: SparkSession, stations: str, readings: str, output: str
 ) -> DataFrame:
     """Pair every station line with every reading of the same station."""
-    joined = balanced_join(
+    joined = many_to_many_join(
         read_records(spark, readings, RAW_READING), read_records(spark, stations, STATION), _ON
     )
     return _write(joined.select(*_ALL_COLUMNS), output)
@@ -43,7 +43,7 @@ def station_many_to_many_join(
 def station_name_join(spark: SparkSession, stations: str, readings: str, output: str) -> DataFrame:
     """Copy each listed name of a station onto its readings; each file is ordered by station."""
     names = read_records(spark, stations, STATION).drop("region")
-    joined = balanced_join(read_records(spark, readings, RAW_READING), names, _ON)
+    joined = many_to_many_join(read_records(spark, readings, RAW_READING), names, _ON)
     named = joined.select("station", "station_name", "reading_time", "temperature")
     return _write(named.sortWithinPartitions("station"), output)
 

@@ -1,5 +1,7 @@
 """File jobs on fixed-width weather observations."""
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from linemill.plans.weather.observations import (
 from linemill.plans.weather.tables import TemperatureTable, load_observations, write_daily_summary
 from linemill.sources.delimited import read_delimited, write_delimited
 from linemill.sources.layouts import Layout
-from linemill.sources.lines import read_lines
+from linemill.sources.lines import is_line_table, read_lines
 
 
 @job
@@ -64,8 +66,14 @@ def weather_daily(spark: SparkSession, weather: str, output: str) -> DataFrame:
 def weather_merge(
     spark: SparkSession, weather: str, output: str, *, corrections: bool = False
 ) -> DataFrame:
-    """Merge base lines, or corrections, into the table of hourly temperatures at the output."""
+    """Merge base lines, or corrections, into the table of hourly temperatures at the output.
+
+    Among lines of the same kind for one hour, the one that was loaded last wins.
+    """
     table, lines = TemperatureTable(spark, output), read_lines(spark, weather, numbered=True)
+    if not is_line_table(weather):
+        # Text files are loaded now, so their lines must follow those of all earlier runs.
+        lines = lines.withColumn("line_id", F.col("line_id") + time.time_ns())
     if corrections:
         table.add_corrections(lines)
     else:

@@ -1,11 +1,11 @@
 """Exact counts of the vertices that reach each vertex in one and in two hops."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.operators.columns import union_all
 from linemill.operators.graph.degrees import degrees
-from linemill.operators.joins import balanced_join
+from linemill.operators.joins import balanced_join, grid_join
 from linemill.runtime.scratch import Snapshot, materialize
 
 HUB_DEGREE = 256
@@ -18,15 +18,16 @@ def two_hop_counts(edges: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
     ``direct`` reach it in one hop, ``indirect`` in two but not in one, and ``both`` in one as
     well as in two.
 
-    Two-hop paths are listed one by one, except through hubs: vertices with more than
-    ``hub_degree`` edges both in and out, whose paths would be the product of the two. What
+    Two-hop paths are listed one by one, except through hubs: vertices that carry as many paths
+    as one with ``hub_degree`` edges each way, and many times more than they have edges. What
     reaches a set of hubs is worked out once for all vertices that this same set points at. Only
     the busiest thousand are treated so; paths through any others are listed.
     """
+    paths = F.col("in_degree").cast("double") * F.col("out_degree")
     hubs = Snapshot(
         degrees(edges)
-        .where(F.least("in_degree", "out_degree") > hub_degree)
-        .orderBy(F.expr("double(in_degree) * out_degree").desc(), "vertex")
+        .where((paths > hub_degree**2) & (F.least("in_degree", "out_degree") > hub_degree**0.5))
+        .orderBy(paths.desc(), "vertex")
         .limit(_MOST_HUBS)
         .select(F.col("vertex").alias("via"))
     )
@@ -66,7 +67,7 @@ def _listed_origins(
     first_hops: DataFrame, second_hops: DataFrame, direct_hops: DataFrame, *extra: DataFrame
 ) -> DataFrame:
     """One row per vertex and origin, saying whether it arrives ``in_one`` and ``in_two`` hops."""
-    paths = balanced_join(first_hops, second_hops, ["via"])
+    paths = grid_join(first_hops, second_hops, ["via"])
     arrivals = [
         direct_hops.selectExpr("vertex", "via AS origin", "1 AS hops"),
         paths.selectExpr("vertex", "origin", "2 AS hops"),
@@ -78,7 +79,7 @@ def _listed_origins(
     )
 
 
-def _count(origins: DataFrame, *extra) -> DataFrame:
+def _count(origins: DataFrame, *extra: Column) -> DataFrame:
     return origins.groupBy("vertex").agg(
         F.expr("count_if(in_one) AS direct"),
         F.expr("count_if(in_two AND NOT in_one AND origin <> vertex) AS indirect"),

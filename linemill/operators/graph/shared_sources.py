@@ -1,24 +1,29 @@
 """Pairs of vertices that several sources point at, without pairing up every source's targets."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.operators.joins import balanced_join
-from linemill.runtime import settings
+from linemill.operators.joins import CELL_PAIRS, balanced_join, grid_join
 from linemill.runtime.scratch import Snapshot, materialize
 
-TILE_SIZE = 1024
-
 
-def pairs_with_shared_sources(edges: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+def pairs_with_shared_sources(
+    edges: DataFrame,
+    cell_pairs: int = CELL_PAIRS,
+    weight: Callable[[Column], Column] = lambda out_degree: F.lit(1),
+) -> DataFrame:
     """Every pair ``a < b`` with at least two common sources, exactly.
 
-    Returns ``a``, ``b``, the number of ``shared`` sources, ``a_degree`` and ``b_degree``.
+    Returns ``a``, ``b``, ``a_degree``, ``b_degree`` and ``shared``: the number of common sources,
+    or the sum of the ``weight`` that each gets from its number of targets.
 
     This is a prefix filter, as used in set similarity joins. Each target sets aside its busiest
     source. Of two common sources the less busy one is set aside by neither target, so it still
     proposes the pair, and one lookup then completes the count. A source with a huge list thus
-    proposes nothing, except among targets that it has in common with an even busier one.
+    proposes nothing, except among targets that it has in common with an even busier one, and
+    all of those pairs are in the result.
     """
     out_degrees = Snapshot(edges.groupBy("src").agg(F.count("*").alias("out_degree")))
     ranked = balanced_join(edges, out_degrees, ["src"], "left")
@@ -34,47 +39,28 @@ def pairs_with_shared_sources(edges: DataFrame, tile_size: int = TILE_SIZE) -> D
         described = targets.rows.toDF(*names)
         return balanced_join(df, described, [column], "left", right_bytes=targets.bytes)
 
-    prefixes = with_target(edges, "dst").where("src <> dst_top").select("src", "dst")
-    proposed = _proposals(materialize(prefixes), tile_size).groupBy("a", "b").count()
-    pairs = with_target(with_target(materialize(proposed), "a"), "b")
-
-    # Of the two sources set aside, only the less busy one can point at both targets.
-    a_is_less_busy = "array(a_top_size, a_top) < array(b_top_size, b_top)"
-    probes = pairs.selectExpr(
-        "* EXCEPT (a_top_size, a_top, b_top_size, b_top)",
-        f"if({a_is_less_busy}, a_top, b_top) AS src",
-        f"if({a_is_less_busy}, b, a) AS dst",
-    )
-    checked = balanced_join(probes, edges.withColumn("found", F.lit(1)), ["src", "dst"], "left")
-    return checked.selectExpr(
-        "a", "b", "count + coalesce(found, 0) AS shared", "a_degree", "b_degree"
-    ).where("shared >= 2")
-
-
-def _proposals(prefixes: DataFrame, tile_size: int) -> DataFrame:
-    """Pair the remaining targets of each source, cutting a long list into a grid of tiles."""
-    long_lists = (
-        prefixes.groupBy("src")
-        .agg(F.ceil(F.count("*") / tile_size).cast("int").alias("tiles"))
-        .where("tiles > 1")
-    )
-    tiled = (
-        balanced_join(prefixes, long_lists, ["src"], "left")
-        .fillna(1, "tiles")
-        .withColumn("tile", F.expr("int(pmod(xxhash64(dst), tiles))"))
+    prefixes = materialize(
+        with_target(ranked, "dst").where("src <> dst_top").select("src", "dst", "out_degree")
     )
-    cell = ["src", "row", "column"]
-    tasks = settings.shuffle_partitions(prefixes.sparkSession)
-    rows = tiled.selectExpr(
-        "src", "dst AS x", "tile AS row", "explode(sequence(tile, tiles - 1)) AS column"
+    first_targets = prefixes.withColumnRenamed("dst", "a")
+    proposed = materialize(
+        grid_join(first_targets, prefixes.selectExpr("src", "dst AS b"), ["src"], cell_pairs)
+        .where("a < b")
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("proposers"), F.sum(weight(F.col("out_degree"))).alias("shared"))
     )
-    columns = tiled.selectExpr(
-        "src", "dst AS y", "tile AS column", "explode(sequence(0, tile)) AS row"
+
+    # Of the two sources set aside, only the less busy one can point at both targets.
+    probe = """if(array(a_top_size, a_top) < array(b_top_size, b_top),
+        struct(a_top AS src, b AS dst, a_top_size AS out_degree),
+        struct(b_top AS src, a AS dst, b_top_size AS out_degree))"""
+    probes = (
+        with_target(with_target(proposed, "a"), "b")
+        .withColumn("probe", F.expr(probe))
+        .select(*proposed.columns, "a_degree", "b_degree", "probe.*")
     )
-    # A fixed task count keeps Spark from merging cells, which are small going in but not out.
-    return (
-        rows.repartition(tasks, *cell)
-        .join(columns.repartition(tasks, *cell).hint("merge"), cell)
-        .where("row < column OR x < y")
-        .selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
+    checked = balanced_join(probes, edges.withColumn("found", F.lit(True)), ["src", "dst"], "left")
+    shared = F.col("shared") + F.when(F.col("found"), weight(F.col("out_degree"))).otherwise(0)
+    return checked.where("found OR proposers >= 2").select(
+        "a", "b", shared.alias("shared"), "a_degree", "b_degree"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.operators.aggregates import latest_per_key
+from linemill.operators.columns import tagged_union
 from linemill.operators.skew import HotKeys
 from linemill.runtime import settings
 from linemill.runtime.scratch import Snapshot
@@ -14,6 +15,11 @@ from linemill.runtime.sizes import total_bytes
 _STREAM_SHARDS = 16
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
+# Up to this many partners per row, a join whose input is balanced has a balanced result too.
+_HARMLESS_FAN_OUT = 16
+_CELLS_PER_PARTITION = 16
+CELL_PAIRS = 250_000
+
 
 def fits_in_broadcast(df: DataFrame, known_bytes: int | None = None) -> bool:
     """Whether the uncompressed size of ``df`` is within the session's broadcast limit.
@@ -61,6 +67,35 @@ def balanced_join(
     return left.join(right.hint("merge"), [*on, *shards], how).drop(*shards)
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join of sides that may both repeat a key, as a grid if rows have many partners."""
+    per_key = right.groupBy(*on).agg(F.count("*").alias("rows"), total_bytes(right).alias("bytes"))
+    fan_out, size = per_key.agg(F.max("rows"), F.sum("bytes")).fillna(0).first()
+    if fan_out > _HARMLESS_FAN_OUT:
+        return grid_join(left, right, on)
+    return balanced_join(left, right, on, right_bytes=size)
+
+
+def grid_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], cell_pairs: int = CELL_PAIRS
+) -> DataFrame:
+    """Inner join that is balanced by the rows it produces rather than by those it reads.
+
+    The pairs of a key form a rectangle. One of more than ``cell_pairs`` is cut into a grid of
+    nearly square cells, which are joined by different tasks.
+    """
+    tasks = settings.shuffle_partitions(left.sparkSession)
+    grids = Snapshot(_grid_sizes(left, right, on, cell_pairs, _CELLS_PER_PARTITION * tasks))
+    cell = list(on)
+    if grids.count:
+        left = _deal_into_grid(left, grids, on, own="_row", other="_column")
+        right = _deal_into_grid(right, grids, on, own="_column", other="_row")
+        cell += ["_row", "_column"]
+    # A fixed task count keeps Spark from merging cells, which are small going in but not out.
+    left, right = left.repartition(tasks, *cell), right.repartition(tasks, *cell)
+    return left.join(right.hint("merge"), cell).drop("_row", "_column")
+
+
 def lookup_join(
     facts: DataFrame, versions: DataFrame, on: Sequence[str], latest_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -79,7 +114,42 @@ def prefiltered_join(
     """Inner-join only the rows whose key is in ``keys``; the others never reach the join."""
     key_set = Snapshot(keys.select(*on).distinct())
     left, right = (balanced_join(side, key_set, on, "left_semi") for side in (left, right))
-    return balanced_join(left, right, on)
+    return many_to_many_join(left, right, on)
+
+
+def _grid_sizes(
+    left: DataFrame, right: DataFrame, on: Sequence[str], cell_pairs: int, most_cells: int
+) -> DataFrame:
+    """The number of ``_rows`` and ``_columns`` for each key that needs more than one cell."""
+    sides = tagged_union({"left": left.select(*on), "right": right.select(*on)}, "_side")
+    height = F.count_if(F.col("_side") == "left").cast("double")
+    width = F.count_if(F.col("_side") == "right").cast("double")
+    cells = F.least(F.ceil(height * width / cell_pairs), F.lit(most_cells))
+    rows = F.least(F.ceil(F.sqrt(F.try_divide(cells * height, width))), cells)
+    return (
+        sides.groupBy(*on)
+        .agg(rows.alias("_rows"), F.ceil(F.try_divide(cells, rows)).alias("_columns"))
+        .where(F.col("_rows") * F.col("_columns") > 1)
+    )
+
+
+def _deal_into_grid(
+    side: DataFrame, grids: Snapshot, on: Sequence[str], own: str, other: str
+) -> DataFrame:
+    """Give each row one place along its ``own`` axis, and copy it all along the ``other``.
+
+    Rows are dealt by position, so that identical ones are spread too. Sorting them first makes
+    a retried task deal them the same way.
+    """
+    dealt = side.sortWithinPartitions(*side.columns).withColumn(
+        "_lot", F.xxhash64(F.monotonically_increasing_id())
+    )
+    sized = balanced_join(dealt, grids, on, "left").fillna(1, ["_rows", "_columns"])
+    return sized.select(
+        *side.columns,
+        F.pmod("_lot", f"{own}s").alias(own),
+        F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
+    )
 
 
 def _join_in_even_shards(

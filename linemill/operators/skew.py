@@ -48,12 +48,14 @@ class HotKeys:
     def spread(self, df: DataFrame) -> DataFrame:
         """Deal each row of a hot key to one of the key's shards.
 
-        The shard depends on the row's content and input partition but not on row order. So a
-        retried task deals the same way, and even identical rows are spread.
+        The shard depends on the row's content and input partition, so even identical rows are
+        spread. It depends neither on row order nor on doubles, whose last digits may, so a
+        retried task deals the same way.
         """
         if not self:
             return df
-        salt = F.xxhash64(F.spark_partition_id(), *df.columns)
+        stable = [name for name, data_type in df.dtypes if "double" not in data_type]
+        salt = F.xxhash64(F.spark_partition_id(), *stable)
         shard = F.pmod(salt, F.col("_shards")).cast("int")
         return self._with_shard_count(df).select(*df.columns, shard.alias(self._shard))
 

@@ -17,7 +17,7 @@ from linemill.operators.linear import fit_linear
 from linemill.operators.ranking import top_rows
 from linemill.plans.citations.counts import most_cited
 from linemill.plans.citations.edges import stored_edges
-from linemill.runtime.scratch import Snapshot
+from linemill.runtime.scratch import Snapshot, materialize
 from linemill.runtime.settings import shuffle_partitions
 
 _FEATURES = ["cocited_rules", "cocited_strength", "referred_rules", "referred_strength", "citers"]
@@ -25,13 +25,18 @@ _FEATURES = ["cocited_rules", "cocited_strength", "referred_rules", "referred_st
 # Added to a rule's base, so that two out of two counts for less than twenty out of twenty.
 _PRIOR_CITERS = 5
 
+# A longer list of references than this says less and less about which of them belong together.
+_FOCUSED_REFERENCES = 20
+# More than a single citing patent can give, however focused it is.
+_MIN_SUPPORT = 1.1
+
 
 def suggest_citations(
     edges: DataFrame, per_patent: int = 5, min_confidence: float = 0.05
 ) -> DataFrame:
     """``(patent, place, suggested_patent, score)``: each patent's best uncited earlier patents.
 
-    A rule holds if at least two patents, and ``min_confidence`` of all that cite A, cite B too;
+    A rule holds if several patents, and ``min_confidence`` of all that cite A, cite B too;
     or if B makes up that share of what A cites. ``score`` is the model's probability of a
     citation. A patent that no rule applies to gets no suggestions.
     """
@@ -82,26 +87,37 @@ def held_out_recall(edges: DataFrame, per_patent: int = 5, one_in: int = 10) ->
     )
 
 
-def _rules(edges: DataFrame, min_confidence: float) -> DataFrame:
+def _support_from(out_degree: Column) -> Column:
+    return F.least(F.lit(1.0), _FOCUSED_REFERENCES / out_degree)
+
+
+def _is_rule(shared: Column, min_confidence: float) -> Column:
+    return shared >= F.greatest(F.lit(_MIN_SUPPORT), min_confidence * F.col("base"))
+
+
+def _rules(citations: DataFrame, patents: Snapshot, min_confidence: float) -> DataFrame:
     """Each patent ``dst`` with the patents that citing it implies, and how often those are cited.
 
-    A rule from co-citation has ``shared`` out of ``base`` citers. One from a reference has the
-    ``share`` that the implied patent is of all that ``dst`` cites.
+    A rule from co-citation is ``shared`` by some of its ``base`` of citers. One from a reference
+    has the ``share`` that the implied patent is of all that ``dst`` cites.
     """
     both_ways = """inline(array(
         struct(a AS dst, b AS implied, a_degree AS base, b_degree AS implied_citers),
         struct(b AS dst, a AS implied, b_degree AS base, a_degree AS implied_citers)))"""
-    cocited = pairs_with_shared_sources(edges).selectExpr(both_ways, "shared")
-
-    patents = Snapshot(degrees(edges))
-    shares = patents.rows.selectExpr("vertex AS src", "try_divide(1, out_degree) AS share")
-    citers = patents.rows.selectExpr("vertex AS dst", "in_degree AS implied_citers")
-    referred = balanced_join(edges, shares, ["src"], "left", right_bytes=patents.bytes)
-    referred = balanced_join(referred, citers, ["dst"], "left", right_bytes=patents.bytes)
-    rules = union_all(
-        [cocited, referred.selectExpr("src AS dst", "dst AS implied", "share", "implied_citers")]
+    cocited = (
+        pairs_with_shared_sources(citations.select("src", "dst"), weight=_support_from)
+        .selectExpr(both_ways, "shared")
+        .where(_is_rule(F.col("shared"), min_confidence))
+    )
+    references = citations.selectExpr("src AS dst", "dst AS implied", "1 / out_degree AS share")
+    referred = balanced_join(
+        references.where(F.col("share") >= min_confidence),
+        patents.rows.selectExpr("vertex AS implied", "in_degree AS implied_citers"),
+        ["implied"],
+        "left",
+        right_bytes=patents.bytes,
     )
-    return rules.where(F.coalesce("share", F.col("shared") / F.col("base")) >= min_confidence)
+    return union_all([cocited, referred])
 
 
 def _candidates(edges: DataFrame, min_confidence: float) -> DataFrame:
@@ -110,11 +126,15 @@ def _candidates(edges: DataFrame, min_confidence: float) -> DataFrame:
     Where ``src`` does cite it, the features are worked out as if that one citation were missing.
     So every citation serves as a training example without giving itself away.
     """
+    patents = Snapshot(degrees(edges))
+    list_lengths = patents.rows.selectExpr("vertex AS src", "out_degree")
+    citations = materialize(
+        balanced_join(edges, list_lengths, ["src"], "left", right_bytes=patents.bytes)
+    )
 
     def confidence(left_out: int) -> Column:
-        shared = F.col("shared") - left_out
-        holds = (shared >= 2) & (shared / F.col("base") >= min_confidence)
-        return F.when(holds, shared / (F.col("base") + _PRIOR_CITERS))
+        shared = F.col("shared") - left_out * _support_from(F.col("out_degree"))
+        return F.when(_is_rule(shared, min_confidence), shared / (F.col("base") + _PRIOR_CITERS))
 
     is_cited = F.count("is_citation") > 0
     evidence = [
@@ -130,11 +150,11 @@ def _candidates(edges: DataFrame, min_confidence: float) -> DataFrame:
         for name, value in zip(_FEATURES, evidence, strict=True)
     ]
     # Rules multiply the rows. Ranges share that work out, and keep a patent's evidence together.
-    in_ranges = edges.repartitionByRange(shuffle_partitions(edges.sparkSession), "src", "dst")
-    applied = balanced_join(in_ranges, Snapshot(_rules(edges, min_confidence)), ["dst"])
-    citations = edges.selectExpr("src", "dst AS implied", "true AS is_citation")
+    in_ranges = citations.repartitionByRange(shuffle_partitions(edges.sparkSession), "src", "dst")
+    rules = Snapshot(_rules(citations, patents, min_confidence))
+    implied = balanced_join(in_ranges, rules, ["dst"]).drop("dst")
     return (
-        union_all([applied.drop("dst"), citations])
+        union_all([implied, edges.selectExpr("src", "dst AS implied", "true AS is_citation")])
         .where(F.col("implied") < F.col("src"))
         .groupBy("src", F.col("implied").alias("dst"))
         .agg(is_cited.alias("is_cited"), *features)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructType
 from linemill.operators.columns import evaluate_once
 from linemill.operators.ordering import total_sort
 from linemill.operators.skew import rebalance
-from linemill.sources.lines import number_lines, read_text_files
+from linemill.sources.lines import read_text_files
 
 NULL_MARKER = r"\N"
 
@@ -75,20 +75,20 @@ def read_delimited(
     schema: str | StructType,
     *,
     route_by: str | None = None,
-    position: str | None = None,
     free_text: str | None = None,
     separator: str = "\t",
     escape: bool = False,
+    with_line_id: bool = False,
 ) -> DataFrame:
     """Read what :func:`write_delimited` wrote, with the columns and types of ``schema``.
 
     :param route_by: the column that comes from the folder name.
-    :param position: the column that numbers the lines of each folder, from 1.
     :param free_text: the one unescaped column that may hold the separator; by default the last.
+    :param with_line_id: start with a ``line_id`` that orders the rows as they lie in the files.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    printed = [name for name in schema.names if name not in (route_by, position)]
+    printed = [name for name in schema.names if name != route_by]
     texts = _field_texts(printed, free_text or printed[-1], separator)
     if escape:
         undo = [(sequence, plain) for plain, sequence in reversed(_escapes(separator))]
@@ -99,11 +99,9 @@ def read_delimited(
         label = F.substring_index(F.substring_index("line_id.file", "=", -1), "/", 1)
         lines = evaluate_once(lines, _label=label)
         texts[route_by] = route_value(F.col("_label"))
-    if position:
-        lines = number_lines(lines, per_folder=True)
-        texts[position] = F.col("line_id")
     return evaluate_once(lines, _pieces=F.split("line", re.escape(separator))).select(
-        *(texts[field.name].try_cast(field.dataType).alias(field.name) for field in schema)
+        *(["line_id"] if with_line_id else []),
+        *(texts[field.name].try_cast(field.dataType).alias(field.name) for field in schema),
     )
 
 

@@ -10,6 +10,7 @@ A path that ends in ``.parquet`` names a line table; any other names text files.
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from linemill.functions.times import utc_clock_time
 from linemill.operators.joins import balanced_join
 from linemill.operators.ordering import prefix_scan
 from linemill.runtime import filesystem
-from linemill.runtime.scratch import Snapshot
+from linemill.runtime.scratch import Snapshot, materialize
 
 LINE_SCHEMA = "line_id bigint, folder string, file_name string, line string"
 FILE = ["folder", "file_name"]
@@ -63,7 +64,7 @@ def read_lines(
 
     ``feed`` picks one feed from a table that mixes several. For text files ``line_id`` is a
     struct that orders lines by file path and then by place in the file; ``numbered`` makes it a
-    line number, at the price of a second scan.
+    line number, at the price of an intermediate copy.
     """
     if not is_line_table(path):
         lines = read_text_files(spark, path)
@@ -85,19 +86,17 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     return text.select(position.alias("line_id"), *_text_columns())
 
 
-def number_lines(lines: DataFrame, per_folder: bool = False) -> DataFrame:
-    """Number the lines of :func:`read_text_files` from 1, taking the files in path order.
+def number_lines(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Turn the ``line_id`` of :func:`read_text_files` into a number, from 1 in each ``per`` group.
 
-    Only one row per file split is shuffled; the lines stay where they were read.
+    The lines are stored first, because how a scan splits its files depends on the executors that
+    there are at the time. Only one row per split is then shuffled.
     """
-    placed = lines.select("*", "line_id.*")
-    splits = (
-        placed.groupBy("file", "split")
-        .agg(F.count("*").alias("lines"), F.min("row").alias("first_row"))
-        .withColumn("folder", F.regexp_replace("file", r"[^/]*\z", ""))
+    placed = materialize(lines.select("*", "line_id.*").drop("line_id"))
+    splits = placed.groupBy(*per, "file", "split").agg(
+        F.count("*").alias("lines"), F.min("row").alias("first_row")
     )
-    restart_at = ["folder"] if per_folder else []
-    scanned = prefix_scan(splits, ["file", "split"], restart_at, sums=["lines"])
+    scanned = prefix_scan(splits, ["file", "split"], per, sums=["lines"])
     shift = F.col("lines_before") - F.col("first_row") + 1
     shifts = Snapshot(scanned.select("file", "split", shift.alias("shift")))
     return (

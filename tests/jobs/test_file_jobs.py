@@ -8,6 +8,7 @@ import pytest
 
 from linemill.jobs import run_job
 from linemill.jobs.malformed import MALFORMED_FOLDER, MalformedLineError
+from linemill.sources.lines import number_lines
 from tests.support import rows_of, session_settings, weather_line, write_files, written_lines
 
 STATIONS = ["1 A x", "1 B y", "2 C z", "bad"]
@@ -142,11 +143,11 @@ def test_top_clicks_keep_the_last_line_across_files(run, output):
 def test_a_global_sort_runs_across_files(spark, run, output, as_if_large):
     lines = ["007", "+7", *(str(n * n % 1009 - 500) for n in range(2000)), *["0"] * 1000]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        rows = rows_of(run("global_sort", lines))
+        numbered = number_lines(run("global_sort", lines))
     ordered = sorted((int(line), line) for line in lines)
     assert len(list(output.glob("part-*"))) > 4
     assert written_lines(output) == [f"{number}\t{line}" for number, line in ordered]
-    assert rows == [(place, *row) for place, row in enumerate(ordered, start=1)]
+    assert rows_of(numbered) == [(place, *row) for place, row in enumerate(ordered, start=1)]
 
 
 def test_pairs_are_sorted_into_even_and_odd(run, output):

@@ -117,6 +117,12 @@ def test_corrections_beat_base_lines_in_any_order_and_on_a_rerun(run):
         ]
 
 
+def test_a_later_delivery_of_corrections_wins(run):
+    run("weather_merge", {"hrly_00007.txt": ["", "", weather_line(OLD, 1)]}, corrections=True)
+    table = run("weather_merge", {"hrly_00007.txt": [weather_line(OLD, 2)]}, corrections=True)
+    assert rows_of(table) == [("00007", OLD, 2, "inserted")]
+
+
 def test_a_word_index_follows_deliveries_and_withdrawals(spark, run, tmp_path):
     run("index_add", {"a": ["red fox"], "b": ["red hen"], "empty": [""]}, delivery="monday")
     for _ in range(2):

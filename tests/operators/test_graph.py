@@ -118,14 +118,14 @@ def test_two_hop_counts_are_exact_whatever_counts_as_a_hub(spark, hub_degree):
     assert rows_of(two_hop_counts(graph(spark), hub_degree)) == expected
 
 
-@pytest.mark.parametrize("tile_size", [3, 1000])
-def test_pairs_with_shared_sources(spark, tile_size):
+@pytest.mark.parametrize("cell_pairs", [3 * 3, 1000 * 1000])
+def test_pairs_with_shared_sources(spark, cell_pairs):
     expected = [
         (a, b, len(SOURCES[a] & SOURCES[b]), len(SOURCES[a]), len(SOURCES[b]))
         for a, b in combinations(VERTICES, 2)
         if len(SOURCES[a] & SOURCES[b]) >= 2
     ]
-    assert rows_of(pairs_with_shared_sources(graph(spark), tile_size)) == expected
+    assert rows_of(pairs_with_shared_sources(graph(spark), cell_pairs)) == expected
 
 
 def test_a_giant_hub_does_not_cause_quadratic_work(spark):

@@ -3,9 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from linemill.operators.joins import balanced_join, lookup_join, prefiltered_join, semi_filter
+from linemill.operators.joins import (
+    balanced_join,
+    grid_join,
+    lookup_join,
+    many_to_many_join,
+    prefiltered_join,
+    semi_filter,
+)
 from linemill.operators.skew import HotKeys
 from linemill.runtime import settings
+from linemill.runtime.scratch import materialize
 from linemill.runtime.session import local_frame
 from tests.support import largest_partition_share, plan_of, rows_of, session_settings
 
@@ -42,6 +50,22 @@ def test_copies_of_one_row_are_spread_over_the_tasks(spark):
         assert largest_partition_share(balanced_join(left, right, ["key"])) < 0.3
 
 
+@pytest.mark.parametrize("cell_pairs", [1, 10, 1000])
+def test_a_grid_join_equals_a_plain_join(spark, at_any_size, cell_pairs):
+    left = keyed(spark, [*"a" * 30, *"b" * 20, *"d" * 9, "c", *[None] * 9], "x")
+    right = keyed(spark, [*"a" * 12, "b", *"c" * 15, "f", None, None], "y")
+    left = left.withColumn("x", F.col("x") % 4)
+    assert rows_of(grid_join(left, right, ["key"], cell_pairs)) == rows_of(left.join(right, "key"))
+
+
+def test_a_large_result_from_small_inputs_is_spread_over_the_tasks(spark):
+    left = spark.range(20_000, numPartitions=1).selectExpr("'hot' AS key", "1 AS x")
+    right = spark.range(1000, numPartitions=1).selectExpr("'hot' AS key", "2 AS y")
+    joined = many_to_many_join(materialize(left), materialize(right), ["key"])
+    per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 20_000_000 and max(per_task) < 5_000_000
+
+
 def test_evenly_spread_keys_are_not_split(spark):
     assert not HotKeys(spark.range(1_000_000).selectExpr("id % 1000 AS key"), ["key"])
 

@@ -39,7 +39,8 @@ def test_line_order_survives_files_that_are_read_in_many_splits(spark, tmp_path,
         assert lines.rdd.getNumPartitions() > 10
         assert [row.line for row in lines.orderBy("line_id").collect()] == texts
         numbered = read_lines(spark, root, numbered=True).select("line_id", "line")
-        assert rows_of(numbered) == list(enumerate(texts, start=1))
+    # By now a scan would split the files differently, as after the loss of executors.
+    assert rows_of(numbered) == list(enumerate(texts, start=1))
 
 
 def test_key_and_value_are_cut_at_the_first_separator(spark, tmp_path):

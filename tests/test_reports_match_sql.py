@@ -1,5 +1,7 @@
 """Every job and report whose result SQL can state returns what DuckDB computes."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from linemill.jobs import ingest, numbers, people, stations, text, weather
@@ -20,7 +22,7 @@ from linemill.plans.weather import series, summaries, tables
 from linemill.plans.weather import sql as weather_sql
 from linemill.streaming import accounts, readings, totals
 from linemill.streaming import sql as stream_sql
-from tests.support import assert_matches_sql
+from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, plan_of, session_settings
 
 SQL_OF_REPORT = {
     text.word_count_job: text_sql.WORD_COUNTS_SQL,
@@ -97,16 +99,31 @@ SQL_OF_REPORT = {
     accounts.stream_search_leaders: stream_sql.SEARCH_LEADERS_SQL,
 }
 
-pytestmark = pytest.mark.parametrize("report", SQL_OF_REPORT, ids=lambda report: report.__name__)
+# The corner cases go through the plans meant for very large data.
+SETTINGS_OF_FOLDER = {"sample_dir": {}, "awkward_dir": LARGE_DATA_SETTINGS, "empty_dir": {}}
+
+SLOW_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
+
 
+@pytest.fixture(scope="module", params=SETTINGS_OF_FOLDER)
+def comparisons(spark, request):
+    """The comparison of each selected report on one data folder.
 
-def test_on_sample_data(spark, sample_dir, report):
-    assert_matches_sql(report(spark, sample_dir), sample_dir, SQL_OF_REPORT[report])
+    On so few rows Spark is mostly planning, on a single core, so several run side by side.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["report"] for test in tests)
 
+    def compare(report):
+        result = report(spark, data_dir)
+        assert_matches_sql(result, data_dir, SQL_OF_REPORT[report])
+        assert not [name for name in SLOW_OPERATORS if name in plan_of(result)]
 
-def test_on_corner_cases_with_the_plans_for_large_data(spark, awkward_dir, as_if_large, report):
-    assert_matches_sql(report(spark, awkward_dir), awkward_dir, SQL_OF_REPORT[report])
+    with session_settings(spark, SETTINGS_OF_FOLDER[request.param]), ThreadPoolExecutor(4) as pool:
+        yield {report: pool.submit(compare, report) for report in selected}
 
 
-def test_on_empty_tables(spark, empty_dir, report):
-    assert_matches_sql(report(spark, empty_dir), empty_dir, SQL_OF_REPORT[report])
+@pytest.mark.parametrize("report", SQL_OF_REPORT, ids=lambda report: report.__name__)
+def test_rows_columns_and_types_match(comparisons, report):
+    comparisons[report].result()
