@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _HOUR = r"\A(?!0000)[0-9]{4} [0-9]{2} [0-9]{2} [0-9]{2}\z"
+_HOUR_OF_DAY = r"\A(?:[01][0-9]|2[0-3])\z"
 _MINUTE = r"\A(?!0000)[0-9]{12}\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -14,6 +15,11 @@ def to_hour(text: Column) -> Column:
     return F.when(text.rlike(_HOUR), F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0)))
 
 
+def to_hour_of_day(text: Column) -> Column:
+    """Read ``HH``; null unless it is two digits from 00 to 23."""
+    return F.when(text.rlike(_HOUR_OF_DAY), text.try_cast("int"))
+
+
 def to_minute(text: Column) -> Column:
     """Read ``yyyyMMddHHmm``; null unless that minute exists in the Gregorian calendar."""
     parts = _numbers_at(text, (1, 4), (5, 2), (7, 2), (9, 2), (11, 2))

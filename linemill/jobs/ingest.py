@@ -7,7 +7,7 @@ from linemill.plans.files.inventory import list_files
 from linemill.sources.lines import read_lines
 from linemill.sources.stored_table import StoredTable
 from linemill.sources.tables import write_table
-from linemill.sources.whole_files import describe_files, read_files_by_name
+from linemill.sources.whole_files import describe_files, lines_of_files, read_files_by_name
 
 _FILE_SCHEMA = "file_name string, folder string, part int, content binary"
 
@@ -21,11 +21,17 @@ def bulk_text_ingest(
     The table is created if it is missing. A loaded file replaces the stored file of the same
     name, and all other stored files stay.
     """
-    table = StoredTable.bucketed(spark, output, _FILE_SCHEMA, "file_name")
+    table = _file_table(spark, output)
     table.upsert(read_files_by_name(spark, source, name_pattern), ["file_name"])
     return table.read()
 
 
+@job
+def unpack_files(spark: SparkSession, store: str, output: str) -> DataFrame:
+    """Turn the table that bulk_text_ingest keeps into a line table, which any job can read."""
+    return write_table(lines_of_files(_file_table(spark, store).read()), output)
+
+
 @job
 def load_lines(
     spark: SparkSession, source: str, output: str, *, feed: str | None = None
@@ -45,6 +51,15 @@ def file_listing(spark: SparkSession, source: str, output: str) -> DataFrame:
     return write_table(list_files(read_lines(spark, source)), output)
 
 
+def _file_table(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable.bucketed(spark, path, _FILE_SCHEMA, "file_name")
+
+
 def bulk_text_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run :func:`bulk_text_ingest` on the texts of a data folder, and list the stored files."""
     return describe_files(run_on_tables(spark, "bulk_text_ingest", data_dir, "text_lines"))
+
+
+def ingested_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the texts of a data folder, and get the stored files back as numbered lines."""
+    return lines_of_files(run_on_tables(spark, "bulk_text_ingest", data_dir, "text_lines"))

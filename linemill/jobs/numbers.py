@@ -34,7 +34,7 @@ def dept_max(
     largest = F.greatest(F.max("amount"), F.lit(floor)).alias("max_amount")
     with checked_records(lines, PAYROLL, output, strict, ["dept"], [largest]) as maxima:
         write_delimited(maxima, output)
-    return read_delimited(spark, output, maxima.schema)
+    return maxima
 
 
 @job

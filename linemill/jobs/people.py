@@ -39,6 +39,7 @@ def mail_provider_routing(spark: SparkSession, addresses: str, output: str) -> D
     """Write each mail address and its count into the folder of its provider."""
     counts = count_routable_addresses(read_lines(spark, addresses))
     write_delimited(with_route_provider(counts), output, route_by="provider")
+    # The folder of a very long provider is named by a digest, but the address has it in full.
     return with_route_provider(read_delimited(spark, output, counts.schema, free_text="address"))
 
 
@@ -97,8 +98,7 @@ def top_search_index(
     with checked_records(lines, SEARCH, output, strict, ["gender"], [winner]) as winners:
         routed = winners.select("winner.name", "gender", "winner.search_index", bucket)
         write_delimited(routed, output, route_by="bucket", order_by=["gender"])
-    written = read_delimited(spark, output, routed.schema, route_by="bucket")
-    return written.select("gender", "name", "search_index", "bucket")
+    return routed.select("gender", "name", "search_index", "bucket")
 
 
 @job

@@ -55,6 +55,13 @@ FROM (
 QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY folder DESC) = 1
 """
 
+INGESTED_LINES_SQL = f"""
+SELECT row_number() OVER (ORDER BY file_name, text_lines.line_id) AS line_id,
+       folder, file_name, line
+FROM text_lines SEMI JOIN ({INGESTED_FILES_SQL}) USING (folder, file_name)
+WHERE line IS NOT NULL
+"""
+
 STATION_MEANS_SQL = f"SELECT station, mean_temp FROM ({STATION_TOTALS_SQL})"
 
 OVERALL_MEAN_SQL = f"""

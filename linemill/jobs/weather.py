@@ -14,7 +14,7 @@ from linemill.plans.weather.observations import (
     hourly_temperatures,
 )
 from linemill.plans.weather.tables import TemperatureTable, load_observations, write_daily_summary
-from linemill.sources.delimited import read_delimited, write_delimited
+from linemill.sources.delimited import write_delimited
 from linemill.sources.layouts import Layout
 from linemill.sources.lines import is_line_table, read_lines
 
@@ -45,9 +45,10 @@ def _write_means(
     spark: SparkSession, weather: str, layout: Layout, station: Column, output: str, strict: bool
 ) -> DataFrame:
     lines, mean = read_lines(spark, weather), truncated_mean("temperature").alias("mean_temp")
-    with checked_records(lines, layout, output, strict, [station], [mean]) as means:
-        write_delimited(means.dropna(), output)
-    return read_delimited(spark, output, means.schema, free_text="station")
+    with checked_records(lines, layout, output, strict, [station], [mean]) as stations:
+        means = stations.dropna(subset="mean_temp")
+        write_delimited(means, output)
+    return means
 
 
 @job

@@ -52,11 +52,11 @@ class _Level:
         return _Level(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
-def communities(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.03) -> DataFrame:
+def communities(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.05) -> DataFrame:
     """``(vertex, community, link_count)``, ignoring direction.
 
     A community is named after its smallest vertex and never spans two components. Merging stops
-    once a level of ``sweeps`` sweeps raises modularity by less than ``min_gain``.
+    once a level of ``sweeps`` sweeps adds less than the share ``min_gain`` of the modularity.
     """
     first = level = _Level(undirected_links(edges).withColumn("weight", F.lit(1).cast("bigint")))
     merges: list[Snapshot] = []
@@ -70,7 +70,7 @@ def communities(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.03) -> Da
             continue
         level = merged
         merges.append(labels)
-        if gain < min_gain:
+        if gain < min_gain * level.modularity:
             break
 
     if not merges:

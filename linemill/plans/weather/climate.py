@@ -7,7 +7,6 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.times import hour_number
 from linemill.operators.clustering import equal_runs, k_means
 from linemill.plans.weather.observations import read_hourly_temperatures, read_station_temperatures
 
@@ -21,10 +20,10 @@ def warming_trends(hours: DataFrame, min_years: int = 5, min_months: int = 6) ->
     The fit only needs sums of products, which Spark adds up piecewise, so no task holds a
     station's hours. Stations that cover too few years or calendar months are left out.
     """
-    years = (hour_number(F.col("obs_hour")) - _HOURS_FROM_1970_TO_2000) / _HOURS_PER_YEAR
+    years = (F.col("hour_no") - _HOURS_FROM_1970_TO_2000) / _HOURS_PER_YEAR
     points = hours.withColumn("t", years).select(
         "station",
-        "obs_hour",
+        "obs_date",
         "t",
         F.sin(math.tau * F.col("t")).alias("sin"),
         F.cos(math.tau * F.col("t")).alias("cos"),
@@ -36,9 +35,9 @@ def warming_trends(hours: DataFrame, min_years: int = 5, min_months: int = 6) ->
         terms[f"{first}_{second}"] = F.col(first) * F.col(second)
 
     sums = (
-        points.groupBy("station", F.year("obs_hour"))
+        points.groupBy("station", F.year("obs_date"))
         .agg(
-            F.expr("bit_or(shiftleft(1, month(obs_hour))) AS months"),
+            F.expr("bit_or(shiftleft(1, month(obs_date))) AS months"),
             *(F.sum(term).alias(name) for name, term in terms.items()),
         )
         .groupBy("station")

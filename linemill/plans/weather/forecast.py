@@ -10,7 +10,6 @@ from linemill.functions.times import from_hour_number
 from linemill.operators.linear import fit_linear
 from linemill.operators.series import over_series
 from linemill.plans.weather.observations import read_hourly_temperatures
-from linemill.plans.weather.series import numbered_hours
 from linemill.runtime.scratch import Snapshot
 
 # In tenths of a degree: an hourly change beyond this is a faulty reading rather than weather.
@@ -54,9 +53,7 @@ def _examples(hours: DataFrame) -> DataFrame:
 
         return rows.withColumns({f"ago_{n}": hours_ago(n) for n in range(1, _LOOK_BACK_HOURS + 1)})
 
-    history = over_series(
-        numbered_hours(hours), ["station"], "hour_no", look_back, before=_LOOK_BACK_HOURS
-    )
+    history = over_series(hours, ["station"], "hour_no", look_back, before=_LOOK_BACK_HOURS)
     last, second, third = F.col("ago_1"), F.col("ago_2"), F.col("ago_3")
     last_is_faulty = F.least(F.abs(last - second), F.abs(last - third)) > _LARGEST_REAL_CHANGE
     return history.where(last.isNotNull()).select(

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.numbers import to_int
-from linemill.functions.times import to_hour
-from linemill.operators.aggregates import latest_per_key
+from linemill.functions.times import from_hour_number, to_hour, to_hour_of_day
+from linemill.operators.columns import evaluate_once
 from linemill.sources.layouts import BAD_TIME, Field, FixedWidthLayout
 from linemill.sources.lines import read_table
 
@@ -41,6 +41,9 @@ OBSERVATION = FixedWidthLayout(
 MEASURES = [field.name for field in OBSERVATION.fields if field.missing == MISSING]
 STATION_TEMPERATURE = OBSERVATION.only("station", "temperature")
 HOURLY_TEMPERATURE = OBSERVATION.only("station", "obs_hour", "temperature")
+_DAY_AND_HOUR = FixedWidthLayout(
+    [*STATION_TEMPERATURE.fields, Field("day", (1, 11)), Field("hour", (12, 13), to_hour_of_day)]
+)
 
 
 def station_of_file() -> Column:
@@ -48,24 +51,35 @@ def station_of_file() -> Column:
     return _whole_station_id(F.substring("file_name", 6, 5))
 
 
-def obs_year() -> Column:
-    """The calendar year of ``obs_hour``."""
-    return F.year("obs_hour").alias("obs_year")
-
-
 def station_temperatures(lines: DataFrame) -> DataFrame:
     """``(station, temperature)`` of every line that has both; the date is not read."""
     return STATION_TEMPERATURE.records(lines).select("station", "temperature").dropna()
 
 
 def hourly_temperatures(lines: DataFrame) -> DataFrame:
-    """``(station, obs_hour, temperature)``: the last measured temperature of each hour.
+    """The last measured ``temperature`` of each ``station`` and clock hour.
+
+    The hour is given as ``obs_hour``, as its day ``obs_date``, and as ``hour_no`` since 1970.
 
-    From here on a station has at most one row per clock hour, however many lines it sent.
+    Each task folds a station's day into one row of 24 slots. So far fewer rows are shuffled, the
+    hours of a day stay together for later steps, and a date is checked once, not on every line.
     """
-    measured = HOURLY_TEMPERATURE.records(lines).dropna(subset="temperature")
-    versions = measured.select("station", "obs_hour", "line_id", "temperature")
-    return latest_per_key(versions, ["station", "obs_hour"], "line_id").drop("line_id")
+    slots = [F.expr(f"max_by(temperature, if(hour = {n}, line_id, NULL))") for n in range(24)]
+    midnight = to_hour(F.concat("day", F.lit("00")))
+    days = (
+        _DAY_AND_HOUR.records(lines)
+        .dropna(subset="temperature")
+        .groupBy("station", "day")
+        .agg(F.array(*slots).alias("slots"))
+    )
+    hours = (
+        evaluate_once(days, obs_date=midnight.cast("date"))
+        .select("station", "obs_date", F.posexplode("slots").alias("hour", "temperature"))
+        .dropna()
+        .withColumn("hour_no", F.unix_date("obs_date") * 24 + F.col("hour"))
+    )
+    obs_hour = from_hour_number(F.col("hour_no")).alias("obs_hour")
+    return hours.select("station", "obs_date", obs_hour, "hour_no", "temperature")
 
 
 def read_station_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,19 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from linemill.functions.numbers import divide_toward_zero
-from linemill.functions.times import from_hour_number, hour_number
+from linemill.functions.times import from_hour_number
 from linemill.operators.series import BLOCK_TICKS, merge_intervals, over_series
 from linemill.plans.weather.observations import read_hourly_temperatures
 
 
-def numbered_hours(hours: DataFrame) -> DataFrame:
-    """``(station, hour_no, temperature)``: the hours as integers, for clock arithmetic."""
-    return hours.select("station", hour_number(F.col("obs_hour")).alias("hour_no"), "temperature")
-
-
 def cold_spells(hours: DataFrame, below: int = 0, min_hours: int = 6) -> DataFrame:
     """The unbroken runs of at least ``min_hours`` clock hours with temperatures under ``below``."""
-    cold = numbered_hours(hours.where(F.col("temperature") < below)).selectExpr(
+    cold = hours.where(F.col("temperature") < below).selectExpr(
         "station", "hour_no AS first", "hour_no AS last", "temperature AS min_temp"
     )
     block = F.floor(F.col("first") / BLOCK_TICKS)
@@ -44,9 +39,9 @@ def trailing_statistics(hours: DataFrame, window_hours: int = 24) -> DataFrame:
             (highest - lowest).alias("window_range"),
         )
 
-    windows = over_series(numbered_hours(hours), ["station"], "hour_no", summarise, before=reach)
-    return windows.withColumn("hour_no", from_hour_number(F.col("hour_no"))).withColumnRenamed(
-        "hour_no", "obs_hour"
+    obs_hour = from_hour_number(F.col("hour_no")).alias("obs_hour")
+    return over_series(hours, ["station"], "hour_no", summarise, before=reach).select(
+        "station", obs_hour, "temperature", "window_hours", "window_mean", "window_range"
     )
 
 
@@ -76,7 +71,7 @@ def repair_series(hours: DataFrame, spike: int = 100, longest_gap: int = 6) -> D
 
     # The next remaining hour may lie just past the longest gap, and needs its own successor.
     remaining = over_series(
-        numbered_hours(hours), ["station"], "hour_no", drop_spikes, before=1, after=longest_gap + 2
+        hours, ["station"], "hour_no", drop_spikes, before=1, after=longest_gap + 2
     )
     span, step = F.col("hours_to_next"), F.col("step")
     last_step = F.when(span <= longest_gap + 1, span - 1).otherwise(0)

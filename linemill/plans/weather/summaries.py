@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linemill.operators.aggregates import truncated_mean
@@ -11,7 +11,6 @@ from linemill.plans.stations.feeds import read_register
 from linemill.plans.weather.observations import (
     MEASURES,
     OBSERVATION,
-    obs_year,
     read_hourly_temperatures,
     read_station_temperatures,
 )
@@ -51,7 +50,7 @@ def temperature_percentiles(
 def yearly_records(hours: DataFrame) -> DataFrame:
     """Each year's ``high`` and ``low``; ties go to the earliest hour, then the first station."""
     place = ["obs_hour", "station", "temperature"]
-    records = hours.groupBy(obs_year()).agg(
+    records = hours.groupBy(_year_of("obs_date")).agg(
         F.min(F.struct((-F.col("temperature")).alias("rank"), *place)).alias("high"),
         F.min(F.struct(F.col("temperature").alias("rank"), *place)).alias("low"),
     )
@@ -62,7 +61,8 @@ def yearly_records(hours: DataFrame) -> DataFrame:
 
 def monthly_anomalies(hours: DataFrame) -> DataFrame:
     """Each station's monthly mean against its mean for that calendar month over all years."""
-    months = hours.groupBy("station", obs_year(), F.month("obs_hour").alias("obs_month")).agg(
+    month = F.month("obs_date").alias("obs_month")
+    months = hours.groupBy("station", _year_of("obs_date"), month).agg(
         F.count("*").alias("hour_count"), F.sum("temperature").alias("temp_sum")
     )
     all_years = Window.partitionBy("station", "obs_month")
@@ -81,7 +81,7 @@ def region_year_totals(hours: DataFrame, register: DataFrame) -> DataFrame:
     Hours are summed per station and year first, so the join and the cube see few rows.
     """
     years = (
-        hours.groupBy("station", obs_year())
+        hours.groupBy("station", _year_of("obs_date"))
         .agg(F.count("*").alias("hours"), F.sum("temperature").alias("temp_sum"))
         .join(register, "station", "left")
         .fillna("unregistered", "region")
@@ -101,7 +101,7 @@ def region_year_totals(hours: DataFrame, register: DataFrame) -> DataFrame:
 
 def measure_completeness(observations: DataFrame) -> DataFrame:
     """Per station, year and measure, how many of the observations hold a value."""
-    counts = observations.groupBy("station", obs_year()).agg(
+    counts = observations.groupBy("station", _year_of("obs_hour")).agg(
         F.count("*").alias("line_count"), *(F.count(name).alias(name) for name in MEASURES)
     )
     rows = counts.unpivot(["station", "obs_year", "line_count"], MEASURES, "measure", "value_count")
@@ -109,6 +109,10 @@ def measure_completeness(observations: DataFrame) -> DataFrame:
     return rows.select("station", "obs_year", "measure", "line_count", "value_count", share)
 
 
+def _year_of(time: str) -> Column:
+    return F.year(time).alias("obs_year")
+
+
 def warmest_stations_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each region's three warmest stations by long-term mean temperature."""
     temperatures = read_station_temperatures(spark, data_dir)

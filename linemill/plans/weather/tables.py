@@ -43,7 +43,7 @@ def load_observations(lines: DataFrame, output: str) -> DataFrame:
 
 def write_daily_summary(hours: DataFrame, output: str) -> DataFrame:
     """Replace ``output`` with each station's daily low, high and mean, and return that table."""
-    days = hours.groupBy("station", F.col("obs_hour").cast("date").alias("obs_date")).agg(
+    days = hours.groupBy("station", "obs_date").agg(
         F.count("*").alias("hour_count"),
         F.min("temperature").alias("min_temp"),
         F.max("temperature").alias("max_temp"),

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path)
 
 
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path exists, or a glob matches at least one file or folder."""
+    filesystem, hadoop_path = resolve(spark, pattern)
+    return bool(filesystem.globStatus(hadoop_path))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, as opposed to a folder, a glob or nothing."""
     filesystem, hadoop_path = resolve(spark, path)

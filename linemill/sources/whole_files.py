@@ -15,8 +15,9 @@ from linemill.functions.text import matches_whole
 from linemill.operators.joins import balanced_join
 from linemill.operators.lists import joined_lists
 from linemill.runtime.scratch import Snapshot
-from linemill.sources.lines import FILE, file_columns, is_line_table, read_lines
+from linemill.sources.lines import FILE, file_columns, is_line_table, number_lines, read_lines
 
+_LINE = r"(?!\z)([^\r\n]*+)\r?\n?"
 _LISTING = "file_name string, folder string, byte_length bigint, content_sha256 string"
 
 
@@ -51,6 +52,15 @@ def describe_files(files: DataFrame) -> DataFrame:
     return whole if parts.isEmpty() else whole.unionByName(_describe_parts(parts))
 
 
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """Cut UTF-8 files into a line table, numbered in the order of their names."""
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    texts = F.regexp_extract_all(text, F.lit(_LINE), 1)
+    position = F.expr("struct(file_name AS file, coalesce(part, 0) AS split, row)")
+    lines = files.select(*FILE, "part", F.posexplode(texts).alias("row", "line"))
+    return number_lines(lines.select(position.alias("line_id"), *FILE, "line"))
+
+
 def _last_of_each_name(rows: DataFrame, name_pattern: str) -> DataFrame:
     names = rows.where(matches_whole(F.col("file_name"), name_pattern))
     last = Snapshot(names.groupBy("file_name").agg(F.max("folder").alias("folder")))

@@ -24,6 +24,7 @@ READINGS = {
         "0000 01 01 00": None,
         "2024  1 01 00": None,
     },
+    times.to_hour_of_day: {"00": 0, "23": 23, "24": None, "+1": None},
     times.to_minute: {"202412312359": datetime(2024, 12, 31, 23, 59), "202401010060": None},
 }
 

@@ -28,9 +28,10 @@ def test_wrong_arguments_are_refused(spark, texts, tmp_path):
     assert launch(spark, "word_count", [texts], f"{tmp_path}/out", colour="red") == REFUSED
 
 
-def test_a_missing_input_fails_and_keeps_the_earlier_output(spark, tmp_path):
+@pytest.mark.parametrize("name", ["word_count", "unpack_files"])
+def test_a_missing_input_fails_and_keeps_the_earlier_output(spark, tmp_path, name):
     output = write_files(tmp_path / "out", {"part-0": ["earlier"]})
-    assert launch(spark, "word_count", [f"{tmp_path}/missing"], output) == FAILED
+    assert launch(spark, name, [f"{tmp_path}/missing"], output) == FAILED
     assert written_lines(output) == ["earlier"]
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from linemill.jobs import run_job
 from linemill.runtime import settings
-from linemill.sources.whole_files import describe_files
+from linemill.sources.whole_files import describe_files, lines_of_files
 from tests.support import (
     line_rows,
     rows_of,
@@ -59,6 +59,18 @@ def test_a_file_too_large_for_one_row_is_stored_in_parts(spark, tmp_path, as_if_
         (path.removeprefix("in/"), "in", len(content), hashlib.sha256(content).hexdigest())
         for path, content in contents.items()
     ]
+    unpacked = [line for *_, line in rows_of(lines_of_files(stored))]
+    assert unpacked == [*files["in/huge.txt"], "x"]
+
+
+def test_unpacked_files_have_the_lines_of_their_originals(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.txt").write_bytes(b"one\r\n\ntwo\rthree")
+    (tmp_path / "in/b.txt").write_bytes(b"\n")
+    run_job(spark, "bulk_text_ingest", [f"{tmp_path}/in"], f"{tmp_path}/store")
+    unpacked = run_job(spark, "unpack_files", [f"{tmp_path}/store"], f"{tmp_path}/a.parquet")
+    loaded = run_job(spark, "load_lines", [f"{tmp_path}/in"], f"{tmp_path}/b.parquet")
+    assert rows_of(unpacked) == rows_of(loaded) and loaded.count() == 5
 
 
 def test_files_are_listed_with_their_sizes(run):

@@ -156,6 +156,15 @@ def test_cliques_in_a_ring_become_communities(spark, as_if_large):
     assert rows_of(communities(graph(spark, edges))) == expected
 
 
+def test_dense_communities_are_found_although_the_first_merges_gain_little(spark):
+    chance = random.Random(15)
+    pairs = combinations(range(1500), 2)
+    edges = [(a, b) for a, b in pairs if chance.random() < (0.2 if a % 3 == b % 3 else 0.01)]
+    community = {vertex: first for vertex, first, _ in communities(graph(spark, edges)).collect()}
+    planted = {vertex: vertex % 3 for vertex in community}
+    assert modularity(edges, community) > 0.8 * modularity(edges, planted)
+
+
 def test_a_path_is_cut_into_communities_of_high_modularity(spark):
     edges = list(pairwise(range(200)))
     community = {vertex: first for vertex, first, _ in communities(graph(spark, edges)).collect()}

@@ -36,6 +36,7 @@ SQL_OF_REPORT = {
     people.top_scorer_by_age_band_job: job_sql.TOP_SCORERS_SQL,
     people.top_search_index_job: job_sql.MOST_SEARCHED_SQL,
     ingest.bulk_text_ingest_job: job_sql.INGESTED_FILES_SQL,
+    ingest.ingested_file_lines: job_sql.INGESTED_LINES_SQL,
     weather.station_mean_temperature_job: job_sql.STATION_MEANS_SQL,
     weather.overall_mean_temperature_job: job_sql.OVERALL_MEAN_SQL,
     stations.station_lookup_join_job: job_sql.READINGS_WITH_LATEST_STATION_SQL,
