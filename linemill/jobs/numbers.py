@@ -57,7 +57,7 @@ def global_sort(
     """Sort lines of one integer into one total order, writing the number and its original text."""
     lines, order = read_lines(spark, serials, feed="serials"), ["num", "line"]
     with checked_records(lines, SERIALS, output, strict, order) as records:
-        write_delimited(records, output, order_by=order)
+        write_delimited(records, output, order_by=order, stored=True)
     return read_delimited(spark, output, records.schema, with_line_id=True)
 
 
@@ -69,7 +69,7 @@ def secondary_sort(
     lines, order = read_lines(spark, pairs, feed="pairs"), ["first_num", "second_num"]
     with checked_records(lines, PAIRS, output, strict, order) as records:
         routed = records.withColumn("bucket", F.pmod("first_num", F.lit(buckets)))
-        write_delimited(routed, output, route_by="bucket", order_by=order)
+        write_delimited(routed, output, route_by="bucket", order_by=order, stored=True)
     return read_delimited(spark, output, routed.schema, route_by="bucket", with_line_id=True)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linemill.operators.aggregates import latest_per_key
 from linemill.operators.columns import tagged_union
-from linemill.operators.skew import HotKeys
+from linemill.operators.skew import HotKeys, draw_lots
 from linemill.runtime import settings
 from linemill.runtime.scratch import Snapshot
 from linemill.runtime.sizes import total_bytes
@@ -136,15 +136,8 @@ def _grid_sizes(
 def _deal_into_grid(
     side: DataFrame, grids: Snapshot, on: Sequence[str], own: str, other: str
 ) -> DataFrame:
-    """Give each row one place along its ``own`` axis, and copy it all along the ``other``.
-
-    Rows are dealt by position, so that identical ones are spread too. Sorting them first makes
-    a retried task deal them the same way.
-    """
-    dealt = side.sortWithinPartitions(*side.columns).withColumn(
-        "_lot", F.xxhash64(F.monotonically_increasing_id())
-    )
-    sized = balanced_join(dealt, grids, on, "left").fillna(1, ["_rows", "_columns"])
+    """Give each row one place along its ``own`` axis, and copy it all along the ``other``."""
+    sized = balanced_join(draw_lots(side), grids, on, "left").fillna(1, ["_rows", "_columns"])
     return sized.select(
         *side.columns,
         F.pmod("_lot", f"{own}s").alias(own),
@@ -156,7 +149,7 @@ def _join_in_even_shards(
     stream: DataFrame, right: DataFrame, on: Sequence[str], how: str
 ) -> DataFrame:
     """A stream's hot keys cannot be known in advance, so every key is cut into shards."""
-    shard = F.pmod(F.hash(*stream.columns), F.lit(_STREAM_SHARDS))
+    shard = F.pmod(F.hash(F.spark_partition_id(), *stream.columns), F.lit(_STREAM_SHARDS))
     copies = right.withColumn("_shard", F.explode(F.lit(list(range(_STREAM_SHARDS)))))
     sharded = stream.withColumn("_shard", shard)
     return sharded.join(copies.hint("merge"), [*on, "_shard"], how).drop("_shard")

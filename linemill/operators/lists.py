@@ -35,7 +35,7 @@ def joined_lists(
         return lists
 
     parts = (
-        partition_by_range(materialize(hot), [*keys, order_by])
+        partition_by_range(materialize(hot), [*keys, order_by], stored=True)
         .withColumn("part", F.spark_partition_id())
         .groupBy(*keys, "part")
         .agg(*summary)

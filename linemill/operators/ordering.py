@@ -16,24 +16,28 @@ from linemill.runtime.scratch import Snapshot
 _MOST_RANGES = 100_000
 
 
-def partition_by_range(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+def partition_by_range(
+    df: DataFrame, order_by: Sequence[Column | str], stored: bool = False
+) -> DataFrame:
     """Cut the rows into consecutive ranges of similar size, one per partition.
 
     Equal rows are told apart by the partition that they came from, so even one very frequent
-    value is spread over several ranges.
+    value is spread over several ranges. A ``stored`` frame is read in the same order by a retried
+    task, so its rows can be told apart one by one.
     """
     too_many = settings.shuffle_partitions(df.sparkSession) > _MOST_RANGES
     range_count = [_MOST_RANGES] if too_many else []
+    origin = F.monotonically_increasing_id() if stored else F.spark_partition_id()
     return (
-        df.withColumn("_origin", F.spark_partition_id())
+        df.withColumn("_origin", origin)
         .repartitionByRange(*range_count, *order_by, "_origin")
         .drop("_origin")
     )
 
 
-def total_sort(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+def total_sort(df: DataFrame, order_by: Sequence[Column | str], stored: bool = False) -> DataFrame:
     """Sort so that the partitions, and the files written from them, form one total order."""
-    return partition_by_range(df, order_by).sortWithinPartitions(*order_by)
+    return partition_by_range(df, order_by, stored).sortWithinPartitions(*order_by)
 
 
 def prefix_scan(

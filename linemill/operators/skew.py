@@ -24,6 +24,19 @@ def rebalance(df: DataFrame, *keys: str) -> DataFrame:
     return df.hint("rebalance", partitions, *keys)
 
 
+def draw_lots(df: DataFrame) -> DataFrame:
+    """Add a random ``_lot`` that differs even between identical rows.
+
+    Lots go by position. A retried task may get its rows in another order, and must still deal
+    them the same way, so each task sorts them first. Doubles come last in that order, as the
+    last digits of a sum may differ on a retry.
+    """
+    doubles = [name for name, data_type in df.dtypes if "double" in data_type]
+    content = F.xxhash64(F.lit(0), *(name for name in df.columns if name not in doubles))
+    ordered = df.sortWithinPartitions(content, *doubles)
+    return ordered.withColumn("_lot", F.xxhash64(F.monotonically_increasing_id()))
+
+
 class HotKeys:
     """The keys of a frame that hold more than a quarter of one shuffle partition's share.
 
@@ -46,18 +59,11 @@ class HotKeys:
         return [self._shard] if self else []
 
     def spread(self, df: DataFrame) -> DataFrame:
-        """Deal each row of a hot key to one of the key's shards.
-
-        The shard depends on the row's content and input partition, so even identical rows are
-        spread. It depends neither on row order nor on doubles, whose last digits may, so a
-        retried task deals the same way.
-        """
+        """Deal each row of a hot key to one of the key's shards."""
         if not self:
             return df
-        stable = [name for name, data_type in df.dtypes if "double" not in data_type]
-        salt = F.xxhash64(F.spark_partition_id(), *stable)
-        shard = F.pmod(salt, F.col("_shards")).cast("int")
-        return self._with_shard_count(df).select(*df.columns, shard.alias(self._shard))
+        shard = F.pmod("_lot", "_shards").cast("int")
+        return self._with_shard_count(draw_lots(df)).select(*df.columns, shard.alias(self._shard))
 
     def replicate(self, df: DataFrame) -> DataFrame:
         """Copy each row of a hot key to every one of the key's shards."""

@@ -34,6 +34,7 @@ def write_delimited(
     route_by: str | None = None,
     few_routes: bool = False,
     order_by: Sequence[str] = (),
+    stored: bool = False,
     fields: Sequence[str] | None = None,
     separator: str = "\t",
     escape: bool = False,
@@ -44,6 +45,7 @@ def write_delimited(
     :param few_routes: let every task write to every folder. That saves the shuffle which
         otherwise keeps many routes from ending up as a great many small files.
     :param order_by: columns that sort the lines of each folder across its files, read by name.
+    :param stored: the rows come straight from files, so a sort may split equal ones freely.
     :param fields: the columns to print; by default all but ``route_by``. Null prints as ``\N``.
     :param escape: escape separators, line breaks and backslashes, so that any text reads back.
     """
@@ -62,7 +64,7 @@ def write_delimited(
         route.append("_route")
 
     if order_by:
-        df = total_sort(df, [*route, *order_by])
+        df = total_sort(df, [*route, *order_by], stored)
     elif route and not few_routes:
         df = rebalance(df, "_route")
     writer = df.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "static")

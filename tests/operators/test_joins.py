@@ -11,7 +11,7 @@ from linemill.operators.joins import (
     prefiltered_join,
     semi_filter,
 )
-from linemill.operators.skew import HotKeys
+from linemill.operators.skew import HotKeys, draw_lots
 from linemill.runtime import settings
 from linemill.runtime.scratch import materialize
 from linemill.runtime.session import local_frame
@@ -43,8 +43,9 @@ def test_only_a_side_of_measured_small_size_is_broadcast(spark):
         assert "Broadcast" not in plan_of(balanced_join(left, right, ["id"]))
 
 
-def test_copies_of_one_row_are_spread_over_the_tasks(spark):
-    left = spark.range(600_000, numPartitions=64).selectExpr("if(id % 3 > 0, 0, id) AS key")
+@pytest.mark.parametrize("splits", [2, 64])
+def test_copies_of_one_row_are_spread_over_the_tasks(spark, splits):
+    left = spark.range(600_000, numPartitions=splits).selectExpr("if(id % 3 > 0, 0, id) AS key")
     right = spark.range(600_000).withColumnRenamed("id", "key")
     with session_settings(spark, NO_BROADCAST | {settings.MIN_HOT_ROWS: "10000"}):
         assert largest_partition_share(balanced_join(left, right, ["key"])) < 0.3
@@ -66,6 +67,15 @@ def test_a_large_result_from_small_inputs_is_spread_over_the_tasks(spark):
     assert sum(per_task) == 20_000_000 and max(per_task) < 5_000_000
 
 
+def test_a_task_that_gets_its_rows_in_another_order_draws_the_same_lots(spark):
+    rows = [(key, n % 3 / 7) for n, key in enumerate("abracadabra" * 3)]
+    forward, backward = (
+        rows_of(draw_lots(local_frame(spark, order, "key string, x double").coalesce(1)))
+        for order in (rows, rows[::-1])
+    )
+    assert forward == backward and len(set(forward)) == len(rows)
+
+
 def test_evenly_spread_keys_are_not_split(spark):
     assert not HotKeys(spark.range(1_000_000).selectExpr("id % 1000 AS key"), ["key"])
 

@@ -36,9 +36,10 @@ def test_a_prefix_scan_equals_a_window_but_is_balanced(skewed, as_if_large, per)
     assert largest_partition_share(scanned) < 0.25
 
 
-def test_one_frequent_value_is_sorted_by_many_tasks(spark, as_if_large):
-    values = spark.range(6400, numPartitions=32).selectExpr("if(id % 4 > 0, 7, hash(id)) AS n")
-    ordered = total_sort(values, ["n"])
+@pytest.mark.parametrize(("splits", "stored"), [(32, False), (1, True)])
+def test_one_frequent_value_is_sorted_by_many_tasks(spark, as_if_large, splits, stored):
+    values = spark.range(6400, numPartitions=splits).selectExpr("if(id % 4 > 0, 7, hash(id)) AS n")
+    ordered = total_sort(values, ["n"], stored)
     assert [tuple(row) for row in ordered.collect()] == rows_of(values)
     assert largest_partition_share(ordered) < 0.25
 
