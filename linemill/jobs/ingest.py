@@ -22,7 +22,7 @@ def bulk_text_ingest(
     name, and all other stored files stay.
     """
     table = _file_table(spark, output)
-    table.upsert(read_files_by_name(spark, source, name_pattern), ["file_name"])
+    table.upsert(read_files_by_name(spark, source, name_pattern))
     return table.read()
 
 

@@ -83,3 +83,55 @@ chains(patent, depth, ancestor) AS (
 )
 SELECT patent, max(depth) AS depth, min(ancestor) AS oldest_ancestor FROM chains GROUP BY patent
 """
+
+PAGE_RANK_SQL = f"""
+WITH RECURSIVE {_GRAPH},
+ranks(iteration, patent, reference_count, score) AS (
+    SELECT 0, patent, reference_count, 1 / count(*) OVER () FROM patents
+    UNION ALL
+    SELECT iteration + 1, patent, reference_count,
+           0.85 * coalesce(received, 0)
+           + (0.15 + 0.85 * sum(if(reference_count = 0, score, 0)) OVER ()) / count(*) OVER ()
+    FROM ranks LEFT JOIN (
+        SELECT cited, sum(score / reference_count) AS received
+        FROM ranks JOIN edges ON citing = patent
+        GROUP BY cited
+    ) ON cited = patent
+    WHERE iteration < 20
+)
+SELECT patent, score FROM ranks WHERE iteration = 20
+"""
+
+HUBS_AND_AUTHORITIES_SQL = f"""
+WITH RECURSIVE {_GRAPH},
+flows AS (
+    SELECT 0 AS parity, citing AS sender, cited AS receiver FROM edges
+    UNION ALL SELECT 1, cited, citing FROM edges
+),
+scores(half_step, patent, score) AS (
+    SELECT 0, patent, 1::DOUBLE FROM patents
+    UNION ALL
+    SELECT half_step + 1, receiver, sum(score) / sum(sum(score)) OVER ()
+    FROM scores JOIN flows ON sender = patent AND parity = half_step % 2
+    WHERE half_step < 20
+    GROUP BY half_step, receiver
+)
+SELECT patent, sum(if(half_step = 19, score, 0)) AS authority,
+       sum(if(half_step = 20, score, 0)) AS hub
+FROM scores
+GROUP BY patent
+"""
+
+COMPONENTS_SQL = f"""
+WITH RECURSIVE {_GRAPH},
+links AS (SELECT unnest([citing, cited]) AS near, unnest([cited, citing]) AS far FROM edges),
+labels(patent, component) USING KEY (patent) AS (
+    SELECT patent, patent FROM patents
+    UNION ALL
+    SELECT far, min(labels.component)
+    FROM labels JOIN links ON near = labels.patent JOIN recurring.labels known ON known.patent = far
+    WHERE labels.component < known.component
+    GROUP BY far
+)
+SELECT patent, component, count(*) OVER (PARTITION BY component) AS component_size FROM labels
+"""

@@ -20,8 +20,6 @@ from linemill.plans.citations.edges import stored_edges
 from linemill.runtime.scratch import Snapshot, materialize
 from linemill.runtime.settings import shuffle_partitions
 
-_FEATURES = ["cocited_rules", "cocited_strength", "referred_rules", "referred_strength", "citers"]
-
 # Added to a rule's base, so that two out of two counts for less than twenty out of twenty.
 _PRIOR_CITERS = 5
 
@@ -41,7 +39,7 @@ def suggest_citations(
     citation. A patent that no rule applies to gets no suggestions.
     """
     candidates = Snapshot(_candidates(edges, min_confidence), cited=F.count_if("is_cited"))
-    features = [F.col(name) for name in _FEATURES]
+    features = [F.col(name) for name in candidates.rows.drop("src", "dst", "is_cited").columns]
     log_odds = F.col("cocited_strength") + F.col("referred_strength")
     if 0 < candidates.metrics["cited"] < candidates.count:
         label = F.col("is_cited").cast("double").alias("label")
@@ -69,6 +67,7 @@ def held_out_recall(edges: DataFrame, per_patent: int = 5, one_in: int = 10) ->
     suggested = suggest_citations(known, per_patent).selectExpr(
         "patent AS src", "suggested_patent AS dst", "place"
     )
+    # At most ``per_patent`` rows, so it is safe to broadcast.
     popular = most_cited(known, per_patent).selectExpr("patent AS dst", "place AS popular_place")
 
     def recall(place: str) -> Column:
@@ -137,17 +136,18 @@ def _candidates(edges: DataFrame, min_confidence: float) -> DataFrame:
         return F.when(_is_rule(shared, min_confidence), shared / (F.col("base") + _PRIOR_CITERS))
 
     is_cited = F.count("is_citation") > 0
-    evidence = [
-        F.when(is_cited, F.count(confidence(1))).otherwise(F.count(confidence(0))),
-        10 * F.when(is_cited, F.sum(confidence(1))).otherwise(F.sum(confidence(0))),
-        F.count("share"),
-        10 * F.sum("share"),
-        F.max("implied_citers") - is_cited.cast("int"),
-    ]
+    if_cited, if_uncited = confidence(left_out=1), confidence(left_out=0)
+    evidence = {
+        "cocited_rules": F.when(is_cited, F.count(if_cited)).otherwise(F.count(if_uncited)),
+        "cocited_strength": 10 * F.when(is_cited, F.sum(if_cited)).otherwise(F.sum(if_uncited)),
+        "referred_rules": F.count("share"),
+        "referred_strength": 10 * F.sum("share"),
+        "citers": F.max("implied_citers") - is_cited.cast("int"),
+    }
     # In steps of a tenth, so that the many candidates with the same features train as one row.
     features = [
         (F.rint(10 * F.log1p(F.coalesce(value, F.lit(0)))) / 10).alias(name)
-        for name, value in zip(_FEATURES, evidence, strict=True)
+        for name, value in evidence.items()
     ]
     # Rules multiply the rows. Ranges share that work out, and keep a patent's evidence together.
     in_ranges = citations.repartitionByRange(shuffle_partitions(edges.sparkSession), "src", "dst")

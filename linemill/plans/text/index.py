@@ -62,7 +62,7 @@ class WordIndex:
 
     def withdraw(self, documents: DataFrame) -> None:
         """Remove all postings of the documents listed in the column ``file_name``."""
-        self._table.delete(documents.select("file_name"))
+        self._table.delete(documents)
 
     def postings(self) -> DataFrame:
         """``(word, file_name, occurrences)``."""

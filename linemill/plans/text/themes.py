@@ -123,6 +123,7 @@ def corpus_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     themes = discover_themes(read_table(spark, data_dir, "text_lines"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     labels = themes.words.groupBy("theme").agg(F.array_join(in_order, " ").alias("leading_words"))
+    # There is one label per theme, however large the corpus is.
     return themes.mixes.join(F.broadcast(labels), "theme", "left").select(
         *FILE, "theme", "share", "leading_words"
     )

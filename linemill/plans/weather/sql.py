@@ -168,3 +168,27 @@ SELECT station, obs_hour + to_hours(step), ((temperature * span + rise * step) /
        true
 FROM (SELECT *, unnest(range(1, span)) AS step FROM remaining WHERE span <= 7)
 """
+
+WARMING_TRENDS_SQL = f"""
+WITH points AS (
+    SELECT station, obs_hour, temperature AS y,
+           date_diff('hour', TIMESTAMP '2000-01-01', obs_hour) / 8766 AS t,
+           sin(2 * pi() * t) AS s, cos(2 * pi() * t) AS c
+    FROM ({HOURLY_TEMPERATURES_SQL})
+),
+moments AS (
+    SELECT station, count(*) AS hour_count, var_pop(t) AS tt,
+           covar_pop(t, s) AS ts, covar_pop(t, c) AS tc, covar_pop(t, y) AS ty,
+           var_pop(s) - ts * ts / tt AS ss, var_pop(c) - tc * tc / tt AS cc,
+           covar_pop(s, c) - ts * tc / tt AS sc,
+           covar_pop(s, y) - ts * ty / tt AS sy, covar_pop(c, y) - tc * ty / tt AS cy,
+           (sy * cc - sc * cy) / (ss * cc - sc * sc) AS sine,
+           (ss * cy - sc * sy) / (ss * cc - sc * sc) AS cosine
+    FROM points
+    GROUP BY station
+    HAVING count(DISTINCT year(obs_hour)) >= 5 AND count(DISTINCT month(obs_hour)) >= 6
+)
+SELECT station, hour_count, 10 * (ty - ts * sine - tc * cosine) / tt AS trend_per_decade,
+       sqrt(sine * sine + cosine * cosine) AS season_amplitude
+FROM moments
+"""

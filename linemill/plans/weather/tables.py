@@ -65,7 +65,7 @@ class TemperatureTable:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, self._SCHEMA, "obs_year", F.year("obs_hour"))
+        self._table = StoredTable(spark, path, self._SCHEMA, _HOUR, "obs_year", F.year("obs_hour"))
 
     def add_base(self, lines: DataFrame) -> None:
         """Merge regular weather lines."""

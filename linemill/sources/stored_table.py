@@ -4,12 +4,12 @@ A change rewrites only the partitions it touches, through Spark's dynamic partit
 That step is not atomic, so the new partitions are staged first, and a run that finds a staged
 change unfinished publishes it again. The table expects one writer at a time.
 
-======================  ==============================================
+======================  ===============================================
 ``<path>/rows``         the table, as plain Parquet that any tool reads
 ``<path>/staged``       the partitions written by the latest change
 ``<path>/created``      the name of the first change, once it is done
 ``<path>/applied``      an empty file for each later finished change
-======================  ==============================================
+======================  ===============================================
 """
 
 import json
@@ -22,30 +22,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linemill.operators.joins import balanced_join
+from linemill.operators.joins import balanced_join, fits_in_broadcast
 from linemill.runtime import filesystem
 from linemill.runtime.scratch import Snapshot
 from linemill.runtime.session import local_frame
 from linemill.sources.tables import write_table
 
 Combine = Callable[[DataFrame], DataFrame]
-Rewrite = Callable[[DataFrame, DataFrame], DataFrame]
+Rewrite = Callable[[DataFrame, Snapshot], DataFrame]
 
 # The characters that Spark percent-encodes in the name of a partition folder.
 _ENCODED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
 class StoredTable:
-    """Rows of ``schema`` in folders ``<partition>=<value>``, the value being ``partition_of``."""
+    """Rows of ``schema`` in folders ``<partition>=<value>``, the value being ``partition_of``.
+
+    A change affects only the stored rows that have the same ``key`` as one of its own.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition: str, partition_of: Column
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        partition: str,
+        partition_of: Column,
     ):
         self._spark = spark
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
+        self._key = list(key)
         self._partition = partition
         self._partition_of = partition_of.cast("string")
+        # One short name per touched folder. Spark's own commit keeps the same list.
+        self._partition_set = F.collect_set(self._partition_of)
         self._rows = f"{path}/rows"
         self._staged = f"{path}/staged"
         self._staged_note = f"{path}/staged/_change.json"
@@ -66,7 +78,8 @@ class StoredTable:
         if recorded is None:
             recorded = str(buckets or spark.sparkContext.defaultParallelism)
             filesystem.write_note(spark, note, recorded)
-        return cls(spark, path, schema, "bucket", F.pmod(F.xxhash64(key), F.lit(int(recorded))))
+        bucket = F.pmod(F.xxhash64(key), F.lit(int(recorded)))
+        return cls(spark, path, schema, [key], "bucket", bucket)
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The stored rows. ``where`` may use the partition column, as text, to skip folders."""
@@ -85,32 +98,40 @@ class StoredTable:
         """Merge new rows into the table.
 
         :param rows: rows in the table's schema, already combined among themselves.
-        :param combine: turns the stored and new rows of the touched partitions into what those
-            partitions should hold.
+        :param combine: turns the stored and new rows of some keys into what the table should
+            hold for those keys.
         :param change_id: a name for the change; a name that was applied before is skipped.
             Leave it out if merging the same rows again does no harm.
         :param neighbours: given the new rows, finds stored rows in other partitions that
             ``combine`` must see as well.
         """
 
-        def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return combine(stored.unionByName(new))
+        def merged(stored: DataFrame, change: Snapshot) -> DataFrame:
+            if not fits_in_broadcast(change.rows, change.bytes):
+                return combine(stored.unionByName(change.rows))
+            # The rows that a small change does not affect can stay out of the aggregation.
+            affected = self._match(stored, change, "left_semi").unionByName(change.rows)
+            return self._match(stored, change, "left_anti").unionByName(combine(affected))
 
         self._add(rows, merged, change_id or uuid.uuid4().hex, neighbours)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add ``rows`` in place of all stored rows with the same ``keys``."""
+    def upsert(self, rows: DataFrame) -> None:
+        """Add ``rows`` in place of all stored rows with the same key."""
 
-        def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return _without(stored, new.select(*keys)).unionByName(new)
+        def replaced(stored: DataFrame, change: Snapshot) -> DataFrame:
+            return self._match(stored, change, "left_anti").unionByName(change.rows)
 
         self._add(rows, replaced, uuid.uuid4().hex)
 
     def delete(self, keys: DataFrame) -> None:
-        """Delete the rows that match a row of ``keys``, whose columns must fix the partition."""
+        """Delete the rows of some keys, in a table whose key fixes the partition."""
+
+        def remaining(stored: DataFrame, change: Snapshot) -> DataFrame:
+            return self._match(stored, change, "left_anti")
+
         self._finish_staged_change()
         if not self._is_new():
-            self._rewrite(keys.distinct(), _without, uuid.uuid4().hex)
+            self._rewrite(keys.select(*self._key).distinct(), remaining, uuid.uuid4().hex)
 
     def append_unseen(self, rows: DataFrame) -> None:
         """Append the distinct null-free ``rows`` that the table lacks, rewriting nothing.
@@ -136,9 +157,6 @@ class StoredTable:
         elif not self._is_applied(change_id):
             self._rewrite(rows.select(*self._columns), rewrite, change_id, neighbours)
 
-    def _is_new(self) -> bool:
-        return not filesystem.exists(self._spark, self._created)
-
     def _create(self, rows: DataFrame, change_id: str) -> None:
         """The first change has no stored rows to lose, so it needs no staging."""
         self._write(rows, self._rows)
@@ -152,7 +170,7 @@ class StoredTable:
         touched = set(change.metrics["partitions"])
         if neighbours:
             touched.update(neighbours(change.rows).agg(self._partition_set).first()[0])
-        self._write(rewrite(self._read_partitions(touched), change.rows), self._staged)
+        self._write(rewrite(self._read_partitions(touched), change), self._staged)
         note = json.dumps({"change_id": change_id, "partitions": sorted(touched)})
         filesystem.write_note(self._spark, self._staged_note, note)
         self._finish_staged_change()
@@ -174,10 +192,9 @@ class StoredTable:
             if not filesystem.exists(self._spark, f"{self._staged}/{folder}"):
                 write_table(local_frame(self._spark, [], self._schema), f"{self._rows}/{folder}")
 
-    @property
-    def _partition_set(self) -> Column:
-        """Aggregate: one short name per touched folder. Spark's own commit keeps the same list."""
-        return F.collect_set(self._partition_of)
+    def _match(self, stored: DataFrame, change: Snapshot, how: str) -> DataFrame:
+        keys = change.rows.select(*self._key)
+        return balanced_join(stored, keys, self._key, how, right_bytes=change.bytes)
 
     def _read_partitions(self, partitions: Iterable[str]) -> DataFrame:
         return self.read(F.col(self._partition).isin(list(partitions)))
@@ -191,8 +208,8 @@ class StoredTable:
             placed, folder, partition_by=[self._partition], sort_by=self._columns[:1], mode=mode
         )
 
-    def _marker(self, change_id: str) -> str:
-        return f"{self._applied}/{quote(change_id, safe='')}.done"
+    def _is_new(self) -> bool:
+        return not filesystem.exists(self._spark, self._created)
 
     def _is_applied(self, change_id: str) -> bool:
         was_first = filesystem.read_note(self._spark, self._created) == change_id
@@ -201,6 +218,5 @@ class StoredTable:
     def _mark_applied(self, change_id: str) -> None:
         filesystem.write_note(self._spark, self._marker(change_id))
 
-
-def _without(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    return balanced_join(stored, keys, keys.columns, "left_anti")
+    def _marker(self, change_id: str) -> str:
+        return f"{self._applied}/{quote(change_id, safe='')}.done"

@@ -48,8 +48,9 @@ def keep_enriched_readings(
 
 def keep_distinct_readings(lines: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Append each reading once, however much later the feed sends it again."""
-    table = _daily_table(lines.sparkSession, output, _READINGS, "reading_time")
-    readings = measured_readings(lines).select("station", "reading_time", "temperature")
+    key = ["station", "reading_time", "temperature"]
+    table = StoredTable(lines.sparkSession, output, _READINGS, key, "day", _day("reading_time"))
+    readings = measured_readings(lines).select(*key)
     for_each_batch(readings, lambda batch, _: table.append_unseen(batch), output, every)
     return table.read()
 
@@ -67,7 +68,8 @@ def keep_reading_windows(
     its window but stays out of the temperatures. That is a property of the row, so unlike with a
     watermark the result does not depend on how the input falls into batches.
     """
-    table = _daily_table(lines.sparkSession, output, _WINDOWS, "window_start")
+    key = ["station", "window_start"]
+    table = StoredTable(lines.sparkSession, output, _WINDOWS, key, "day", _day("window_start"))
     is_late = F.coalesce(F.col("received_at") > F.col("reading_time") + lateness, F.lit(False))
     readings = measured_readings(lines).select(
         "line_id", "station", "reading_time", "temperature", "received_at", is_late.alias("is_late")
@@ -101,7 +103,8 @@ def keep_station_sessions(
     A late reading may extend a stored session or bridge two. Sessions are filed under the day on
     which they end, so those that ended before a batch's readings are not even read.
     """
-    table = _daily_table(lines.sparkSession, output, _SESSIONS, "session_end")
+    last_day = _day("session_end")
+    table = StoredTable(lines.sparkSession, output, _SESSIONS, ["station"], "day", last_day)
     gap = timedelta(minutes=gap_minutes)
     start, end = F.col("session_start"), F.col("session_end")
 
@@ -149,10 +152,6 @@ def _day(time: str) -> Column:
     return F.col(time).cast("date").cast("string")
 
 
-def _daily_table(spark: SparkSession, output: str, schema: str, time: str) -> StoredTable:
-    return StoredTable(spark, output, schema, "day", _day(time))
-
-
 def stream_reading_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the readings past the register, routing those of unknown stations apart."""
     lines = stream_table(spark, data_dir, "reading_lines")

@@ -38,7 +38,7 @@ def keep_station_means(lines: DataFrame, output: str, every: str | None = None)
             truncated_mean("temperature").alias("mean_temp"),
         )
     )
-    for_each_batch(totals, lambda changed, _: table.upsert(changed, ["station"]), output, every)
+    for_each_batch(totals, lambda changed, _: table.upsert(changed), output, every)
     return table.read()
 
 
@@ -46,7 +46,8 @@ def keep_address_counts(lines: DataFrame, output: str, every: str | None = None)
     """Keep ``(address, provider, occurrences)`` current, in one folder per provider."""
     provider = provider_before_first_dot(F.col("address"))
     schema = "address string, occurrences bigint"
-    table = StoredTable(lines.sparkSession, output, schema, "provider", route_label(provider))
+    folder = route_label(provider)
+    table = StoredTable(lines.sparkSession, output, schema, ["address"], "provider", folder)
     addresses = lines.selectExpr("line AS address", "1 AS occurrences").where(provider.isNotNull())
     counts = merge_each_batch(addresses, table, _occurrences_per("address"), output, every)
     return with_route_provider(counts)

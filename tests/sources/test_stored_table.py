@@ -19,7 +19,7 @@ def add_up(rows):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path), SCHEMA, "initial", F.substring("key", 1, 1))
+    return StoredTable(spark, str(tmp_path), SCHEMA, ["key"], "initial", F.substring("key", 1, 1))
 
 
 @pytest.fixture
@@ -34,10 +34,16 @@ def test_a_named_change_counts_once(table, rows):
     assert rows_of(table.read()) == [("a", 2)]
 
 
+def test_a_merge_keeps_the_rows_of_other_keys(table, rows, at_any_size):
+    table.merge(rows(a=1, ab=1), add_up)
+    table.merge(rows(a=1, ac=1), add_up)
+    assert rows_of(table.read()) == [("a", 2), ("ab", 1), ("ac", 1)]
+
+
 def test_only_touched_partitions_are_rewritten(table, rows, tmp_path):
     table.merge(rows(a=1, ab=1, b=1), add_up)
     untouched = set((tmp_path / "rows/initial=b").iterdir())
-    table.upsert(rows(a=5, c=1), ["key"])
+    table.upsert(rows(a=5, c=1))
     assert rows_of(table.read()) == [("a", 5), ("ab", 1), ("b", 1), ("c", 1)]
     assert set((tmp_path / "rows/initial=b").iterdir()) == untouched
 

@@ -18,7 +18,7 @@ from linemill.plans.stations import quality, reconcile
 from linemill.plans.stations import sql as station_sql
 from linemill.plans.text import anagrams, index, phrases, words
 from linemill.plans.text import sql as text_sql
-from linemill.plans.weather import series, summaries, tables
+from linemill.plans.weather import climate, series, summaries, tables
 from linemill.plans.weather import sql as weather_sql
 from linemill.streaming import accounts, readings, totals
 from linemill.streaming import sql as stream_sql
@@ -89,6 +89,10 @@ SQL_OF_REPORT = {
     counts.two_hop_citation_reach: citation_sql.TWO_HOP_REACH_SQL,
     network.citation_descendants: citation_sql.DESCENDANTS_SQL,
     network.citation_chain_depth: citation_sql.CHAIN_DEPTH_SQL,
+    network.citation_pagerank: citation_sql.PAGE_RANK_SQL,
+    network.citation_components: citation_sql.COMPONENTS_SQL,
+    network.citation_hubs_authorities: citation_sql.HUBS_AND_AUTHORITIES_SQL,
+    climate.station_warming_trend: weather_sql.WARMING_TRENDS_SQL,
     totals.stream_word_count: text_sql.WORD_COUNTS_SQL,
     totals.stream_station_mean: weather_sql.STATION_TOTALS_SQL,
     totals.stream_mail_routing: people_sql.ADDRESS_COUNTS_SQL,
