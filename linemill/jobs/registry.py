@@ -79,7 +79,7 @@ def run_job(
     for path in inputs:
         if filesystem.overlaps(spark, path, output):
             raise JobError(f"the output {output} overlaps the input {path}")
-        if not filesystem.matches_anything(spark, path):
+        if filesystem.is_missing(spark, path):
             raise FileNotFoundError(f"nothing lies at the input {path}")
     return JOBS[name].function(spark, *inputs, output, **options)
 

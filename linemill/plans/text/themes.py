@@ -17,8 +17,8 @@ from linemill.sources.lines import FILE, read_table
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# A word in more than this share of the files is a function word and says nothing about a theme.
-_MAX_FILE_SHARE = 0.3
+# A word in fewer files than this blurs the themes, and one in more is a function word.
+_MIN_FILE_SHARE, _MAX_FILE_SHARE = 0.005, 0.3
 _FILES_PER_UPDATE = 4096
 
 
@@ -32,18 +32,18 @@ class Themes:
 
 def discover_themes(
     lines: DataFrame,
-    themes: int = 8,
+    themes: int = 10,
     *,
     vocabulary_size: int = 20_000,
     leading_words: int = 10,
-    iterations: int = 10,
+    iterations: int = 15,
     seed: int = 1,
 ) -> Themes:
     """Fit a topic model to the word counts of whole files, ignoring case and punctuation.
 
-    The model is a matrix of ``themes`` by ``vocabulary_size`` weights, over the words that occur
-    in the most files without being function words. Every file gets a mix that sums to 1; one
-    without any such word gets an even mix.
+    The model is a matrix of ``themes`` by up to ``vocabulary_size`` weights, over the words that
+    are in the most files without being function words. Every file gets a mix that sums to 1;
+    one without any such word gets an even mix.
     """
     word = F.explode(F.regexp_extract_all(F.lower("line"), F.lit(_WORD), 0)).alias("word")
     frequencies = materialize(
@@ -65,6 +65,7 @@ def discover_themes(
         seed=seed,
         subsamplingRate=min(1.0, max(1 / iterations, _FILES_PER_UPDATE / files.count)),
         learningOffset=1.0,
+        docConcentration=[0.5],
         topicConcentration=0.5,
         optimizeDocConcentration=False,
     ).fit(vectors)
@@ -82,11 +83,9 @@ def discover_themes(
 
 
 def _vocabulary(frequencies: DataFrame, file_count: int, size: int) -> DataFrame:
-    telling = (
-        frequencies.groupBy("word")
-        .agg(F.count("*").alias("files"), F.sum("occurrences").alias("uses"))
-        .where((F.col("uses") > 1) & (F.col("files") <= max(2, _MAX_FILE_SHARE * file_count)))
-    )
+    fewest, most = (max(2, share * file_count) for share in (_MIN_FILE_SHARE, _MAX_FILE_SHARE))
+    spread = frequencies.groupBy("word").agg(F.count("*").alias("files"))
+    telling = spread.where(F.col("files").between(fewest, most))
     ranked = top_rows(telling, [F.desc("files"), "word"], size)
     return ranked.selectExpr("word", "place - 1 AS word_no")
 

@@ -5,6 +5,7 @@ from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTERS = re.compile(r"[*?[{\\]")
 _ALTERNATIVES = re.compile(r"\{([^{}]*)\}")
 
 
@@ -21,10 +22,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path)
 
 
-def matches_anything(spark: SparkSession, pattern: str) -> bool:
-    """Whether a path exists, or a glob matches at least one file or folder."""
-    filesystem, hadoop_path = resolve(spark, pattern)
-    return bool(filesystem.globStatus(hadoop_path))
+def is_missing(spark: SparkSession, path: str) -> bool:
+    """Whether nothing lies at ``path``. A glob is never missing, as it may match later."""
+    return not _GLOB_CHARACTERS.search(path) and not exists(spark, path)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -81,6 +83,27 @@ def test_a_crash_in_the_middle_of_a_batch_doubles_nothing(follow):
     assert rows_of(counts) == [("a", 3), ("b", 1), ("c", 1)]
 
 
+def test_a_running_stream_waits_for_its_first_file(spark, tmp_path):
+    def wait_until(condition):
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline and not stream.done()
+            time.sleep(0.1)
+
+    write_files(tmp_path / "inbox", {"1.draft": ["a a"]})
+    paths = [f"{tmp_path}/inbox/*.txt"], f"{tmp_path}/output"
+    with ThreadPoolExecutor(1) as pool:
+        stream = pool.submit(run_job, spark, "keep_word_counts", *paths, every="1 second")
+        try:
+            wait_until(lambda: spark.streams.active)
+            (tmp_path / "inbox/1.draft").rename(tmp_path / "inbox/1.txt")
+            wait_until((tmp_path / "output/checkpoint/commits/0").exists)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(stream.result()) == [("a", 2)]
+
+
 def test_a_file_that_is_years_old_on_arrival_still_counts(follow, tmp_path):
     follow("keep_word_counts", {"new.txt": ["a"]})
     write_files(tmp_path / "inbox", {"old.txt": ["a"]})
