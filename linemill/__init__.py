@@ -1,3 +1,10 @@
 """Spark jobs that turn line-oriented text files into counts, indexes, joins and reports."""
 
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the code they run with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

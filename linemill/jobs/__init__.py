@@ -4,12 +4,25 @@ Importing a job's module registers it. Next to each file job stands ``<name>_job
 data_dir)``, which runs it on the line tables of a data folder and returns what it wrote.
 """
 
-from linemill.jobs import ingest, numbers, people, reports, stations, streams, text, weather
+from linemill.jobs import (
+    chains,
+    comparison,
+    ingest,
+    numbers,
+    people,
+    reports,
+    stations,
+    streams,
+    text,
+    weather,
+)
 from linemill.jobs.registry import JOBS, JobError, run_job
 
 __all__ = [
     "JOBS",
     "JobError",
+    "chains",
+    "comparison",
     "ingest",
     "numbers",
     "people",

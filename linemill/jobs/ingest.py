@@ -1,15 +1,25 @@
 """Jobs that list many files, or load them into tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linemill.jobs.registry import job, run_on_tables
+from linemill.jobs.registry import job, run_job, run_on_tables
+from linemill.operators.joins import balanced_join
 from linemill.plans.files.inventory import list_files
-from linemill.sources.lines import read_lines
+from linemill.runtime.scratch import scratch_path
+from linemill.sources.lines import (
+    is_line_table,
+    number_lines,
+    read_lines,
+    read_text_files,
+    table_path,
+)
+from linemill.sources.raw_files import write_files
 from linemill.sources.stored_table import StoredTable
 from linemill.sources.tables import write_table
-from linemill.sources.whole_files import describe_files, lines_of_files, read_files_by_name
+from linemill.sources.whole_files import BLOCK_SCHEMA, describe_files, lines_of_files, read_blocks
 
-_FILE_SCHEMA = "file_name string, folder string, part int, content binary"
+_BLOCK_BYTES = 2**17
 
 
 @job
@@ -19,13 +29,38 @@ def bulk_text_ingest(
     """Load the files whose whole name matches a regular expression into one flat table.
 
     The table is created if it is missing. A loaded file replaces the stored file of the same
-    name, and all other stored files stay.
+    name, and all other stored files stay. Empty files are left out, and large ones take several
+    rows.
     """
     table = _file_table(spark, output)
-    table.upsert(read_files_by_name(spark, source, name_pattern))
+    table.upsert(read_blocks(spark, source, name_pattern, _BLOCK_BYTES, least_bytes=1))
     return table.read()
 
 
+@job
+def file_store(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    name_pattern: str = ".*txt",
+    block_bytes: int = 4096,
+) -> DataFrame:
+    """Put all files whose whole name matches a regular expression into a flat store of blocks.
+
+    A file replaces all blocks of the stored file of the same name. Empty files are stored too.
+    """
+    table = _file_table(spark, output)
+    table.upsert(read_blocks(spark, source, name_pattern, block_bytes))
+    return table.read()
+
+
+@job
+def file_restore(spark: SparkSession, store: str, output: str) -> DataFrame:
+    """Write the files that file_store or bulk_text_ingest keeps into a folder, byte for byte."""
+    return write_files(_file_table(spark, store).read(), output, order_by="block_no")
+
+
 @job
 def unpack_files(spark: SparkSession, store: str, output: str) -> DataFrame:
     """Turn the table that bulk_text_ingest keeps into a line table, which any job can read."""
@@ -39,9 +74,13 @@ def load_lines(
     """Load text files into a line table, numbering the lines in the order of their paths.
 
     Name the output ``<data folder>/<table>.parquet`` for the reports to find it. A numeric feed
-    needs ``--feed``, and replaces only its own part of the table.
+    needs ``--feed``, and replaces only its own part of the table. A line counts as received when
+    its file was last modified.
     """
-    lines = read_lines(spark, source, numbered=True)
+    if is_line_table(source):
+        lines = spark.read.parquet(source).drop("feed")
+    else:
+        lines = number_lines(read_text_files(spark, source, with_arrival=True))
     return write_table(lines, output if feed is None else f"{output}/feed={feed}")
 
 
@@ -52,7 +91,7 @@ def file_listing(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 
 def _file_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable.bucketed(spark, path, _FILE_SCHEMA, "file_name")
+    return StoredTable(spark, path, BLOCK_SCHEMA, ["file_name"])
 
 
 def bulk_text_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +99,21 @@ def bulk_text_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_files(run_on_tables(spark, "bulk_text_ingest", data_dir, "text_lines"))
 
 
+def file_store_restore_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and restore the texts of a data folder; list each block with its file's checksum."""
+    store = scratch_path(spark, "file_store")
+    blocks = run_job(spark, "file_store", [table_path(data_dir, "text_lines")], store)
+    restored = run_job(spark, "file_restore", [store], scratch_path(spark, "restored"))
+    return balanced_join(blocks, restored, ["file_name"]).select(
+        "file_name",
+        "block_no",
+        "folder",
+        F.octet_length("content").cast("bigint").alias("byte_length"),
+        F.sha2("content", 256).alias("block_sha256"),
+        F.col("content_sha256").alias("restored_sha256"),
+    )
+
+
 def ingested_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the texts of a data folder, and get the stored files back as numbered lines."""
     return lines_of_files(run_on_tables(spark, "bulk_text_ingest", data_dir, "text_lines"))

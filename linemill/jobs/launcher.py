@@ -4,7 +4,8 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,7 @@ class Request(typing.NamedTuple):
     name: str
     inputs: Sequence[str]
     output: str
+    options: Mapping[str, object] = MappingProxyType({})
 
 
 def launch(spark: SparkSession, name: str, inputs: Sequence[str], output: str, **options) -> int:
@@ -54,8 +56,8 @@ def launch_all(spark: SparkSession, requests: Sequence[Request]) -> DataFrame:
     ``output_lines`` that its folder held right afterwards.
     """
     report = []
-    for number, (name, inputs, output) in enumerate(requests, start=1):
-        succeeded = launch(spark, name, inputs, output) == SUCCEEDED
+    for number, (name, inputs, output, options) in enumerate(requests, start=1):
+        succeeded = launch(spark, name, inputs, output, **options) == SUCCEEDED
         lines = read_text_files(spark, output).count() if filesystem.exists(spark, output) else 0
         report.append((number, name, succeeded, lines))
     schema = "request_no int, job_name string, succeeded boolean, output_lines bigint"

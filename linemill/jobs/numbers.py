@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from linemill.jobs.malformed import checked_records
 from linemill.jobs.registry import job, run_on_tables
 from linemill.operators.aggregates import ReproducibleMean
+from linemill.operators.joins import balanced_join
 from linemill.operators.ranking import top_rows
 from linemill.plans.numbers.audit import audit_lines
 from linemill.plans.numbers.feeds import HITS, PAIRS, PAYROLL, RATINGS, SERIALS
+from linemill.runtime.scratch import Snapshot, materialize
 from linemill.sources.delimited import read_delimited, write_delimited
-from linemill.sources.lines import number_lines, read_lines, read_table
+from linemill.sources.lines import FILE, number_lines, read_lines, read_table
 from linemill.sources.tables import write_table
 
 
@@ -39,14 +41,29 @@ def dept_max(
 
 @job
 def top_clicks(
-    spark: SparkSession, hits: str, output: str, *, count: int = 3, strict: bool = False
+    spark: SparkSession,
+    hits: str,
+    output: str,
+    *,
+    count: int = 3,
+    per_file: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
-    """Write the last line of each of the highest distinct click counts, in ascending order."""
-    lines = read_lines(spark, hits, feed="hits")
-    last_line = F.max_by("line", "line_id").alias("line")
-    with checked_records(lines, HITS, output, strict, ["click_count"], [last_line]) as counts:
-        best = top_rows(counts, [F.desc("click_count")], count).drop("place")
-        write_delimited(best, output, order_by=["click_count"], fields=["line"])
+    """Write the last line of each of the highest distinct click counts, in ascending order.
+
+    With ``--per-file`` that is done for each file, in the order of their folders and names.
+    """
+    lines, per = read_lines(spark, hits, feed="hits"), FILE if per_file else []
+    keys = [*per, "click_count"]
+    # The counts are found first, as carrying texts through an aggregation makes it sort all lines.
+    with checked_records(lines, HITS, output, strict, keys, [F.count("*").alias("lines")]) as seen:
+        highest = top_rows(seen, [F.desc("click_count")], count, per).select(*keys)
+        if per_file:
+            leading = balanced_join(HITS.records(lines), Snapshot(highest), keys, "left_semi")
+        else:
+            leading = HITS.records(lines).join(highest, keys, "left_semi")
+        best = materialize(leading.groupBy(*keys).agg(F.max_by("line", "line_id").alias("line")))
+        write_delimited(best, output, order_by=keys, fields=["line"])
     return best
 
 

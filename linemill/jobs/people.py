@@ -37,10 +37,9 @@ def salary_range(
 @job
 def mail_provider_routing(spark: SparkSession, addresses: str, output: str) -> DataFrame:
     """Write each mail address and its count into the folder of its provider."""
-    counts = count_routable_addresses(read_lines(spark, addresses))
-    write_delimited(with_route_provider(counts), output, route_by="provider")
-    # The folder of a very long provider is named by a digest, but the address has it in full.
-    return with_route_provider(read_delimited(spark, output, counts.schema, free_text="address"))
+    counts = with_route_provider(count_routable_addresses(read_lines(spark, addresses)))
+    write_delimited(counts, output, route_by="provider")
+    return read_delimited(spark, output, counts.schema, route_by="provider", free_text="address")
 
 
 @job

@@ -8,7 +8,12 @@ from linemill.plans.people.sql import (
     SEARCHES_SQL,
 )
 from linemill.plans.sql import signature, tokens
-from linemill.plans.stations.sql import RAW_READINGS_SQL, REGISTER_SQL, STATION_VERSIONS_SQL
+from linemill.plans.stations.sql import (
+    MEASURED_READINGS_SQL,
+    RAW_READINGS_SQL,
+    REGISTER_SQL,
+    STATION_VERSIONS_SQL,
+)
 from linemill.plans.text.sql import TERM_FREQUENCIES_SQL
 from linemill.plans.weather.sql import PARSED_LINES_SQL, STATION_TOTALS_SQL
 
@@ -129,3 +134,53 @@ SELECT gender, name, search_index, if(gender = 'female', 0, 1) AS bucket
 FROM ({SEARCHES_SQL})
 QUALIFY row_number() OVER (PARTITION BY gender ORDER BY search_index DESC, name) = 1
 """
+
+STORED_BLOCKS_SQL = """
+WITH files AS (
+    SELECT folder, file_name,
+           coalesce(string_agg(line || chr(10), '' ORDER BY line_id), '') AS content
+    FROM text_lines
+    WHERE ends_with(file_name, 'txt')
+    GROUP BY folder, file_name
+    QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY folder DESC) = 1
+), cut AS (
+    SELECT file_name, folder, sha256(content) AS restored_sha256, hex(content) AS digits,
+           unnest(range(0, greatest(strlen(content), 1), 4096)) AS first_byte
+    FROM files
+)
+SELECT file_name, first_byte // 4096 + 1 AS block_no, folder, octet_length(block) AS byte_length,
+       sha256(block) AS block_sha256, restored_sha256
+FROM (SELECT *, unhex(substring(digits, 2 * first_byte + 1, 2 * 4096)) AS block FROM cut)
+"""
+
+CHAINED_TOP_CLICKS_SQL = f"""
+WITH leaders AS (
+    SELECT row_number() OVER (ORDER BY folder, file_name, click_count) AS place, click_count, line
+    FROM (
+        SELECT folder, file_name, click_count, arg_max(line, line_id) AS line
+        FROM ({HITS_SQL})
+        GROUP BY folder, file_name, click_count
+        QUALIFY row_number() OVER (PARTITION BY folder, file_name ORDER BY click_count DESC) <= 3
+    )
+), merged AS (
+    SELECT click_count, arg_max(line, place) AS line
+    FROM leaders GROUP BY click_count ORDER BY click_count DESC LIMIT 3
+)
+SELECT 1 AS step_no, place AS line_no, click_count, line FROM leaders
+UNION ALL
+SELECT 2, row_number() OVER (ORDER BY click_count), click_count, line FROM merged
+"""
+
+ARCHIVED_READINGS_SQL = f"""
+SELECT 'hrly_' || station || '.txt' AS file_name,
+       row_number() OVER (PARTITION BY station ORDER BY reading_time) AS line_no,
+       strftime(reading_time, '%Y %m %d %H') || lpad(temperature::VARCHAR, 6, ' ')
+           || repeat(' -9999', 7) AS line
+FROM (
+    SELECT * FROM ({MEASURED_READINGS_SQL})
+    WHERE regexp_full_match(station, '[0-9]{{5}}') AND temperature BETWEEN -9998 AND 99999
+    QUALIFY row_number() OVER (
+        PARTITION BY station, date_trunc('hour', reading_time) ORDER BY reading_time, line_id DESC
+    ) = 1
+)
+"""

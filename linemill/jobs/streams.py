@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linemill.jobs.registry import job, register
 from linemill.plans.stations.feeds import current_register
+from linemill.plans.weather.observations import hourly_temperatures
 from linemill.sources.lines import read_lines, stream_lines
-from linemill.streaming import accounts, readings, totals
+from linemill.streaming import accounts, alerts, readings, totals
 
 
 @job
@@ -30,6 +31,21 @@ def keep_enriched_readings(
     return readings.keep_enriched_readings(lines, register, output, every)
 
 
+@job
+def keep_temperature_alerts(
+    spark: SparkSession,
+    weather: str,
+    inbox: str,
+    output: str,
+    *,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Append each reading that is far from the archive's normal for its station and month."""
+    normals = alerts.monthly_normals(hourly_temperatures(read_lines(spark, weather)))
+    return alerts.keep_alerts(stream_lines(spark, inbox, files_per_batch), normals, output, every)
+
+
 def _follow(
     keep: Callable[[DataFrame, str, str | None], DataFrame],
     spark: SparkSession,

@@ -1,22 +1,26 @@
 """File jobs on fixed-width weather observations."""
 
-import time
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.functions.times import from_hour_number, hour_number
 from linemill.jobs.malformed import checked_records
 from linemill.jobs.registry import job, run_on_tables
 from linemill.operators.aggregates import truncated_mean
+from linemill.plans.stations.feeds import ARCHIVABLE_READING
 from linemill.plans.weather.observations import (
     OBSERVATION,
     STATION_TEMPERATURE,
     hourly_temperatures,
+    observation_line,
 )
 from linemill.plans.weather.tables import TemperatureTable, load_observations, write_daily_summary
 from linemill.sources.delimited import write_delimited
 from linemill.sources.layouts import Layout
-from linemill.sources.lines import is_line_table, read_lines
+from linemill.sources.lines import is_line_table, number_lines, read_lines
+from linemill.sources.raw_files import write_files
+
+_IDS_PER_DELIVERY = 2**42
 
 
 @job
@@ -65,23 +69,59 @@ def weather_daily(spark: SparkSession, weather: str, output: str) -> DataFrame:
 
 @job
 def weather_merge(
-    spark: SparkSession, weather: str, output: str, *, corrections: bool = False
+    spark: SparkSession,
+    weather: str,
+    output: str,
+    *,
+    corrections: bool = False,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Merge base lines, or corrections, into the table of hourly temperatures at the output.
 
-    Among lines of the same kind for one hour, the one that was loaded last wins.
+    Among lines of the same kind for one hour, the one that was loaded last wins. A delivery that
+    was merged before is skipped. Text files without a delivery name are known by their content.
     """
     table, lines = TemperatureTable(spark, output), read_lines(spark, weather, numbered=True)
     if not is_line_table(weather):
-        # Text files are loaded now, so their lines must follow those of all earlier runs.
-        lines = lines.withColumn("line_id", F.col("line_id") + time.time_ns())
-    if corrections:
-        table.add_corrections(lines)
-    else:
-        table.add_base(lines)
+        content = F.bit_xor(F.xxhash64("line_id", "file_name", "line"))
+        delivery = delivery or lines.agg(F.concat_ws("-", F.count("*"), F.hex(content))).first()[0]
+        # Text files are loaded now, so their lines must follow those of all earlier deliveries.
+        first_id = (table.version + 1) * _IDS_PER_DELIVERY
+        lines = lines.withColumn("line_id", F.col("line_id") + first_id)
+    (table.add_corrections if corrections else table.add_base)(lines, delivery)
     return table.read()
 
 
+@job
+def reading_archive(
+    spark: SparkSession, readings: str, output: str, *, strict: bool = False
+) -> DataFrame:
+    """Turn live readings into one fixed-width hourly file per station, for the weather jobs.
+
+    The earliest measured reading of an hour counts, and of those with the same time the last.
+    """
+    lines, time = read_lines(spark, readings), F.col("reading_time")
+    precedence = F.when(F.col("temperature").isNotNull(), F.struct(-F.minute(time), "line_id"))
+    first = F.max_by("temperature", precedence).alias("temperature")
+    groups = ["station", hour_number(time).alias("hour_no")]
+    with checked_records(lines, ARCHIVABLE_READING, output, strict, groups, [first]) as hours:
+        line = observation_line(from_hour_number(F.col("hour_no")), F.col("temperature"))
+        pieces = hours.dropna().select(
+            F.format_string("hrly_%s.txt", "station").alias("file_name"),
+            "hour_no",
+            F.concat(line, F.lit("\n")).cast("binary").alias("content"),
+        )
+        write_files(pieces, output, order_by="hour_no")
+    return read_lines(spark, output)
+
+
+def reading_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run :func:`reading_archive` on a data folder, and number the lines of each written file."""
+    written = run_on_tables(spark, "reading_archive", data_dir, "reading_lines")
+    numbered = number_lines(written, per=["file_name"])
+    return numbered.selectExpr("file_name", "line_id AS line_no", "line")
+
+
 def station_mean_temperature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run :func:`station_mean_temperature` on the weather lines of a data folder."""
     return run_on_tables(spark, "station_mean_temperature", data_dir, "weather_lines")

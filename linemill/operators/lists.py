@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from linemill.operators.ordering import partition_by_range
 from linemill.operators.skew import HotKeys
-from linemill.runtime import settings
-from linemill.runtime.scratch import materialize
+from linemill.runtime.scratch import Snapshot, materialize
+
+# The longest array that a JVM can make, and so the longest value that Spark can hold.
+LONGEST_VALUE = 2**31 - 16
+_BYTES_PER_ROW = 64
 
 
 def joined_lists(
@@ -16,43 +19,39 @@ def joined_lists(
 ) -> DataFrame:
     """Join each key's ``member`` texts in ``order_by`` order, or else in their own byte order.
 
-    Returns the keys, ``part``, ``member_count`` and ``members``. No member is ever left out.
+    Returns one row per key, with its ``member_count`` and all its ``members``.
 
-    The members of a hot key are cut into ranges that many tasks sort and join, and only those
-    finished texts are put together. A list above ``spark.linemill.maxListBytes`` is too large
-    for one value. It stays on several rows, to be read by ascending ``part``; ``part`` is null
-    for a list that is whole.
+    The members of a key that is hot, by their number or by their bytes, are cut into ranges that
+    many tasks sort and join, and only those finished texts are put together.
     """
     order_by = order_by or member
     entries = df.select(*dict.fromkeys([*keys, order_by, member]))
-    whole = F.lit(None).cast("int").alias("part")
     summary = [F.count("*").alias("member_count"), _joined(member, order_by, separator)]
 
-    hot_keys = HotKeys(entries, keys)
+    hot_keys = HotKeys(entries, keys, weight=F.octet_length(member) / _BYTES_PER_ROW)
     ordinary, hot = hot_keys.separate(entries)
-    lists = ordinary.groupBy(*keys, whole).agg(*summary)
+    lists = ordinary.groupBy(*keys).agg(*summary)
     if not hot_keys:
         return lists
 
-    parts = (
-        partition_by_range(materialize(hot), [*keys, order_by], stored=True)
-        .withColumn("part", F.spark_partition_id())
-        .groupBy(*keys, "part")
-        .agg(*summary)
-    )
-    return lists.unionByName(_put_together(materialize(parts), keys, separator))
-
-
-def _put_together(parts: DataFrame, keys: Sequence[str], separator: str) -> DataFrame:
-    """Concatenate the parts of each list that is small enough to be one value."""
     size = F.sum(F.octet_length("members") + len(separator.encode()))
-    oversized = size > settings.max_list_bytes(parts.sparkSession)
-    return (
-        parts.join(parts.groupBy(*keys).agg(oversized.alias("_oversized")), list(keys), "left")
-        .withColumnRenamed("part", "_range")
-        .groupBy(*keys, F.when(F.col("_oversized"), F.col("_range")).alias("part"))
-        .agg(F.sum("member_count").alias("member_count"), _joined("members", "_range", separator))
-    )
+    ranges = partition_by_range(materialize(hot), [*keys, order_by], stored=True)
+    numbered = ranges.withColumn("_range", F.spark_partition_id())
+    parts = Snapshot(numbered.groupBy(*keys, "_range").agg(*summary))
+    by_key = parts.rows.groupBy(*keys)
+    if parts.bytes > LONGEST_VALUE:
+        _refuse_oversized(by_key.agg(size.alias("_bytes")))
+    total = F.sum("member_count").alias("member_count")
+    return lists.unionByName(by_key.agg(total, _joined("members", "_range", separator)))
+
+
+def _refuse_oversized(sizes: DataFrame) -> None:
+    if oversized := sizes.where(F.col("_bytes") > LONGEST_VALUE).first():
+        *key, size = oversized
+        raise ValueError(
+            f"the list of {key} has {size} bytes, more than one value can hold; "
+            "keep one row per member instead, as term_frequency_by_file and index_add do"
+        )
 
 
 def _joined(member: str, order_by: str, separator: str) -> Column:

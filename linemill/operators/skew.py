@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.runtime import settings
@@ -43,12 +43,15 @@ class HotKeys:
     By that definition there are at most four per shuffle partition, however large the data is,
     and each is kept as a 64-bit hash, so the list is always safe to broadcast. Sizes are
     estimated from a sample. The estimate only decides where rows go, never which rows there are.
+    A row with a ``weight`` above 1 counts as that many, and is that much likelier to be sampled.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], shard: str = "_shard"):
+    def __init__(
+        self, df: DataFrame, keys: Sequence[str], shard: str = "_shard", weight: Column | int = 1
+    ):
         self._key_hash = F.xxhash64(*keys)
         self._shard = shard
-        self._shard_counts = self._estimate_shard_counts(df)
+        self._shard_counts = self._estimate_shard_counts(df, F.greatest(F.lit(weight), F.lit(1)))
 
     def __bool__(self) -> bool:
         return self._shard_counts is not None
@@ -89,15 +92,15 @@ class HotKeys:
             .fillna(1, "_shards")
         )
 
-    def _estimate_shard_counts(self, df: DataFrame) -> DataFrame | None:
+    def _estimate_shard_counts(self, df: DataFrame, weight: Column) -> DataFrame | None:
         spark = df.sparkSession
         most_shards = _SHARDS_PER_PARTITION * settings.shuffle_partitions(spark)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / settings.min_hot_rows(spark))
         least_rows = settings.min_hot_rows(spark) * fraction
         sizes = dict(
-            df.sample(fraction, seed=0)
+            df.where(F.rand(0) < fraction * weight)
             .rollup(self._key_hash)
-            .count()
+            .agg(F.sum(F.greatest(fraction * weight, F.lit(1))).alias("count"))
             .where(F.col("count") > least_rows)
             .orderBy(F.desc("count"))
             .take(most_shards + 1)

@@ -1,6 +1,7 @@
 """The layouts of the station register and of the live readings feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linemill.functions.numbers import to_int
 from linemill.functions.times import to_minute
@@ -25,6 +26,25 @@ READING = SplitLayout(
 )
 
 
+def _archive_station(text: Column) -> Column:
+    return F.when(text.rlike(r"\A[0-9]{5}\z"), text)
+
+
+def _archive_temperature(text: Column) -> Column:
+    return F.when(to_int(text).between(MISSING, 99_999), to_int(text))
+
+
+# A reading whose station and temperature fit the five characters that the archive has for each.
+ARCHIVABLE_READING = SplitLayout(
+    [
+        Field("station", 1, _archive_station, "bad_station"),
+        Field("reading_time", 2, to_minute, BAD_TIME),
+        Field("temperature", 3, _archive_temperature, missing=MISSING),
+    ],
+    exact=True,
+)
+
+
 def station_versions(lines: DataFrame) -> DataFrame:
     """``(line_id, station, station_name, region)`` of every well-formed register line."""
     return STATION.records(lines).select("line_id", "station", "station_name", "region")

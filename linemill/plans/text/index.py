@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.text import TOKEN_PATTERN, lower_tokens
@@ -13,10 +13,11 @@ from linemill.plans.text.words import SCORE_DECIMALS, term_frequencies
 from linemill.runtime.scratch import materialize, scratch_path
 from linemill.runtime.session import local_frame
 from linemill.sources.lines import read_table
-from linemill.sources.stored_table import StoredTable
+from linemill.sources.stored_table import Partition, StoredTable
 
 # No word is empty, so the empty word's posting can hold the length of its document.
 _LENGTH_ENTRY = ""
+_SHELVES = 16
 
 STANDING_SEARCHES = ("velmar", "velmar toskin", "toskin ruvane")
 
@@ -26,6 +27,17 @@ def search_words(text: str) -> list[str]:
     return re.findall(TOKEN_PATTERN, text.lower())
 
 
+def shelf_of(word: Column) -> Column:
+    """The folder of a stored index that holds a word."""
+    return F.pmod(F.xxhash64(word), F.lit(_SHELVES)).cast("string")
+
+
+def is_shelved_word(words: Sequence[str]) -> Column:
+    """Whether a row of a stored index has one of ``words``, in a form that skips other folders."""
+    shelves = [shelf_of(F.lit(word)) for word in words]
+    return F.col("shelf").cast("string").isin(shelves) & F.col("word").isin(list(words))
+
+
 def posting_lists(lines: DataFrame) -> DataFrame:
     """``(word, file_count, postings)`` with ``file_name:count`` entries in file name order."""
     entries = materialize(term_frequencies(lines)).withColumn(
@@ -38,15 +50,15 @@ def posting_lists(lines: DataFrame) -> DataFrame:
 class WordIndex:
     """Stored counts of each word in each document, a document being a file name.
 
-    The index is bucketed by document, so a delivery or withdrawal rewrites only the buckets of
-    its documents. Files are sorted by word, so a search reads only the pages of its words.
+    A delivery or withdrawal writes only its own postings or names. Words are filed in folders by
+    their hash and sorted within them, so a search reads only the pages of its words.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._table = StoredTable.bucketed(
-            spark, path, "word string, file_name string, occurrences bigint", "file_name", buckets
-        )
+        schema = "word string, file_name string, occurrences bigint"
+        shelves = Partition("shelf", shelf_of(F.col("word")))
+        self._table = StoredTable(spark, path, schema, ["file_name"], _add_up, shelves)
 
     def add(self, lines: DataFrame, delivery: str) -> None:
         """Add the words of ``lines``. A ``delivery`` name that was added before is skipped."""
@@ -58,7 +70,7 @@ class WordIndex:
             .withColumn("word", F.explode(F.array_append(words, _LENGTH_ENTRY)))
             .withColumn("occurrences", weight)
         )
-        self._table.merge(_add_up(entries), _add_up, change_id=delivery)
+        self._table.merge(_add_up(entries), change_id=delivery)
 
     def withdraw(self, documents: DataFrame) -> None:
         """Remove all postings of the documents listed in the column ``file_name``."""
@@ -70,7 +82,7 @@ class WordIndex:
 
     def documents(self) -> DataFrame:
         """``(file_name, length)`` of each document that has a word."""
-        lengths = self._table.read(F.col("word") == _LENGTH_ENTRY)
+        lengths = self._table.read(is_shelved_word([_LENGTH_ENTRY]))
         return lengths.selectExpr("file_name", "occurrences AS length")
 
     def word_totals(self) -> DataFrame:
@@ -87,7 +99,7 @@ class WordIndex:
         terms = sorted({(text, word) for text in searches for word in search_words(text)})
         documents = self.documents()
         document_count, mean_length = documents.agg(F.count("*"), F.avg("length")).first()
-        matches = self._table.read(F.col("word").isin([word for _, word in terms]))
+        matches = self._table.read(is_shelved_word([word for _, word in terms]))
 
         # Both broadcast tables have at most one row for each word of the searches.
         wanted = local_frame(self._spark, terms, "search_text string, word string")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.text import lower_tokens
-from linemill.plans.text.index import search_words
+from linemill.plans.text.index import is_shelved_word, search_words, shelf_of
 from linemill.runtime.scratch import scratch_path
 from linemill.sources.lines import read_table
 from linemill.sources.tables import write_table
@@ -16,12 +16,13 @@ def write_position_index(lines: DataFrame, path: str) -> DataFrame:
     """Store every word with its line and its place in the line, and return the stored index.
 
     Each task sorts and writes its own share, so building needs no shuffle, however frequent a
-    word is, and a search reads only the pages of its words from each file.
+    word is, and a search opens only the folders of its words and reads only their pages.
     """
     positions = lines.select(
         F.posexplode(lower_tokens("line")).alias("offset", "word"), "line_id", "folder", "file_name"
     ).selectExpr("word", "line_id", "offset + 1 AS word_no", "folder", "file_name")
-    return write_table(positions, path, sort_by=["word"])
+    shelved = positions.withColumn("shelf", shelf_of(F.col("word")))
+    return write_table(shelved, path, partition_by=["shelf"], sort_by=["word"], arranged=True)
 
 
 def find_phrase(index: DataFrame, phrase: str) -> DataFrame:
@@ -34,7 +35,7 @@ def find_phrase(index: DataFrame, phrase: str) -> DataFrame:
     if not words:
         raise ValueError("the phrase has no words")
     votes = (
-        index.where(F.col("word").isin(words))
+        index.where(is_shelved_word(words))
         .select("*", F.posexplode(F.lit(words)).alias("offset", "phrase_word"))
         .where(F.col("word") == F.col("phrase_word"))
         .selectExpr("line_id", "word_no - offset AS word_no", "folder", "file_name")

@@ -51,6 +51,12 @@ def station_of_file() -> Column:
     return _whole_station_id(F.substring("file_name", 6, 5))
 
 
+def observation_line(hour: Column, temperature: Column) -> Column:
+    """The fixed-width line of an hour in which only the temperature was measured."""
+    fields = [F.year(hour), F.month(hour), F.day(hour), F.hour(hour), temperature]
+    return F.format_string("%04d %02d %02d %02d%6d" + f" {MISSING}" * (len(MEASURES) - 1), *fields)
+
+
 def station_temperatures(lines: DataFrame) -> DataFrame:
     """``(station, temperature)`` of every line that has both; the date is not read."""
     return STATION_TEMPERATURE.records(lines).select("station", "temperature").dropna()

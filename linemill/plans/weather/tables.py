@@ -1,5 +1,7 @@
 """Stored weather tables: the typed load, daily summaries, and corrected hourly temperatures."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +11,15 @@ from linemill.plans.weather.observations import (
     OBSERVATION,
     read_hourly_temperatures,
 )
+from linemill.runtime import settings
 from linemill.runtime.scratch import scratch_path
 from linemill.sources.layouts import is_accepted
 from linemill.sources.lines import FILE, read_table
-from linemill.sources.stored_table import StoredTable
+from linemill.sources.stored_table import Partition, StoredTable
 from linemill.sources.tables import write_table
 
 _HOUR = ["station", "obs_hour"]
+_TASKS_PER_SHARE = 8
 
 
 def load_observations(lines: DataFrame, output: str) -> DataFrame:
@@ -28,7 +32,7 @@ def load_observations(lines: DataFrame, output: str) -> DataFrame:
     """
     columns = ["line_id", *OBSERVATION.names]
     refusal = F.when(~is_accepted(), F.struct(*FILE, "line", F.col("status").alias("reason")))
-    rows = OBSERVATION.parse(lines).select(*columns, refusal.alias("refusal")).distinct()
+    rows = OBSERVATION.parse(lines).select(*columns, refusal.alias("refusal"))
 
     is_sound = F.col("refusal").isNull()
     filed = rows.select(
@@ -37,7 +41,12 @@ def load_observations(lines: DataFrame, output: str) -> DataFrame:
         F.when(is_sound, "accepted").otherwise("quarantined").alias("outcome"),
         F.when(is_sound, F.year("obs_hour")).alias("obs_year"),
     )
-    written = write_table(filed, output, partition_by=["outcome", "obs_year"], sort_by=_HOUR)
+    # One exchange both brings copies together and shares each folder among several writers.
+    folders, spark = ["outcome", "obs_year"], lines.sparkSession
+    shares = math.ceil(settings.shuffle_partitions(spark) / _TASKS_PER_SHARE)
+    dealt = filed.withColumn("_share", F.pmod(F.xxhash64("line_id"), F.lit(shares)))
+    once = dealt.repartition(*folders, "_share").distinct().drop("_share")
+    written = write_table(once, output, partition_by=folders, sort_by=_HOUR, arranged=True)
     return written.where(F.col("outcome") == "accepted").select(*columns)
 
 
@@ -55,9 +64,8 @@ def write_daily_summary(hours: DataFrame, output: str) -> DataFrame:
 class TemperatureTable:
     """One stored temperature per station and hour, into which corrections are merged.
 
-    A correction beats a base line whatever their order, even when it withdraws the value. The
-    table is partitioned by year, so a merge rewrites only the years it touches, and merging the
-    same lines again changes nothing.
+    A correction beats a base line whatever their order, even when it withdraws the value.
+    Merging the same lines again changes nothing, and a ``delivery`` name counts only once.
     """
 
     _SCHEMA = (
@@ -65,24 +73,31 @@ class TemperatureTable:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, self._SCHEMA, _HOUR, "obs_year", F.year("obs_hour"))
+        years = Partition("obs_year", F.year("obs_hour"))
+        self._table = StoredTable(spark, path, self._SCHEMA, _HOUR, _settle_hours, years)
+
+    @property
+    def version(self) -> int:
+        """A number that rises with every merge."""
+        return self._table.version
 
-    def add_base(self, lines: DataFrame) -> None:
+    def add_base(self, lines: DataFrame, delivery: str | None = None) -> None:
         """Merge regular weather lines."""
-        self._merge(lines, "base")
+        self._merge(lines, "base", delivery)
 
-    def add_corrections(self, lines: DataFrame) -> None:
+    def add_corrections(self, lines: DataFrame, delivery: str | None = None) -> None:
         """Merge late and corrected lines."""
-        self._merge(lines, "inserted")
+        self._merge(lines, "inserted", delivery)
 
     def read(self) -> DataFrame:
         """The table; ``origin`` is ``base``, ``inserted`` or, if an hour has both, ``updated``."""
         return self._table.read().drop("line_id")
 
-    def _merge(self, lines: DataFrame, origin: str) -> None:
+    def _merge(self, lines: DataFrame, origin: str, delivery: str | None) -> None:
         versions = HOURLY_TEMPERATURE.records(lines).select(*_HOUR, "line_id", "temperature")
         latest = latest_per_key(versions, _HOUR, "line_id")
-        self._table.merge(latest.withColumn("origin", F.lit(origin)), _settle_hours)
+        change_id = delivery and f"{origin} {delivery}"
+        self._table.merge(latest.withColumn("origin", F.lit(origin)), change_id)
 
 
 def _settle_hours(versions: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from fnmatch import fnmatchcase
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,26 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path) and filesystem.getFileStatus(hadoop_path).isFile()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below ``path``."""
+    filesystem, hadoop_path = resolve(spark, path)
+    return filesystem.getContentSummary(hadoop_path).getLength()
+
+
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The address under which Arrow's file systems find ``path`` from any executor."""
+    filesystem, hadoop_path = resolve(spark, path)
+    uri = filesystem.makeQualified(hadoop_path).toUri().toString()
+    return re.sub(r"\As3a:", "s3:", quote(uri, safe="%/:@"))
+
+
+def matches(spark: SparkSession, pattern: str) -> list[tuple[str, str]]:
+    """The full path and the :func:`arrow_uri` of each file or folder that a glob matches."""
+    filesystem, hadoop_path = resolve(spark, pattern)
+    paths = [status.getPath().toString() for status in filesystem.globStatus(hadoop_path) or []]
+    return [(path, arrow_uri(spark, path)) for path in paths]
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """Return the text of a small bookkeeping file, or ``None`` if it is missing."""
     filesystem, hadoop_path = resolve(spark, path)

@@ -4,7 +4,6 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.linemill.broadcastBytes"
 MIN_HOT_ROWS = "spark.linemill.minHotRows"
-MAX_LIST_BYTES = "spark.linemill.maxListBytes"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -17,11 +16,6 @@ def min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_HOT_ROWS, "50000"))
 
 
-def max_list_bytes(spark: SparkSession) -> int:
-    """The size beyond which a joined list continues on further rows."""
-    return int(spark.conf.get(MAX_LIST_BYTES, str(512 * 2**20)))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

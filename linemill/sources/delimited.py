@@ -3,14 +3,18 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from linemill.operators.columns import evaluate_once
+from linemill.operators.joins import balanced_join
 from linemill.operators.ordering import total_sort
 from linemill.operators.skew import rebalance
-from linemill.sources.lines import read_text_files
+from linemill.runtime import filesystem
+from linemill.runtime.scratch import materialize
+from linemill.sources.lines import BYTE_ORDER_MARK, MARKED_FILES, place_in_output, read_text_files
+from linemill.sources.raw_files import find_files, read_ranges
 
 NULL_MARKER = r"\N"
 
@@ -25,6 +29,7 @@ _EMPTY_ROUTE = "~"
 _NULL_ROUTE = "~null"
 _DIGEST = "~~"
 _LONGEST_ROUTE = 200
+_LONG_ROUTES = "_long_routes"
 
 
 def write_delimited(
@@ -41,6 +46,9 @@ def write_delimited(
 ) -> None:
     r"""Write one line per row, replacing whatever lies at ``path``.
 
+    What the files alone would not give back is noted in small tables beside them: routes that
+    are too long for a folder name, and files whose first line starts with a byte order mark.
+
     :param route_by: a column that picks the row's folder, ``<column>=<value>``.
     :param few_routes: let every task write to every folder. That saves the shuffle which
         otherwise keeps many routes from ending up as a great many small files.
@@ -57,19 +65,32 @@ def write_delimited(
         if escape and isinstance(df.schema[name].dataType, StringType):
             text = _replace_all(text, _escapes(separator))
         texts.append(F.coalesce(text, F.lit(NULL_MARKER)))
-    columns, route = [F.concat_ws(separator, *texts).alias("_line")], []
+    line, folder, route = F.concat_ws(separator, *texts), [], []
     if route_by:
         df = df.withColumn("_route", route_label(F.col(route_by).cast("string")))
-        columns.append(F.col("_route").alias(route_by))
+        folder.append(F.col("_route").alias(route_by))
         route.append("_route")
+    is_long = F.col("_route").startswith(_DIGEST) if route else F.lit(False)
+    seen = Observation()
+    marks = F.count_if(texts[0].startswith(BYTE_ORDER_MARK))
+    rows = df.observe(seen, marks.alias("marks"), F.count_if(is_long).alias("long_routes"))
 
     if order_by:
-        df = total_sort(df, [*route, *order_by], stored)
+        rows = total_sort(rows, [*route, *order_by], stored)
     elif route and not few_routes:
-        df = rebalance(df, "_route")
-    writer = df.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        rows = rebalance(rows, "_route")
+    writer = rows.select(line.alias("_line"), *folder).write.mode("overwrite")
+    writer = writer.option("partitionOverwriteMode", "static")
     (writer.partitionBy(route_by) if route_by else writer).text(path)
 
+    # Spark drops the steps before an empty shuffle from its plan, and their counts with them.
+    if filesystem.size(df.sparkSession, path):
+        if seen.get["marks"]:
+            _marked_files(df.sparkSession, path).write.parquet(f"{path}/{MARKED_FILES}")
+        if seen.get["long_routes"]:
+            values = df.where(is_long).select("_route", F.col(route_by).cast("string")).distinct()
+            values.toDF("_label", "_long_route").write.parquet(f"{path}/{_LONG_ROUTES}")
+
 
 def read_delimited(
     spark: SparkSession,
@@ -101,6 +122,10 @@ def read_delimited(
         label = F.substring_index(F.substring_index("line_id.file", "=", -1), "/", 1)
         lines = evaluate_once(lines, _label=label)
         texts[route_by] = route_value(F.col("_label"))
+        if filesystem.exists(spark, f"{path}/{_LONG_ROUTES}"):
+            long_routes = spark.read.parquet(f"{path}/{_LONG_ROUTES}")
+            lines = balanced_join(lines, long_routes, ["_label"], "left")
+            texts[route_by] = F.coalesce("_long_route", texts[route_by])
     return evaluate_once(lines, _pieces=F.split("line", re.escape(separator))).select(
         *(["line_id"] if with_line_id else []),
         *(texts[field.name].try_cast(field.dataType).alias(field.name) for field in schema),
@@ -133,6 +158,14 @@ def route_value(label: Column) -> Column:
     )
 
 
+def _marked_files(spark: SparkSession, path: str) -> DataFrame:
+    mark = BYTE_ORDER_MARK.encode()
+    parts = find_files(spark, path).where(F.col("file_name").like("part-%.txt"))
+    heads = read_ranges(parts.withColumns({"offset": F.lit(0), "length": F.lit(len(mark))}))
+    marked = heads.where(F.col("content") == F.lit(mark))
+    return materialize(marked.select(place_in_output().alias("place")))
+
+
 def _field_texts(names: Sequence[str], free_text: str, separator: str) -> dict[str, Column]:
     """Count fields in from both ends of the line, and give ``free_text`` the pieces between."""
     middle = names.index(free_text)

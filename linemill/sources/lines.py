@@ -12,7 +12,7 @@ A path that ends in ``.parquet`` names a line table; any other names text files.
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.times import utc_clock_time
@@ -24,6 +24,11 @@ from linemill.runtime.scratch import Snapshot, materialize
 LINE_SCHEMA = "line_id bigint, folder string, file_name string, line string"
 FILE = ["folder", "file_name"]
 
+# Readers take this character at the start of a file for a signature, and drop it. An output
+# lists the files in which it is text instead, in a table of this name.
+BYTE_ORDER_MARK = "\ufeff"
+MARKED_FILES = "_marked_files"
+
 # The tables of a data folder, and the columns that some have beyond the common four.
 LINE_TABLES = (
     "citation_lines",
@@ -75,15 +80,26 @@ def read_lines(
     return feeds.where(F.col("feed").isNull() | (F.col("feed") == feed)).drop("feed")
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read all text files at or below ``path``, except those whose name starts with _ or a dot."""
+def read_text_files(spark: SparkSession, path: str, with_arrival: bool = False) -> DataFrame:
+    """Read all text files at or below ``path``, except those whose name starts with _ or a dot.
+
+    ``with_arrival`` adds ``received_at``, the time in UTC at which the file was last modified.
+    """
     position = F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),
     )
-    text = spark.read.text(path, recursiveFileLookup=True)
-    return text.select(position.alias("line_id"), *_text_columns())
+    columns = [position.alias("line_id"), *_text_columns(), *([_arrival()] if with_arrival else [])]
+    lines = spark.read.text(path, recursiveFileLookup=True).select(*columns)
+    if filesystem.is_file(spark, path) or not filesystem.exists(spark, f"{path}/{MARKED_FILES}"):
+        return lines
+    return _with_leading_marks(lines, spark.read.parquet(f"{path}/{MARKED_FILES}"))
+
+
+def place_in_output() -> Column:
+    """A written file's name and route, which stay the same when the output is moved."""
+    return F.concat_ws("/", F.regexp_extract("folder", "[^/]*=[^/]*$", 0), "file_name")
 
 
 def number_lines(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -123,9 +139,7 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
     if is_table:
         return reader.schema(_schema_of("reading_lines")).parquet(path)
     return reader.text(path).select(
-        F.lit(None).cast("bigint").alias("line_id"),
-        *_text_columns(),
-        utc_clock_time(F.col("_metadata.file_modification_time")).alias("received_at"),
+        F.lit(None).cast("bigint").alias("line_id"), *_text_columns(), _arrival()
     )
 
 
@@ -146,5 +160,20 @@ def _text_columns() -> list[Column]:
     return [*file_columns(), F.col("value").alias("line")]
 
 
+def _arrival() -> Column:
+    return utc_clock_time(F.col("_metadata.file_modification_time")).alias("received_at")
+
+
+def _with_leading_marks(lines: DataFrame, marked_files: DataFrame) -> DataFrame:
+    """Put the byte order mark back before the first line of each of the listed files."""
+    placed = lines.withColumn("place", place_in_output())
+    in_split = Window.partitionBy("line_id.file", "line_id.split").orderBy("line_id.row")
+    is_first = (F.col("line_id.split") == 0) & (F.row_number().over(in_split) == 1)
+    line = F.concat(F.when(is_first, BYTE_ORDER_MARK).otherwise(""), "line")
+    marked = balanced_join(placed, marked_files, ["place"], "left_semi").withColumn("line", line)
+    others = balanced_join(placed, marked_files, ["place"], "left_anti")
+    return others.unionByName(marked).select(*lines.columns)
+
+
 def _schema_of(table: str) -> str:
     return ", ".join(filter(None, [LINE_SCHEMA, _EXTRA_COLUMNS.get(table)]))

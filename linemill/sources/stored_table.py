@@ -1,44 +1,64 @@
-"""A partitioned Parquet table that changes are merged into, each exactly once.
-
-A change rewrites only the partitions it touches, through Spark's dynamic partition overwrite.
-That step is not atomic, so the new partitions are staged first, and a run that finds a staged
-change unfinished publishes it again. The table expects one writer at a time.
-
-======================  ===============================================
-``<path>/rows``         the table, as plain Parquet that any tool reads
-``<path>/staged``       the partitions written by the latest change
-``<path>/created``      the name of the first change, once it is done
-``<path>/applied``      an empty file for each later finished change
-======================  ===============================================
+"""A Parquet table that changes are merged into, each exactly once and at its own cost.
+
+A change is written once, as a layer on top of the earlier ones, and counts from the moment that a
+small log entry lists it. Readers combine the layers. When some layers together outweigh the one
+below them, they are compacted into one, so there are only logarithmically many and no row is
+rewritten often. Spark sizes each layer's files from its data. The table takes one writer at a time.
+
+=============================  ==========================================================
+``<path>/layers/<n>/rows``     a layer; a number that has fallen free is written over
+``<path>/layers/<n>/removed``  the keys whose rows in lower layers no longer count
+``<path>/log/<version>``       the layers after each change, lowest first
+``<path>/applied``             an empty file for each named change before the latest
+=============================  ==========================================================
 """
 
 import json
-import re
-import uuid
-from collections.abc import Callable, Iterable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linemill.operators.joins import balanced_join, fits_in_broadcast
+from linemill.operators.columns import union_all
+from linemill.operators.joins import balanced_join
 from linemill.runtime import filesystem
 from linemill.runtime.scratch import Snapshot
 from linemill.runtime.session import local_frame
 from linemill.sources.tables import write_table
 
 Combine = Callable[[DataFrame], DataFrame]
-Rewrite = Callable[[DataFrame, Snapshot], DataFrame]
 
-# The characters that Spark percent-encodes in the name of a partition folder.
-_ENCODED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_LAYERS_PER_COMPACTION = 4
+
+
+class Partition(NamedTuple):
+    """Files a layer's rows in folders ``<name>=<value>``."""
+
+    name: str
+    value: Column
+
+
+class _Layer(NamedTuple):
+    number: int
+    bytes: int
+    removes: bool
+
+
+class _State(NamedTuple):
+    version: int
+    change_id: str | None
+    layers: list[_Layer]
 
 
 class StoredTable:
-    """Rows of ``schema`` in folders ``<partition>=<value>``, the value being ``partition_of``.
+    """Rows of ``schema``, which are replaced and deleted by their ``key``.
 
-    A change affects only the stored rows that have the same ``key`` as one of its own.
+    ``combine`` turns the rows of several merged changes into what the table holds. It must give
+    the same result when some of them have been combined before.
     """
 
     def __init__(
@@ -47,176 +67,156 @@ class StoredTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        partition: str,
-        partition_of: Column,
+        combine: Combine | None = None,
+        partition: Partition | None = None,
     ):
         self._spark = spark
+        self._path = path
         self._schema = schema
-        self._columns = StructType.fromDDL(schema).names
+        self._fields = StructType.fromDDL(schema)
         self._key = list(key)
+        self._combine = combine
         self._partition = partition
-        self._partition_of = partition_of.cast("string")
-        # One short name per touched folder. Spark's own commit keeps the same list.
-        self._partition_set = F.collect_set(self._partition_of)
-        self._rows = f"{path}/rows"
-        self._staged = f"{path}/staged"
-        self._staged_note = f"{path}/staged/_change.json"
-        self._created = f"{path}/created"
-        self._applied = f"{path}/applied"
-
-    @classmethod
-    def bucketed(
-        cls, spark: SparkSession, path: str, schema: str, key: str, buckets: int | None = None
-    ) -> "StoredTable":
-        """Open or create a table that is partitioned by a hash of ``key``.
-
-        The number of buckets is fixed when the table is created: ``buckets``, or else one for
-        each core of the cluster.
-        """
-        note = f"{path}/buckets"
-        recorded = filesystem.read_note(spark, note)
-        if recorded is None:
-            recorded = str(buckets or spark.sparkContext.defaultParallelism)
-            filesystem.write_note(spark, note, recorded)
-        bucket = F.pmod(F.xxhash64(key), F.lit(int(recorded)))
-        return cls(spark, path, schema, [key], "bucket", bucket)
+
+    @property
+    def version(self) -> int:
+        """A number that rises with every change."""
+        return self._state().version
 
     def read(self, where: Column | None = None) -> DataFrame:
-        """The stored rows. ``where`` may use the partition column, as text, to skip folders."""
-        if self._is_new():
-            return local_frame(self._spark, [], self._schema)
-        rows = self._scan(self._rows)
-        return (rows if where is None else rows.where(where)).select(*self._columns)
+        """The stored rows, as a frame that is valid until the next change.
 
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Combine,
-        change_id: str | None = None,
-        neighbours: Combine | None = None,
-    ) -> None:
-        """Merge new rows into the table.
-
-        :param rows: rows in the table's schema, already combined among themselves.
-        :param combine: turns the stored and new rows of some keys into what the table should
-            hold for those keys.
-        :param change_id: a name for the change; a name that was applied before is skipped.
-            Leave it out if merging the same rows again does no harm.
-        :param neighbours: given the new rows, finds stored rows in other partitions that
-            ``combine`` must see as well.
+        ``where`` is applied to each layer, so it must keep or drop alike all rows that are
+        combined with each other. It may use the partition column, as text, to skip folders.
         """
+        return self._combined(self._state().layers, where)
 
-        def merged(stored: DataFrame, change: Snapshot) -> DataFrame:
-            if not fits_in_broadcast(change.rows, change.bytes):
-                return combine(stored.unionByName(change.rows))
-            # The rows that a small change does not affect can stay out of the aggregation.
-            affected = self._match(stored, change, "left_semi").unionByName(change.rows)
-            return self._match(stored, change, "left_anti").unionByName(combine(affected))
+    def merge(self, rows: DataFrame, change_id: str | None = None) -> None:
+        """Add rows that are already combined among themselves.
 
-        self._add(rows, merged, change_id or uuid.uuid4().hex, neighbours)
+        A ``change_id`` that was applied before is skipped. Leave it out if merging the same rows
+        again does no harm.
+        """
+        if not (change_id and self._is_applied(change_id)):
+            self._add(rows, None, change_id)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows`` in place of all stored rows with the same key."""
-
-        def replaced(stored: DataFrame, change: Snapshot) -> DataFrame:
-            return self._match(stored, change, "left_anti").unionByName(change.rows)
-
-        self._add(rows, replaced, uuid.uuid4().hex)
+        self._add(rows, removed=lambda written: written)
 
     def delete(self, keys: DataFrame) -> None:
-        """Delete the rows of some keys, in a table whose key fixes the partition."""
-
-        def remaining(stored: DataFrame, change: Snapshot) -> DataFrame:
-            return self._match(stored, change, "left_anti")
-
-        self._finish_staged_change()
-        if not self._is_new():
-            self._rewrite(keys.select(*self._key).distinct(), remaining, uuid.uuid4().hex)
+        """Delete the rows of some keys."""
+        self._add(self._combined([]), removed=lambda _: keys)
 
     def append_unseen(self, rows: DataFrame) -> None:
-        """Append the distinct null-free ``rows`` that the table lacks, rewriting nothing.
+        """Append one row for each key that the table lacks, a null being a value like any other.
 
         Repeating this after a failure appends only what the first attempt left out.
         """
-        rows = rows.select(*self._columns).distinct()
-        self._finish_staged_change()
-        if self._is_new():
-            self._create(rows, uuid.uuid4().hex)
+        rows = rows.select(*self._fields.names).dropDuplicates(self._key)
+        if not self._state().layers:
+            self.merge(rows)
             return
-        change = Snapshot(rows, partitions=self._partition_set)
-        seen = self._read_partitions(change.metrics["partitions"])
-        self._write(change.rows.join(seen, self._columns, "left_anti"), self._rows, "append")
+        folder = self._partition.value.cast("string") if self._partition else F.lit("")
+        change = Snapshot(rows, first=F.min(folder), last=F.max(folder))
+        bounds = F.lit(change.metrics["first"]), F.lit(change.metrics["last"])
+        seen = self.read(F.col(self._partition.name).between(*bounds) if self._partition else None)
+        key = F.struct(*self._key).alias("_key")
+        self.merge(change.rows.select("*", key).join(seen.select(key), "_key", "left_anti"))
         change.discard()
 
-    def _add(
-        self, rows: DataFrame, rewrite: Rewrite, change_id: str, neighbours: Combine | None = None
-    ) -> None:
-        self._finish_staged_change()
-        if self._is_new():
-            self._create(rows, change_id)
-        elif not self._is_applied(change_id):
-            self._rewrite(rows.select(*self._columns), rewrite, change_id, neighbours)
-
-    def _create(self, rows: DataFrame, change_id: str) -> None:
-        """The first change has no stored rows to lose, so it needs no staging."""
-        self._write(rows, self._rows)
-        filesystem.write_note(self._spark, self._created, change_id)
-
-    def _rewrite(
-        self, rows: DataFrame, rewrite: Rewrite, change_id: str, neighbours: Combine | None = None
-    ) -> None:
-        """Stage and publish what ``rewrite`` makes of the touched partitions and ``rows``."""
-        change = Snapshot(rows, partitions=self._partition_set)
-        touched = set(change.metrics["partitions"])
-        if neighbours:
-            touched.update(neighbours(change.rows).agg(self._partition_set).first()[0])
-        self._write(rewrite(self._read_partitions(touched), change), self._staged)
-        note = json.dumps({"change_id": change_id, "partitions": sorted(touched)})
-        filesystem.write_note(self._spark, self._staged_note, note)
-        self._finish_staged_change()
-        change.discard()
-
-    def _finish_staged_change(self) -> None:
-        change = json.loads(filesystem.read_note(self._spark, self._staged_note) or "null")
-        if change and not self._is_applied(change["change_id"]):
-            self._publish(change["partitions"])
-            self._mark_applied(change["change_id"])
-
-    def _publish(self, partitions: Sequence[str]) -> None:
-        writer = self._scan(self._staged).write.partitionBy(self._partition)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._rows)
-        # A dynamic overwrite leaves a partition alone when it has no new rows for it.
-        for value in partitions:
-            encoded = _ENCODED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", value)
-            folder = f"{self._partition}={encoded}"
-            if not filesystem.exists(self._spark, f"{self._staged}/{folder}"):
-                write_table(local_frame(self._spark, [], self._schema), f"{self._rows}/{folder}")
-
-    def _match(self, stored: DataFrame, change: Snapshot, how: str) -> DataFrame:
-        keys = change.rows.select(*self._key)
-        return balanced_join(stored, keys, self._key, how, right_bytes=change.bytes)
-
-    def _read_partitions(self, partitions: Iterable[str]) -> DataFrame:
-        return self.read(F.col(self._partition).isin(list(partitions)))
-
-    def _scan(self, folder: str) -> DataFrame:
-        return self._spark.read.schema(f"{self._schema}, {self._partition} string").parquet(folder)
-
-    def _write(self, rows: DataFrame, folder: str, mode: str = "overwrite") -> None:
-        placed = rows.select(*self._columns, self._partition_of.alias(self._partition))
-        write_table(
-            placed, folder, partition_by=[self._partition], sort_by=self._columns[:1], mode=mode
+    def compact(self) -> str:
+        """Bring all rows into one layer, and return its folder of plain Parquet for other tools."""
+        if len(self._state().layers) != 1:
+            self._compact_from(0)
+        return f"{self._folder(self._state().layers[0].number)}/rows"
+
+    def _add(self, rows: DataFrame, removed: Combine | None, change_id: str | None = None) -> None:
+        state = self._state()
+        layers = [*state.layers, self._write(state, rows, removed if state.layers else None)]
+        self._publish(state, layers, change_id)
+        for lowest in range(len(layers) - _LAYERS_PER_COMPACTION + 1):
+            if layers[lowest].bytes <= sum(layer.bytes for layer in layers[lowest + 1 :]):
+                self._compact_from(lowest)
+                return
+
+    def _compact_from(self, lowest: int) -> None:
+        state = self._state()
+        below, merged = state.layers[:lowest], state.layers[lowest:]
+        keys = [self._removed_keys(layer) for layer in merged if layer.removes and below]
+        removed = (lambda _: union_all(keys)) if keys else None
+        self._publish(state, [*below, self._write(state, self._combined(merged), removed)], None)
+
+    def _combined(self, layers: Sequence[_Layer], where: Column | None = None) -> DataFrame:
+        if not layers:
+            return local_frame(self._spark, [], self._schema)
+        rows = self._scan(layers[0], where)
+        for layer in layers[1:]:
+            if layer.removes:
+                rows = balanced_join(rows, self._removed_keys(layer), self._key, "left_anti")
+            rows = rows.unionByName(self._scan(layer, where))
+        if self._combine and len(layers) > 1:
+            rows = self._combine(rows)
+        return rows.select(*self._fields.names)
+
+    def _scan(self, layer: _Layer, where: Column | None) -> DataFrame:
+        schema = self._schema + (f", {self._partition.name} string" if self._partition else "")
+        rows = self._spark.read.schema(schema).parquet(f"{self._folder(layer.number)}/rows")
+        return (rows if where is None else rows.where(where)).select(*self._fields.names)
+
+    def _removed_keys(self, layer: _Layer) -> DataFrame:
+        schema = StructType([self._fields[name] for name in self._key])
+        return self._spark.read.schema(schema).parquet(f"{self._folder(layer.number)}/removed")
+
+    def _write(self, state: _State, rows: DataFrame, removed: Combine | None) -> _Layer:
+        """Write a layer that nothing lists yet. ``removed`` gets its rows, and gives its keys."""
+        number = min(set(range(len(state.layers) + 1)) - {layer.number for layer in state.layers})
+        folder, folders = self._folder(number), {}
+        if self._partition:
+            folders[self._partition.name] = self._partition.value.cast("string")
+        placed = rows.select(*self._fields.names).withColumns(folders)
+        written = write_table(
+            placed, f"{folder}/rows", partition_by=list(folders), sort_by=self._fields.names[:1]
         )
-
-    def _is_new(self) -> bool:
-        return not filesystem.exists(self._spark, self._created)
+        if removed:
+            write_table(removed(written).select(*self._key).distinct(), f"{folder}/removed")
+        size = filesystem.size(self._spark, folder if removed else f"{folder}/rows")
+        return _Layer(number, size, removed is not None)
+
+    def _publish(self, state: _State, layers: Sequence[_Layer], change_id: str | None) -> None:
+        if state.change_id:
+            self._mark_applied(state.change_id)
+        entry = json.dumps({"change_id": change_id, "layers": [one._asdict() for one in layers]})
+        filesystem.write_note(self._spark, self._log_entry(state.version + 1), entry)
+
+    def _state(self) -> _State:
+        """Versions have no gaps, so a few probes find the latest however long the log is."""
+
+        def is_future(version: int) -> bool:
+            return not filesystem.exists(self._spark, self._log_entry(version))
+
+        beyond = 1
+        while not is_future(beyond):
+            beyond *= 2
+        version = bisect_left(range(1, beyond), True, key=is_future)
+        if not version:
+            return _State(0, None, [])
+        entry = json.loads(filesystem.read_note(self._spark, self._log_entry(version)))
+        return _State(version, entry["change_id"], [_Layer(**one) for one in entry["layers"]])
 
     def _is_applied(self, change_id: str) -> bool:
-        was_first = filesystem.read_note(self._spark, self._created) == change_id
-        return was_first or filesystem.exists(self._spark, self._marker(change_id))
+        is_latest = self._state().change_id == change_id
+        return is_latest or filesystem.exists(self._spark, self._marker(change_id))
 
     def _mark_applied(self, change_id: str) -> None:
-        filesystem.write_note(self._spark, self._marker(change_id))
+        if not filesystem.exists(self._spark, self._marker(change_id)):
+            filesystem.write_note(self._spark, self._marker(change_id))
+
+    def _folder(self, number: int) -> str:
+        return f"{self._path}/layers/{number}"
+
+    def _log_entry(self, version: int) -> str:
+        return f"{self._path}/log/{version}"
 
     def _marker(self, change_id: str) -> str:
-        return f"{self._applied}/{quote(change_id, safe='')}.done"
+        return f"{self._path}/applied/{quote(change_id, safe='')}.done"

@@ -13,17 +13,17 @@ def write_table(
     *,
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
-    mode: str = "overwrite",
+    arranged: bool = False,
 ) -> DataFrame:
-    """Write ``df`` as Parquet, by default in place of earlier output, and read the table back.
+    """Write ``df`` as Parquet, in place of earlier output, and read the table back.
 
-    Rows are rebalanced by ``partition_by``: a small partition becomes one file, and a large one
-    is shared among as many writers as it needs. ``sort_by`` orders the rows of each file, which
-    lets readers skip pages.
+    Unless the caller has ``arranged`` them, rows are rebalanced by ``partition_by``: a small
+    partition becomes one file, and a large one is shared among as many writers as it needs.
+    ``sort_by`` orders the rows of each file, which lets readers skip pages.
     """
-    arranged = rebalance(df, *partition_by) if partition_by else df
+    rows = rebalance(df, *partition_by) if partition_by and not arranged else df
     if sort_by:
-        arranged = arranged.sortWithinPartitions(*partition_by, *sort_by)
-    writer = arranged.write.mode(mode).option("partitionOverwriteMode", "static")
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

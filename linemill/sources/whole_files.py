@@ -1,85 +1,143 @@
-"""Reading whole files as rows of ``(folder, file_name, part, content)``.
+"""Files of any size as rows of bounded blocks, numbered from 1 in each file."""
 
-``part`` is null for a file that is one row. A larger one has several, in ascending ``part``.
-"""
+import math
 
-import hashlib
-from collections.abc import Iterator
-from itertools import groupby
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.text import matches_whole
 from linemill.operators.joins import balanced_join
-from linemill.operators.lists import joined_lists
+from linemill.operators.ordering import prefix_scan
+from linemill.runtime import settings
 from linemill.runtime.scratch import Snapshot
-from linemill.sources.lines import FILE, file_columns, is_line_table, number_lines, read_lines
+from linemill.sources.lines import FILE, is_line_table, number_lines, read_lines
+from linemill.sources.raw_files import checksums, find_files, read_ranges
+
+BLOCK_SCHEMA = "file_name string, folder string, file_bytes bigint, block_no bigint, content binary"
 
+_TASK_BYTES = 64 * 2**20
 _LINE = r"(?!\z)([^\r\n]*+)\r?\n?"
-_LISTING = "file_name string, folder string, byte_length bigint, content_sha256 string"
 
 
-def read_files_by_name(spark: SparkSession, source: str, name_pattern: str) -> DataFrame:
-    """Read the non-empty files whose whole name matches a regular expression.
+def read_blocks(
+    spark: SparkSession, source: str, name_pattern: str, block_bytes: int, least_bytes: int = 0
+) -> DataFrame:
+    """Cut the files whose whole name matches a regular expression into blocks of ``block_bytes``.
 
-    Of files that share a name, only the one whose folder sorts last is returned. That is settled
-    on the names alone, so no content is shuffled to be thrown away. If ``source`` is a line
-    table, each file is put together from its lines, every one ended by LF.
+    Files under ``least_bytes`` are left out; an empty one has one empty block. Of files that share
+    a name, the one whose folder sorts last is taken. All that is settled first, so no other file
+    is opened. If ``source`` is a line table, a file is its lines, every one ended by LF.
     """
-    if is_line_table(source):
-        lines = _last_of_each_name(read_lines(spark, source).dropna(subset="line"), name_pattern)
-        texts = joined_lists(lines, FILE, "line", "\n", order_by="line_id")
-        content = F.concat("members", F.lit("\n")).cast("binary")
-        return texts.select(*FILE, "part", content.alias("content"))
+    if block_bytes < 1:
+        raise ValueError("a block must hold at least one byte")
+    matches = matches_whole(F.col("file_name"), name_pattern)
+    if not is_line_table(source):
+        files = _last_of_each_name(find_files(spark, source).where(matches), least_bytes)
+        return _blocks_of_files(files, block_bytes)
 
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-    whole = F.lit(None).cast("int").alias("part")
-    files = found.where(F.col("length") > 0).select(*file_columns(), whole, "content")
-    return _last_of_each_name(files, name_pattern)
+    content = F.coalesce(F.concat("line", F.lit("\n")), F.lit("")).cast("binary")
+    lines = read_lines(spark, source).where(matches).select(*FILE, "line_id", content.alias("line"))
+    lines = lines.withColumn("bytes", F.octet_length("line"))
+    sizes = lines.groupBy(*FILE).agg(F.sum("bytes").alias("file_bytes"))
+    return _blocks_of_lines(lines, _last_of_each_name(sizes, least_bytes), block_bytes)
 
 
-def describe_files(files: DataFrame) -> DataFrame:
+def describe_files(blocks: DataFrame) -> DataFrame:
     """``(file_name, folder, byte_length, content_sha256)``, one row per file."""
-    whole = files.where(F.col("part").isNull()).selectExpr(
-        "file_name",
-        "folder",
-        "bigint(octet_length(content)) AS byte_length",
-        "sha2(content, 256) AS content_sha256",
+    small = blocks.where(_is_whole_file()).selectExpr(
+        "file_name", "folder", "file_bytes AS byte_length", "sha2(content, 256) AS content_sha256"
     )
-    parts = files.where(F.col("part").isNotNull())
-    return whole if parts.isEmpty() else whole.unionByName(_describe_parts(parts))
+    large = blocks.where("block_no = 2").select("file_name", "folder")
+    if large.isEmpty():
+        return small
+    digests = checksums(blocks.where(~_is_whole_file()), "block_no")
+    return small.unionByName(large.join(digests, "file_name"))
 
 
-def lines_of_files(files: DataFrame) -> DataFrame:
+def lines_of_files(blocks: DataFrame) -> DataFrame:
     """Cut UTF-8 files into a line table, numbered in the order of their names."""
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    texts = F.regexp_extract_all(text, F.lit(_LINE), 1)
-    position = F.expr("struct(file_name AS file, coalesce(part, 0) AS split, row)")
-    lines = files.select(*FILE, "part", F.posexplode(texts).alias("row", "line"))
+    parts = blocks.where(_is_whole_file()).selectExpr(*FILE, "0L AS part", "content")
+    if not blocks.where("block_no = 2").isEmpty():
+        parts = parts.unionByName(_cut_at_line_ends(blocks.where(~_is_whole_file())))
+    texts = F.regexp_extract_all(F.make_valid_utf8(F.col("content").cast("string")), F.lit(_LINE))
+    position = F.expr("struct(file_name AS file, part AS split, row)")
+    lines = parts.select(*FILE, "part", F.posexplode(texts).alias("row", "line"))
     return number_lines(lines.select(position.alias("line_id"), *FILE, "line"))
 
 
-def _last_of_each_name(rows: DataFrame, name_pattern: str) -> DataFrame:
-    names = rows.where(matches_whole(F.col("file_name"), name_pattern))
-    last = Snapshot(names.groupBy("file_name").agg(F.max("folder").alias("folder")))
-    return balanced_join(rows, last, FILE, "left_semi")
+def _is_whole_file() -> Column:
+    return F.octet_length("content") == F.col("file_bytes")
+
+
+def _last_of_each_name(files: DataFrame, least_bytes: int) -> Snapshot:
+    details = F.struct("folder", *files.drop(*FILE).columns)
+    names = files.where(F.col("file_bytes") >= least_bytes).groupBy("file_name")
+    last = names.agg(F.max(details).alias("last")).select("file_name", "last.*")
+    largest, total = (F.coalesce(size("file_bytes"), F.lit(0)) for size in (F.max, F.sum))
+    return Snapshot(last, largest=largest, total=total)
+
+
+def _blocks_of_files(files: Snapshot, block_bytes: int) -> DataFrame:
+    """A large file is shared among tasks in stretches of whole blocks."""
+    stretch = block_bytes * math.ceil(_TASK_BYTES / block_bytes)
+    last_offset = F.greatest(F.col("file_bytes") - 1, F.lit(0))
+    tasks = settings.shuffle_partitions(files.rows.sparkSession)
+    offsets = F.sequence("start", F.least(F.col("start") + stretch - 1, last_offset), "length")
+    ranges = (
+        files.rows.withColumn("start", F.explode(F.sequence(F.lit(0), last_offset, F.lit(stretch))))
+        .repartition(max(tasks, files.metrics["total"] // stretch))
+        .withColumn("length", F.lit(block_bytes))
+        .withColumn("offset", F.explode(offsets))
+    )
+    return read_ranges(ranges).selectExpr(
+        "file_name", "folder", "file_bytes", "offset div length + 1 AS block_no", "content"
+    )
 
 
-def _describe_parts(parts: DataFrame) -> DataFrame:
-    """SHA-256 cannot be computed piecewise, so a file's parts stream past it, one at a time."""
+def _blocks_of_lines(lines: DataFrame, files: Snapshot, block_bytes: int) -> DataFrame:
+    taken = balanced_join(lines, files, FILE)
+    if files.metrics["largest"] > settings.broadcast_bytes(lines.sparkSession):
+        placed = prefix_scan(taken, ["line_id"], FILE, sums=["bytes"])
+    else:
+        in_file = Window.partitionBy(*FILE).orderBy("line_id")
+        so_far = F.sum("bytes").over(in_file.rowsBetween(Window.unboundedPreceding, 0))
+        placed = taken.withColumn("bytes_before", so_far - F.col("bytes"))
+    touched = F.expr(
+        f"sequence(bytes_before div {block_bytes}, "
+        f"greatest(bytes_before + bytes - 1, 0) div {block_bytes})"
+    )
+    shift = F.col("block") * block_bytes - F.col("bytes_before")
+    skipped = F.greatest(shift, F.lit(0))
+    piece = F.col("line").substr(skipped + 1, shift + block_bytes - skipped)
+    return (
+        placed.where("bytes > 0 OR file_bytes = 0")
+        .withColumn("block", F.explode(touched))
+        .groupBy("file_name", "folder", "file_bytes", (F.col("block") + 1).alias("block_no"))
+        .agg(_concatenated(piece, "bytes_before"))
+    )
+
+
+def _cut_at_line_ends(blocks: DataFrame) -> DataFrame:
+    """Move the unfinished line at the end of each block to the next part.
+
+    A final CR moves too, as an LF may follow it. Latin-1 has one character for every byte.
+    """
+    backwards = F.reverse(F.decode("content", "ISO-8859-1"))
+    finished = F.octet_length("content") - F.length(F.regexp_extract(backwards, r"\r?[^\r\n]*+", 0))
+    measured = blocks.withColumn("finished", finished).selectExpr("*", "int(finished > 0) AS ends")
+    pieces = """inline(array(
+        struct(ends_before AS part, substr(content, 1, finished) AS piece),
+        struct(ends_before + ends AS part, substr(content, finished + 1) AS piece)))"""
+    return (
+        prefix_scan(measured, ["block_no"], FILE, sums=["ends"])
+        .selectExpr(*FILE, "block_no", pieces)
+        .groupBy(*FILE, "part")
+        .agg(_concatenated(F.col("piece"), "block_no"))
+    )
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for (name, folder), own in groupby(rows, lambda row: (row["file_name"], row["folder"])):
-            sha256, length = hashlib.sha256(), 0
-            for row in own:
-                sha256.update(row["content"])
-                length += len(row["content"])
-            yield pa.record_batch(
-                [[name], [folder], [length], [sha256.hexdigest()]],
-                names=["file_name", "folder", "byte_length", "content_sha256"],
-            )
 
-    return parts.repartition(*FILE).sortWithinPartitions(*FILE, "part").mapInArrow(digest, _LISTING)
+def _concatenated(piece: Column, order_by: str) -> Column:
+    """Aggregate: the bytes of the pieces, joined in order."""
+    entry = F.struct(order_by, piece.cast("string").alias("piece"))
+    ordered = F.sort_array(F.collect_list(F.when(F.octet_length(piece) > 0, entry)))
+    return F.array_join(ordered["piece"], "").cast("binary").alias("content")

@@ -2,7 +2,7 @@
 
 No input is ever too late here, so there is no watermark to bound a state store. Where the state
 would grow with the input, the stored table is the state instead: each batch is summarised on its
-own, with partial aggregation, and merged into the partitions that it touches, exactly once.
+own, with partial aggregation, and added to it exactly once, whatever the table's size.
 
 A ``keep_*`` function takes a stream of lines and an output folder, and returns the table once the
 stream has stopped. A ``stream_*`` function runs it over a table of a data folder.

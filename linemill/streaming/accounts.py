@@ -7,7 +7,7 @@ from linemill.operators.ranking import top_rows
 from linemill.plans.people.social import METRICS, PROFILE, SEARCH
 from linemill.runtime.scratch import scratch_path
 from linemill.sources.stored_table import StoredTable
-from linemill.streaming.runner import merge_each_batch, stream_table
+from linemill.streaming.runner import for_each_batch, merge_each_batch, stream_table
 
 _ACCOUNTS = (
     "name string, line_id bigint, followers bigint, friends bigint, statuses bigint, "
@@ -38,7 +38,7 @@ def keep_latest_profiles(lines: DataFrame, output: str, every: str | None = None
         "statuses",
         "1 AS snapshot_count",
     )
-    table = StoredTable.bucketed(lines.sparkSession, output, _ACCOUNTS, "name")
+    table = StoredTable(lines.sparkSession, output, _ACCOUNTS, ["name"], latest)
     return merge_each_batch(snapshots, table, latest, output, every)
 
 
@@ -55,9 +55,14 @@ def keep_search_leaders(
         best = rows.groupBy("gender", "name").agg(F.max("best_index").alias("best_index"))
         return top_rows(best, [F.desc("best_index"), "name"], places, per=["gender"])
 
+    def replace_board(batch: DataFrame, name: str) -> None:
+        table.merge(leaders(batch), name)
+        table.compact()
+
     searches = SEARCH.records(lines).selectExpr("gender", "name", "search_index AS best_index")
-    table = StoredTable.bucketed(lines.sparkSession, output, _LEADERS, "gender")
-    return merge_each_batch(searches, table, leaders, output, every)
+    table = StoredTable(lines.sparkSession, output, _LEADERS, ["gender"], leaders)
+    for_each_batch(searches, replace_board, output, every)
+    return table.read()
 
 
 def stream_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

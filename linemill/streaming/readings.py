@@ -1,11 +1,11 @@
 """The live readings feed: enriched, deduplicated, summarised in windows and cut into sessions.
 
-The tables are partitioned by day, so a batch reads and rewrites only the days it concerns.
+The tables are partitioned by day, so a reader can skip the days that do not concern it.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.times import from_hour_number, hour_number, minute_number
@@ -13,7 +13,7 @@ from linemill.operators.joins import balanced_join
 from linemill.operators.series import merge_intervals
 from linemill.plans.stations.feeds import measured_readings, read_register
 from linemill.runtime.scratch import Snapshot, cached, scratch_path
-from linemill.sources.stored_table import StoredTable
+from linemill.sources.stored_table import Partition, StoredTable
 from linemill.sources.tables import write_table
 from linemill.streaming.runner import for_each_batch, run_stream, stream_table
 
@@ -28,6 +28,11 @@ _SESSIONS = (
 )
 
 
+def by_day(time: str) -> Partition:
+    """Files rows under the day of their column ``time``."""
+    return Partition("day", F.col(time).cast("date"))
+
+
 def keep_enriched_readings(
     lines: DataFrame, register: DataFrame, output: str, every: str | None = None
 ) -> DataFrame:
@@ -49,7 +54,8 @@ def keep_enriched_readings(
 def keep_distinct_readings(lines: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Append each reading once, however much later the feed sends it again."""
     key = ["station", "reading_time", "temperature"]
-    table = StoredTable(lines.sparkSession, output, _READINGS, key, "day", _day("reading_time"))
+    days = by_day("reading_time")
+    table = StoredTable(lines.sparkSession, output, _READINGS, key, partition=days)
     readings = measured_readings(lines).select(*key)
     for_each_batch(readings, lambda batch, _: table.append_unseen(batch), output, every)
     return table.read()
@@ -68,8 +74,8 @@ def keep_reading_windows(
     its window but stays out of the temperatures. That is a property of the row, so unlike with a
     watermark the result does not depend on how the input falls into batches.
     """
-    key = ["station", "window_start"]
-    table = StoredTable(lines.sparkSession, output, _WINDOWS, key, "day", _day("window_start"))
+    key, days = ["station", "window_start"], by_day("window_start")
+    table = StoredTable(lines.sparkSession, output, _WINDOWS, key, _add_windows, days)
     is_late = F.coalesce(F.col("received_at") > F.col("reading_time") + lateness, F.lit(False))
     readings = measured_readings(lines).select(
         "line_id", "station", "reading_time", "temperature", "received_at", is_late.alias("is_late")
@@ -88,7 +94,7 @@ def keep_reading_windows(
     def handle(batch: DataFrame, name: str) -> None:
         with cached(batch):
             write_table(batch.where("is_late").drop("is_late"), f"{output}/late/batch={name}")
-            table.merge(_add_windows(batch.select(*window_of_one)), _add_windows, name)
+            table.merge(_add_windows(batch.select(*window_of_one)), name)
 
     for_each_batch(readings, handle, output, every)
     mean = F.try_divide("temp_sum", "on_time_count")
@@ -100,29 +106,19 @@ def keep_station_sessions(
 ) -> DataFrame:
     """Keep each station's sessions current; ``gap_minutes`` without a reading end a session.
 
-    A late reading may extend a stored session or bridge two. Sessions are filed under the day on
-    which they end, so those that ended before a batch's readings are not even read.
+    A late reading may extend a stored session or bridge two.
     """
-    last_day = _day("session_end")
-    table = StoredTable(lines.sparkSession, output, _SESSIONS, ["station"], "day", last_day)
     gap = timedelta(minutes=gap_minutes)
-    start, end = F.col("session_start"), F.col("session_end")
 
     def join_sessions(rows: DataFrame) -> DataFrame:
         totals = {"reading_count": F.sum, "max_temp": F.max}
-        month = F.trunc(start.cast("date"), "month")
+        month = F.trunc(F.col("session_start").cast("date"), "month")
         return merge_intervals(
             rows, ["station"], "session_start", "session_end", gap, totals, block=month
         )
 
-    def stored_in_reach(new: DataFrame) -> DataFrame:
-        spans = new.groupBy("station").agg(
-            (F.min(start) - gap).alias("since"), (F.max(end) + gap).alias("until")
-        )
-        first_day = spans.agg(F.min(_day("since"))).first()[0]
-        stored = table.read(F.col("day") >= F.lit(first_day))
-        nearby = stored.join(spans, "station")
-        return nearby.where((end > F.col("since")) & (start < F.col("until"))).select(new.columns)
+    days = by_day("session_end")
+    table = StoredTable(lines.sparkSession, output, _SESSIONS, ["station"], join_sessions, days)
 
     def handle(batch: DataFrame, name: str) -> None:
         # Readings within one slot as long as the gap always share a session.
@@ -133,7 +129,7 @@ def keep_station_sessions(
             F.count("*").alias("reading_count"),
             F.max("temperature").alias("max_temp"),
         )
-        table.merge(join_sessions(slots), join_sessions, name, neighbours=stored_in_reach)
+        table.merge(join_sessions(slots), name)
 
     readings = measured_readings(lines).select("station", "reading_time", "temperature")
     for_each_batch(readings, handle, output, every)
@@ -148,10 +144,6 @@ def _add_windows(rows: DataFrame) -> DataFrame:
     )
 
 
-def _day(time: str) -> Column:
-    return F.col(time).cast("date").cast("string")
-
-
 def stream_reading_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the readings past the register, routing those of unknown stations apart."""
     lines = stream_table(spark, data_dir, "reading_lines")

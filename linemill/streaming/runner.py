@@ -41,7 +41,5 @@ def merge_each_batch(
     stream: DataFrame, table: StoredTable, combine: Combine, output: str, every: str | None
 ) -> DataFrame:
     """Fold a stream of rows in the table's schema into it with ``combine``, and return it."""
-    for_each_batch(
-        stream, lambda batch, name: table.merge(combine(batch), combine, name), output, every
-    )
+    for_each_batch(stream, lambda batch, name: table.merge(combine(batch), name), output, every)
     return table.read()

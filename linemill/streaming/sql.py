@@ -2,6 +2,7 @@
 
 from linemill.plans.people.sql import PROFILE_COUNTS_SQL, SEARCHES_SQL
 from linemill.plans.stations.sql import MEASURED_READINGS_SQL, REGISTER_SQL
+from linemill.plans.weather.sql import HOURLY_TEMPERATURES_SQL
 
 ENRICHED_READINGS_SQL = f"""
 SELECT line_id, station, reading_time, temperature, station_name, region,
@@ -61,3 +62,17 @@ SELECT gender,
 FROM (SELECT gender, name, max(search_index) AS best_index FROM ({SEARCHES_SQL}) GROUP BY ALL)
 QUALIFY place <= 3
 """
+
+TEMPERATURE_ALERTS_SQL = f"""
+WITH normals AS (
+    SELECT station, month(obs_hour) AS month_no, avg(temperature) AS normal_temp,
+           stddev_pop(temperature) AS spread
+    FROM ({HOURLY_TEMPERATURES_SQL})
+    GROUP BY station, month_no
+    HAVING count(*) >= 30
+)
+SELECT DISTINCT line_id, station, reading_time, temperature, normal_temp, spread
+FROM (SELECT *, month(reading_time) AS month_no FROM ({MEASURED_READINGS_SQL}))
+JOIN normals USING (station, month_no)
+WHERE abs(temperature - normal_temp) > 3 * spread
+"""

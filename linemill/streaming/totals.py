@@ -10,16 +10,16 @@ from linemill.plans.text.words import words_of
 from linemill.plans.weather.observations import station_temperatures
 from linemill.runtime.scratch import scratch_path
 from linemill.sources.delimited import route_label
-from linemill.sources.stored_table import Combine, StoredTable
+from linemill.sources.stored_table import Combine, Partition, StoredTable
 from linemill.streaming.runner import for_each_batch, merge_each_batch, stream_table
 
 
 def keep_word_counts(lines: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep ``(word, occurrences)`` current."""
-    schema = "word string, occurrences bigint"
-    table = StoredTable.bucketed(lines.sparkSession, output, schema, "word")
+    schema, add_up = "word string, occurrences bigint", _occurrences_per("word")
+    table = StoredTable(lines.sparkSession, output, schema, ["word"], add_up)
     words = words_of(lines).withColumn("occurrences", F.lit(1))
-    return merge_each_batch(words, table, _occurrences_per("word"), output, every)
+    return merge_each_batch(words, table, add_up, output, every)
 
 
 def keep_station_means(lines: DataFrame, output: str, every: str | None = None) -> DataFrame:
@@ -28,7 +28,7 @@ def keep_station_means(lines: DataFrame, output: str, every: str | None = None)
     Two numbers per station fit Spark's state store, which hands on the stations that changed.
     """
     schema = "station string, temp_count bigint, temp_sum bigint, mean_temp bigint"
-    table = StoredTable.bucketed(lines.sparkSession, output, schema, "station")
+    table = StoredTable(lines.sparkSession, output, schema, ["station"])
     totals = (
         station_temperatures(lines)
         .groupBy("station")
@@ -45,11 +45,11 @@ def keep_station_means(lines: DataFrame, output: str, every: str | None = None)
 def keep_address_counts(lines: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep ``(address, provider, occurrences)`` current, in one folder per provider."""
     provider = provider_before_first_dot(F.col("address"))
-    schema = "address string, occurrences bigint"
-    folder = route_label(provider)
-    table = StoredTable(lines.sparkSession, output, schema, ["address"], "provider", folder)
+    schema, add_up = "address string, occurrences bigint", _occurrences_per("address")
+    folder = Partition("provider", route_label(provider))
+    table = StoredTable(lines.sparkSession, output, schema, ["address"], add_up, folder)
     addresses = lines.selectExpr("line AS address", "1 AS occurrences").where(provider.isNotNull())
-    counts = merge_each_batch(addresses, table, _occurrences_per("address"), output, every)
+    counts = merge_each_batch(addresses, table, add_up, output, every)
     return with_route_provider(counts)
 
 

@@ -1,12 +1,12 @@
 """The jobs that load text files into tables and keep them current. All input is made up."""
 
 import hashlib
-from datetime import datetime
+import os
+from datetime import UTC, datetime
 
 import pytest
 
-from linemill.jobs import run_job
-from linemill.runtime import settings
+from linemill.jobs import JobError, run_job
 from linemill.sources.whole_files import describe_files, lines_of_files
 from tests.support import (
     line_rows,
@@ -48,11 +48,9 @@ def test_ingested_files_replace_those_of_the_same_name_only(run):
 
 
 def test_a_file_too_large_for_one_row_is_stored_in_parts(spark, tmp_path, as_if_large):
-    files = {"in/huge.txt": [f"été {n}" for n in range(2000)], "in/small.txt": ["x"]}
+    files = {"in/huge.txt": [f"été {n}" * 40 for n in range(2000)], "in/small.txt": ["x"]}
     write_line_table(tmp_path / "lines.parquet", line_rows(files)[::-1])
-    with session_settings(spark, {settings.MAX_LIST_BYTES: "5000"}):
-        paths = [f"{tmp_path}/lines.parquet"], f"{tmp_path}/out"
-        stored = run_job(spark, "bulk_text_ingest", *paths)
+    stored = run_job(spark, "bulk_text_ingest", [f"{tmp_path}/lines.parquet"], f"{tmp_path}/out")
     assert stored.count() > 4
     contents = {path: "".join(f"{line}\n" for line in files[path]).encode() for path in files}
     assert rows_of(describe_files(stored)) == [
@@ -70,7 +68,47 @@ def test_unpacked_files_have_the_lines_of_their_originals(spark, tmp_path):
     run_job(spark, "bulk_text_ingest", [f"{tmp_path}/in"], f"{tmp_path}/store")
     unpacked = run_job(spark, "unpack_files", [f"{tmp_path}/store"], f"{tmp_path}/a.parquet")
     loaded = run_job(spark, "load_lines", [f"{tmp_path}/in"], f"{tmp_path}/b.parquet")
-    assert rows_of(unpacked) == rows_of(loaded) and loaded.count() == 5
+    assert rows_of(unpacked) == rows_of(loaded.drop("received_at")) and loaded.count() == 5
+
+
+def test_files_of_any_name_and_size_are_stored_and_restored(spark, tmp_path):
+    files = {"_b.txt": b"one\r\ntwo\r\r\n\nlong line", ".c.txt": "é😀\n".encode(), "a %+.txt": b""}
+    files["bytes.txt"] = bytes(range(256))
+    for name, content in files.items():
+        (tmp_path / "in %/deep").mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in %/deep" / name).write_bytes(content)
+    with (tmp_path / "in %/unmatched.zip").open("wb") as sparse:
+        sparse.truncate(3 * 2**30)
+    store, restored = f"{tmp_path}/store", tmp_path / "restored"
+    write_files(restored, {"stale.txt": ["old"]})
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "10"}):
+        for size in (3, 4):
+            blocks = run_job(spark, "file_store", [f"{tmp_path}/in*"], store, block_bytes=size)
+    checksums = run_job(spark, "file_restore", [store], str(restored))
+    assert {file.name: file.read_bytes() for file in restored.glob("*txt")} == files
+    assert rows_of(checksums) == rows_of(describe_files(blocks).drop("folder"))
+    lines = lines_of_files(blocks.where("file_name <> 'bytes.txt'"))
+    assert [line for *_, line in rows_of(lines)] == ["é😀", "one", "two", "", "", "long line"]
+
+
+def test_loaded_lines_were_received_when_their_file_was_modified(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"r.txt": ["s 200001010000 1"]})
+    os.utime(f"{source}/r.txt", (0, NEW.replace(tzinfo=UTC).timestamp()))
+    assert run_job(spark, "load_lines", [source], f"{tmp_path}/out").first().received_at == NEW
+
+
+def test_the_archive_of_readings_is_input_for_the_weather_jobs(spark, run, tmp_path):
+    readings = ["00007 200001010030 9", "00007 200001010010 -5", "00007 200001010010 +04"]
+    readings += ["00007 200001010000 -9999", "00007 199912312300 99999", "7 200001010000 1"]
+    with pytest.raises(JobError, match="bad_station"):
+        run("reading_archive", {"feed": readings}, strict=True)
+    run("reading_archive", {"feed": readings})
+    assert (tmp_path / "out/hrly_00007.txt").read_text().splitlines() == [
+        "1999 12 31 23 99999" + " -9999" * 7,
+        "2000 01 01 00     4" + " -9999" * 7,
+    ]
+    loaded = run_job(spark, "weather_load", [f"{tmp_path}/out"], f"{tmp_path}/table")
+    assert rows_of(loaded.select("obs_hour", "temperature")) == [(OLD, 99999), (NEW, 4)]
 
 
 def test_files_are_listed_with_their_sizes(run):
@@ -129,10 +167,13 @@ def test_corrections_beat_base_lines_in_any_order_and_on_a_rerun(run):
         ]
 
 
-def test_a_later_delivery_of_corrections_wins(run):
-    run("weather_merge", {"hrly_00007.txt": ["", "", weather_line(OLD, 1)]}, corrections=True)
-    table = run("weather_merge", {"hrly_00007.txt": [weather_line(OLD, 2)]}, corrections=True)
-    assert rows_of(table) == [("00007", OLD, 2, "inserted")]
+def test_a_later_delivery_of_corrections_wins_even_over_a_replayed_one(run):
+    first, second = ["", "", weather_line(OLD, 1)], [weather_line(OLD, 2)]
+    for lines, temperature in [(first, 1), (second, 2), (first, 2)]:
+        table = run("weather_merge", {"hrly_00007.txt": lines}, corrections=True)
+        assert rows_of(table) == [("00007", OLD, temperature, "inserted")]
+    table = run("weather_merge", {"hrly_00007.txt": first}, corrections=True, delivery="undo")
+    assert rows_of(table) == [("00007", OLD, 1, "inserted")]
 
 
 def test_a_word_index_follows_deliveries_and_withdrawals(spark, run, tmp_path):

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from linemill.operators.lists import joined_lists
 from linemill.operators.ordering import exact_quantile, prefix_scan, total_sort, value_places
 from linemill.operators.ranking import top_distinct_scores, top_rows
-from linemill.runtime import settings
+from linemill.operators.skew import HotKeys
 from linemill.runtime.session import local_frame
-from tests.support import largest_partition_share, plan_of, rows_of, session_settings
+from tests.support import largest_partition_share, plan_of, rows_of
 
 
 @pytest.fixture
@@ -75,15 +75,25 @@ def texts_by_key(rows):
 def test_lists_keep_every_member_in_order(skewed, at_any_size):
     rows = skewed.withColumn("text", F.expr("if(value = 0, '', string(value))"))
     lists = joined_lists(rows, ["key"], "text", ",").collect()
-    assert {row.key: (row.part, row.member_count, row.members) for row in lists} == {
-        key: (None, len(own), ",".join(sorted(own))) for key, own in texts_by_key(rows).items()
+    assert {row.key: (row.member_count, row.members) for row in lists} == {
+        key: (len(own), ",".join(sorted(own))) for key, own in texts_by_key(rows).items()
     }
 
 
-def test_an_oversized_list_continues_on_further_rows(spark, skewed, as_if_large):
+def test_a_hot_list_from_many_ranges_is_one_row(skewed, as_if_large):
     rows = skewed.withColumn("text", F.col("value").cast("string"))
-    with session_settings(spark, {settings.MAX_LIST_BYTES: "3000"}):
-        lists = joined_lists(rows, ["key"], "text", ",", order_by="id").orderBy("part").collect()
-    parts = [row for row in lists if row.part is not None]
-    assert len(parts) > 2 and {row.key for row in parts} == {0}
-    assert ",".join(row.members for row in parts) == ",".join(texts_by_key(rows)[0])
+    hot, own = joined_lists(rows, ["key"], "text", ",", order_by="id"), texts_by_key(rows)[0]
+    assert rows_of(hot.where("key = 0")) == [(0, len(own), ",".join(own))]
+
+
+def test_a_list_that_no_value_can_hold_fails_by_name(skewed, as_if_large, monkeypatch):
+    monkeypatch.setattr("linemill.operators.lists.LONGEST_VALUE", 3000)
+    with pytest.raises(ValueError, match=r"the list of \[0\]"):
+        joined_lists(skewed.withColumn("text", F.col("value").cast("string")), ["key"], "text", ",")
+
+
+def test_a_key_with_few_but_heavy_rows_is_hot(spark):
+    rows = spark.range(1000).selectExpr("id % 100 AS key", "if(key = 7, 20000, 1) AS weight")
+    assert not HotKeys(rows, ["key"])
+    _, hot = HotKeys(rows, ["key"], weight=F.col("weight")).separate(rows)
+    assert rows_of(hot.distinct()) == [(7, 20000)]

@@ -43,6 +43,7 @@ def test_one_unescaped_field_may_hold_the_separator(spark, tmp_path):
 
 def test_any_text_can_name_a_route(spark, tmp_path):
     routes = ["", "007", "a/b=c", "..", "%41+ *", "é😀", "~", "__HIVE_DEFAULT_PARTITION__", None]
+    routes += ["中" * 23, "x" * 300]
     table = local_frame(spark, list(enumerate(routes)), "n int, route string")
     write_delimited(table, str(tmp_path), route_by="route")
     assert len(list(tmp_path.glob("route=*"))) == len(routes)
@@ -50,6 +51,17 @@ def test_any_text_can_name_a_route(spark, tmp_path):
     assert rows_of(read_back) == rows_of(table)
 
 
+@pytest.mark.parametrize("route_by", [None, "route"])
+def test_a_byte_order_mark_at_the_start_of_a_file_reads_back(spark, tmp_path, route_by):
+    rows = [("\ufeff" * (n % 3) + str(n), "ab"[n % 2]) for n in range(40)]
+    table = local_frame(spark, rows, "word string, route string")
+    write_delimited(table, str(tmp_path), route_by=route_by)
+    assert any(part.read_text().startswith("\ufeff") for part in tmp_path.rglob("part-*.txt"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
+        read_back = read_delimited(spark, str(tmp_path), table.schema, route_by=route_by)
+        assert rows_of(read_back) == rows_of(table)
+
+
 def test_each_route_is_sorted_across_several_files(spark, tmp_path, as_if_large):
     table = spark.range(2000).select((F.col("id") % 2).alias("route"), F.hash("id").alias("n"))
     write_delimited(table, str(tmp_path), route_by="route", order_by=["n"])

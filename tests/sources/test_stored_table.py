@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linemill.runtime import filesystem
 from linemill.runtime.session import local_frame
-from linemill.sources.stored_table import StoredTable
+from linemill.sources.stored_table import Partition, StoredTable
 from tests.support import rows_of
 
 SCHEMA = "key string, n bigint"
@@ -19,7 +19,8 @@ def add_up(rows):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path), SCHEMA, ["key"], "initial", F.substring("key", 1, 1))
+    initials = Partition("initial", F.substring("key", 1, 1))
+    return StoredTable(spark, str(tmp_path), SCHEMA, ["key"], add_up, initials)
 
 
 @pytest.fixture
@@ -30,31 +31,43 @@ def rows(spark):
 def test_a_named_change_counts_once(table, rows):
     assert rows_of(table.read()) == []
     for name in ("first", "second/try", "first", "second/try"):
-        table.merge(rows(a=1), add_up, name)
+        table.merge(rows(a=1), name)
     assert rows_of(table.read()) == [("a", 2)]
 
 
 def test_a_merge_keeps_the_rows_of_other_keys(table, rows, at_any_size):
-    table.merge(rows(a=1, ab=1), add_up)
-    table.merge(rows(a=1, ac=1), add_up)
+    table.merge(rows(a=1, ab=1))
+    table.merge(rows(a=1, ac=1))
     assert rows_of(table.read()) == [("a", 2), ("ab", 1), ("ac", 1)]
 
 
-def test_only_touched_partitions_are_rewritten(table, rows, tmp_path):
-    table.merge(rows(a=1, ab=1, b=1), add_up)
-    untouched = set((tmp_path / "rows/initial=b").iterdir())
+def test_an_upsert_replaces_only_its_keys_and_rewrites_no_file(table, rows, tmp_path):
+    table.merge(rows(a=1, ab=1, b=1))
+    earlier_files = set(tmp_path.rglob("*.parquet"))
     table.upsert(rows(a=5, c=1))
     assert rows_of(table.read()) == [("a", 5), ("ab", 1), ("b", 1), ("c", 1)]
-    assert set((tmp_path / "rows/initial=b").iterdir()) == untouched
+    assert earlier_files < set(tmp_path.rglob("*.parquet"))
+
+
+def test_a_small_change_writes_as_much_into_a_large_table_as_into_a_small(spark, tmp_path, rows):
+    def bytes_written(size):
+        table = StoredTable(spark, f"{tmp_path}/{size}", SCHEMA, ["key"], add_up)
+        table.merge(spark.range(size).selectExpr("string(id) AS key", "id AS n"))
+        earlier_files = set(tmp_path.rglob("*.parquet"))
+        table.merge(rows(a=1))
+        return sum(file.stat().st_size for file in set(tmp_path.rglob("*.parquet")) - earlier_files)
+
+    assert bytes_written(300_000) == bytes_written(3)
 
 
 def test_deleting_can_empty_a_partition(table, rows):
-    table.merge(rows(a=1, b=1, bc=1, **{"%": 1, " ": 1}), add_up)
+    table.merge(rows(a=1, b=1, bc=1, **{"%": 1, " ": 1}))
     table.delete(rows(a=0, b=0, z=0, **{"%": 0, " ": 0}).select("key"))
     assert rows_of(table.read()) == [("bc", 1)]
 
 
-def test_only_unseen_rows_are_appended(table, rows):
+def test_only_unseen_rows_are_appended(spark, tmp_path, rows):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key", "n"])
     table.append_unseen(rows(a=1).union(rows(a=1)))
     table.append_unseen(rows(a=1, b=1).union(rows(a=2)))
     assert rows_of(table.read()) == [("a", 1), ("a", 2), ("b", 1)]
@@ -62,42 +75,43 @@ def test_only_unseen_rows_are_appended(table, rows):
 
 @pytest.mark.parametrize("failing_step", ["_write", "_publish", "_mark_applied"])
 def test_a_change_that_stops_at_any_step_is_completed_by_a_rerun(table, rows, failing_step):
-    table.merge(rows(a=1, b=1), add_up, "first")
+    table.merge(rows(a=1, b=1), "first")
     with patch.object(StoredTable, failing_step, side_effect=OSError), pytest.raises(OSError):
-        table.merge(rows(a=10), add_up, "second")
-    table.merge(rows(a=10), add_up, "second")
+        table.merge(rows(a=10), "second")
+    table.merge(rows(a=10), "second")
     assert rows_of(table.read()) == [("a", 11), ("b", 1)]
 
 
-def test_a_partition_lost_while_publishing_is_restored(table, rows, tmp_path):
-    def lose_partition(*_):
-        rows().write.mode("overwrite").parquet(f"{tmp_path}/rows/initial=a")
-        raise OSError
-
-    table.merge(rows(a=1, ab=1), add_up, "first")
-    with patch.object(StoredTable, "_publish", lose_partition), pytest.raises(OSError):
-        table.merge(rows(a=10), add_up, "second")
-    table.merge(rows(c=1), add_up, "third")
-    assert rows_of(table.read()) == [("a", 11), ("ab", 1), ("c", 1)]
+def test_a_layer_that_was_never_published_does_not_count(table, rows):
+    table.merge(rows(a=1, ab=1), "first")
+    with patch.object(StoredTable, "_publish", side_effect=OSError), pytest.raises(OSError):
+        table.upsert(rows(a=10))
+    table.merge(rows(c=1), "third")
+    assert rows_of(table.read()) == [("a", 1), ("ab", 1), ("c", 1)]
 
 
 def test_a_stopped_first_change_leaves_nothing_behind(table, rows):
     with patch.object(filesystem, "write_note", side_effect=OSError), pytest.raises(OSError):
-        table.merge(rows(a=1), add_up, "first")
+        table.merge(rows(a=1), "first")
     assert rows_of(table.read()) == []
-    table.merge(rows(a=1), add_up, "first")
+    table.merge(rows(a=1), "first")
     assert rows_of(table.read()) == [("a", 1)]
 
 
 def test_a_merge_keeps_rows_that_were_appended(table, rows):
     table.append_unseen(rows(a=1))
-    table.merge(rows(b=1), add_up)
+    table.merge(rows(b=1))
     assert rows_of(table.read()) == [("a", 1), ("b", 1)]
 
 
-def test_the_number_of_buckets_is_fixed_at_creation(spark, tmp_path, rows):
-    counts = dict.fromkeys("abcdefgh", 1)
-    for buckets in (2, 5):
-        table = StoredTable.bucketed(spark, str(tmp_path), SCHEMA, "key", buckets)
-        table.merge(rows(**counts), add_up)
-    assert rows_of(table.read()) == [(key, 2) for key in counts]
+def test_compaction_keeps_layers_few_and_remembers_deletions_and_names(spark, tmp_path, rows):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], add_up)
+    table.merge(spark.range(50_000).selectExpr("string(id) AS key", "id AS n"))
+    table.delete(rows(**{"1": 0}))
+    table.upsert(rows(**{"2": 7}))
+    for name in "abcdefa":
+        table.merge(rows(**{"2": 1, "3": 1}), name)
+    expected = [("2", 13), ("3", 9)]
+    assert rows_of(table.read(F.col("key").isin("1", "2", "3"))) == expected
+    assert len(list((tmp_path / "layers").iterdir())) <= 7
+    assert rows_of(spark.read.parquet(table.compact()).where("key IN ('1', '2', '3')")) == expected

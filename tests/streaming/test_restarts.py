@@ -19,7 +19,7 @@ from linemill.plans.weather.sql import STATION_TOTALS_SQL
 from linemill.sources.lines import table_path
 from linemill.sources.stored_table import StoredTable
 from linemill.streaming import sql
-from tests.support import assert_matches_sql, rows_of, write_files
+from tests.support import assert_matches_sql, rows_of, weather_line, write_files
 
 STREAMS = {
     "keep_word_counts": ("text_lines", WORD_COUNTS_SQL),
@@ -130,6 +130,20 @@ def test_late_readings_go_to_the_side_output(spark, follow, tmp_path):
     assert rows_of(late) == [(datetime(2024, 1, 1, 0, 59), datetime(2024, 1, 2, 1))]
 
 
+def test_an_alert_is_raised_once_and_only_beyond_three_spreads(follow, tmp_path):
+    january = [weather_line(datetime(2000, 1, day, 0), 10 * (day % 2)) for day in range(1, 31)]
+    stations = {"hrly_00001.txt": january, "hrly_00002.txt": january[1:]}
+    archive = write_files(tmp_path / "archive", stations)
+    readings = ["00001 202401010000 20", "00001 202401010100 21", "00002 202401010000 99"]
+    follow("keep_temperature_alerts", {"1.txt": readings}, archive)
+    forget_last_commit(tmp_path / "output")
+    later = [readings[1], "00001 202401020000 -11", "00001 202402010000 99"]
+    assert rows_of(follow("keep_temperature_alerts", {"2.txt": later}, archive)) == [
+        (None, "00001", datetime(2024, 1, 1, 1), 21, 5.0, 5.0),
+        (None, "00001", datetime(2024, 1, 2), -11, 5.0, 5.0),
+    ]
+
+
 def test_enriched_readings_get_a_folder_per_route(follow, tmp_path):
     register = write_files(tmp_path / "register", {"s.txt": ["s Old x", "s New y"]})
     readings = ["s 202401010000 1", "t 202401010000 2"]

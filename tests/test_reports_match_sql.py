@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from linemill.jobs import ingest, numbers, people, stations, text, weather
+from linemill.jobs import chains, ingest, numbers, people, stations, text, weather
 from linemill.jobs import sql as job_sql
 from linemill.plans.citations import counts, network
 from linemill.plans.citations import sql as citation_sql
@@ -20,7 +20,7 @@ from linemill.plans.text import anagrams, index, phrases, words
 from linemill.plans.text import sql as text_sql
 from linemill.plans.weather import climate, series, summaries, tables
 from linemill.plans.weather import sql as weather_sql
-from linemill.streaming import accounts, readings, totals
+from linemill.streaming import accounts, alerts, readings, totals
 from linemill.streaming import sql as stream_sql
 from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, plan_of, session_settings
 
@@ -102,6 +102,10 @@ SQL_OF_REPORT = {
     readings.stream_station_sessions: stream_sql.STATION_SESSIONS_SQL,
     accounts.stream_profile_upsert: stream_sql.LATEST_PROFILES_SQL,
     accounts.stream_search_leaders: stream_sql.SEARCH_LEADERS_SQL,
+    alerts.stream_temperature_alerts: stream_sql.TEMPERATURE_ALERTS_SQL,
+    chains.chained_top_clicks: job_sql.CHAINED_TOP_CLICKS_SQL,
+    ingest.file_store_restore_job: job_sql.STORED_BLOCKS_SQL,
+    weather.reading_archive_job: job_sql.ARCHIVED_READINGS_SQL,
 }
 
 # The corner cases go through the plans meant for very large data.
