@@ -66,18 +66,25 @@ class Adjacency:
         and 1 to their ``distance``. ``keep`` then aggregates the rows with the same ``keys``.
         Only the copies of the latest hop are marked ``is_new`` and travel on; the others stay.
         """
-        stay_and_travel = F.expr("explode(if(is_new, array(false, true), array(false)))")
-        travels = F.expr(f"{self._leaves_vertex} AND is_new")
-        destination, distance = F.expr("if(is_new, dst, vertex)"), F.expr("distance + int(is_new)")
 
         def settle(arrived: DataFrame) -> DataFrame:
+            distance = F.expr("distance + int(is_new)")
             return arrived.withColumn("distance", distance).groupBy(*keys).agg(*keep)
 
         rows = settle(self.send(rows).withColumn("is_new", F.lit(True)))
         for _ in range(hops - 1):
-            senders = rows.withColumn("is_new", stay_and_travel)
-            if self._hubs:
-                senders = self._hubs.replicate(senders).where("is_new OR _shard = 0")
-            moved = senders.join(self._edges, travels, "left").withColumn("vertex", destination)
-            rows = settle(moved.where("vertex IS NOT NULL"))
+            rows = settle(self.hop(rows, F.col("is_new")))
         return rows
+
+    def hop(self, rows: DataFrame, travels: Column) -> DataFrame:
+        """All ``rows``, and copies along their edges of those that travel, marked ``is_new``.
+
+        Unlike a union with :meth:`send`, this reads ``rows`` once, so hops can be chained.
+        """
+        stay_and_travel = F.when(travels, F.lit([False, True])).otherwise(F.lit([False]))
+        senders = rows.withColumn("is_new", F.explode(stay_and_travel))
+        if self._hubs:
+            senders = self._hubs.replicate(senders).where("is_new OR _shard = 0")
+        joined = senders.join(self._edges, F.expr(f"{self._leaves_vertex} AND is_new"), "left")
+        moved = joined.withColumn("vertex", F.expr("if(is_new, dst, vertex)"))
+        return moved.where("vertex IS NOT NULL")

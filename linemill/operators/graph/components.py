@@ -14,7 +14,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after its smallest vertex. The graph is contracted at random
     (Bögeholz, Brand and Todor, 2020): every vertex merges into the lowest-ranked of itself and
     its neighbours, under a new ranking each time. That takes a logarithmic number of ever
-    smaller steps, also on a graph that is one long path.
+    smaller steps, also on a graph that is one long path. Two steps in three rank the vertices
+    by their own order instead, which folds up a star around a small vertex at once.
     """
     levels: list[Snapshot] = []
     remaining = None
@@ -30,10 +31,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower = f"if(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst)"
+    def rank(vertex: str) -> str:
+        return f"xxhash64({seed}, {vertex})" if seed % 3 == 2 else vertex
+
+    lower = f"if({rank('src')} < {rank('dst')}, src, dst)"
     return (
         edges.unionByName(reversed_edges(edges))
         .selectExpr("src AS vertex", f"{lower} AS candidate")
         .groupBy("vertex")
-        .agg(F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS label"))
+        .agg(F.expr(f"min_by(candidate, {rank('candidate')}) AS label"))
     )

@@ -1,19 +1,31 @@
 """Shortest and longest paths, of any length."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linemill.operators.columns import union_all
 from linemill.operators.graph.adjacency import HOPS_PER_SNAPSHOT, Adjacency
+from linemill.operators.joins import balanced_join
 from linemill.runtime.scratch import Snapshot
 
+# Finished rows lie in one table per block of hops, until there are this many of those.
+_TABLES_BEFORE_MERGING = 32
+
 
 def shortest_distances(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """``(root, vertex, distance)`` for each ``root`` and all that it reaches, itself included."""
-    starts = roots.selectExpr("root", "root AS vertex")
-    first_arrival = [F.min("distance").alias("distance"), F.bool_and("is_new").alias("is_new")]
-    return _spread(edges, starts, ["root", "vertex"], first_arrival)
+    keys, new_rows = ["root", "vertex"], F.count_if("is_new")
+    keep = [F.min("distance").alias("distance"), F.bool_and("is_new").alias("is_new")]
+    starts = roots.selectExpr("root", "root AS vertex", "0 AS distance", "true AS is_new")
+    state = Snapshot(starts, new=new_rows)
+    with Adjacency(edges) as adjacency:
+        while state.metrics["new"]:
+            reached = adjacency.advance(state.rows.where("is_new"), keys, keep, HOPS_PER_SNAPSHOT)
+            settled = state.rows.withColumn("is_new", F.lit(False))
+            merged = settled.unionByName(reached).groupBy(*keys).agg(*keep)
+            earlier, state = state, Snapshot(merged, new=new_rows)
+            earlier.discard()
+    return state.rows.drop("is_new")
 
 
 def longest_distances(edges: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -21,34 +33,80 @@ def longest_distances(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 
     ``distance`` is the length of the longest path that ends at the vertex. ``origin`` is the
     smallest vertex without incoming edges from which it can be reached.
+
+    A vertex with just one incoming edge hangs from the nearest junction above it, which is found
+    in a logarithmic number of steps. A junction sends its result on once, when all that enters
+    it has arrived, so every edge carries a single message.
     """
-    origins = (
-        vertices.selectExpr("vertex", "false AS is_entered")
-        .unionByName(edges.selectExpr("dst AS vertex", "true AS is_entered"))
+    hanging = _hang_from_junctions(edges, vertices)
+    junctions = hanging.rows.where("offset = 0")
+    sources = hanging.rows.selectExpr("vertex AS src", "junction", "offset")
+    entering = balanced_join(
+        edges, junctions.selectExpr("vertex AS dst", "entries"), ["dst"], right_bytes=hanging.bytes
+    )
+    shortcuts = balanced_join(entering, sources, ["src"], "left", right_bytes=hanging.bytes)
+    settled = _settle_in_order(
+        Snapshot(shortcuts.selectExpr("junction AS src", "dst", "offset + 1 AS length", "entries")),
+        junctions.where("entries = 0"),
+    )
+    ends = Snapshot(settled.withColumnRenamed("vertex", "junction"))
+    return balanced_join(hanging.rows, ends, ["junction"], "left").selectExpr(
+        "vertex", "distance + offset AS distance", "origin"
+    )
+
+
+def _hang_from_junctions(edges: DataFrame, vertices: DataFrame) -> Snapshot:
+    """Each vertex with its number of ``entries``, its ``junction`` and its ``offset`` below it."""
+    climbing = F.count_if("climbs")
+    state = Snapshot(
+        union_all([vertices.select("vertex"), edges.selectExpr("dst AS vertex", "src")])
         .groupBy("vertex")
-        .agg(F.bool_or("is_entered").alias("is_entered"))
-        .where("NOT is_entered")
-        .selectExpr("vertex", "vertex AS origin")
+        .agg(
+            F.count("src").alias("entries"),
+            F.expr("if(count(src) = 1, min(src), vertex) AS junction"),
+            F.expr("int(count(src) = 1) AS offset"),
+            F.expr("count(src) = 1 AS climbs"),
+        ),
+        climbing=climbing,
     )
-    last_arrival = [
-        F.max("distance").alias("distance"),
-        F.min("origin").alias("origin"),
-        F.bool_or("is_new").alias("is_new"),
-    ]
-    return _spread(edges, origins, ["vertex"], last_arrival).select("vertex", "distance", "origin")
-
-
-def _spread(
-    edges: DataFrame, starts: DataFrame, keys: Sequence[str], keep: Sequence[Column]
-) -> DataFrame:
-    """Advance from ``starts`` until no row is new. Settled rows stay out of the hops."""
-    new_rows = F.count_if("is_new")
-    state = Snapshot(starts.selectExpr("*", "0 AS distance", "true AS is_new"), new=new_rows)
-    with Adjacency(edges) as adjacency:
-        while state.metrics["new"]:
-            reached = adjacency.advance(state.rows.where("is_new"), keys, keep, HOPS_PER_SNAPSHOT)
-            settled = state.rows.withColumn("is_new", F.lit(False))
-            merged = settled.unionByName(reached).groupBy(*keys).agg(*keep)
-            earlier, state = state, Snapshot(merged, new=new_rows)
-            earlier.discard()
-    return state.rows.drop("is_new")
+    while state.metrics["climbing"]:
+        above = state.rows.select(F.col("vertex").alias("junction"), F.struct("*").alias("up"))
+        joined = balanced_join(
+            state.rows.where("climbs"), above, ["junction"], "left", right_bytes=2 * state.bytes
+        )
+        jumped = state.rows.where("NOT climbs").union(
+            joined.selectExpr("vertex", "entries", "up.junction", "offset + up.offset", "up.climbs")
+        )
+        earlier, state = state, Snapshot(jumped, climbing=climbing)
+        earlier.discard()
+    return state
+
+
+def _settle_in_order(edges: Snapshot, origins: DataFrame) -> DataFrame:
+    """The longest paths along edges that have a ``length``, and their target's ``entries``."""
+    is_ready = F.expr("arrived = awaited AND NOT sent")
+    starts = origins.selectExpr(
+        "vertex", "0 AS distance", "vertex AS origin", "0L AS arrived", "0L AS awaited"
+    )
+    state = Snapshot(starts.withColumn("sent", F.lit(False)), ready=F.count_if(is_ready))
+    finished = [state.rows.where("sent")]
+    with Adjacency(edges.rows, edges.bytes) as adjacency:
+        while state.metrics["ready"]:
+            rows = state.rows.where("NOT sent")
+            for _ in range(HOPS_PER_SNAPSHOT):
+                rows = (
+                    adjacency.hop(rows, is_ready)
+                    .groupBy("vertex")
+                    .agg(
+                        F.expr("max(distance + if(is_new, length, 0)) AS distance"),
+                        F.expr("min(origin) AS origin"),
+                        F.expr("sum(if(is_new, 1, arrived)) AS arrived"),
+                        F.expr("max(if(is_new, entries, awaited)) AS awaited"),
+                        F.expr("bool_or(NOT is_new AND arrived = awaited) AS sent"),
+                    )
+                )
+            state = Snapshot(rows, ready=F.count_if(is_ready))
+            finished.append(state.rows.where("sent"))
+            if len(finished) == _TABLES_BEFORE_MERGING:
+                finished = [Snapshot(union_all(finished)).rows]
+    return union_all(finished).select("vertex", "distance", "origin")

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from linemill.operators.columns import union_all
 from linemill.operators.graph.degrees import degrees
-from linemill.operators.joins import balanced_join, grid_join
+from linemill.operators.joins import balanced_join, grid_join, many_to_many_join
 from linemill.runtime.scratch import Snapshot, materialize
 
 HUB_DEGREE = 256
-_MOST_HUBS = 1000
 
 
 def two_hop_counts(edges: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
@@ -20,15 +19,12 @@ def two_hop_counts(edges: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
 
     Two-hop paths are listed one by one, except through hubs: vertices that carry as many paths
     as one with ``hub_degree`` edges each way, and many times more than they have edges. What
-    reaches a set of hubs is worked out once for all vertices that this same set points at. Only
-    the busiest thousand are treated so; paths through any others are listed.
+    reaches a set of hubs is worked out once for all vertices that this same set points at.
     """
     paths = F.col("in_degree").cast("double") * F.col("out_degree")
     hubs = Snapshot(
         degrees(edges)
         .where((paths > hub_degree**2) & (F.least("in_degree", "out_degree") > hub_degree**0.5))
-        .orderBy(paths.desc(), "vertex")
-        .limit(_MOST_HUBS)
         .select(F.col("vertex").alias("via"))
     )
     first_hops = edges.selectExpr("src AS origin", "dst AS via")
@@ -36,15 +32,15 @@ def two_hop_counts(edges: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
     if not hubs.count:
         return _count(_listed_origins(first_hops, last_hops, last_hops))
 
-    plain_hops = last_hops.join(F.broadcast(hubs.rows), "via", "left_anti")
-    hub_sets = materialize(
-        last_hops.join(F.broadcast(hubs.rows), "via", "left_semi")
-        .groupBy("vertex")
-        .agg(F.sort_array(F.collect_list("via")).alias("hubs"))
-    )
-    set_members = hub_sets.select("hubs").distinct().withColumn("via", F.explode("hubs"))
+    plain_hops = balanced_join(last_hops, hubs, ["via"], "left_anti")
+    hub_hops = materialize(balanced_join(last_hops, hubs, ["via"], "left_semi"))
+    # A set of any size is named by a 128-bit digest, and listed by the first vertex that has it.
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "via")) for half in range(2)))
+    hub_sets = materialize(hub_hops.groupBy("vertex").agg(digest.alias("hubs")))
+    firsts = Snapshot(hub_sets.groupBy("hubs").agg(F.min("vertex").alias("vertex")))
+    set_members = materialize(balanced_join(hub_hops, firsts, ["vertex"]).select("hubs", "via"))
     set_origins = materialize(
-        balanced_join(first_hops, set_members, ["via"]).select("hubs", "origin").distinct()
+        many_to_many_join(first_hops, set_members, ["via"]).select("hubs", "origin").distinct()
     )
 
     # Origins that are both listed and behind a hub must count once, and the vertex itself never.

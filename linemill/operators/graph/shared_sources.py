@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from linemill.operators.joins import CELL_PAIRS, balanced_join, grid_join
 from linemill.runtime.scratch import Snapshot, materialize
 
+_ROUNDING = 1e-9
+
 
 def pairs_with_shared_sources(
     edges: DataFrame,
     cell_pairs: int = CELL_PAIRS,
     weight: Callable[[Column], Column] = lambda out_degree: F.lit(1),
+    least_shared: float = 0.0,
 ) -> DataFrame:
     """Every pair ``a < b`` with at least two common sources, exactly.
 
     Returns ``a``, ``b``, ``a_degree``, ``b_degree`` and ``shared``: the number of common sources,
-    or the sum of the ``weight`` that each gets from its number of targets.
+    or the sum of the ``weight`` that each gets from its number of targets. A target whose sources
+    together weigh less than ``least_shared`` cannot share that much, and is never paired.
 
     This is a prefix filter, as used in set similarity joins. Each target sets aside its busiest
     source. Of two common sources the less busy one is set aside by neither target, so it still
@@ -29,8 +33,12 @@ def pairs_with_shared_sources(
     ranked = balanced_join(edges, out_degrees, ["src"], "left")
     targets = Snapshot(
         ranked.groupBy("dst")
-        .agg(F.count("*").alias("degree"), F.max(F.struct("out_degree", "src")).alias("busiest"))
-        .where("degree >= 2")
+        .agg(
+            F.count("*").alias("degree"),
+            F.sum(weight(F.col("out_degree"))).alias("weight"),
+            F.max(F.struct("out_degree", "src")).alias("busiest"),
+        )
+        .where((F.col("degree") >= 2) & (F.col("weight") >= least_shared - _ROUNDING))
         .selectExpr("dst", "degree", "busiest.out_degree AS top_size", "busiest.src AS top")
     )
 

@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.operators.joins import balanced_join
-from linemill.runtime.scratch import Snapshot
+from linemill.runtime import settings
+from linemill.runtime.scratch import Snapshot, materialize
 
 _PARTITIONS_PER_LANE = 256
-_KEYS_PER_WORD = 2
+_FEWEST_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 2, 6
+_WORDS_PER_PAGE = 1024
 _BITS_PER_KEY = 8
 
 
@@ -45,18 +47,28 @@ def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
 
 
 def bloom_filter(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Keep all rows whose key is in ``keys``, and those of under 0.1% of the other keys.
+    """Keep all rows whose key is in ``keys``, and those of very few other keys.
 
     The keys are folded into a blocked Bloom filter, in which each sets eight bits of one 64-bit
-    word. The filter is a table of words, whose size does not depend on how long the keys are.
+    word. The words go to every task as one packed array, so ``df`` is not shuffled. With 32 bits
+    per key, under 0.1% of the other keys pass. To stay within the broadcast limit the filter gets
+    by with 11 bits, and then about 2% pass. Only beyond that are the words joined as a table.
     """
+    spark = df.sparkSession
     key_count = keys.agg(F.approx_count_distinct(F.xxhash64(*on))).first()[0]
-    word_count = max(1024, key_count // _KEYS_PER_WORD)
+    room = settings.broadcast_bytes(spark) // 8
+    roomy = max(_WORDS_PER_PAGE, key_count // _FEWEST_KEYS_PER_WORD)
+    is_packed = key_count < room * _MOST_KEYS_PER_WORD
+    word_count = min(roomy, room) if is_packed else roomy
     word = F.pmod(F.xxhash64(*on), F.lit(word_count))
     mask = _bit_mask(F.xxhash64(F.lit("bits"), *on))
 
-    words = Snapshot(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
-    probed = balanced_join(df.withColumn("_word", word), words, ["_word"])
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    if is_packed:
+        bits = F.get(materialize(_packed(words, word_count)).scalar(), word.cast("int"))
+        probed = df.withColumn("_bits", bits)
+    else:
+        probed = balanced_join(df.withColumn("_word", word), Snapshot(words), ["_word"])
     unset = mask.bitwiseAND(F.bitwise_not("_bits"))
     return probed.where(unset == 0).select(*df.columns)
 
@@ -77,6 +89,15 @@ def split_points(df: DataFrame, column: str, ranges: int, accuracy: int = 250) -
     )
 
 
+def _packed(words: DataFrame, count: int) -> DataFrame:
+    """One row with an array of all ``count`` words, put together page by page."""
+    every = words.sparkSession.range(count).toDF("_word").join(words, "_word", "left").fillna(0)
+    pages = every.groupBy(F.expr(f"_word div {_WORDS_PER_PAGE} AS page")).agg(
+        F.sort_array(F.collect_list(F.struct("_word", "_bits")))["_bits"].alias("words")
+    )
+    return pages.agg(F.flatten(F.sort_array(F.collect_list(F.struct("*")))["words"]).alias("words"))
+
+
 def _bit_mask(digest: Column) -> Column:
     """A word in which each of the low six-bit groups of ``digest`` has set one bit."""
     mask = F.lit(0).cast("bigint")

@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 from linemill.operators.columns import union_all
 from linemill.operators.graph.degrees import degrees
 from linemill.operators.graph.shared_sources import pairs_with_shared_sources
-from linemill.operators.joins import balanced_join
+from linemill.operators.joins import balanced_join, many_to_many_join
 from linemill.operators.linear import fit_linear
 from linemill.operators.ranking import top_rows
-from linemill.plans.citations.counts import most_cited
 from linemill.plans.citations.edges import stored_edges
 from linemill.runtime.scratch import Snapshot, materialize
-from linemill.runtime.settings import shuffle_partitions
 
 # Added to a rule's base, so that two out of two counts for less than twenty out of twenty.
 _PRIOR_CITERS = 5
@@ -27,6 +25,7 @@ _PRIOR_CITERS = 5
 _FOCUSED_REFERENCES = 20
 # More than a single citing patent can give, however focused it is.
 _MIN_SUPPORT = 1.1
+_RANKING_PAGE = 256
 
 
 def suggest_citations(
@@ -35,8 +34,8 @@ def suggest_citations(
     """``(patent, place, suggested_patent, score)``: each patent's best uncited earlier patents.
 
     A rule holds if several patents, and ``min_confidence`` of all that cite A, cite B too;
-    or if B makes up that share of what A cites. ``score`` is the model's probability of a
-    citation. A patent that no rule applies to gets no suggestions.
+    or if A cites B, which counts for less the more A cites. ``score`` is the model's probability
+    of a citation. A patent that no rule applies to gets no suggestions.
     """
     candidates = Snapshot(_candidates(edges, min_confidence), cited=F.count_if("is_cited"))
     features = [F.col(name) for name in candidates.rows.drop("src", "dst", "is_cited").columns]
@@ -56,26 +55,54 @@ def suggest_citations(
     return best.select("patent", "place", "suggested_patent", "score")
 
 
+def suggest_most_cited(edges: DataFrame, patents: DataFrame, per_patent: int) -> DataFrame:
+    """``(src, place, dst)``: the most cited earlier patents that each ``src`` does not cite.
+
+    The ranking is read in pages, until every patent has its suggestions or no earlier one is left.
+    """
+    ranking = materialize(edges.groupBy("dst").agg((-F.count("*")).alias("rank")))
+    waiting = patents.select("src").distinct().withColumn("placed", F.lit(0))
+    found = [edges.selectExpr("src", "0 AS place", "dst").limit(0)]
+    while True:
+        earlier = ranking.where(F.col("dst") < F.lit(waiting.agg(F.max("src")).first()[0]))
+        page = earlier.orderBy("rank", "dst").take(_RANKING_PAGE)
+        if not page:
+            return union_all(found)
+        ranking = ranking.where(f"array(rank, dst) > array({page[-1].rank}L, {page[-1].dst}L)")
+        listed = [row.dst for row in page]
+        cited = edges.where(F.col("dst").isin(listed)).groupBy("src")
+        eligible = F.filter(F.lit(listed), lambda patent: patent < F.col("src"))
+        uncited = F.array_except(eligible, F.coalesce("cited", F.array()))
+        served = materialize(
+            waiting.join(cited.agg(F.collect_set("dst").alias("cited")), "src", "left").select(
+                "src", "placed", F.slice(uncited, 1, per_patent - F.col("placed")).alias("picks")
+            )
+        )
+        picks = served.select("src", "placed", F.posexplode("picks").alias("offset", "dst"))
+        found.append(picks.selectExpr("src", "placed + offset + 1 AS place", "dst"))
+        waiting = served.selectExpr("src", "placed + size(picks) AS placed")
+        waiting = waiting.where(F.col("placed") < per_patent)
+
+
 def held_out_recall(edges: DataFrame, per_patent: int = 5, one_in: int = 10) -> DataFrame:
     """Hide one citation in ten, suggest from the rest, and count the hidden ones that come back.
 
     One row for each number of ``suggestions`` per patent: the ``hidden_count`` and the share of
-    those that are found, by the model and by always suggesting the most cited patents.
+    those that are found, by the model and by :func:`suggest_most_cited`.
     """
     is_hidden = F.pmod(F.xxhash64("src", "dst"), F.lit(one_in)) == 0
     known, hidden = edges.where(~is_hidden), edges.where(is_hidden)
     suggested = suggest_citations(known, per_patent).selectExpr(
         "patent AS src", "suggested_patent AS dst", "place"
     )
-    # At most ``per_patent`` rows, so it is safe to broadcast.
-    popular = most_cited(known, per_patent).selectExpr("patent AS dst", "place AS popular_place")
+    popular = suggest_most_cited(known, hidden, per_patent).toDF("src", "popular_place", "dst")
 
     def recall(place: str) -> Column:
         return F.count_if(F.col(place) <= F.col("suggestions")) / F.count("*")
 
     return (
         hidden.join(suggested, ["src", "dst"], "left")
-        .join(F.broadcast(popular), "dst", "left")
+        .join(popular, ["src", "dst"], "left")
         .withColumn("suggestions", F.explode(F.sequence(F.lit(1), F.lit(per_patent))))
         .groupBy("suggestions")
         .agg(
@@ -103,14 +130,15 @@ def _rules(citations: DataFrame, patents: Snapshot, min_confidence: float) -> Da
     both_ways = """inline(array(
         struct(a AS dst, b AS implied, a_degree AS base, b_degree AS implied_citers),
         struct(b AS dst, a AS implied, b_degree AS base, a_degree AS implied_citers)))"""
+    edges = citations.select("src", "dst")
     cocited = (
-        pairs_with_shared_sources(citations.select("src", "dst"), weight=_support_from)
+        pairs_with_shared_sources(edges, weight=_support_from, least_shared=_MIN_SUPPORT)
         .selectExpr(both_ways, "shared")
         .where(_is_rule(F.col("shared"), min_confidence))
     )
     references = citations.selectExpr("src AS dst", "dst AS implied", "1 / out_degree AS share")
     referred = balanced_join(
-        references.where(F.col("share") >= min_confidence),
+        references,
         patents.rows.selectExpr("vertex AS implied", "in_degree AS implied_citers"),
         ["implied"],
         "left",
@@ -149,10 +177,8 @@ def _candidates(edges: DataFrame, min_confidence: float) -> DataFrame:
         (F.rint(10 * F.log1p(F.coalesce(value, F.lit(0)))) / 10).alias(name)
         for name, value in evidence.items()
     ]
-    # Rules multiply the rows. Ranges share that work out, and keep a patent's evidence together.
-    in_ranges = citations.repartitionByRange(shuffle_partitions(edges.sparkSession), "src", "dst")
-    rules = Snapshot(_rules(citations, patents, min_confidence))
-    implied = balanced_join(in_ranges, rules, ["dst"]).drop("dst")
+    rules = materialize(_rules(citations, patents, min_confidence))
+    implied = many_to_many_join(citations, rules, ["dst"]).drop("dst")
     return (
         union_all([implied, edges.selectExpr("src", "dst AS implied", "true AS is_citation")])
         .where(F.col("implied") < F.col("src"))

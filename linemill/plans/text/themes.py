@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +15,8 @@ from linemill.runtime.session import local_frame
 from linemill.sources.lines import FILE, read_table
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-
-# A word in fewer files than this blurs the themes, and one in more is a function word.
-_MIN_FILE_SHARE, _MAX_FILE_SHARE = 0.005, 0.3
-_FILES_PER_UPDATE = 4096
+# A word in this many files gets half its weight: so few files say little about what goes together.
+_HALF_WEIGHT_FILES = 4
 
 
 @dataclass(frozen=True)
@@ -34,82 +31,86 @@ def discover_themes(
     lines: DataFrame,
     themes: int = 10,
     *,
-    vocabulary_size: int = 20_000,
+    own_slots: int = 16_000,
     leading_words: int = 10,
     iterations: int = 15,
     seed: int = 1,
 ) -> Themes:
     """Fit a topic model to the word counts of whole files, ignoring case and punctuation.
 
-    The model is a matrix of ``themes`` by up to ``vocabulary_size`` weights, over the words that
-    are in the most files without being function words. Every file gets a mix that sums to 1;
-    one without any such word gets an even mix.
+    Every file and every word takes part in every iteration, with words that are in most files or
+    in hardly any weighed down. The model's size is bounded all the same: the ``own_slots`` most
+    widespread words have a column each, and all others share as many columns by their hash.
+    Every file gets a mix that sums to 1; one without any word gets an even mix.
     """
     word = F.explode(F.regexp_extract_all(F.lower("line"), F.lit(_WORD), 0)).alias("word")
     frequencies = materialize(
         lines.select(*FILE, word).groupBy(*FILE, "word").agg(F.count("*").alias("occurrences"))
     )
-    files = Snapshot(lines.select(*FILE).distinct())
-    vocabulary = Snapshot(_vocabulary(frequencies, files.count, vocabulary_size))
-    if not vocabulary.count:
+    file_no = F.monotonically_increasing_id().cast("double")
+    files = Snapshot(lines.select(*FILE).distinct().withColumn("label", file_no))
+    spread = Snapshot(frequencies.groupBy("word").agg(F.count("*").alias("files")))
+    if not spread.count:
         no_words = local_frame(
             lines.sparkSession, [], "theme int, place int, word string, weight double"
         )
         no_mix = F.lit(None).cast("array<double>")
         return Themes(no_words, _shares(files.rows.withColumn("mix", no_mix), themes))
 
-    vectors = _count_vectors(frequencies, vocabulary)
+    slots = min(spread.count, 2 * own_slots)
+    vocabulary = Snapshot(_vocabulary(spread.rows, files.count, own_slots, slots))
+    weighted = balanced_join(balanced_join(frequencies, vocabulary, ["word"]), files, FILE)
+    vectors = _vectors(weighted, slots)
     model = LDA(
         k=themes,
         maxIter=iterations,
         seed=seed,
-        subsamplingRate=min(1.0, max(1 / iterations, _FILES_PER_UPDATE / files.count)),
+        subsamplingRate=1.0,
         learningOffset=1.0,
         docConcentration=[0.5],
         topicConcentration=0.5,
         optimizeDocConcentration=False,
     ).fit(vectors)
 
+    names = vocabulary.rows.groupBy("slot").agg(F.expr("max(struct(files, word)).word AS word"))
     words = (
         model.describeTopics(leading_words)
-        .select("topic", "termWeights", F.posexplode("termIndices").alias("offset", "word_no"))
-        .join(vocabulary.rows, "word_no")
+        .select("topic", "termWeights", F.posexplode("termIndices").alias("offset", "slot"))
+        .join(names, "slot")
         .selectExpr("topic", "offset + 1", "word", "termWeights[offset]")
         .toDF("theme", "place", "word", "weight")
     )
     mix = vector_to_array(F.col("topicDistribution")).alias("mix")
-    mixes = files.rows.join(model.transform(vectors).select(*FILE, mix), FILE, "left")
+    mixes = files.rows.join(model.transform(vectors).select("label", mix), "label", "left")
     return Themes(words, _shares(mixes, themes))
 
 
-def _vocabulary(frequencies: DataFrame, file_count: int, size: int) -> DataFrame:
-    fewest, most = (max(2, share * file_count) for share in (_MIN_FILE_SHARE, _MAX_FILE_SHARE))
-    spread = frequencies.groupBy("word").agg(F.count("*").alias("files"))
-    telling = spread.where(F.col("files").between(fewest, most))
-    ranked = top_rows(telling, [F.desc("files"), "word"], size)
-    return ranked.selectExpr("word", "place - 1 AS word_no")
+def _vocabulary(spread: DataFrame, file_count: int, own_slots: int, slots: int) -> DataFrame:
+    """Add each word's ``slot`` in the model and its ``weight``, which is never zero."""
+    files = F.col("files")
+    widespread = top_rows(spread, [files.desc(), "word"], own_slots).select("word", "place")
+    shared = own_slots + F.pmod(F.hash("word"), F.lit(max(slots - own_slots, 1)))
+    weight = F.ln((file_count + 1) / files) * files / (files + _HALF_WEIGHT_FILES)
+    return spread.join(widespread, "word", "left").select(
+        "word", files, F.coalesce(F.col("place") - 1, shared).alias("slot"), weight.alias("weight")
+    )
 
 
-def _count_vectors(frequencies: DataFrame, vocabulary: Snapshot) -> DataFrame:
-    """One sparse vector per file; it has at most one entry for each word of the vocabulary."""
-    # Stored in the layout of MLlib's vectors, the counts read back as such without any Python.
-    sparse_vector = F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
-        F.lit(vocabulary.count).alias("size"),
-        F.col("entries.word_no").alias("indices"),
-        F.col("entries.occurrences").cast("array<double>").alias("values"),
-    )
-    vectors = (
-        balanced_join(frequencies, vocabulary, ["word"])
-        .repartition(settings.shuffle_partitions(frequencies.sparkSession), *FILE)
-        .groupBy(*FILE)
-        .agg(F.sort_array(F.collect_list(F.struct("word_no", "occurrences"))).alias("entries"))
-        .select(*FILE, sparse_vector.alias("features"))
+def _vectors(weighted: DataFrame, slots: int) -> DataFrame:
+    """One sparse vector per file ``label``. The LIBSVM format gets them to MLlib without Python."""
+    spark = weighted.sparkSession
+    entries = F.sort_array(F.collect_list(F.struct("slot", "amount")))
+    printed = F.transform(entries, lambda entry: F.concat_ws(":", entry.slot + 1, entry.amount))
+    rows = (
+        weighted.groupBy("label", "slot")
+        .agg(F.expr("sum(occurrences * weight) AS amount"))
+        .repartition(settings.shuffle_partitions(spark), "label")
+        .groupBy("label")
+        .agg(F.concat_ws(" ", "label", printed).alias("row"))
     )
-    path = scratch_path(frequencies.sparkSession, "vectors")
-    vectors.write.parquet(path)
-    schema = vectors.select(*FILE).schema.add("features", VectorUDT())
-    return frequencies.sparkSession.read.schema(schema).parquet(path)
+    path = scratch_path(spark, "vectors")
+    rows.select("row").write.text(path)
+    return spark.read.format("libsvm").option("numFeatures", slots).load(path)
 
 
 def _shares(mixes: DataFrame, themes: int) -> DataFrame:

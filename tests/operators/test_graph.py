@@ -108,6 +108,18 @@ def test_longest_distances(spark):
     assert rows_of(found) == [(vertex, *path) for vertex, path in paths.items()]
 
 
+def test_a_long_plain_chain_takes_few_steps(spark):
+    edges = spark.range(2000).selectExpr("id AS src", "id + 1 AS dst")
+    found = longest_distances(edges, spark.range(2001).toDF("vertex"))
+    assert rows_of(found) == [(n, n, 0) for n in range(2001)]
+
+
+def test_targets_that_cannot_reach_the_support_are_never_paired(spark):
+    edges = spark.range(400_000).selectExpr("-1 - id % 2 AS src", "id div 2 AS dst")
+    pairs = pairs_with_shared_sources(edges, weight=lambda targets: 20 / targets, least_shared=1.1)
+    assert pairs.count() == 0
+
+
 @pytest.mark.parametrize("hub_degree", [1, 10, 1000])
 def test_two_hop_counts_are_exact_whatever_counts_as_a_hub(spark, hub_degree):
     expected = []

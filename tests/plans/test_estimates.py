@@ -12,7 +12,8 @@ from linemill.plans.people.mail import approx_distinct_addresses
 from linemill.plans.stations.reconcile import approx_reading_prefilter
 from linemill.plans.text.words import approx_frequent_words
 from linemill.plans.weather.summaries import approx_temperature_percentiles
-from tests.support import rows_of, write_data_folder
+from linemill.runtime import settings
+from tests.support import plan_of, rows_of, session_settings, write_data_folder
 
 ODD_LINES = [None, "", " "]
 
@@ -83,6 +84,15 @@ def test_a_bloom_filter_keeps_every_key_and_hardly_any_other(spark, at_any_size)
     assert members == 20_000 and others - members < 180
 
 
+def test_a_tightly_packed_filter_of_two_million_keys_shuffles_no_rows(spark):
+    rows = spark.range(3_000_000)
+    with session_settings(spark, {settings.BROADCAST_BYTES: str(3_000_000)}):
+        passed = bloom_filter(rows, rows.where("id < 2000000"), ["id"])
+    assert "Exchange" not in plan_of(passed)
+    members, others = passed.agg(F.expr("count_if(id < 2000000)"), F.count("*")).first()
+    assert members == 2_000_000 and others - members < 30_000
+
+
 def test_the_reading_prefilter_counts_whole_stations(spark, awkward_dir):
     counts = dict(approx_reading_prefilter(spark, awkward_dir).collect())
     assert counts.keys() >= {"", "00001", "00002", "99999"} and not counts.keys() & {"1", "77777"}

@@ -169,6 +169,18 @@ def test_themes_recover_the_topics_without_labels(spark, tmp_path):
     assert np.mean(fitting) > 0.9
 
 
+def test_words_that_are_each_in_a_third_of_the_files_still_make_themes(spark):
+    chance = random.Random(3)
+    files = {
+        f"{group}/{number}": [" ".join(f"{group}{chance.randrange(20)}" for _ in range(150))]
+        for group in "abc"
+        for number in range(40)
+    }
+    mixes = themes.discover_themes(lines_frame(spark, files), own_slots=45).mixes.toPandas()
+    leading = mixes.loc[mixes.groupby(["folder", "file_name"]).share.idxmax()]
+    assert leading.groupby("theme").folder.nunique().max() == 1
+
+
 def fields_of_citations():
     """Patents that each cite five of the eight classics of their field."""
     chance = random.Random(13)
@@ -197,6 +209,24 @@ def test_suggestions_bring_back_hidden_citations(spark, tmp_path):
     assert hidden_count > 150 and model_recall > 0.9 and most_cited_recall < 0.1
 
 
+def test_a_long_list_of_references_still_gives_suggestions(spark):
+    edges = local_frame(spark, [(200, 100), *((100, n) for n in range(21))], "src long, dst long")
+    assert suggestions.suggest_citations(edges).where("patent = 200").count() == 5
+
+
+def test_the_baseline_suggests_only_earlier_uncited_patents(spark):
+    chance = random.Random(4)
+    pairs = {(chance.randrange(900), chance.randrange(900)) for _ in range(3000)}
+    citers = Counter(dst for _, dst in pairs)
+    ranking = sorted(citers, key=lambda dst: (-citers[dst], dst))
+    expected = []
+    for src in sorted({src for src, _ in pairs}):
+        eligible = [dst for dst in ranking if dst < src and (src, dst) not in pairs]
+        expected += [(src, *placed) for placed in enumerate(eligible[:3], start=1)]
+    edges = local_frame(spark, list(pairs), "src long, dst long")
+    assert rows_of(suggestions.suggest_most_cited(edges, edges, 3)) == expected
+
+
 @pytest.mark.parametrize("folder", ["empty_dir", "awkward_dir"])
 @pytest.mark.parametrize(
     "report",
