@@ -42,22 +42,41 @@ def encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(parts)
 
 
+def follows_visible(data: np.ndarray) -> np.ndarray:
+    """Marks the bytes behind printable ASCII or a two-byte character from U+00C0 on."""
+    marked = np.zeros(len(data), bool)
+    marked[1:] = (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+    marked[2:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+    return marked
+
+
+def word_spaces(data: np.ndarray) -> np.ndarray:
+    """Marks the spaces that surely follow a visible character."""
+    return follows_visible(data) & (data == ord(" "))
+
+
 class WordwiseEncoder:
     """Encodes texts by passing to ``encode`` only the words that it has not met yet.
 
-    A word keeps the space before it. The memory of words is bounded; it favours those that came
-    first, among which are the common ones.
+    A word starts at each byte that ``borders`` marks, unless that is a text's last. The memory of
+    words is bounded; it favours those that came first, among which are the common ones.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]):
-        self._encode = encode
+    def __init__(
+        self,
+        encode: Callable[[pa.Array], pa.ListArray],
+        borders: Callable[[np.ndarray], np.ndarray] = word_spaces,
+    ):
+        self._encode, self._borders = encode, borders
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], ID_LISTS)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(texts)
-        cuts = _word_cuts(data, offsets)
-        known = len(self._words)
+        is_cut = np.append(self._borders(data), False)
+        is_cut[offsets - 1] = False
+        is_cut[offsets] = True
+        cuts, known = np.flatnonzero(is_cut), len(self._words)
         coded = pa.concat_arrays([self._words, binary_array(data, cuts)]).dictionary_encode()
         fresh = self._encode(coded.dictionary[known:].cast(pa.string()))
         ids = pa.concat_arrays([self._ids, fresh])
@@ -67,17 +86,3 @@ class WordwiseEncoder:
         by_word = ids.take(coded.indices[known:])
         first_words = np.searchsorted(cuts, offsets)
         return list_array(by_word.values, by_word.offsets.to_numpy()[first_words])
-
-
-def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and the inner spaces that surely follow a visible character.
-
-    Such characters are those of printable ASCII and the two-byte ones from U+00C0 on.
-    """
-    after_visible = np.zeros(len(data), bool)
-    after_visible[1:] = (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-    after_visible[2:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    is_cut = np.append(after_visible & (data == 0x20), False)
-    is_cut[offsets - 1] = False
-    is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
