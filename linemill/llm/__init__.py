@@ -3,10 +3,3 @@
 The operators read a frame of documents with the columns ``doc_id`` and ``text``. Other columns
 are ignored, or passed through untouched, whatever their names.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,6 +15,7 @@ from linemill.operators.columns import evaluate_once
 KEEP_FROM = 0.3
 MAX_TRAINING_ROWS = 20_000
 _FOLDS = 5
+_SYMBOLS = r"[!#$%&*+<=>@\\^_{|}~]+"
 
 
 def fit_quality_model(
@@ -112,12 +113,14 @@ def _statistics(
         return share(removed, F.size(words))
 
     short_words = F.filter(words, lambda word: F.length(word) <= 3)
+    doubled_words = F.filter(words, lambda word, place: word == F.get(words, place - 1))
     closed_lines = F.filter(lines, lambda line: F.right(F.rtrim(line), F.lit(1)).isin(*'.!?"'))
     return {
         "words": F.size(words),
         "word_length": share(F.length(F.concat_ws("", words)), F.size(words)),
         "short_word_share": share(F.size(short_words), F.size(words)),
         "distinct_word_share": share(F.size(F.array_distinct(words)), F.size(words)),
+        "doubled_word_share": share(F.size(doubled_words), F.size(words)),
         "words_per_line": share(F.size(words), F.size(lines)),
         "distinct_line_share": share(F.size(F.array_distinct(lines)), F.size(lines)),
         "closed_line_share": share(F.size(closed_lines), F.size(lines)),
@@ -125,5 +128,5 @@ def _statistics(
         "commas_per_word": per_word(","),
         "capital_share": character_share(r"\p{Lu}"),
         "digit_share": character_share("0-9"),
-        "symbol_share": character_share(r"!#$%&*+<=>@\\^_{|}~"),
+        "symbols_per_word": share(F.regexp_count(text, F.lit(_SYMBOLS)), F.size(words)),
     }
