@@ -23,11 +23,6 @@ def top_rows(
     return df.withColumn("place", place).where(F.col("place") <= n)
 
 
-def best_rows(df: DataFrame, order_by: Sequence[Column | str], per: Sequence[str]) -> DataFrame:
-    """Keep the first row of each group."""
-    return top_rows(df, order_by, 1, per).drop("place")
-
-
 def top_distinct_scores(
     df: DataFrame, score: str, latest_by: str, n: int, per: Sequence[str] = ()
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linemill.functions.text import base_name
 from linemill.operators.columns import union_all
 from linemill.operators.joins import balanced_join
-from linemill.operators.ranking import best_rows
+from linemill.operators.ranking import top_rows
 from linemill.plans.text.words import term_frequencies
 from linemill.runtime.scratch import Snapshot, materialize
 from linemill.sources.lines import FILE, read_table
@@ -58,7 +58,7 @@ class TopicClassifier:
         """Add to ``files`` the ``predicted_topic`` that their lines speak for.
 
         The candidates are the topics that share a word with the file. A file that shares none
-        gets the most common topic.
+        gets the most common topic. ``margin`` is the log odds against the runner-up, if any.
         """
         wanted = balanced_join(lines, files.select(*FILE), FILE, "left_semi")
         frequencies = materialize(term_frequencies(wanted, FILE))
@@ -72,10 +72,14 @@ class TopicClassifier:
         scored = balanced_join(lifts, self.topics, ["topic"], "left").select(
             *FILE, F.col("topic").alias("best"), likelihood.alias("likelihood")
         )
-        best = best_rows(scored, [F.desc_nulls_last("likelihood"), "best"], per=FILE)
+        leaders = top_rows(scored, [F.desc_nulls_last("likelihood"), "best"], 2, per=FILE)
+        best = leaders.groupBy(*FILE).agg(
+            F.min_by("best", "place").alias("best"),
+            F.expr("max(likelihood) - max(if(place = 2, likelihood, NULL)) AS margin"),
+        )
         predicted = F.coalesce("best", F.lit(self.topics.metrics["commonest"]))
         return files.join(best, FILE, "left").select(
-            *files.columns, predicted.alias("predicted_topic")
+            *files.columns, predicted.alias("predicted_topic"), "margin"
         )
 
 
@@ -84,14 +88,14 @@ def classify_held_out_files(lines: DataFrame) -> DataFrame:
     files = _filed_topics(lines)
     held_out = F.col("first_line_id") % HOLD_OUT_EVERY == 0
     model = TopicClassifier.train(lines, files.where(~held_out))
-    return model.predict(lines, files.where(held_out).drop("first_line_id"))
+    return model.predict(lines, files.where(held_out).drop("first_line_id")).drop("margin")
 
 
 def find_misfiled(lines: DataFrame) -> DataFrame:
     """The files with text that read like another topic than that of their folder.
 
     The files are dealt into two halves and each half is judged by a model of the other, so that
-    no file can vouch for itself.
+    no file can vouch for itself. A small ``margin`` marks a doubtful case, such as a short file.
     """
     lines = lines.where(F.col("line").rlike(r"\S"))
     files = _filed_topics(lines).drop("first_line_id")

@@ -15,6 +15,7 @@ from tests.support import (
     weather_line,
     write_files,
     write_line_table,
+    written_plans,
 )
 
 OLD, NEW = datetime(1999, 12, 31, 23), datetime(2000, 1, 1, 0)
@@ -150,6 +151,16 @@ def test_every_weather_line_is_loaded_or_quarantined(spark, run, tmp_path):
     assert list(tmp_path.glob("out/*/*")) == [tmp_path / "out/outcome=accepted/obs_year=1999"]
 
 
+@pytest.mark.parametrize(
+    ("name", "table"), [("weather_load", "weather_lines"), ("top_clicks", "number_lines")]
+)
+def test_the_pass_over_all_lines_hashes_and_shuffles_once(spark, sample_dir, tmp_path, name, table):
+    with written_plans() as plans:
+        run_job(spark, name, [f"{sample_dir}/{table}.parquet"], f"{tmp_path}/out")
+    [[first_pass, *_]] = plans.values()
+    assert first_pass.count("Exchange") == 1 and "SortAggregate" not in first_pass
+
+
 def test_the_last_line_of_an_hour_counts_in_the_daily_summary(run):
     days = run("weather_daily", {"hrly_00007.txt": [weather_line(NEW, 1), weather_line(NEW, 5)]})
     assert rows_of(days) == [("00007", NEW.date(), 1, 5, 5, 5.0)]

@@ -151,7 +151,8 @@ def test_a_misfiled_text_is_found(spark):
     files = topical_files() | {"texts/cats/wordless": [None, ""]}
     files["texts/cats/stray.txt"] = files.pop("texts/ants/3.txt")
     misfiled = classifier.find_misfiled(lines_frame(spark, files))
-    assert rows_of(misfiled) == [("texts/cats", "stray.txt", "cats", "ants")]
+    assert rows_of(misfiled.drop("margin")) == [("texts/cats", "stray.txt", "cats", "ants")]
+    assert misfiled.first().margin > 5
 
 
 def test_themes_recover_the_topics_without_labels(spark, tmp_path):

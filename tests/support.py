@@ -1,16 +1,18 @@
 """Building test input and comparing results."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from threading import get_ident
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.runtime import settings
@@ -131,6 +133,23 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans() -> Iterator[dict[int, list[str]]]:
+    """Collect, for each thread, the plans of the frames that it writes during the block."""
+    plans = defaultdict(list)
+
+    def recording(write: Callable) -> Callable:
+        def record_and_write(writer: DataFrameWriter, path: str) -> None:
+            plans[get_ident()].append(plan_of(writer._df))
+            write(writer, path)
+
+        return record_and_write
+
+    writers = {name: recording(getattr(DataFrameWriter, name)) for name in ("parquet", "text")}
+    with patch.multiple(DataFrameWriter, **writers):
+        yield plans
+
+
 def assert_rows_equal(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Compare in any order, allowing for floating-point noise."""
     actual, expected = _in_order(actual), _in_order(expected)

@@ -1,6 +1,7 @@
 """Every job and report whose result SQL can state returns what DuckDB computes."""
 
 from concurrent.futures import ThreadPoolExecutor
+from threading import get_ident
 
 import pytest
 
@@ -22,7 +23,13 @@ from linemill.plans.weather import climate, series, summaries, tables
 from linemill.plans.weather import sql as weather_sql
 from linemill.streaming import accounts, alerts, readings, totals
 from linemill.streaming import sql as stream_sql
-from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, plan_of, session_settings
+from tests.support import (
+    LARGE_DATA_SETTINGS,
+    assert_matches_sql,
+    plan_of,
+    session_settings,
+    written_plans,
+)
 
 SQL_OF_REPORT = {
     text.word_count_job: text_sql.WORD_COUNTS_SQL,
@@ -127,9 +134,11 @@ def comparisons(spark, request):
     def compare(report):
         result = report(spark, data_dir)
         assert_matches_sql(result, data_dir, SQL_OF_REPORT[report])
-        assert not [name for name in SLOW_OPERATORS if name in plan_of(result)]
+        work = "".join([plan_of(result), *plans.pop(get_ident(), [])])
+        assert not [name for name in SLOW_OPERATORS if name in work]
 
-    with session_settings(spark, SETTINGS_OF_FOLDER[request.param]), ThreadPoolExecutor(4) as pool:
+    settings = session_settings(spark, SETTINGS_OF_FOLDER[request.param])
+    with settings, written_plans() as plans, ThreadPoolExecutor(4) as pool:
         yield {report: pool.submit(compare, report) for report in selected}
 
 
