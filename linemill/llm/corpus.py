@@ -53,6 +53,16 @@ def select_rows(docs: DataFrame, choices: DataFrame, key: Column) -> DataFrame:
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
+def hash_sample(df: DataFrame, lot: Column, size: int) -> DataFrame:
+    """At most ``size`` rows, those whose ``lot``, a 64-bit hash, is smallest.
+
+    A threshold first lets about twice as many through, so the work of merging the tasks'
+    candidates does not grow with their number.
+    """
+    share = 2 * size / max(df.count(), 1)
+    return df.where(lot <= (share - 0.5) * 2.0**64).orderBy(lot, *df.columns).limit(size)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees a step's shuffle files as soon as its result is stored.

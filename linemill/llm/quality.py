@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.llm.corpus import WORD, read_corpus
+from linemill.llm.corpus import WORD, hash_sample, read_corpus
 from linemill.llm.rule_ensemble import RuleEnsemble
 from linemill.operators.columns import evaluate_once
 
@@ -27,8 +27,7 @@ def fit_quality_model(
     a null id or quality are skipped. Without any labelled document, every score is 0.5.
     """
     lot = F.xxhash64("doc_id")
-    usable = labels.select("doc_id", "quality").dropna()
-    chosen = usable.orderBy(lot, "doc_id", "quality").limit(max_rows)
+    chosen = hash_sample(labels.select("doc_id", "quality").dropna(), lot, max_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = (
         with_statistics(labelled)
