@@ -52,18 +52,19 @@ class TokenFiles:
         """Encode all texts whole, each followed by ``end_id``, in ascending order of ``doc_id``.
 
         A null or empty text gives just ``end_id``. Null ids come first, and rows that share an
-        id are all written, ordered by text. An empty table gives an empty index. The folder
-        must not hold token files yet.
+        id are all written, shorter text first. An empty table gives an empty index. The
+        folder must not hold token files yet.
         """
         if filesystem.exists(self.spark, self._index_path):
             raise FileExistsError(f"{self.folder} already holds token files")
         definition = Path(tokenizer_path).read_text(encoding="utf-8")
+        order = ["doc_id", F.octet_length("text")]
         ordered = (
             docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
             .withColumn("origin", F.spark_partition_id())
-            .repartitionByRange(self._tasks, "doc_id", "text", "origin")
+            .repartitionByRange(self._tasks, *order, "origin")
             .drop("origin")
-            .sortWithinPartitions("doc_id", "text")
+            .sortWithinPartitions(*order, "text")
         )
         write_part = partial(_write_part, self._uri, definition, end_id)
         with releasing_shuffles(self.spark):
@@ -109,9 +110,7 @@ class TokenFiles:
 
     @property
     def _uri(self) -> str:
-        hadoop_filesystem, path = filesystem.resolve(self.spark, self.folder)
-        uri = hadoop_filesystem.makeQualified(path).toUri().toASCIIString()
-        return uri.replace("s3a://", "s3://", 1)
+        return filesystem.arrow_uri(self.spark, self.folder)
 
 
 def stored_token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
