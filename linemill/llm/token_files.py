@@ -24,12 +24,12 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
 
 from linemill.llm.addressable_codes import AddressableCodes, PartReader, encode
 from linemill.llm.batches import binary_array, run_starts, slices
+from linemill.llm.byte_level import byte_level_encoder, is_plain_byte_level
 from linemill.llm.corpus import read_corpus, releasing_shuffles, tokenizer_file, whole_text
-from linemill.llm.wordwise import WordwiseEncoder, encode_whole, load_tokenizer
+from linemill.llm.wordwise import encode_whole, load_tokenizer
 from linemill.operators.joins import balanced_join
 from linemill.operators.ordering import prefix_scan
 from linemill.runtime import filesystem, settings
@@ -150,8 +150,8 @@ def _write_part(
     task = TaskContext.get()
     tokenizer = load_tokenizer(definition, task.cpus())
     tokenize = partial(encode_whole, tokenizer)
-    if _keeps_words_apart(tokenizer):
-        tokenize = WordwiseEncoder(tokenize)
+    if is_plain_byte_level(tokenizer):
+        tokenize = byte_level_encoder(tokenizer)
 
     store, folder = fs.FileSystem.from_uri(folder_uri)
     store.create_dir(folder)
@@ -175,19 +175,6 @@ def _section_bytes(doc_ids: pa.Array, lengths: np.ndarray, tokens: np.ndarray) -
     return _MAGIC + numbers.astype("<i8").tobytes() + nulls + encode(tokens)
 
 
-def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether this is a plain byte-level tokenizer, which starts a new token at each word."""
-    splitter = tokenizer.pre_tokenizer
-    added = tokenizer.get_added_tokens_decoder().values()
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(" " in token.content or token.rstrip for token in added)
-    )
-
-
 def _read_documents(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         section = Section(folder_uri, entry)
