@@ -28,7 +28,7 @@ def table(spark, tmp_path):
         (jobs.corpus_drop_copies, {}, "doc_id", [2]),
         (jobs.corpus_drop_near_copies, {"width": 1}, "doc_id", [1]),
         (jobs.corpus_cut_repeats, {"min_bytes": 9}, "kept", [b"W", b"w"]),
-        (jobs.corpus_redact, {}, "lower(text)", ["write to [EMAIL]"] * 2),
+        (jobs.corpus_redact, {}, "text", ["Write to [EMAIL]", "write to [EMAIL]"]),
         (jobs.corpus_fingerprints, {"lanes": 8}, "length(fingerprint)", [64, 64]),
         (jobs.corpus_mix, {"weights": ["b=0.5"]}, "doc_id", [2, 2]),
         (
