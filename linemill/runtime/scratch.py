@@ -4,6 +4,8 @@ Writing a table cuts a DataFrame's lineage in a way that survives the loss of ex
 gives the optimizer its true size. Everything lives under one folder that this process makes.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -73,7 +75,9 @@ def _run_folder(spark: SparkSession) -> str:
     if not _shared_folder(spark):
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="linemill-"))
+        own_folder = tempfile.mkdtemp(prefix="linemill-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        spark.sparkContext.setCheckpointDir(own_folder)
     return f"{_shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
 
 
