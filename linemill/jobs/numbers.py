@@ -61,7 +61,8 @@ def top_clicks(
         if per_file:
             leading = balanced_join(HITS.records(lines), Snapshot(highest), keys, "left_semi")
         else:
-            leading = HITS.records(lines).join(highest, keys, "left_semi")
+            # There are no more than ``count`` of them.
+            leading = HITS.records(lines).join(F.broadcast(highest), keys, "left_semi")
         best = materialize(leading.groupBy(*keys).agg(F.max_by("line", "line_id").alias("line")))
         write_delimited(best, output, order_by=keys, fields=["line"])
     return best

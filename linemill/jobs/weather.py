@@ -17,11 +17,9 @@ from linemill.plans.weather.observations import (
 from linemill.plans.weather.tables import TemperatureTable, load_observations, write_daily_summary
 from linemill.sources.delimited import write_delimited
 from linemill.sources.layouts import Layout
-from linemill.sources.lines import is_line_table, number_lines, read_lines
+from linemill.sources.lines import after_deliveries, is_line_table, number_lines, read_lines
 from linemill.sources.raw_files import write_files
 
-_IDS_PER_DELIVERY = 2**42
-
 
 @job
 def station_mean_temperature(
@@ -86,8 +84,7 @@ def weather_merge(
         content = F.bit_xor(F.xxhash64("line_id", "file_name", "line"))
         delivery = delivery or lines.agg(F.concat_ws("-", F.count("*"), F.hex(content))).first()[0]
         # Text files are loaded now, so their lines must follow those of all earlier deliveries.
-        first_id = (table.version + 1) * _IDS_PER_DELIVERY
-        lines = lines.withColumn("line_id", F.col("line_id") + first_id)
+        lines = after_deliveries(lines, table.version)
     (table.add_corrections if corrections else table.add_base)(lines, delivery)
     return table.read()
 

@@ -42,16 +42,14 @@ def size(spark: SparkSession, path: str) -> int:
 
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """The address under which Arrow's file systems find ``path`` from any executor."""
-    filesystem, hadoop_path = resolve(spark, path)
-    uri = filesystem.makeQualified(hadoop_path).toUri().toString()
-    return re.sub(r"\As3a:", "s3:", quote(uri, safe="%/:@"))
+    return _as_uri(_qualified(spark, path))
 
 
 def matches(spark: SparkSession, pattern: str) -> list[tuple[str, str]]:
     """The full path and the :func:`arrow_uri` of each file or folder that a glob matches."""
     filesystem, hadoop_path = resolve(spark, pattern)
     paths = [status.getPath().toString() for status in filesystem.globStatus(hadoop_path) or []]
-    return [(path, arrow_uri(spark, path)) for path in paths]
+    return [(path, _as_uri(path)) for path in paths]
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
@@ -93,6 +91,10 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(hadoop_path).toString().rstrip("/")
 
 
+def _as_uri(qualified_path: str) -> str:
+    return re.sub(r"\As3a:", "s3:", quote(qualified_path, safe="/:@"))
+
+
 def _expand_alternatives(pattern: str) -> list[str]:
     """Turn ``a{b,c}`` into ``ab`` and ``ac``."""
     group = _ALTERNATIVES.search(pattern)

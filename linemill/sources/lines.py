@@ -45,6 +45,7 @@ LINE_TABLES = (
     "word_lines",
 )
 _EXTRA_COLUMNS = {"number_lines": "feed string", "reading_lines": "received_at timestamp_ntz"}
+_IDS_PER_DELIVERY = 2**42
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -85,11 +86,7 @@ def read_text_files(spark: SparkSession, path: str, with_arrival: bool = False)
 
     ``with_arrival`` adds ``received_at``, the time in UTC at which the file was last modified.
     """
-    position = F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row"),
-    )
+    position = F.struct(*_split(), F.monotonically_increasing_id().alias("row"))
     columns = [position.alias("line_id"), *_text_columns(), *([_arrival()] if with_arrival else [])]
     lines = spark.read.text(path, recursiveFileLookup=True).select(*columns)
     if filesystem.is_file(spark, path) or not filesystem.exists(spark, f"{path}/{MARKED_FILES}"):
@@ -126,7 +123,8 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
     """Read the files that arrive under ``path`` as a stream, with ``received_at`` as well.
 
     Text lines count as received when their file was last modified, in UTC, and have no
-    ``line_id``. Use a glob such as ``inbox/*.parquet`` for arriving line tables.
+    ``line_id`` until :func:`number_batch` gives them one. Use a glob such as ``inbox/*.parquet``
+    for arriving line tables.
     """
     # By default Spark ignores a file that is stamped a week older than the newest it has seen.
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="100000d")
@@ -138,9 +136,21 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
         path = re.sub(r"([^/]+)$", r"{\1}", path)
     if is_table:
         return reader.schema(_schema_of("reading_lines")).parquet(path)
-    return reader.text(path).select(
-        F.lit(None).cast("bigint").alias("line_id"), *_text_columns(), _arrival()
-    )
+    no_id, split = F.lit(None).cast("bigint").alias("line_id"), F.struct(*_split()).alias("_split")
+    return reader.text(path).select(no_id, *_text_columns(), _arrival(), split)
+
+
+def number_batch(batch: DataFrame, delivery_no: int) -> DataFrame:
+    """Number the text lines in a batch of :func:`stream_lines`. Line tables keep their ids."""
+    if "_split" not in batch.columns:
+        return batch
+    position = F.col("_split").withField("row", F.monotonically_increasing_id())
+    return after_deliveries(number_lines(batch.withColumn("line_id", position)), delivery_no)
+
+
+def after_deliveries(lines: DataFrame, delivery_no: int) -> DataFrame:
+    """Raise line numbers above those of all deliveries with a lower number."""
+    return lines.withColumn("line_id", F.col("line_id") + (delivery_no + 1) * _IDS_PER_DELIVERY)
 
 
 def decoded_path(uri: Column) -> Column:
@@ -160,6 +170,11 @@ def _text_columns() -> list[Column]:
     return [*file_columns(), F.col("value").alias("line")]
 
 
+def _split() -> list[Column]:
+    source = F.col("_metadata")
+    return [source.file_path.alias("file"), source.file_block_start.alias("split")]
+
+
 def _arrival() -> Column:
     return utc_clock_time(F.col("_metadata.file_modification_time")).alias("received_at")
 

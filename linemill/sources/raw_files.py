@@ -16,8 +16,9 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linemill.runtime import filesystem
+from linemill.runtime import filesystem, settings
 from linemill.runtime.scratch import materialize
 from linemill.runtime.session import local_frame
 
@@ -25,12 +26,18 @@ CHECKSUMS = "file_name string, byte_length bigint, content_sha256 string"
 
 _BUFFER_BYTES = 8 * 2**20
 _LISTED_AT_ONCE = 10_000
+_ENTRIES = "path string, uri string, file_bytes bigint"
 
 
 def find_files(spark: SparkSession, pattern: str) -> DataFrame:
     """``(folder, file_name, uri, file_bytes)`` of all files at or below a glob. None is opened."""
     roots = local_frame(spark, filesystem.matches(spark, pattern), "path string, uri string")
-    return roots.mapInArrow(_walk, "folder string, file_name string, uri string, file_bytes bigint")
+    children = roots.mapInArrow(partial(_list, False), _ENTRIES)
+    shared_out = children.repartition(settings.shuffle_partitions(spark), "path")
+    name = F.substring_index("path", "/", -1)
+    folder = F.left("path", F.length("path") - F.length(name) - 1)
+    files = shared_out.mapInArrow(partial(_list, True), _ENTRIES).dropna(subset="file_bytes")
+    return files.select(folder.alias("folder"), name.alias("file_name"), "uri", "file_bytes")
 
 
 def read_ranges(ranges: DataFrame) -> DataFrame:
@@ -74,22 +81,26 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
-def _walk(roots: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for root in _rows(roots):
-        store, path = fs.FileSystem.from_uri(root["uri"])
-        found = [store.get_file_info(path)]
-        if not found[0].is_file:
-            found = store.get_file_info(fs.FileSelector(path, recursive=True))
-        for files in batched((info for info in found if info.is_file), _LISTED_AT_ONCE):
-            endings = [info.path.removeprefix(path) for info in files]
-            yield pa.record_batch(
-                {
-                    "folder": [(root["path"] + ending).rpartition("/")[0] for ending in endings],
-                    "file_name": [info.base_name for info in files],
-                    "uri": [root["uri"] + quote(ending) for ending in endings],
-                    "file_bytes": [info.size for info in files],
-                }
-            )
+def _list(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by what it holds. Only entries that are known to be files have a size."""
+    entries = (found for entry in _rows(batches) for found in _entries_at(entry, recursive))
+    schema = pa.schema({"path": pa.string(), "uri": pa.string(), "file_bytes": pa.int64()})
+    for rows in batched(entries, _LISTED_AT_ONCE):
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _entries_at(entry: dict, recursive: bool) -> Iterator[dict]:
+    if entry.get("file_bytes") is not None:
+        yield entry
+        return
+    store, path = fs.FileSystem.from_uri(entry["uri"])
+    found = [store.get_file_info(path)]
+    if not found[0].is_file:
+        found = store.get_file_info(fs.FileSelector(path, recursive=recursive))
+    for info in found:
+        ending = info.path.removeprefix(path)
+        address = {"path": entry["path"] + ending, "uri": entry["uri"] + quote(ending)}
+        yield address | {"file_bytes": info.size}
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,6 +33,7 @@ from linemill.sources.tables import write_table
 Combine = Callable[[DataFrame], DataFrame]
 
 _LAYERS_PER_COMPACTION = 4
+_MOST_LISTED_FOLDERS = 1000
 
 
 class Partition(NamedTuple):
@@ -117,10 +118,8 @@ class StoredTable:
         if not self._state().layers:
             self.merge(rows)
             return
-        folder = self._partition.value.cast("string") if self._partition else F.lit("")
-        change = Snapshot(rows, first=F.min(folder), last=F.max(folder))
-        bounds = F.lit(change.metrics["first"]), F.lit(change.metrics["last"])
-        seen = self.read(F.col(self._partition.name).between(*bounds) if self._partition else None)
+        change = Snapshot(rows)
+        seen = self.read(self._in_folders_of(change.rows))
         key = F.struct(*self._key).alias("_key")
         self.merge(change.rows.select("*", key).join(seen.select(key), "_key", "left_anti"))
         change.discard()
@@ -131,6 +130,15 @@ class StoredTable:
             self._compact_from(0)
         return f"{self._folder(self._state().layers[0].number)}/rows"
 
+    def _in_folders_of(self, rows: DataFrame) -> Column | None:
+        """A filter for the folders that ``rows`` belong in, or none if these are very many."""
+        if self._partition is None:
+            return None
+        folders = rows.select(self._partition.value.cast("string")).distinct()
+        names = [name for (name,) in folders.take(_MOST_LISTED_FOLDERS)]
+        is_complete = len(names) < _MOST_LISTED_FOLDERS and all(names)
+        return F.col(self._partition.name).isin(names) if is_complete else None
+
     def _add(self, rows: DataFrame, removed: Combine | None, change_id: str | None = None) -> None:
         state = self._state()
         layers = [*state.layers, self._write(state, rows, removed if state.layers else None)]

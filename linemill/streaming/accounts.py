@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from linemill.operators.ranking import top_rows
 from linemill.plans.people.social import METRICS, PROFILE, SEARCH
 from linemill.runtime.scratch import scratch_path
+from linemill.sources.lines import number_batch
 from linemill.sources.stored_table import StoredTable
-from linemill.streaming.runner import for_each_batch, merge_each_batch, stream_table
+from linemill.streaming.runner import for_each_batch, stream_table
 
 _ACCOUNTS = (
     "name string, line_id bigint, followers bigint, friends bigint, statuses bigint, "
@@ -19,7 +20,7 @@ _LEADERS = "gender string, place int, name string, best_index int"
 def keep_latest_profiles(lines: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep each account's snapshot with the highest ``line_id``, whenever that one arrives.
 
-    The lines must come from line tables, as arriving text files have no ``line_id``.
+    Text files have no such ids, so their lines are numbered as they arrive.
     """
 
     def latest(rows: DataFrame) -> DataFrame:
@@ -29,17 +30,14 @@ def keep_latest_profiles(lines: DataFrame, output: str, every: str | None = None
             F.sum("snapshot_count").alias("snapshot_count"),
         )
 
-    complete = PROFILE.records(lines).dropna(subset=list(METRICS))
-    snapshots = complete.selectExpr(
-        "name",
-        "coalesce(line_id, raise_error('profile snapshots need a line_id')) AS line_id",
-        "follower AS followers",
-        "friend AS friends",
-        "statuses",
-        "1 AS snapshot_count",
-    )
+    def handle(batch: DataFrame, name: str) -> None:
+        complete = PROFILE.records(number_batch(batch, table.version)).dropna(subset=list(METRICS))
+        counts = ["follower AS followers", "friend AS friends", "statuses", "1 AS snapshot_count"]
+        table.merge(latest(complete.selectExpr("name", "line_id", *counts)), name)
+
     table = StoredTable(lines.sparkSession, output, _ACCOUNTS, ["name"], latest)
-    return merge_each_batch(snapshots, table, latest, output, every)
+    for_each_batch(lines, handle, output, every)
+    return table.read()
 
 
 def keep_search_leaders(

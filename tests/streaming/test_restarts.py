@@ -111,6 +111,12 @@ def test_a_file_that_is_years_old_on_arrival_still_counts(follow, tmp_path):
     assert rows_of(follow("keep_word_counts", {})) == [("a", 2)]
 
 
+def test_the_profile_that_arrives_last_as_text_is_the_latest(follow):
+    follow("keep_latest_profiles", {"z.txt": ["ann @a 1 1 1", "bo @b 2 2 2", "bo @b 3 3 3"]})
+    accounts = follow("keep_latest_profiles", {"a.txt": ["ann @a 4 5 6"]})
+    assert rows_of(accounts.drop("line_id")) == [("ann", 4, 5, 6, 2), ("bo", 3, 3, 3, 2)]
+
+
 def test_a_late_reading_joins_sessions_across_midnight(follow):
     readings = ["s 202401012200 1", "s 202401012300 2", "s 202401020130 9", "s 202401020300 3"]
     assert follow("keep_station_sessions", {"1.txt": readings}).count() == 3
