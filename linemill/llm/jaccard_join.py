@@ -52,7 +52,10 @@ class JaccardJoin:
             members = Snapshot(dealt).rows.withColumn("label", F.col("text_id"))
             sizes = members.groupBy("cell").agg(F.count("*").alias("texts"), self._chunks())
             cells = Snapshot(sizes.where("texts > 1").drop("texts"), most_chunks=F.max("chunks"))
-        self._members = balanced_join(members, cells, ["cell"])
+            self._members = balanced_join(members, cells, ["cell"])
+            wanted = self._members.select("text_id")
+            found = balanced_join(self._texts, wanted, ["text_id"], "left_semi")
+            self._member_texts = Snapshot(found.select("text_id", "text")).rows
         self._has_split_cells = (cells.metrics["most_chunks"] or 0) > 1
 
     def components(self) -> DataFrame:
@@ -151,8 +154,7 @@ class JaccardJoin:
     def _search(self, tiles: DataFrame, every_link: bool = False) -> DataFrame:
         search = partial(_search_tiles, self._width, self._percent, every_link)
         return (
-            self._texts.select("text_id", "text")
-            .join(tiles, "text_id")
+            self._member_texts.join(tiles, "text_id")
             .repartition(settings.shuffle_partitions(self._spark), "tile")
             .sortWithinPartitions("tile")
             .mapInArrow(search, "src bigint, dst bigint, similarity double")
