@@ -50,8 +50,14 @@ class JaccardJoin:
             self._texts = stored.rows
             dealt = cell_members(self._texts, stored.metrics["shingles"] or 0, width, percent)
             members = Snapshot(dealt).rows.withColumn("label", F.col("text_id"))
-            sizes = members.groupBy("cell").agg(F.count("*").alias("texts"), self._chunks())
-            cells = Snapshot(sizes.where("texts > 1").drop("texts"), most_chunks=F.max("chunks"))
+            may_link = F.bool_or(self._is_core()) & (F.count("*") > 1)
+            cells = Snapshot(
+                members.groupBy("cell")
+                .agg(self._chunks(), may_link.alias("may_link"))
+                .where("may_link")
+                .drop("may_link"),
+                most_chunks=F.max("chunks"),
+            )
             self._members = balanced_join(members, cells, ["cell"])
             wanted = self._members.select("text_id")
             found = balanced_join(self._texts, wanted, ["text_id"], "left_semi")
@@ -83,7 +89,7 @@ class JaccardJoin:
         tiles = _chunk_tiles(self._members.where("chunks = 1"))
         if self._has_split_cells:
             split = self._members.where("chunks > 1")
-            tiles = tiles.unionByName(self._grid_tiles(split, split))
+            tiles = tiles.unionByName(self._grid_tiles(split.where(self._is_core()), split))
         links = Snapshot(self._search(tiles, every_link=True)).rows
         names = Snapshot(self._texts.select("text_id", "first_id"))
         for end in ("src", "dst"):
@@ -106,6 +112,10 @@ class JaccardJoin:
             {"text_id": F.monotonically_increasing_id(), "digest": _digest()}
         )
 
+    def _is_core(self) -> Column:
+        """Whether a member can share enough to be the smaller text of a link in its cell."""
+        return (100 + self._percent) * F.col("reach") >= 2 * self._percent * F.col("size")
+
     def _chunks(self) -> Column:
         """Aggregate: into how many chunks these members must be cut."""
         needed = F.greatest(F.count("*") / self._chunk_texts, F.sum("size") / _CHUNK_SHINGLES)
@@ -135,28 +145,32 @@ class JaccardJoin:
         strays = Snapshot(balanced_join(split, Snapshot(largest), ["cell", "label"], "left_anti"))
         if not strays.count:
             return labels
-        missed = Snapshot(self._search(self._grid_tiles(strays.rows, split)))
+        core = self._is_core()
+        with_all = self._grid_tiles(strays.rows.where(core), split)
+        with_cores = self._grid_tiles(strays.rows.where(~core), split.where(core), grid=1)
+        missed = Snapshot(self._search(with_all.union(with_cores)))
         if not missed.count:
             return labels
         return _components(missed.rows.select("src", "dst").union(labels.rows))
 
-    def _grid_tiles(self, probes: DataFrame, members: DataFrame) -> DataFrame:
+    def _grid_tiles(self, probes: DataFrame, members: DataFrame, grid: int = 0) -> DataFrame:
         """Bring each chunk of a cell's ``probes`` together with each chunk of its ``members``."""
-        bands = Snapshot(probes.groupBy("cell").agg(self._chunks().alias("bands")))
-        asking = balanced_join(probes, bands, ["cell"]).withColumns(
+        bands = probes.groupBy("cell").agg(self._chunks().alias("bands"))
+        shapes = Snapshot(bands.join(members.groupBy("cell").agg(self._chunks()), "cell"))
+        asking = balanced_join(probes.drop("chunks"), shapes, ["cell"]).withColumns(
             {"band": _lot("bands"), "chunk": _each_of("chunks"), "probe": F.lit(True)}
         )
-        asked = balanced_join(members, bands, ["cell"]).withColumns(
+        asked = balanced_join(members.drop("chunks"), shapes, ["cell"]).withColumns(
             {"band": _each_of("bands"), "chunk": _lot("chunks"), "probe": F.lit(False)}
         )
-        return _tiles(asking.unionByName(asked), "cell", "band", "chunk")
+        return _tiles(asking.unionByName(asked), F.lit(grid), "cell", "band", "chunk")
 
     def _search(self, tiles: DataFrame, every_link: bool = False) -> DataFrame:
         search = partial(_search_tiles, self._width, self._percent, every_link)
         return (
             self._member_texts.join(tiles, "text_id")
-            .repartition(settings.shuffle_partitions(self._spark), "tile")
-            .sortWithinPartitions("tile")
+            .repartitionByRange(settings.shuffle_partitions(self._spark), "tile")
+            .sortWithinPartitions("tile", "text_id")
             .mapInArrow(search, "src bigint, dst bigint, similarity double")
             .distinct()
         )
@@ -179,7 +193,7 @@ def _each_of(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
-def _tiles(members: DataFrame, *place: str) -> DataFrame:
+def _tiles(members: DataFrame, *place: Column | str) -> DataFrame:
     return members.select(F.xxhash64(*place).alias("tile"), "text_id", "reach", "label", "probe")
 
 

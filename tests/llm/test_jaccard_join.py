@@ -70,7 +70,10 @@ def test_the_tree_prunes_most_pairs_but_no_link(seed):
 
 
 def test_split_cells_and_common_shingles_lose_no_link(spark, as_if_large):
-    rows = list(enumerate(edited_families(5)))
+    # Filled-in forms are linked with the blank form, but not with each other.
+    blank = " ".join(f"field{n}" for n in range(44))
+    forms = [blank, *(blank + "".join(f" own{n}-{m}" for m in range(10)) for n in range(30))]
+    rows = list(enumerate(edited_families(5) + forms))
     join = JaccardJoin(documents(spark, rows), chunk_texts=4)
     assert rows_of(join.components()) == expected_components(rows)
     links = all_links([text for _, text in rows])
