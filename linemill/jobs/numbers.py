@@ -11,8 +11,8 @@ from linemill.operators.ranking import top_rows
 from linemill.plans.numbers.audit import audit_lines
 from linemill.plans.numbers.feeds import HITS, PAIRS, PAYROLL, RATINGS, SERIALS
 from linemill.runtime.scratch import Snapshot, materialize
-from linemill.sources.delimited import read_delimited, write_delimited
-from linemill.sources.lines import FILE, number_lines, read_lines, read_table
+from linemill.sources.delimited import number_sorted_rows, read_delimited, write_delimited
+from linemill.sources.lines import FILE, read_lines, read_table
 from linemill.sources.tables import write_table
 
 
@@ -115,13 +115,13 @@ def top_clicks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_sort_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run :func:`global_sort` on the serials of a data folder, and number the written lines."""
-    written = number_lines(run_on_tables(spark, "global_sort", data_dir, "number_lines"))
+    written = number_sorted_rows(run_on_tables(spark, "global_sort", data_dir, "number_lines"))
     return written.selectExpr("line_id AS sort_position", "num", "line")
 
 
 def secondary_sort_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run :func:`secondary_sort` on the pairs of a data folder, and number each bucket's lines."""
     written = run_on_tables(spark, "secondary_sort", data_dir, "number_lines")
-    return number_lines(written, per=["bucket"]).selectExpr(
+    return number_sorted_rows(written, per=["bucket"]).selectExpr(
         "bucket", "line_id AS sort_position", "first_num", "second_num"
     )

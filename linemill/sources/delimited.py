@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -132,6 +132,24 @@ def read_delimited(
     )
 
 
+def number_sorted_rows(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Turn the ``line_id`` of sorted output, as read back, into a number from 1 in each route.
+
+    A row's number is its place in its file plus the rows of all earlier files, so nothing is
+    stored again. A sort writes one file per range, and bounds both their size and their number.
+    """
+    placed = rows.withColumn("_file", F.col("line_id.file"))
+    ahead = F.sum("count").over(Window.partitionBy(*per).orderBy("_file")) - F.col("count")
+    shifts = placed.groupBy(*per, "_file").count().select("_file", ahead.alias("_shift"))
+    in_file = F.row_number().over(Window.partitionBy("_shift", *per).orderBy("_split", "_row"))
+    return (
+        placed.join(F.broadcast(shifts), "_file")
+        .withColumns({"_split": F.col("line_id.split"), "_row": F.col("line_id.row")})
+        .withColumn("line_id", F.col("_shift") + in_file)
+        .select(*rows.columns)
+    )
+
+
 def route_label(value: Column) -> Column:
     """A folder name for any text, which needs no further quoting in paths, globs or URLs.
 
