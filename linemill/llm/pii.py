@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ _SPAN = pa.struct(
     }
 )
 _SCANNED_AT_ONCE = 2**21
+_SCORED_AT_ONCE = 10_000
 _CALIBRATION_EVERY = 4
 _CALIBRATION_PENALTY = 1e-4
 
@@ -52,18 +54,19 @@ class PiiModel:
         """For each text, the selected spans by kind and then by start."""
         found = []
         for start, stop in slice_bounds(texts, _SCANNED_AT_ONCE):
-            candidates, features = propose(texts[start:stop])
             passed = defaultdict(list)
-            for candidate, chance in zip(candidates, self.probabilities(features), strict=True):
+            for candidate, chance in self.scored(texts[start:stop]):
                 if candidate.strict or chance >= self.thresholds[candidate.kind]:
                     passed[candidate.row].append((candidate, chance))
             found += [_without_overlaps(passed[row]) for row in range(stop - start)]
         return found
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        """The calibrated chance that each candidate is personal data."""
-        margins = self.forest.margins(features) if len(features) else np.empty(0)
-        return sigmoid(self.intercept + self.slope * margins)
+    def scored(self, texts: pa.Array) -> Iterator[tuple[Candidate, float]]:
+        """Every candidate, with the calibrated chance that it is personal data."""
+        for some in batched(propose(texts), _SCORED_AT_ONCE):
+            candidates, features = zip(*some, strict=True)
+            margins = self.forest.margins(np.array(features, float))
+            yield from zip(candidates, sigmoid(self.intercept + self.slope * margins), strict=True)
 
 
 def fit_pii_model(examples: Sequence[Example], precision: float = 0.98) -> PiiModel:
@@ -71,7 +74,9 @@ def fit_pii_model(examples: Sequence[Example], precision: float = 0.98) -> PiiMo
 
     Each kind gets the lowest threshold from 0.5 on at which those reach ``precision``.
     """
-    candidates, features = propose(pa.array([text for text, _ in examples], pa.string()))
+    proposed = list(propose(pa.array([text for text, _ in examples], pa.string())))
+    candidates = [candidate for candidate, _ in proposed]
+    features = np.array([row for _, row in proposed], float)
     labels = np.array([(c.kind, c.start, c.end) in examples[c.row][1] for c in candidates], float)
     unseen = np.array([candidate.row % _CALIBRATION_EVERY == 0 for candidate in candidates], bool)
     if unseen.all() or not unseen.any():

@@ -5,8 +5,8 @@ from __future__ import annotations
 import ipaddress
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -140,17 +140,14 @@ class Candidate:
     strict: bool
 
 
-def propose(texts: pa.Array) -> tuple[list[Candidate], np.ndarray]:
-    """All candidates in ``texts``, which may overlap, and a row of features for each."""
-    candidates, features, decoded = [], [], {}
+def propose(texts: pa.Array) -> Iterator[tuple[Candidate, list[float]]]:
+    """All candidates in ``texts``, which may overlap, each with its features."""
+    decoded = cache(lambda row: texts[row].as_py())
     for generator in GENERATORS:
         origin = [generator is other for other in GENERATORS]
         for row, start, end, valid in generator.spans(texts):
-            if row not in decoded:
-                decoded[row] = texts[row].as_py()
-            candidates.append(Candidate(row, generator.kind, start, end, generator.strict))
-            features.append([*origin, valid, *_describe(decoded[row], candidates[-1])])
-    return candidates, np.array(features, float)
+            candidate = Candidate(row, generator.kind, start, end, generator.strict)
+            yield candidate, [*origin, valid, *_describe(decoded(row), candidate)]
 
 
 def _describe(text: str, span: Candidate) -> list[float]:

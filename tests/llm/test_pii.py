@@ -58,7 +58,7 @@ def model(corpus):
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(st.sampled_from(FRAGMENTS), min_size=10).map("".join))
 def test_strict_generators_find_what_the_plain_patterns_do(text):
-    candidates, _ = propose(pa.array([text]))
+    candidates = [candidate for candidate, _ in propose(pa.array([text]))]
     assert [(c.kind, c.start, c.end) for c in candidates if c.strict] == list(strict_spans(text))
 
 
