@@ -11,6 +11,7 @@ from random import Random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linemill.llm.corpus import hash_sample, row_key, whole_text
 from linemill.llm.pii_candidates import (
     IMPERSONAL_CUES,
     KINDS,
@@ -55,16 +56,10 @@ _PASSAGE_CHARACTERS = 160
 
 def planted_examples(docs: DataFrame, count: int = 6000, seed: int = 0) -> list[Example]:
     """``count`` examples, set in passages from at most as many texts, which a hash chooses."""
-    lot = F.xxhash64(F.lit(seed), "text")
+    lots = docs.select(whole_text().alias("text"), F.xxhash64(F.lit(seed), row_key()).alias("lot"))
     start = F.pmod("lot", F.greatest(F.length("text") - _PASSAGE_CHARACTERS, F.lit(1))) + 1
-    passages = (
-        docs.select("text", lot.alias("lot"))
-        .dropna()
-        .select("lot", F.substring("text", start.cast("int"), _PASSAGE_CHARACTERS).alias("text"))
-        .orderBy("lot")
-        .limit(count)
-    )
-    settings = [row.text for row in passages.collect()] or [""]
+    passages = lots.withColumn("text", F.substring("text", start.cast("int"), _PASSAGE_CHARACTERS))
+    settings = [row.text for row in hash_sample(passages, F.col("lot"), count).collect()] or [""]
     random = Random(seed)
     return [_example(random, settings[number % len(settings)]) for number in range(count)]
 
