@@ -7,17 +7,33 @@ the work can be looked up.
 
 import os
 from collections.abc import Callable
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from linemill.llm.batches import binary_array, flat_bytes, list_array, slice_bounds
 
+T = TypeVar("T")
 ID_LISTS = pa.list_(pa.int32())
 
 _KEPT_WORD_BYTES = 8 * 2**20
-_ENCODED_AT_ONCE = 2**19
+_ENCODED_AT_ONCE = 2**17
+
+
+def once_per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """Keep what ``build`` makes from task to task, as a worker keeps its copy of a broadcast."""
+    shelf = spark.sparkContext.broadcast([])
+
+    def get() -> T:
+        if not shelf.value:
+            shelf.value.append(build())
+        return shelf.value[0]
+
+    return get
 
 
 def load_tokenizer(definition: str, threads: int) -> Tokenizer:
@@ -76,13 +92,21 @@ class WordwiseEncoder:
         is_cut = np.append(self._borders(data), False)
         is_cut[offsets - 1] = False
         is_cut[offsets] = True
-        cuts, known = np.flatnonzero(is_cut), len(self._words)
-        coded = pa.concat_arrays([self._words, binary_array(data, cuts)]).dictionary_encode()
-        fresh = self._encode(coded.dictionary[known:].cast(pa.string()))
-        ids = pa.concat_arrays([self._ids, fresh])
-        kept = np.searchsorted(flat_bytes(coded.dictionary)[1][1:], _KEPT_WORD_BYTES)
-        self._words, self._ids = coded.dictionary[:kept], ids[:kept]
-
-        by_word = ids.take(coded.indices[known:])
+        cuts = np.flatnonzero(is_cut)
+        coded = binary_array(data, cuts).dictionary_encode()
+        by_word = self._ids_of(coded.dictionary).take(coded.indices)
         first_words = np.searchsorted(cuts, offsets)
         return list_array(by_word.values, by_word.offsets.to_numpy()[first_words])
+
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The memory is probed against the distinct ``words``, which make the smaller table."""
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        fresh = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(fresh))
+        known = pa.concat_arrays([self._words, fresh])
+        ids = pa.concat_arrays([self._ids, self._encode(fresh.cast(pa.string()))])
+        kept = np.searchsorted(flat_bytes(known)[1][1:], _KEPT_WORD_BYTES)
+        self._words, self._ids = known[:kept], ids[:kept]
+        return ids.take(entries)
