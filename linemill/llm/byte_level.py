@@ -47,6 +47,10 @@ def byte_level_encoder(tokenizer: Tokenizer) -> WordwiseEncoder:
 def _token_borders(marks: str, data: np.ndarray) -> np.ndarray:
     """Before a word's space, between a letter and a mark, and behind a single line break."""
     after_visible, is_letter = follows_visible(data), _among(string.ascii_letters, data)
+    # All of U+00C0 to U+00FF are letters, but for the signs for times and divided by.
+    is_accented = (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    is_letter[:-1] |= is_accented
+    is_letter[1:] |= is_accented
     borders = after_visible & (data == ord(" "))
     borders[1:] |= is_letter[:-1] & _among(marks, data[1:])
     borders[1:] |= after_visible[:-1] & (data[:-1] == ord("\n")) & is_letter[1:]
@@ -55,7 +59,7 @@ def _token_borders(marks: str, data: np.ndarray) -> np.ndarray:
 
 def _among(characters: str, data: np.ndarray) -> np.ndarray:
     table = bytes(chr(byte) in characters for byte in range(256))
-    return np.frombuffer(data.tobytes().translate(table), bool)
+    return np.frombuffer(bytearray(data).translate(table), bool)
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:

@@ -12,7 +12,7 @@ of tasks that succeeded, so what a lost executor leaves behind is never read.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, pairwise
@@ -29,7 +29,7 @@ from linemill.llm.addressable_codes import AddressableCodes, PartReader, encode
 from linemill.llm.batches import binary_array, run_starts, slices
 from linemill.llm.byte_level import byte_level_encoder, is_plain_byte_level
 from linemill.llm.corpus import read_corpus, releasing_shuffles, tokenizer_file, whole_text
-from linemill.llm.wordwise import encode_whole, load_tokenizer
+from linemill.llm.wordwise import encode_whole, load_tokenizer, once_per_worker
 from linemill.operators.joins import balanced_join
 from linemill.operators.ordering import prefix_scan
 from linemill.runtime import filesystem, settings
@@ -66,7 +66,8 @@ class TokenFiles:
             .drop("origin")
             .sortWithinPartitions(*order, "text")
         )
-        write_part = partial(_write_part, self._uri, definition, end_id)
+        encoder = once_per_worker(self.spark, partial(_encoder, definition))
+        write_part = partial(_write_part, self._uri, encoder, end_id)
         with releasing_shuffles(self.spark):
             sections = materialize(ordered.mapInArrow(write_part, _SECTIONS))
         placed = prefix_scan(sections, ["part", "offset"], sums=["tokens"])
@@ -141,18 +142,13 @@ class Section:
 
 
 def _write_part(
-    folder_uri: str, definition: str, end_id: int, batches: Iterator[pa.RecordBatch]
+    folder_uri: str, encoder: Callable, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     portions = slices(batches, "text", _SECTION_TEXT_BYTES)
     first = next(portions, None)
     if first is None:
         return
-    task = TaskContext.get()
-    tokenizer = load_tokenizer(definition, task.cpus())
-    tokenize = partial(encode_whole, tokenizer)
-    if is_plain_byte_level(tokenizer):
-        tokenize = byte_level_encoder(tokenizer)
-
+    task, tokenize = TaskContext.get(), encoder()
     store, folder = fs.FileSystem.from_uri(folder_uri)
     store.create_dir(folder)
     name, entries = f"tokens-{task.partitionId():07d}-{uuid.uuid4().hex}.dac", []
@@ -169,6 +165,13 @@ def _write_part(
     yield pa.record_batch(columns, ["part", "file", "offset", "bytes", "documents", "tokens"])
 
 
+def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+    tokenizer = load_tokenizer(definition, TaskContext.get().cpus())
+    if is_plain_byte_level(tokenizer):
+        return byte_level_encoder(tokenizer)
+    return partial(encode_whole, tokenizer)
+
+
 def _section_bytes(doc_ids: pa.Array, lengths: np.ndarray, tokens: np.ndarray) -> bytes:
     numbers = np.concatenate([[len(doc_ids)], doc_ids.fill_null(0).to_numpy(), np.cumsum(lengths)])
     nulls = doc_ids.is_null().to_numpy(zero_copy_only=False).tobytes() + bytes(-len(doc_ids) % 8)
