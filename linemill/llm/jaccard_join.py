@@ -168,7 +168,7 @@ class JaccardJoin:
     def _search(self, tiles: DataFrame, every_link: bool = False) -> DataFrame:
         search = partial(_search_tiles, self._width, self._percent, every_link)
         return (
-            self._member_texts.join(tiles, "text_id")
+            balanced_join(self._member_texts, tiles, ["text_id"])
             .repartitionByRange(settings.shuffle_partitions(self._spark), "tile")
             .sortWithinPartitions("tile", "text_id")
             .mapInArrow(search, "src bigint, dst bigint, similarity double")
