@@ -48,7 +48,9 @@ def select_rows(docs: DataFrame, choices: DataFrame, key: Column) -> DataFrame:
 
     Rows with the same ``key`` count as one document. All columns are kept as they are.
     """
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    # With the type that stored keys have, the join reuses the shuffle of the texts.
+    keyed = docs.select(key.cast(ROW_KEY_TYPE).alias("key"), F.struct("*").alias("row"))
+    rows = keyed.dropDuplicates(["key"])
     chosen = rows.join(choices.where(F.col("copies") > 0), "key")
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
