@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.llm.batches import offsets_of, run_starts, slices, whole_groups
-from linemill.llm.corpus import read_corpus, releasing_shuffles, row_key, select_rows, whole_text
+from linemill.llm.corpus import read_corpus, releasing_shuffles, row_key, thin_rows, whole_text
 from linemill.llm.count_tree import CountVectorTree
 from linemill.llm.shingle_cells import cell_members
 from linemill.llm.shingles import shingle_sets
@@ -24,7 +24,7 @@ from linemill.operators.graph.components import connected_components
 from linemill.operators.graph.contraction import relabel
 from linemill.operators.joins import balanced_join
 from linemill.runtime import settings
-from linemill.runtime.scratch import Snapshot
+from linemill.runtime.scratch import Snapshot, materialize
 
 _CHUNK_SHINGLES = 500_000
 _BLOCK_BYTES = 2**21
@@ -49,13 +49,12 @@ class JaccardJoin:
             stored = Snapshot(self._distinct_texts(), shingles=F.sum("size"))
             self._texts = stored.rows
             dealt = cell_members(self._texts, stored.metrics["shingles"] or 0, width, percent)
-            members = Snapshot(dealt).rows.withColumn("label", F.col("text_id"))
-            may_link = F.bool_or(self._is_core()) & (F.count("*") > 1)
+            members = self._linkable(Snapshot(dealt)).withColumn("label", F.col("text_id"))
             cells = Snapshot(
                 members.groupBy("cell")
-                .agg(self._chunks(), may_link.alias("may_link"))
-                .where("may_link")
-                .drop("may_link"),
+                .agg(self._chunks(), F.count("*").alias("members"))
+                .where("members > 1")
+                .drop("members"),
                 most_chunks=F.max("chunks"),
             )
             self._members = balanced_join(members, cells, ["cell"])
@@ -72,13 +71,13 @@ class JaccardJoin:
     def representatives(self) -> DataFrame:
         """One row of each component, that with the smallest id, with all its columns."""
         on_its_own = F.when(F.col("size") == 0, F.col("key"))
-        choices = (
-            self._classified_rows()
-            .where("key.id <=> component_id")
+        rows = materialize(self._classified_rows().select("key", "size", "label", "component_id"))
+        chosen = (
+            rows.where("key.id <=> component_id")
             .groupBy("label", on_its_own)
             .agg(F.min("key").alias("key"))
         )
-        return select_rows(self._docs, choices.selectExpr("key", "1 AS copies"), row_key())
+        return thin_rows(self._docs, rows.select("key"), chosen.select("key"), row_key())
 
     def pairs(self) -> DataFrame:
         """All links between different texts: ``left_id``, ``right_id`` and ``similarity``.
@@ -116,6 +115,18 @@ class JaccardJoin:
         """Whether a member can share enough to be the smaller text of a link in its cell."""
         return (100 + self._percent) * F.col("reach") >= 2 * self._percent * F.col("size")
 
+    def _linkable(self, members: Snapshot) -> DataFrame:
+        """The members that can share enough with their cell's smallest core, the easiest partner.
+
+        The others, such as heavily edited copies, would be compared with the whole cell in vain.
+        """
+        cores = members.rows.where(self._is_core())
+        least = Snapshot(cores.groupBy("cell").agg(F.min("size").alias("least_size")))
+        needed = self._percent * (F.col("size") + F.col("least_size"))
+        sized = balanced_join(members.rows, least, ["cell"], "left")
+        linkable = sized.where((100 + self._percent) * F.col("reach") >= needed)
+        return materialize(linkable.drop("least_size"))
+
     def _chunks(self) -> Column:
         """Aggregate: into how many chunks these members must be cut."""
         needed = F.greatest(F.count("*") / self._chunk_texts, F.sum("size") / _CHUNK_SHINGLES)

@@ -10,13 +10,14 @@ many shingles of a group of near copies lead to just a few cells.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.llm.batches import binary_array, run_starts, scramble, slices, stable_order
+from linemill.llm.batches import binary_array, offsets_of, run_starts, scramble, slices, stable_order
 from linemill.llm.shingles import shingle_sets
 from linemill.runtime import settings
 
@@ -25,6 +26,7 @@ _DEALT_AT_ONCE = 4 * 2**20
 _MOST_COMMON = 2**20
 _SAMPLED_TEXTS_PER_COMMON = 25
 _COMMON_CLASS = 64
+_BUCKETS_PER_PART = 2
 
 
 def cell_members(texts: DataFrame, shingle_count: int, width: int, percent: int) -> DataFrame:
@@ -35,6 +37,7 @@ def cell_members(texts: DataFrame, shingle_count: int, width: int, percent: int)
     """
     tasks = settings.shuffle_partitions(texts.sparkSession)
     buckets = tasks * max(1, math.ceil(shingle_count / _BUCKET_SHINGLES / tasks))
+    parts = max(tasks, buckets // _BUCKETS_PER_PART)
     common = _estimate_common(texts, width)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,24 +45,19 @@ def cell_members(texts: DataFrame, shingle_count: int, width: int, percent: int)
             yield _postings(rows, width, buckets, common)
 
     def classify(postings: pa.Table) -> pa.Table:
-        return _shared_classes(postings, common)
+        return _shared_shingles(postings, parts, common)
 
-    from_here_on = Window.partitionBy("text_id").orderBy(F.desc("frequency"), F.desc("cell"))
-    return (
+    shared = (
         texts.select("text_id", "text")
         .mapInArrow(deal, "bucket int, tokens binary, holders binary")
         .repartitionById(tasks, "bucket")
         .groupBy("bucket")
-        .applyInArrow(classify, "text_id bigint, frequency int, cell bigint, shingles bigint")
-        .repartition("text_id")
-        .groupBy("text_id", "frequency", "cell")
-        .agg(F.sum("shingles").alias("shingles"))
-        .withColumn("reach", F.sum("shingles").over(from_here_on))
-        .groupBy("text_id", "cell")
-        .agg(F.max("reach").alias("reach"))
-        .join(texts.select("text_id", "size"), "text_id")
-        .where(100 * F.col("reach") >= percent * F.col("size"))
-        .select("cell", "text_id", "size", "reach")
+        .applyInArrow(classify, "part int, holders binary, frequencies binary, cells binary")
+    )
+    sizes = texts.selectExpr(f"int(pmod(text_id, {parts})) AS part", "text_id", "size")
+    shared, sizes = (side.repartition(parts, "part").groupBy("part") for side in (shared, sizes))
+    return shared.cogroup(sizes).applyInArrow(
+        partial(_early_cells, percent), "cell bigint, text_id bigint, size bigint, reach bigint"
     )
 
 
@@ -121,36 +119,58 @@ def _postings(rows: pa.RecordBatch, width: int, buckets: int, common: _Common) -
     places = shingles >> 32
     spread, _ = common.find(tokens)
     places[spread] = scramble(holders[spread].view(np.uint64))
-    places %= buckets
+    return _packed("bucket", places % buckets, tokens=tokens, holders=holders)
+
+
+def _packed(key: str, places: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per place, with the bytes of its values in each column."""
     order = stable_order(places)
     starts = run_starts(places[order])
     offsets = np.append(starts, len(order))
-    return pa.record_batch(
-        {
-            "bucket": places[order[starts]].astype(np.int32),
-            "tokens": binary_array(tokens[order], offsets),
-            "holders": binary_array(holders[order], offsets),
-        }
-    )
+    values = {name: binary_array(column[order], offsets) for name, column in columns.items()}
+    return pa.record_batch({key: places[order[starts]].astype(np.int32), **values})
+
+
+def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
-def _shared_classes(postings: pa.Table, common: _Common) -> pa.Table:
-    """Per text, count a bucket's shared shingles by their frequency class and cell."""
-    tokens = np.frombuffer(b"".join(postings["tokens"].to_pylist()), np.uint32)
+def _shared_shingles(postings: pa.Table, parts: int, common: _Common) -> pa.Table:
+    """The frequency class and cell of a bucket's shared shingles, packed by their text's part."""
+    tokens = _unpacked(postings["tokens"], np.uint32)
     order = stable_order(tokens)
-    holders = np.frombuffer(b"".join(postings["holders"].to_pylist()), np.int64)[order]
-    starts = run_starts(tokens[order])
+    tokens, holders = tokens[order], _unpacked(postings["holders"], np.int64)[order]
+    starts = run_starts(tokens)
     counts = np.diff(starts, append=len(order))
-    frequencies, cells = np.frexp(counts)[1], np.minimum.reduceat(holders, starts)
-    positions, entries = common.find(tokens[order[starts]])
+    # Two holders are a class of their own, so a third by chance adds no cell to a pair of copies.
+    frequencies, cells = np.frexp(counts - 1)[1], np.minimum.reduceat(holders, starts)
+    positions, entries = common.find(tokens[starts])
     frequencies[positions], cells[positions] = common.frequencies[entries], common.cells[entries]
-    shared = frequencies > 1
-    rows = pa.table(
-        {
-            "text_id": holders[np.repeat(shared, counts)],
-            "frequency": np.repeat(frequencies[shared], counts[shared]),
-            "cell": np.repeat(cells[shared], counts[shared]),
-        }
+    shared = frequencies > 0
+    holders = holders[np.repeat(shared, counts)]
+    rows = _packed(
+        "part",
+        holders % parts,
+        holders=holders,
+        frequencies=np.repeat(frequencies[shared].astype(np.uint8), counts[shared]),
+        cells=np.repeat(cells[shared], counts[shared]),
     )
-    counted = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
-    return counted.rename_columns({"count_all": "shingles"})
+    return pa.table(rows)
+
+
+def _early_cells(percent: int, shared: pa.Table, texts: pa.Table) -> pa.Table:
+    """For the texts of one part, the cells from which ``percent`` of their set is still to come."""
+    texts = texts.sort_by("text_id")
+    ids, sizes = texts["text_id"].to_numpy(), texts["size"].to_numpy()
+    owners = np.searchsorted(ids, _unpacked(shared["holders"], np.int64))
+    totals = np.bincount(owners, minlength=len(ids))
+    totals[100 * totals < percent * sizes] = 0
+    kept = totals[owners] > 0
+    owners, cells = owners[kept], _unpacked(shared["cells"], np.int64)[kept]
+    order = np.lexsort((cells, _unpacked(shared["frequencies"], np.uint8)[kept], owners))
+    owners, cells = owners[order], cells[order]
+    reach = offsets_of(totals)[owners + 1] - np.arange(len(owners))
+    rows = pa.table({"cell": cells, "text_id": ids[owners], "size": sizes[owners], "reach": reach})
+    early = rows.filter(100 * reach >= percent * sizes[owners])
+    members = early.group_by(["cell", "text_id", "size"], use_threads=False)
+    return members.aggregate([("reach", "max")]).rename_columns({"reach_max": "reach"})

@@ -8,12 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from linemill.llm.corpus import row_key, thin_rows
 from linemill.llm.count_tree import CountVectorTree
 from linemill.llm.jaccard_join import JaccardJoin, near_duplicate_components
 from linemill.llm.shingles import shingle_sets
 from linemill.llm.sql import NEAR_DUPLICATE_COMPONENTS_SQL
 from tests.llm.support import assert_matches_corpus_sql, documents, odd_rows, prose
-from tests.support import assert_rows_equal, rows_of
+from tests.support import assert_rows_equal, plan_of, rows_of, written_plans
 
 
 def shingles_of(text):
@@ -93,6 +94,31 @@ def test_odd_rows_and_a_pair_exactly_on_the_threshold(spark):
     assert {(None, 8), (2, 1), (21, 21)} <= set(rows_of(join.copies()))
 
 
+def test_heavily_edited_copies_are_not_compared_with_their_whole_group(spark):
+    def edited(number, places):
+        return " ".join(f"own{number}" if n in places else f"word{n}" for n in range(104))
+
+    light = [edited(0, []), edited(1, [50])]
+    rows = list(enumerate(light + [edited(n, range(n + 3, n + 67, 16)) for n in range(2, 40)]))
+    with written_plans() as plans:
+        found = rows_of(JaccardJoin(documents(spark, rows), chunk_texts=4).components())
+    assert found == expected_components(rows)
+    assert sum("rangepartitioning(tile" in plan for own in plans.values() for plan in own) == 1
+
+
+def test_representatives_are_chosen_without_shuffling_the_texts(spark):
+    kept = JaccardJoin(documents(spark, [(1, "a b"), (2, "A b"), (3, "c")])).representatives()
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+    assert [row[0] for row in rows_of(kept)] == [1, 3]
+
+
+def test_a_repeated_representative_is_kept_once(spark, at_any_size):
+    docs = documents(spark, [(1, "a"), (1, "a"), (2, "a"), (None, "b"), (None, "b"), (3, None)])
+    keys = docs.select(row_key().alias("key"))
+    kept = thin_rows(docs, keys, keys.where("NOT key.id <=> 2").distinct(), row_key())
+    assert [row[:2] for row in rows_of(kept)] == [(None, "b"), (1, "a"), (3, None)]
+
+
 def test_an_empty_table_has_no_components(spark):
     assert rows_of(JaccardJoin(documents(spark, [])).components()) == []
 
