@@ -16,6 +16,7 @@ from linemill.operators.joins import balanced_join, many_to_many_join
 from linemill.operators.linear import fit_linear
 from linemill.operators.ranking import top_rows
 from linemill.plans.citations.edges import stored_edges
+from linemill.runtime import settings
 from linemill.runtime.scratch import Snapshot, materialize
 
 # Added to a rule's base, so that two out of two counts for less than twenty out of twenty.
@@ -26,6 +27,8 @@ _FOCUSED_REFERENCES = 20
 # More than a single citing patent can give, however focused it is.
 _MIN_SUPPORT = 1.1
 _RANKING_PAGE = 256
+# The candidates of a patent with more references than this are shared among several tasks.
+_SHARD_REFERENCES = 1000
 
 
 def suggest_citations(
@@ -37,7 +40,12 @@ def suggest_citations(
     or if A cites B, which counts for less the more A cites. ``score`` is the model's probability
     of a citation. A patent that no rule applies to gets no suggestions.
     """
-    candidates = Snapshot(_candidates(edges, min_confidence), cited=F.count_if("is_cited"))
+    # A citation brings about one row of evidence for each patent that is cited with it or by it.
+    neighbours = F.least(F.col("in_degree") + F.col("out_degree"), F.lit(_SHARD_REFERENCES))
+    patents = Snapshot(degrees(edges), evidence=F.sum(F.col("out_degree") * neighbours))
+    with settings.shuffles_sized_for(edges.sparkSession, patents.metrics["evidence"] or 0):
+        found = _candidates(edges, patents, min_confidence)
+        candidates = Snapshot(found, cited=F.count_if("is_cited"))
     features = [F.col(name) for name in candidates.rows.drop("src", "dst", "is_cited").columns]
     log_odds = F.col("cocited_strength") + F.col("referred_strength")
     if 0 < candidates.metrics["cited"] < candidates.count:
@@ -147,13 +155,12 @@ def _rules(citations: DataFrame, patents: Snapshot, min_confidence: float) -> Da
     return union_all([cocited, referred])
 
 
-def _candidates(edges: DataFrame, min_confidence: float) -> DataFrame:
+def _candidates(edges: DataFrame, patents: Snapshot, min_confidence: float) -> DataFrame:
     """The features of every earlier patent ``dst`` that a rule implies for ``src``.
 
     Where ``src`` does cite it, the features are worked out as if that one citation were missing.
     So every citation serves as a training example without giving itself away.
     """
-    patents = Snapshot(degrees(edges))
     list_lengths = patents.rows.selectExpr("vertex AS src", "out_degree")
     citations = materialize(
         balanced_join(edges, list_lengths, ["src"], "left", right_bytes=patents.bytes)
@@ -179,12 +186,19 @@ def _candidates(edges: DataFrame, min_confidence: float) -> DataFrame:
     ]
     rules = materialize(_rules(citations, patents, min_confidence))
     implied = many_to_many_join(citations, rules, ["dst"]).drop("dst")
+    cited = citations.selectExpr("src", "out_degree", "dst AS implied", "true AS is_citation")
+    shard = F.pmod(F.hash("implied"), F.ceil(F.col("out_degree") / _SHARD_REFERENCES))
+    # With a patent's candidates side by side, all but its best are dropped before the next shuffle.
     return (
-        union_all([implied, edges.selectExpr("src", "dst AS implied", "true AS is_citation")])
+        union_all([implied, cited])
         .where(F.col("implied") < F.col("src"))
-        .groupBy("src", F.col("implied").alias("dst"))
+        .withColumn("shard", shard)
+        .repartition(settings.shuffle_partitions(edges.sparkSession), "src", "shard")
+        .groupBy("src", "shard", F.col("implied").alias("dst"))
         .agg(is_cited.alias("is_cited"), *features)
         .where("cocited_rules + referred_rules > 0")
+        .drop("shard")
+        .sortWithinPartitions("src")
     )
 
 
