@@ -43,9 +43,12 @@ def load_observations(lines: DataFrame, output: str) -> DataFrame:
     )
     # One exchange both brings copies together and shares each folder among several writers.
     folders, spark = ["outcome", "obs_year"], lines.sparkSession
-    shares = math.ceil(settings.shuffle_partitions(spark) / _TASKS_PER_SHARE)
+    # Shares and tasks grow with the input, so a share fits in memory even if all is of one year.
+    least_shares = lines.count() / settings.task_rows(spark)
+    tasks = max(settings.shuffle_partitions(spark), math.ceil(least_shares * _TASKS_PER_SHARE))
+    shares = math.ceil(tasks / _TASKS_PER_SHARE)
     dealt = filed.withColumn("_share", F.pmod(F.xxhash64("line_id"), F.lit(shares)))
-    once = dealt.repartition(*folders, "_share").distinct().drop("_share")
+    once = dealt.repartition(tasks, *folders, "_share").distinct().drop("_share")
     written = write_table(once, output, partition_by=folders, sort_by=_HOUR, arranged=True)
     return written.where(F.col("outcome") == "accepted").select(*columns)
 
