@@ -20,26 +20,34 @@ def pairs_with_shared_sources(
     """Every pair ``a < b`` with at least two common sources, exactly.
 
     Returns ``a``, ``b``, ``a_degree``, ``b_degree`` and ``shared``: the number of common sources,
-    or the sum of the ``weight`` that each gets from its number of targets. A target whose sources
-    together weigh less than ``least_shared`` cannot share that much, and is never paired.
+    or the sum of the ``weight`` that each gets from its number of targets. Targets and pairs that
+    are seen early on to fall short of ``least_shared`` are left out.
 
     This is a prefix filter, as used in set similarity joins. Each target sets aside its busiest
     source. Of two common sources the less busy one is set aside by neither target, so it still
     proposes the pair, and one lookup then completes the count. A source with a huge list thus
     proposes nothing, except among targets that it has in common with an even busier one, and
     all of those pairs are in the result.
+
+    Most pairs have a single proposer. Those that the lookup cannot complete are dropped before
+    it, by the weight of the source set aside and by a 64-bit Bloom filter of its targets.
     """
-    out_degrees = Snapshot(edges.groupBy("src").agg(F.count("*").alias("out_degree")))
+    out_degrees = Snapshot(
+        edges.groupBy("src").agg(
+            F.count("*").alias("out_degree"), F.expr(f"bit_or({_mark('dst')}) AS marks")
+        )
+    )
     ranked = balanced_join(edges, out_degrees, ["src"], "left")
     targets = Snapshot(
         ranked.groupBy("dst")
         .agg(
             F.count("*").alias("degree"),
             F.sum(weight(F.col("out_degree"))).alias("weight"),
-            F.max(F.struct("out_degree", "src")).alias("busiest"),
+            F.max(F.struct("out_degree", "src", "marks")).alias("busiest"),
         )
         .where((F.col("degree") >= 2) & (F.col("weight") >= least_shared - _ROUNDING))
-        .selectExpr("dst", "degree", "busiest.out_degree AS top_size", "busiest.src AS top")
+        .select("dst", "degree", "busiest.*")
+        .toDF("dst", "degree", "top_size", "top", "top_marks")
     )
 
     def with_target(df: DataFrame, column: str) -> DataFrame:
@@ -48,27 +56,45 @@ def pairs_with_shared_sources(
         return balanced_join(df, described, [column], "left", right_bytes=targets.bytes)
 
     prefixes = materialize(
-        with_target(ranked, "dst").where("src <> dst_top").select("src", "dst", "out_degree")
+        with_target(ranked, "dst")
+        .where("src <> dst_top")
+        .select("src", "out_degree", "dst", "dst_top_size", "dst_top", "dst_top_marks")
     )
-    first_targets = prefixes.withColumnRenamed("dst", "a")
+    firsts, seconds = (
+        prefixes.toDF(*(name.replace("dst", end) for name in prefixes.columns)) for end in "ab"
+    )
+    # Of the two sources set aside, only the less busy one can point at both targets.
+    probe = """if(a_top_size < b_top_size OR a_top_size = b_top_size AND a_top < b_top,
+        struct(a_top AS src, b AS dst, a_top_size AS out_degree, a_top_marks AS marks),
+        struct(b_top AS src, a AS dst, b_top_size AS out_degree, b_top_marks AS marks))"""
+    may_be_found = F.expr(f"(probe.marks & {_mark('probe.dst')}) <> 0")
     proposed = materialize(
-        grid_join(first_targets, prefixes.selectExpr("src", "dst AS b"), ["src"], cell_pairs)
+        grid_join(firsts, seconds.drop("out_degree"), ["src"], cell_pairs)
         .where("a < b")
+        .withColumn("probe", F.expr(probe))
         .groupBy("a", "b")
-        .agg(F.count("*").alias("proposers"), F.sum(weight(F.col("out_degree"))).alias("shared"))
+        .agg(
+            F.count("*").alias("proposers"),
+            F.sum(weight(F.col("out_degree"))).alias("shared"),
+            F.max(F.when(may_be_found, weight(F.col("probe.out_degree")))).alias("more"),
+        )
+        .where("proposers >= 2 OR more IS NOT NULL")
+        .where(F.expr("shared + coalesce(more, 0)") >= least_shared - _ROUNDING)
+        .drop("more")
     )
 
-    # Of the two sources set aside, only the less busy one can point at both targets.
-    probe = """if(array(a_top_size, a_top) < array(b_top_size, b_top),
-        struct(a_top AS src, b AS dst, a_top_size AS out_degree),
-        struct(b_top AS src, a AS dst, b_top_size AS out_degree))"""
     probes = (
         with_target(with_target(proposed, "a"), "b")
         .withColumn("probe", F.expr(probe))
         .select(*proposed.columns, "a_degree", "b_degree", "probe.*")
+        .drop("marks")
     )
     checked = balanced_join(probes, edges.withColumn("found", F.lit(True)), ["src", "dst"], "left")
     shared = F.col("shared") + F.when(F.col("found"), weight(F.col("out_degree"))).otherwise(0)
     return checked.where("found OR proposers >= 2").select(
         "a", "b", shared.alias("shared"), "a_degree", "b_degree"
     )
+
+
+def _mark(target: str) -> str:
+    return f"shiftleft(1L, pmod(hash({target}), 64))"
