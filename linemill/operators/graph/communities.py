@@ -13,6 +13,7 @@ from linemill.operators.graph.adjacency import Adjacency
 from linemill.operators.graph.contraction import final_groups, relabel
 from linemill.operators.graph.degrees import undirected_links
 from linemill.operators.joins import balanced_join
+from linemill.runtime import settings
 from linemill.runtime.scratch import Snapshot
 
 # The share of vertices that may move in one sweep. Neighbours that all move at once swap places
@@ -37,6 +38,7 @@ class _Level:
                 F.sum("weight").alias("degree")
             ),
             squares=F.expr("sum(double(degree) * degree)"),
+            heaviest=F.max("degree"),
         )
         self.total = self.links.metrics["total"] or 0
         self.has_crossing_links = self.total > (self.links.metrics["inside"] or 0)
@@ -62,8 +64,9 @@ def communities(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.05) -> Da
     merges: list[Snapshot] = []
     moving_shares, seeds = list(_MOVING_SHARES), count(step=sweeps)
     while level.has_crossing_links and moving_shares:
-        labels = _move_vertices(level, sweeps, moving_shares[0], next(seeds))
-        merged = level.merged(labels)
+        with settings.shuffles_sized_for(edges.sparkSession, level.links.count):
+            labels = _move_vertices(level, sweeps, moving_shares[0], next(seeds))
+            merged = level.merged(labels)
         gain = merged.modularity - level.modularity
         if gain <= 0:
             moving_shares.pop(0)
@@ -95,7 +98,7 @@ def _move_vertices(level: _Level, sweeps: int, moving_share: float, seed: int) -
             )
             if sweep == 0:
                 offers = offers.where(_OFFER_IS_HEAVIER)
-            earlier, labels = labels, Snapshot(_best_labels(members, offers, level.total))
+            earlier, labels = labels, Snapshot(_best_labels(members, offers, level))
             if earlier:
                 earlier.discard()
             if sweep + 1 < sweeps:
@@ -104,12 +107,25 @@ def _move_vertices(level: _Level, sweeps: int, moving_share: float, seed: int) -
     return labels
 
 
-def _best_labels(members: DataFrame, offers: DataFrame, total_weight: int) -> DataFrame:
-    """Pick for each vertex its own or an offered community, whichever adds most modularity."""
+def _best_labels(members: DataFrame, offers: DataFrame, level: _Level) -> DataFrame:
+    """Pick for each vertex its own or an offered community, whichever adds most modularity.
+
+    The offers are shuffled once, by vertex, and only each task's choice travels on. The offers to
+    a hub are first summed by community, and then shared among the tasks.
+    """
+    spark, total_weight = members.sparkSession, level.total
+    hub_degree = settings.task_rows(spark)
+    is_hub = F.col("degree") > hub_degree
+    option = ["vertex", "degree", "label", "label_degree"]
+    if min(level.degrees.metrics["heaviest"], level.degrees.count) > hub_degree:
+        to_hubs = offers.where(is_hub).groupBy(*option).agg(F.sum("weight").alias("weight"))
+        offers = offers.where(~is_hub).unionByName(to_hubs)
     staying = members.selectExpr("*", "0L AS weight", "1 AS is_own")
     options = (
         staying.unionByName(offers.withColumn("is_own", F.lit(0)))
-        .groupBy("vertex", "degree", "label", "label_degree")
+        .withColumn("shard", F.when(is_hub, F.col("label")))
+        .repartition("vertex", "shard")
+        .groupBy(*option, "shard")
         .agg(F.sum("weight").alias("weight"), F.max("is_own").alias("is_own"))
     )
     gain = f"weight - degree / {total_weight} * (label_degree - is_own * degree)"

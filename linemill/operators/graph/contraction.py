@@ -12,9 +12,10 @@ from linemill.runtime.scratch import Snapshot
 
 def relabel(df: DataFrame, labels: Snapshot, *columns: str) -> DataFrame:
     """Replace the vertices in ``columns`` by their ``label``; one without a label stays."""
+    relabelled = df
     for column in columns:
-        df = _relabel(df, column, labels.rows, labels.bytes)
-    return df
+        relabelled = _relabel(relabelled, column, labels.rows, labels.bytes, keys=df)
+    return relabelled
 
 
 def final_groups(levels: Sequence[Snapshot]) -> DataFrame:
@@ -34,7 +35,9 @@ def final_groups(levels: Sequence[Snapshot]) -> DataFrame:
     return members.select("vertex", "group", "group_size")
 
 
-def _relabel(df: DataFrame, column: str, labels: DataFrame, label_bytes: int) -> DataFrame:
+def _relabel(
+    df: DataFrame, column: str, labels: DataFrame, label_bytes: int, keys: DataFrame | None = None
+) -> DataFrame:
     lookup = labels.selectExpr(f"vertex AS {column}", "label AS _label")
-    joined = balanced_join(df, lookup, [column], "left", right_bytes=label_bytes)
+    joined = balanced_join(df, lookup, [column], "left", right_bytes=label_bytes, left_keys=keys)
     return joined.withColumn(column, F.coalesce("_label", column)).select(*df.columns)

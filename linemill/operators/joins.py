@@ -37,6 +37,7 @@ def balanced_join(
     how: str = "inner",
     *,
     right_bytes: int | None = None,
+    left_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join on equally named columns without sending a hot key to a single task.
 
@@ -45,7 +46,8 @@ def balanced_join(
     that is hot on both sides becomes a grid, one task for each pair of shards.
 
     A snapshot has been measured already. For a frame that is no larger than some snapshot, pass
-    the size of that as ``right_bytes``.
+    the size of that as ``right_bytes``. If ``left`` is costly to compute, pass a cheaper frame
+    with the same keys as ``left_keys``, and the hot ones are looked for there.
     """
     if isinstance(right, Snapshot):
         right, right_bytes = right.rows, right.bytes
@@ -58,7 +60,7 @@ def balanced_join(
     if left.isStreaming:
         return _join_in_even_shards(left, right, on, how)
 
-    hot_left = HotKeys(left, on, "_left_shard")
+    hot_left = HotKeys(left if left_keys is None else left_keys, on, "_left_shard")
     hot_right = HotKeys(right, on, "_right_shard") if how == "inner" else None
     left, right, shards = hot_left.spread(left), hot_left.replicate(right), hot_left.shard_columns
     if hot_right:

@@ -1,6 +1,7 @@
 """The graph algorithms against brute-force versions."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
@@ -12,9 +13,10 @@ from linemill.operators.graph.components import connected_components
 from linemill.operators.graph.paths import longest_distances, shortest_distances
 from linemill.operators.graph.reach import two_hop_counts
 from linemill.operators.graph.shared_sources import pairs_with_shared_sources
+from linemill.runtime import settings
 from linemill.runtime.scratch import materialize
 from linemill.runtime.session import local_frame
-from tests.support import assert_rows_equal, rows_of
+from tests.support import assert_rows_equal, rows_of, session_settings, written_plans
 
 
 def tangled_edges():
@@ -181,3 +183,13 @@ def test_a_path_is_cut_into_communities_of_high_modularity(spark):
     edges = list(pairwise(range(200)))
     community = {vertex: first for vertex, first, _ in communities(graph(spark, edges)).collect()}
     assert modularity(edges, community) > 0.8
+
+
+def test_more_links_get_more_tasks_and_a_shared_hub_the_same_community(spark):
+    cliques = [*combinations(range(1, 6), 2), *combinations(range(6, 11), 2)]
+    edges = graph(spark, cliques + [(0, vertex) for vertex in (1, 6, *range(20, 30))])
+    expected = rows_of(communities(edges))
+    with session_settings(spark, {settings.TASK_ROWS: "6"}), written_plans() as plans:
+        assert rows_of(communities(edges)) == expected
+    tasks = re.findall(r"hashpartitioning\(vertex[^)]*, (\d+)\)", str(plans))
+    assert max(map(int, tasks)) > settings.shuffle_partitions(spark)
