@@ -2,13 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.operators.joins import balanced_join
 from linemill.operators.ranking import top_rows
+from linemill.operators.topics import fit_topics
 from linemill.runtime import settings
 from linemill.runtime.scratch import Snapshot, materialize, scratch_path
 from linemill.runtime.session import local_frame
@@ -38,9 +37,10 @@ def discover_themes(
 ) -> Themes:
     """Fit a topic model to the word counts of whole files, ignoring case and punctuation.
 
-    Every file and every word takes part in every iteration, with words that are in most files or
-    in hardly any weighed down. The model's size is bounded all the same: the ``own_slots`` most
-    widespread words have a column each, and all others share as many columns by their hash.
+    Each iteration draws from all files, with replacement, about as many as there are. Every word
+    takes part, with words that are in most files or in hardly any weighed down. The model's size
+    is bounded all the same: the ``own_slots`` most widespread words have a column each, and all
+    others share as many columns by their hash.
     Every file gets a mix that sums to 1; one without any word gets an even mix.
     """
     word = F.explode(F.regexp_extract_all(F.lower("line"), F.lit(_WORD), 0)).alias("word")
@@ -61,27 +61,18 @@ def discover_themes(
     vocabulary = Snapshot(_vocabulary(spread.rows, files.count, own_slots, slots))
     weighted = balanced_join(balanced_join(frequencies, vocabulary, ["word"]), files, FILE)
     vectors = _vectors(weighted, slots)
-    model = LDA(
-        k=themes,
-        maxIter=iterations,
-        seed=seed,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        docConcentration=[0.5],
-        topicConcentration=0.5,
-        optimizeDocConcentration=False,
-    ).fit(vectors)
+    model = fit_topics(
+        vectors, themes, slots, iterations=iterations, mix_prior=0.5, term_prior=0.5, seed=seed
+    )
 
     names = vocabulary.rows.groupBy("slot").agg(F.expr("max(struct(files, word)).word AS word"))
-    words = (
-        model.describeTopics(leading_words)
-        .select("topic", "termWeights", F.posexplode("termIndices").alias("offset", "slot"))
-        .join(names, "slot")
-        .selectExpr("topic", "offset + 1", "word", "termWeights[offset]")
-        .toDF("theme", "place", "word", "weight")
+    leading = local_frame(
+        lines.sparkSession,
+        model.leading_terms(leading_words),
+        "theme int, place int, slot int, weight double",
     )
-    mix = vector_to_array(F.col("topicDistribution")).alias("mix")
-    mixes = files.rows.join(model.transform(vectors).select("label", mix), "label", "left")
+    words = leading.join(names, "slot").select("theme", "place", "word", "weight")
+    mixes = files.rows.join(model.mixes(vectors), "label", "left")
     return Themes(words, _shares(mixes, themes))
 
 
