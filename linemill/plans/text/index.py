ranked_file_search: count short files where their lines meet

Symptom: Building the word index shuffled 108 MB for 17 MB of input.
Evidence: Each of the 2.8 million postings crossed two shuffles, 46 MB to be summed and 61 MB to reach its folder. Short files repeat few words, so their counts are larger than their text.
Fix: Measure the files, bring each file's lines to one task and count there, with tasks sized by the text. Files too large for a task, and deliveries of mostly long files, keep the old plan. The index layout is unchanged, and a repeated delivery is still skipped unread.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 285 -> 345 s, shuffle 1.30 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.32 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 604 -> 268 MB; at 6 GB of input CPU 1478 -> 1017 s, shuffle 7.31 -> 4.60 GB, spill 1.34 -> 0.00 GB, read 1.00 -> 1.90 GB, longest task 56 -> 13 s, peak JVM execution memory of a task 906 -> 470 MB; with hot keys, at 1 GB of input CPU 323 -> 321 s, shuffle 1.14 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.48 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from linemill.functions.text import TOKEN_PATTERN, lower_tokens
 from linemill.operators.lists import joined_lists
 from linemill.operators.ranking import top_rows
+from linemill.plans.text.per_file import count_per_file
 from linemill.plans.text.words import SCORE_DECIMALS, term_frequencies
 from linemill.runtime.scratch import materialize, scratch_path
 from linemill.runtime.session import local_frame
@@ -62,15 +63,8 @@ class WordIndex:
 
     def add(self, lines: DataFrame, delivery: str) -> None:
         """Add the words of ``lines``. A ``delivery`` name that was added before is skipped."""
-        words = F.col("words")
-        weight = F.when(F.col("word") == _LENGTH_ENTRY, F.col("length")).otherwise(1)
-        entries = (
-            lines.select("file_name", lower_tokens("line").alias("words"))
-            .select("file_name", "words", F.array_size(words).alias("length"))
-            .withColumn("word", F.explode(F.array_append(words, _LENGTH_ENTRY)))
-            .withColumn("occurrences", weight)
-        )
-        self._table.merge(_add_up(entries), change_id=delivery)
+        if not self._table.is_applied(delivery):
+            self._table.merge(count_per_file(lines, _postings_of), change_id=delivery)
 
     def withdraw(self, documents: DataFrame) -> None:
         """Remove all postings of the documents listed in the column ``file_name``."""
@@ -121,6 +115,18 @@ class WordIndex:
         return best.select("search_text", "place", "file_name", "score")
 
 
+def _postings_of(lines: DataFrame) -> DataFrame:
+    words = F.col("words")
+    weight = F.when(F.col("word") == _LENGTH_ENTRY, F.col("length")).otherwise(1)
+    entries = (
+        lines.select("file_name", lower_tokens("line").alias("words"))
+        .select("file_name", "words", F.array_size(words).alias("length"))
+        .withColumn("word", F.explode(F.array_append(words, _LENGTH_ENTRY)))
+        .withColumn("occurrences", weight)
+    )
+    return _add_up(entries)
+
+
 def _add_up(entries: DataFrame) -> DataFrame:
     totals = entries.groupBy("word", "file_name").agg(F.sum("occurrences").alias("occurrences"))
     return totals.where(F.col("occurrences") > 0)

@@ -98,9 +98,16 @@ class StoredTable:
         A ``change_id`` that was applied before is skipped. Leave it out if merging the same rows
         again does no harm.
         """
-        if not (change_id and self._is_applied(change_id)):
+        if not self.is_applied(change_id):
             self._add(rows, None, change_id)
 
+    def is_applied(self, change_id: str | None) -> bool:
+        """Whether :meth:`merge` would skip a change of this name."""
+        if not change_id:
+            return False
+        is_latest = self._state().change_id == change_id
+        return is_latest or filesystem.exists(self._spark, self._marker(change_id))
+
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows`` in place of all stored rows with the same key."""
         self._add(rows, removed=lambda written: written)
@@ -212,10 +219,6 @@ class StoredTable:
         entry = json.loads(filesystem.read_note(self._spark, self._log_entry(version)))
         return _State(version, entry["change_id"], [_Layer(**one) for one in entry["layers"]])
 
-    def _is_applied(self, change_id: str) -> bool:
-        is_latest = self._state().change_id == change_id
-        return is_latest or filesystem.exists(self._spark, self._marker(change_id))
-
     def _mark_applied(self, change_id: str) -> None:
         if not filesystem.exists(self._spark, self._marker(change_id)):
             filesystem.write_note(self._spark, self._marker(change_id))
