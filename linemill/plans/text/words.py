@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.text import lower_tokens, tokens
+from linemill.functions.text import after_first, before_first, lower_tokens, tokens
 from linemill.operators.joins import balanced_join
 from linemill.operators.ranking import top_rows
 from linemill.operators.sketches import frequent_values
@@ -56,16 +56,21 @@ def nearby_word_pairs(lines: DataFrame, distance: int = 2, min_count: int = 5) -
         f"next_{step}": F.slice(words, step + 1, F.array_size(words))
         for step in range(1, distance + 1)
     }
+    # No word holds a space, and one key takes less room than two in a hash table and a shuffle.
+    pair = F.concat_ws(" ", F.least("word", "other"), F.greatest("word", "other"))
     return (
         lines.select(lower_tokens("line").alias("words"))
         .select(F.inline(F.arrays_zip(words, *followers.values())).alias("word", *followers))
         .select("word", F.explode(F.array(*followers)).alias("other"))
         .where(F.col("word") != F.col("other"))
-        .groupBy(
-            F.least("word", "other").alias("word_a"), F.greatest("word", "other").alias("word_b")
-        )
+        .groupBy(pair.alias("pair"))
         .agg(F.count("*").alias("pair_count"))
         .where(F.col("pair_count") >= min_count)
+        .select(
+            before_first("pair", " ").alias("word_a"),
+            after_first("pair", " ").alias("word_b"),
+            "pair_count",
+        )
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linemill.plans.text import per_file
 from linemill.plans.text.index import WordIndex, search_words
 from linemill.plans.text.per_file import count_per_file
-from linemill.plans.text.words import term_frequencies
+from linemill.plans.text.words import nearby_word_pairs, term_frequencies
 from linemill.runtime import settings
 from linemill.runtime.session import local_frame
 from linemill.sources.lines import LINE_SCHEMA
@@ -115,3 +115,30 @@ def test_tasks_are_added_as_the_text_grows(spark):
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_no_text_gives_no_counts(spark, texts):
     assert rows_of(count_per_file(lines_frame(spark, texts), term_frequencies)) == []
+
+
+def test_word_pairs_are_combined_and_shuffled_under_one_key(spark):
+    plan = plan_of(nearby_word_pairs(lines_frame(spark, SHORT_FILES)))
+    assert [len(keys) for keys in shuffle_keys(plan)] == [1]
+    assert plan.index("Exchange") < plan.index("partial_count")
+
+
+@pytest.mark.parametrize("distance, min_count", [(1, 1), (2, 2), (3, 1)])
+def test_word_pairs_keep_odd_words_whole(spark, distance, min_count):
+    texts = ["ab c", "a bc", "a a\x00 a\x01 a\x0bb", "a\u00a0b \u3000 \U0001f98a \u0301e \uffff"]
+    rows = [*ODD_ROWS, *line_rows(texts)]
+    counts = Counter(
+        tuple(sorted(pair))
+        for words in (search_words(line or "") for *_, line in rows)
+        for step in range(1, distance + 1)
+        for pair in zip(words, words[step:], strict=False)
+        if pair[0] != pair[1]
+    )
+    found = nearby_word_pairs(local_frame(spark, rows, LINE_SCHEMA), distance, min_count)
+    assert rows_of(found) == sorted((*pair, n) for pair, n in counts.items() if n >= min_count)
+
+
+def test_word_pairs_replace_broken_characters(spark):
+    # Deliberately corrupted: both words end in the first byte of a longer character.
+    lines = spark.range(1).select(F.lit(b"a\xe2 b\xf0").cast("string").alias("line"))
+    assert rows_of(nearby_word_pairs(lines, min_count=1)) == [("a\ufffd", "b\ufffd", 1)]
