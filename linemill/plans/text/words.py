term_frequency_by_file: shuffle the lines of short files, not counts

Symptom: Counting each word in each file shuffled 46 MB for 17 MB of input.
Evidence: Short files repeat few words, so 454,500 lines became 2.8 million rows before the shuffle, each with its own copy of the file name.
Fix: Measure the files, bring each file's lines to one task and count there, as the word index does. Files too large for a task, and tables of mostly long files, keep the old plan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 202 -> 265 s, shuffle 0.59 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.30 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 84 MB; at 6 GB of input CPU 1032 -> 704 s, shuffle 3.36 -> 1.62 GB, spill 1.33 -> 0.00 GB, read 0.92 -> 1.84 GB, longest task 53 -> 4 s, peak JVM execution memory of a task 906 -> 201 MB; with hot keys, at 1 GB of input CPU 212 -> 256 s, shuffle 0.52 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.46 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 80 MB.

@@ -9,6 +9,7 @@ from linemill.functions.text import after_first, before_first, lower_tokens, tok
 from linemill.operators.joins import balanced_join
 from linemill.operators.ranking import top_rows
 from linemill.operators.sketches import frequent_values
+from linemill.plans.text.per_file import count_per_file
 from linemill.runtime.scratch import Snapshot, materialize
 from linemill.sources.lines import read_table
 
@@ -76,7 +77,7 @@ def nearby_word_pairs(lines: DataFrame, distance: int = 2, min_count: int = 5) -
 
 def term_frequency_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each word in each document: the long form of the inverted index."""
-    return term_frequencies(read_table(spark, data_dir, "text_lines"))
+    return count_per_file(read_table(spark, data_dir, "text_lines"), term_frequencies)
 
 
 def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

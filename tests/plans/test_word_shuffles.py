@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linemill.plans.text import per_file
 from linemill.plans.text.index import WordIndex, search_words
 from linemill.plans.text.per_file import count_per_file
-from linemill.plans.text.words import nearby_word_pairs, term_frequencies
+from linemill.plans.text.words import nearby_word_pairs, term_frequencies, term_frequency_by_file
 from linemill.runtime import settings
 from linemill.runtime.session import local_frame
 from linemill.sources.lines import LINE_SCHEMA
@@ -24,6 +24,7 @@ from tests.support import (
     plan_of,
     rows_of,
     session_settings,
+    write_line_table,
     written_plans,
 )
 
@@ -87,6 +88,19 @@ def test_a_repeated_delivery_is_not_read_and_a_nameless_one_is_added(spark, tmp_
     assert rows_of(index.postings()) == [("red", "lines.txt", 3)]
 
 
+def test_the_term_frequencies_of_short_files_are_not_shuffled(spark, tmp_path):
+    write_line_table(tmp_path / "text_lines.parquet", line_rows(SHORT_FILES))
+    plan = plan_of(term_frequency_by_file(spark, str(tmp_path)))
+    assert shuffle_keys(plan) == [["file_name"]]
+    assert plan.index("Generate") < plan.index("Exchange")
+
+
+def test_term_frequencies_count_odd_rows(spark, tmp_path, in_any_plan):
+    write_line_table(tmp_path / "text_lines.parquet", ODD_ROWS)
+    counts = term_frequency_by_file(spark, str(tmp_path))
+    assert_rows_equal(rows_of(counts), expected_frequencies(ODD_ROWS))
+
+
 def test_long_files_are_counted_before_the_shuffle(spark):
     lines = lines_frame(spark, {**SHORT_FILES, "in/book.txt": ["red fox " * 10_000]})
     assert shuffle_keys(plan_of(count_per_file(lines, term_frequencies))) == [["word", "file_name"]]
