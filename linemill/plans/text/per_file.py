ranked_file_search: count small deliveries where they are read

Symptom: Small deliveries to the word index took more task memory once their lines were gathered by file.
Evidence: inverted_index_refresh on 45,450 lines peaked at 51 MB in a task instead of 40, to save 4 MB of shuffle.
Fix: Text that fits in one task is no longer dealt to all cores, and is counted before the shuffle again.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 285 -> 345 s, shuffle 1.30 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.32 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 604 -> 268 MB; at 6 GB of input CPU 1478 -> 1017 s, shuffle 7.31 -> 4.60 GB, spill 1.34 -> 0.00 GB, read 1.00 -> 1.90 GB, longest task 56 -> 13 s, peak JVM execution memory of a task 906 -> 470 MB; with hot keys, at 1 GB of input CPU 323 -> 321 s, shuffle 1.14 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.48 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -21,7 +21,8 @@ def count_per_file(lines: DataFrame, count: Callable[[DataFrame], DataFrame]) ->
 
     A short file's counts take more room than its text. If most of the text is in such files, each
     file's lines are brought to one task, whose counts are then final. Otherwise, and for files too
-    large for a task, words are counted where they are read and the counts are shuffled.
+    large for a task, words are counted where they are read and the counts are shuffled. So is a
+    text that fits in one task, which is not worth sharing among all cores.
 
     This call reads ``lines`` once to measure the files. The sizes only decide where rows go.
     """
@@ -29,7 +30,7 @@ def count_per_file(lines: DataFrame, count: Callable[[DataFrame], DataFrame]) ->
     lines = lines.where(F.col("line") != "")
     task_bytes = settings.task_rows(spark) * _SHORT_WORD_BYTES // _COPIES_OF_A_COUNT
     all_bytes, short_bytes, oversized = _measure_files(lines, task_bytes)
-    if short_bytes <= all_bytes / 2:
+    if all_bytes <= task_bytes or short_bytes <= all_bytes / 2:
         return count(lines)
 
     least_tasks = _COPIES_OF_A_COUNT * spark.sparkContext.defaultParallelism

@@ -32,7 +32,7 @@ SHORT_FILES = {f"in/{n}.txt": [f"red fox{n}", "Red hen"] for n in range(200)}
 ODD_ROWS = [
     (1, "in", "a.txt", "Red fox\tred"),
     (1, "in", "a.txt", "Red fox\tred"),
-    (2, "other", "a.txt", "fox, non breaking \x0b"),
+    (2, "other", "a.txt", "fox, non\u00a0breaking \x0b"),
     (3, "in", "A.txt", "red"),
     (4, "in", "a.txt", None),
     (5, "in", "blank.txt", " \t"),
@@ -50,7 +50,15 @@ def in_any_plan(spark, monkeypatch, request):
         monkeypatch.setattr(per_file, "_MOST_LISTED_FILES", 1)
     if request.param == "all_long":
         monkeypatch.setattr(per_file, "_SHORT_FILE_BYTES", 0)
-    with session_settings(spark, {} if request.param == "gathered" else {settings.TASK_ROWS: "5"}):
+    task_rows = "45" if request.param == "gathered" else "5"
+    with session_settings(spark, {settings.TASK_ROWS: task_rows}):
+        yield
+
+
+@pytest.fixture
+def with_small_tasks(spark):
+    """Let a task hold many of the short files, but not all."""
+    with session_settings(spark, {settings.TASK_ROWS: "750"}):
         yield
 
 
@@ -65,7 +73,7 @@ def expected_frequencies(rows: list[tuple]) -> list[tuple]:
     return [(*key, count) for key, count in counts.items()]
 
 
-def test_the_postings_of_short_files_are_shuffled_only_to_their_shelves(spark, tmp_path):
+def test_postings_of_short_files_are_shuffled_only_to_shelves(spark, tmp_path, with_small_tasks):
     with written_plans() as plans:
         WordIndex(spark, str(tmp_path)).add(lines_frame(spark, SHORT_FILES), "first")
     [[plan]] = plans.values()
@@ -88,7 +96,7 @@ def test_a_repeated_delivery_is_not_read_and_a_nameless_one_is_added(spark, tmp_
     assert rows_of(index.postings()) == [("red", "lines.txt", 3)]
 
 
-def test_the_term_frequencies_of_short_files_are_not_shuffled(spark, tmp_path):
+def test_the_term_frequencies_of_short_files_are_not_shuffled(spark, tmp_path, with_small_tasks):
     write_line_table(tmp_path / "text_lines.parquet", line_rows(SHORT_FILES))
     plan = plan_of(term_frequency_by_file(spark, str(tmp_path)))
     assert shuffle_keys(plan) == [["file_name"]]
@@ -101,7 +109,12 @@ def test_term_frequencies_count_odd_rows(spark, tmp_path, in_any_plan):
     assert_rows_equal(rows_of(counts), expected_frequencies(ODD_ROWS))
 
 
-def test_long_files_are_counted_before_the_shuffle(spark):
+def test_a_text_that_fits_in_one_task_is_counted_before_the_shuffle(spark):
+    counts = count_per_file(lines_frame(spark, SHORT_FILES), term_frequencies)
+    assert shuffle_keys(plan_of(counts)) == [["word", "file_name"]]
+
+
+def test_long_files_are_counted_before_the_shuffle(spark, with_small_tasks):
     lines = lines_frame(spark, {**SHORT_FILES, "in/book.txt": ["red fox " * 10_000]})
     assert shuffle_keys(plan_of(count_per_file(lines, term_frequencies))) == [["word", "file_name"]]
 
